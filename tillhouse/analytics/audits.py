@@ -102,7 +102,7 @@ def monthly_restatement(raw_clients: DataFrame, raw_purchases: DataFrame, earlie
 
     def refreshed(name: str, seen: Column, moment: datetime) -> DataFrame:
         clients = cleaning.clean_clients(raw_clients.where(seen), moment).rows()
-        purchases = cleaning.clean_purchases(raw_purchases.where(seen), clients, moment).rows()
+        purchases = cleaning.clean_purchases(raw_purchases.where(seen), clients, moment, omit=["client_id", "product"]).rows()
         totals = gold.sales_totals(purchases, gold.purchase_month())
         return totals.select("month", F.round("total", 2).alias(f"{name}_ca"), F.col("n").alias(f"{name}_nb"))
 

@@ -66,11 +66,10 @@ def heavy_hitters(df: DataFrame, column: str, one_in: int = 500) -> DataFrame:
     sketches = grouped.groupBy("group").agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {20 * one_in})").alias("sketch")
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a constant key gives no row, and so no empty sketch, for empty input.
+    merged = sketches.groupBy(F.lit(ALL)).agg(
         F.sum("n").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {20 * one_in})").alias("sketch")
     )
-    candidates = merged.where(F.col("total_rows") > 0).select(
-        "total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
-    )
+    candidates = merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     heavy = candidates.where(F.col("count") * one_in >= F.col("total_rows") * 0.75)
     return heavy.select(F.col("item").alias(column), F.col("count").alias("estimated_rows"), "total_rows")

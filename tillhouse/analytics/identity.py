@@ -49,7 +49,7 @@ def merged_client_spend(raw_clients: DataFrame, raw_purchases: DataFrame, as_of:
     """The spend of each identity group, and how much of it cleaning loses with the duplicate accounts."""
     clients = cleaning.clean_clients(raw_clients, as_of).stored()
     members = materialize(identity_groups(rules.accepted(clients.tagged)))
-    purchases = cleaning.clean_purchases(raw_purchases, members, as_of).rows()
+    purchases = cleaning.clean_purchases(raw_purchases, members, as_of, omit=["product"]).rows()
     in_silver = clients.rows().select("client_id", F.lit(True).alias("in_silver"))
     spend = members.join(gold.sales_totals(purchases, "client_id"), "client_id", "left").join(in_silver, "client_id", "left")
     total, n, lost = F.col("total"), F.coalesce("n", F.lit(0)), F.col("in_silver").isNull()

@@ -30,11 +30,6 @@ def _shaped(text: Column, pattern: str) -> Column:
     return F.when(matches(text, pattern), text).when(matches(trimmed, pattern), trimmed)
 
 
-def read_integer(text: Column) -> Column:
-    """A whole number of up to 18 digits."""
-    return _shaped(text, INTEGER_PATTERN).try_cast("long")
-
-
 def read_id(text: Column) -> Column:
     """An id. A fraction is cut off, so `007`, `7.0` and `7.5` are all 7; large ids keep every digit."""
     return F.substring_index(_shaped(text, ID_PATTERN), ".", 1).try_cast("long")
@@ -48,7 +43,9 @@ def read_date(text: Column) -> Column:
 def read_amount(text: Column) -> Column:
     """A decimal number, with an optional exponent, that is below 10^14 in size."""
     number = _shaped(text, AMOUNT_PATTERN).try_cast("double")
-    return F.when(F.abs(number) < AMOUNT_LIMIT, number)
+    # Clamping and then nulling the two limits parses the text once, where `when` would parse it twice.
+    low, high = F.lit(-AMOUNT_LIMIT), F.lit(AMOUNT_LIMIT)
+    return F.nullif(F.nullif(F.least(F.greatest(number, low), high), low), high)
 
 
 def finite(number: Column) -> Column:

@@ -1,8 +1,8 @@
 """How unusual a purchase's amount is for its product, its season and its client.
 
-The logarithm of an amount is modelled as a sum: the shop's level, plus an effect each for the product, the
-month of the year and the client. Each effect is a median of what the ones before it leave unexplained, so
-past anomalies do not bend it, and is shrunk towards zero when few purchases support it.
+The logarithm of an amount is modelled as its product's median, plus an effect for the month of the year, plus
+one for the client. An effect is a mean of clipped residuals, so past anomalies do not bend it, and is shrunk
+towards zero when few purchases support it.
 """
 
 from dataclasses import dataclass
@@ -20,18 +20,21 @@ from tillhouse.sources.scratch import materialize
 
 ANOMALY_SCORE = 4.0
 
-# The median absolute deviation times this estimates a standard deviation.
-_MAD_TO_SIGMA = 1.4826
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
 # Amounts are taken to vary by at least 2%, so that a cent off a constant price is no anomaly.
 _LEAST_SPREAD = 0.02
-# The shop-wide spread weighs as much as this many of a product's own purchases.
-_PRIOR_PURCHASES = 3
-_MEDIAN_ACCURACY = 200
+# An effect or a spread needs this many purchases to be half believed.
+_PRIOR_PURCHASES = 2
+# A residual counts as at most a factor of e, about 2.7, either way.
+_RESIDUAL_CLIP = 1.0
+# Log amounts are counted in steps of this size, which bounds the distinct values behind a median.
+_STEP = 0.002
 
 
 @dataclass(frozen=True)
 class AmountModel:
-    """The shop's level and spread of log amounts, and stored tables of the effects."""
+    """The level and spread of log amounts for the shop and per product, and the stored effects."""
 
     level: float | None
     spread: float
@@ -42,64 +45,51 @@ class AmountModel:
     @classmethod
     def fit(cls, purchases: DataFrame) -> "AmountModel":
         """Learn from stored clean purchases."""
-        rows = _prepared(purchases)
-        residual, n = F.col("residual"), F.count("*")
-        level, spread = rows.agg(_median(residual), _spread(residual)).first()
-        spread = max(spread or 0.0, _LEAST_SPREAD)
-
-        own_spread = (n * _spread(residual) + _PRIOR_PURCHASES * spread / n) / (n + _PRIOR_PURCHASES / n)
+        stepped = (F.rint(F.log("amount") / _STEP) * _STEP).alias("value")
+        histogram = materialize(purchases.groupBy("product", stepped).count())
+        quartiles, n = F.percentile("value", [0.25, 0.5, 0.75], F.col("count")), F.sum("count")
+        own_spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD))
+        level, spread = histogram.agg(quartiles[1], own_spread).first()
+        believed_spread = (n * own_spread + _PRIOR_PURCHASES * spread) / (n + _PRIOR_PURCHASES)
         products = materialize(
-            rows.groupBy("product").agg(
-                (_median(residual) - F.lit(level)).alias("effect"),
-                F.greatest(own_spread, F.lit(_LEAST_SPREAD)).alias("spread"),
-            )
+            histogram.groupBy("product").agg(quartiles[1].alias("level"), believed_spread.alias("spread"))
         )
-        rows = _explained(rows.withColumn("residual", residual - F.lit(level)), products, "product", "purchase_id")
-        trust = n / (n + _PRIOR_PURCHASES)
-        seasons = materialize(rows.groupBy("season").agg((_median(residual) * trust).alias("effect")))
-        rows = _explained(rows, seasons, "season", "purchase_id")
-        clients = materialize(rows.groupBy("client_id").agg((_median(residual) * trust).alias("effect")))
-        return cls(level, spread, products, seasons, clients)
+
+        rows = lookup_join(_with_season(purchases), products, ["product"], spread_by="purchase_id")
+        residual = F.log("amount") - F.col("level")
+        seasons = materialize(rows.groupBy("season").agg(_effect(residual).alias("season_effect")))
+        rows = lookup_join(rows, seasons, ["season"], spread_by="purchase_id")
+        client_effect = _effect(residual - F.col("season_effect")).alias("client_effect")
+        return cls(level, spread, products, seasons, materialize(rows.groupBy("client_id").agg(client_effect)))
 
     def score(self, records: DataFrame, spread_by: str) -> DataFrame:
         """Add `expected_amount` and `score`: how many robust standard deviations the amount lies from it.
 
-        A product or client that the model has not seen has no effect. An amount that is not a positive
-        number has no score.
+        An unseen product is judged against the whole shop, and an unseen client has no effect. An amount that
+        is not a positive number has no score.
         """
-        rows = _prepared(records).withColumn("residual", F.lit(0.0))
-        for effects, key in ((self.products, "product"), (self.seasons, "season"), (self.clients, "client_id")):
-            rows = _explained(rows, effects, key, spread_by)
-        expected = F.lit(self.level) - F.col("residual")
+        rows = _with_season(records)
+        for table, key in ((self.products, "product"), (self.seasons, "season"), (self.clients, "client_id")):
+            rows = lookup_join(rows, table, [key], "left", spread_by=spread_by)
+        effects = [F.coalesce(name, F.lit(0.0)) for name in ("season_effect", "client_effect")]
+        expected = F.coalesce("level", F.lit(self.level)) + effects[0] + effects[1]
         distance = F.abs(F.log(finite(F.col("amount"))) - expected) / F.coalesce("spread", F.lit(self.spread))
-        return rows.select(*records.columns, F.round(F.exp(expected), 2).alias("expected_amount"), distance.alias("score"))
+        expected_amount = F.round(F.exp(expected), 2)
+        return rows.select(*records.columns, expected_amount.alias("expected_amount"), F.round(distance, 4).alias("score"))
 
 
 def score_deliveries(model: AmountModel, deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> DataFrame:
     """Each distinct delivery with its score, whether that makes it an anomaly, and any fixed rule it fails."""
-    screened = screen_deliveries(deliveries, clients, as_of)
+    screened = screen_deliveries(deliveries.distinct(), clients, as_of)
     records = screened.select("delivery_id", *PURCHASE_COLUMNS, F.col(REASON).alias("failed_rule"))
     scored = model.score(measured(records), spread_by="delivery_id")
     return scored.withColumn("is_anomaly", F.coalesce(F.col("score") > ANOMALY_SCORE, F.lit(False)))
 
 
-def _prepared(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumns({"season": F.month("date_purchase"), "residual": F.log("amount")})
-
-
-def _explained(rows: DataFrame, effects: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Take an effect out of the rows' `residual`."""
-    joined = lookup_join(rows, effects, [key], "left", spread_by=spread_by)
-    return joined.withColumn("residual", F.col("residual") - F.coalesce("effect", F.lit(0.0))).drop("effect")
-
-
-def _median(value: Column) -> Column:
-    return _quartiles(value)[1]
-
-
-def _spread(value: Column) -> Column:
-    return (_quartiles(value)[2] - _quartiles(value)[0]) / 2 * _MAD_TO_SIGMA
+def _with_season(purchases: DataFrame) -> DataFrame:
+    return purchases.withColumn("season", F.month("date_purchase"))
 
 
-def _quartiles(value: Column) -> Column:
-    return F.percentile_approx(value, [0.25, 0.5, 0.75], _MEDIAN_ACCURACY)
+def _effect(residual: Column) -> Column:
+    clipped = F.least(F.greatest(residual, F.lit(-_RESIDUAL_CLIP)), F.lit(_RESIDUAL_CLIP))
+    return F.sum(clipped) / (F.count("*") + _PRIOR_PURCHASES)

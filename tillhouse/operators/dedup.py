@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import hot_keys, lookup_join, measured
 
 
 def keep_first(df: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -19,6 +19,18 @@ def keep_first(df: DataFrame, key: str, order_by: str) -> DataFrame:
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def keep_first_sorted(df: DataFrame, key: str, order_by: str) -> DataFrame:
+    """`keep_first` of a stored table, sorted by the key. One range shuffle serves both ends.
+
+    Nothing is dropped before that shuffle, so any hot keys are reduced to their first row beforehand.
+    """
+    hot = hot_keys(df, [key])
+    if hot:
+        is_hot = F.xxhash64(key).isin(*hot)
+        df = df.where(~is_hot).unionByName(keep_first(df.where(is_hot), key, order_by))
+    return keep_first(df.repartitionByRange(key), key, order_by).sortWithinPartitions(key)
+
+
 def keep_first_in_turn(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep the first row of each key in turn. A row that one pass removes displaces nothing in the next."""
     return reduce(lambda rows, key: keep_first(rows, key, order_by), keys, df)

@@ -32,7 +32,7 @@ class Measure:
     """
 
     within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -51,14 +51,19 @@ def _add(own: Column, carried: Column) -> Column:
 
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a long."""
-    return Measure(lambda rows: F.row_number().over(rows).cast("long"), lambda _: F.count("*"), _sum_before, _add)
+    return Measure(
+        within=lambda rows: F.row_number().over(rows).cast("long"),
+        summary=F.count("*"),
+        carry=_sum_before,
+        combine=_add,
+    )
 
 
 def running_sum(value: Column) -> Measure:
     """The sum over the group's rows up to and including this one."""
     return Measure(
         within=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        summary=lambda _: F.sum(value),
+        summary=F.sum(value),
         carry=_sum_before,
         combine=_add,
     )
@@ -68,21 +73,19 @@ def group_sum(value: Column) -> Measure:
     """The sum over all the rows of the group."""
     return Measure(
         within=lambda rows: _sum_of_all(value, rows),
-        summary=lambda _: F.sum(value),
+        summary=F.sum(value),
         carry=_sum_of_all,
         combine=lambda own, carried: F.coalesce(carried, own),
     )
 
 
 def previous(value: Column) -> Measure:
-    """The value in the group's row before this one, or null in its first row."""
-    # The struct tells a previous row that holds null from no previous row in the slice.
-    boxed = F.struct(value.alias("value"))
+    """The value in the group's row before this one, for a column that never falls along the order."""
     return Measure(
-        within=lambda rows: F.lag(boxed).over(rows),
-        summary=lambda order: F.max_by(boxed, order),
+        within=lambda rows: F.lag(value).over(rows),
+        summary=F.max(value),
         carry=lambda summary, slices: F.lag(summary).over(slices),
-        combine=lambda own, carried: F.coalesce(own, carried)["value"],
+        combine=F.coalesce,
     )
 
 
@@ -99,7 +102,7 @@ class Slicing:
         """Choose cut points that divide a frame about evenly."""
         key = F.struct(*[_column(part).alias(f"k{index}") for index, part in enumerate(order_by)])
         n_rows = df.count()
-        wanted = max(4 * shuffle_partitions(df.sparkSession), math.ceil(n_rows / TARGET_SLICE_ROWS))
+        wanted = max(shuffle_partitions(df.sparkSession), math.ceil(n_rows / TARGET_SLICE_ROWS))
         n_slices = min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
         if n_slices < 2:
             return cls(key, F.array(), 0)
@@ -136,11 +139,13 @@ def ordered_window(
     slicing = Slicing.of(df, [*partition_by, *order_by])
     if slicing.n_cuts == 0:
         rows = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumns({name: measure.within(rows) for name, measure in measures.items()})
+        nothing = F.lit(None)
+        return df.withColumns({name: each.combine(each.within(rows), nothing) for name, each in measures.items()})
 
     sliced = slicing.label(df)
     rows = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-    partial = sliced.withColumns({name: measure.within(rows) for name, measure in measures.items()})
+    one_task_each = sliced.repartitionById(slicing.n_cuts + 1, SLICE)
+    partial = one_task_each.withColumns({name: measure.within(rows) for name, measure in measures.items()})
     carries = _carries(sliced, slicing, partition_by, measures)
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*partition_by, SLICE)]
     # A cut divides one group, so there are at most two carry rows per cut: fewer than 2 * MAX_SLICES.
@@ -173,7 +178,7 @@ def _carries(
         holds_cut = [F.col(name).eqNullSafe(F.col(f"_cut.k{index}")) for index, name in enumerate(partition_by)]
         sliced = sliced.join(F.broadcast(cuts), holds_cut, "left_semi")
     summaries = sliced.groupBy(*partition_by, SLICE).agg(
-        *[measure.summary(slicing.key).alias(name) for name, measure in measures.items()]
+        *[measure.summary.alias(name) for name, measure in measures.items()]
     )
     slices = Window.partitionBy(*partition_by).orderBy(SLICE)
     return summaries.select(

@@ -1,6 +1,6 @@
 """The outlier rule: a value is an outlier if it lies over three interquartile ranges beyond a quartile."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -33,8 +33,11 @@ def exact_bounds(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *[value_at(position).alias(name) for position, name in zip(positions, _NEIGHBOURS)],
     )
     weights = [((last * quarters % 4) * F.lit(Decimal("0.25"))).cast("decimal(3,2)") for quarters in (1, 3)]
-    bounds = _bounds([F.col(name) for name in _NEIGHBOURS], weights)
-    return neighbours.select(*by, "n", F.inline(F.array(bounds)))
+
+    def interpolate(values: Sequence[Column]) -> list[Column]:
+        return [low + (high - low) * weight for low, high, weight in zip(values[::2], values[1::2], weights)]
+
+    return _with_bounds(neighbours, _NEIGHBOURS, interpolate)
 
 
 def approximate_quartiles(column: str) -> list[Column]:
@@ -44,8 +47,8 @@ def approximate_quartiles(column: str) -> list[Column]:
 
 def with_approximate_bounds(aggregated: DataFrame) -> DataFrame:
     """Replace the `quartiles` from `approximate_quartiles` by the two of them and the bounds they give."""
-    q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
-    return aggregated.select("*", F.inline(F.array(_bounds([q1, q1, q3, q3], [F.lit(0)] * 2)))).drop("quartiles")
+    picked = aggregated.withColumns({"near_q1": F.col("quartiles")[0], "near_q3": F.col("quartiles")[1]})
+    return _with_bounds(picked.drop("quartiles"), ("near_q1", "near_q3"), list)
 
 
 def outliers_within_groups(df: DataFrame, column: str, by: Sequence[str], spread_by: str) -> DataFrame:
@@ -89,19 +92,29 @@ def trim_until_stable(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
         unsettled = remaining(trimmed.select(*by, "n_initial", skipped, F.col("n_kept").alias("n")))
 
 
-def _bounds(neighbours: Sequence[Column], weights: Sequence[Column]) -> Column:
-    """A struct of both quartiles and both bounds, from the values on either side of each quartile.
+def _with_bounds(
+    df: DataFrame, sources: Sequence[str], quartiles_of: Callable[[Sequence[Column]], list[Column]]
+) -> DataFrame:
+    """Replace the `sources` columns by the two quartiles that they give and the bounds around those.
 
     In binary arithmetic a bound can miss an amount that lies exactly on it, so decimals are used whenever
-    they can hold the four values.
+    they can hold the source values.
     """
+    binary = [F.col(name) for name in sources]
+    decimal = [value.try_cast(_EXACT_TYPE) for value in binary]
+    quartiles = df.withColumns(
+        {
+            "_binary": F.array(*quartiles_of(binary)),
+            "_decimal": F.array(*quartiles_of(decimal)),
+            "_is_held": F.array(*decimal).cast("array<double>") == F.array(*binary),
+        }
+    )
 
-    def compute(values: Sequence[Column]) -> Column:
-        q1, q3 = (low + (high - low) * weight for low, high, weight in zip(values[::2], values[1::2], weights))
+    def figures(pair: str) -> Column:
+        q1, q3 = F.col(pair)[0], F.col(pair)[1]
         reach = (q3 - q1) * IQR_FACTOR
-        figures = (q1, q3, q1 - reach, q3 + reach)
-        return F.struct(*[figure.cast("double").alias(name) for figure, name in zip(figures, BOUND_COLUMNS)])
+        return F.array(q1, q3, q1 - reach, q3 + reach).cast("array<double>")
 
-    decimals = [value.try_cast(_EXACT_TYPE) for value in neighbours]
-    held = F.array(*decimals).cast("array<double>") == F.array(*neighbours)
-    return F.when(held, compute(decimals)).otherwise(compute(neighbours))
+    chosen = quartiles.withColumn("_figures", F.when(F.col("_is_held"), figures("_decimal")).otherwise(figures("_binary")))
+    named = [F.col("_figures")[place].alias(name) for place, name in enumerate(BOUND_COLUMNS)]
+    return chosen.select(*df.drop(*sources).columns, *named)

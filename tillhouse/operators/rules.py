@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.functions.text import is_email, normalize_email, null_if_missing, strip
 from tillhouse.functions.values import AMOUNT_LIMIT
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.dedup import repeated_keys
+from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.sources.scratch import materialize
 
 REASON = "_reason"
-RAW = "_raw"
 
 NULL_CRITICAL = "null_critical"
 INVALID_DATES = "invalid_dates"
@@ -93,6 +94,13 @@ def require_within(df: DataFrame, column: str, lower: float | None, upper: float
     return reject(df, OUTLIERS, ~F.col(column).between(F.lit(lower), F.lit(upper)))
 
 
+def require_first(tagged: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Reject all but the first untagged row of each key. Only the keys that repeat are joined back."""
+    repeated = measured(repeated_keys(accepted(tagged), [key], order_by).select(key, F.col("first").alias("_first")))
+    joined = lookup_join(tagged, repeated, [key], "left", spread_by=order_by)
+    return reject(joined, DUPLICATES, F.col(order_by) > F.col("_first")).select(*tagged.columns)
+
+
 def computed_once(df: DataFrame, column: str) -> DataFrame:
     """Keep filters on a derived column above the projection that derives it.
 
@@ -107,12 +115,13 @@ def accepted(tagged: DataFrame) -> DataFrame:
     return computed_once(tagged, REASON).where(F.col(REASON).isNull()).drop(REASON)
 
 
-def keep_raw(df: DataFrame) -> DataFrame:
-    """Carry a copy of each row through the steps that follow, for `quarantined`."""
-    return df.withColumn(RAW, F.struct("*"))
+def rejected(tagged: DataFrame) -> DataFrame:
+    """The rows that failed a rule, each with its `reason`."""
+    return computed_once(tagged, REASON).where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
 
 
-def quarantined(tagged: DataFrame) -> DataFrame:
-    """The rejected rows as they were when `keep_raw` copied them, each with its `reason`."""
-    rejected = computed_once(tagged, REASON).where(F.col(REASON).isNotNull())
-    return rejected.select(f"{RAW}.*", F.col(REASON).alias("reason"))
+def divide(raw: DataFrame, screen: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Screen rows once. Return those accepted, as screened, and those rejected, as they came, with a `reason`."""
+    tagged = screen(raw.withColumn("_raw", F.struct("*")))
+    stored = materialize(tagged.withColumn("_raw", F.when(F.col(REASON).isNotNull(), F.col("_raw"))))
+    return accepted(stored).drop("_raw"), rejected(stored).select("_raw.*", "reason")

@@ -1,19 +1,20 @@
 """Find all pairs of texts that are at most one edit apart, without comparing unrelated texts.
 
 Two texts are one edit apart exactly when they agree on both sides of one position of the longer. So each
-text is keyed by its *frames*: what stands before and after a gap. Wide gaps come first, a few per text, and
-rule out nearly everything. Only the gaps whose frame is shared are then tried position by position, where
-a shared frame means a true pair.
+text is keyed by its *frames*: what stands before and after a gap. A few wide gaps per text come first, and
+rule out nearly everything. Only the gaps whose frame is shared are divided further, down to single positions,
+where a shared frame means a true pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
-_WIDE_GAPS = 3
+_FIRST_PARTS = 3
+_LATER_PARTS = 24
 
 
 def one_edit_pairs(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -37,25 +38,27 @@ def one_edit_pairs(df: DataFrame, id_column: str, text_column: str) -> DataFrame
 
 def _distinct_neighbours(texts: DataFrame) -> DataFrame:
     """Pairs `left` < `right` of distinct texts that are one edit apart."""
-    longer, part, start, end = F.col("longer"), F.col("part"), F.col("start"), F.col("end")
-    wide = (
-        texts.withColumn("longer", F.explode(F.array(F.length("text"), F.length("text") + 1)))
-        .withColumn("part", F.explode(F.lit(list(range(_WIDE_GAPS)))))
-        .withColumn("start", (longer * part / _WIDE_GAPS).cast("int"))
-        .withColumn("end", (longer * (part + 1) / _WIDE_GAPS).cast("int"))
-        .where(start < end)
-        .withColumn("frame", _frame(start, end))
-    )
-    shared = materialize(repeated_keys(wide, ["frame"]).select("frame"))
-    suspects = lookup_join(wide, shared, ["frame"], "left_semi", spread_by="text")
-    positions = suspects.withColumn("start", F.explode(F.sequence(start, end - 1)))
-    narrow = positions.select(_frame(start, start + 1).alias("frame"), "text")
-    pairs = narrow.withColumnRenamed("text", "left").join(narrow.withColumnRenamed("text", "right"), "frame")
+    length = F.length("text")
+    # Gaps are placed in the longer text of a pair, which is as long as this one or one character longer.
+    whole = texts.withColumn("longer", F.explode(F.array(length, length + 1)))
+    gaps = _shared_parts(whole.withColumns({"start": F.lit(0), "end": F.col("longer")}), _FIRST_PARTS)
+    while not gaps.where(F.col("end") - F.col("start") > 1).isEmpty():
+        gaps = _shared_parts(gaps, _LATER_PARTS)
+    left, right = (gaps.select("frame", F.col("text").alias(side)) for side in ("left", "right"))
     # Frames are hashed, so the distance is confirmed.
     is_pair = (F.col("left") < F.col("right")) & (F.levenshtein("left", "right", 1) == 1)
-    return pairs.where(is_pair).select("left", "right").distinct()
+    return left.join(right, "frame").where(is_pair).select("left", "right").distinct()
 
 
-def _frame(start: Column, end: Column) -> Column:
-    """A hash of what stands around the gap from `start` to `end`, as placed in a text of length `longer`."""
-    return F.xxhash64("longer", start, F.left("text", start), F.right("text", F.col("longer") - end))
+def _shared_parts(gaps: DataFrame, parts: int) -> DataFrame:
+    """Divide each gap into parts, and store those whose frame another text has too."""
+    start, end = F.col("start"), F.col("end")
+    edges = [start + ((end - start) * (F.col("part") + step) / parts).cast("int") for step in (0, 1)]
+    divided = (
+        gaps.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .select("text", "longer", edges[0].alias("start"), edges[1].alias("end"))
+        .where(start < end)
+        .withColumn("frame", F.xxhash64("longer", start, F.left("text", start), F.right("text", F.col("longer") - end)))
+    )
+    shared = materialize(repeated_keys(divided, ["frame"]).select("frame"))
+    return materialize(lookup_join(divided, shared, ["frame"], "left_semi", spread_by="text"))

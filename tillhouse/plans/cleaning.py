@@ -4,8 +4,10 @@ The order of the rules is part of the result: a row counts under the first rule
 rule removes displaces nothing in a later one. Columns that the rules do not know pass through.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import percentage
 from tillhouse.functions.values import read_amount, read_date, read_id
 from tillhouse.operators import outliers, rules
-from tillhouse.operators.dedup import keep_first_in_turn
+from tillhouse.operators.dedup import keep_first_in_turn, keep_first_sorted
 from tillhouse.operators.quantiles import rank_values
 from tillhouse.operators.rules import REASON
 from tillhouse.schemas import LINEAGE_COLUMNS, SEQ, UNKNOWN, UNKNOWN_PRODUCT
@@ -46,19 +48,20 @@ class Cleaning:
         """The same cleaning with its rules already applied, for a caller that reads it several times."""
         return self if self.is_stored else replace(self, tagged=materialize(self.tagged), is_stored=True)
 
-    def survivors(self) -> DataFrame:
-        """The clean records, still with their lineage columns."""
-        return keep_first_in_turn(rules.accepted(self.tagged), self.keys, SEQ)
-
     def rows(self) -> DataFrame:
         """The clean table."""
-        return self.survivors().drop(*LINEAGE_COLUMNS, rules.RAW)
+        return keep_first_in_turn(rules.accepted(self.tagged), self.keys, SEQ).drop(*LINEAGE_COLUMNS)
+
+    def sorted_rows(self) -> DataFrame:
+        """The clean table in order of its first key."""
+        if len(self.keys) > 1:
+            return self.rows().orderBy(self.keys[0])
+        return keep_first_sorted(rules.accepted(self.tagged), self.keys[0], SEQ).drop(*LINEAGE_COLUMNS)
 
-    def outcomes(self) -> DataFrame:
-        """Every record with the reason that removed it, duplicates included; null for those that stay."""
-        survivors = self.survivors().select(SEQ, F.lit(True).alias("_survives"))
-        marked = self.tagged.join(survivors, SEQ, "left")
-        return rules.reject(marked, rules.DUPLICATES, F.col("_survives").isNull()).drop("_survives")
+    def rejections(self) -> DataFrame:
+        """The `seq` and the `reason` of every removed record, duplicates included."""
+        tagged = reduce(lambda records, key: rules.require_first(records, key, SEQ), self.keys, self.tagged)
+        return rules.rejected(tagged).select(SEQ, "reason")
 
     def report(self, clean_table: DataFrame | None = None) -> DataFrame:
         """One row: the records at the start, those each rule removed, those left, and the percentage lost.
@@ -120,11 +123,9 @@ def screen_purchases(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def screen_deliveries(deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> DataFrame:
-    """Tag the typed but unchecked purchase records that may not be merged. Exact copies count once."""
+    """Tag the typed but unchecked purchase records that may not be merged. Pass each delivery only once."""
     return (
-        deliveries.distinct()
-        .transform(rules.keep_raw)
-        .transform(rules.require_values, list(PURCHASE_READERS))
+        deliveries.transform(rules.require_values, list(PURCHASE_READERS))
         .transform(rules.require_past, "date_purchase", as_of)
         .transform(rules.require_positive, "amount")
         .transform(require_known_client, clients, spread_by="delivery_id")
@@ -143,13 +144,16 @@ def clean_clients(raw: DataFrame, as_of: datetime) -> Cleaning:
     return Cleaning(screen_clients(raw, as_of), ("client_id", "email"), CLIENT_ROW_REASONS)
 
 
-def clean_purchases(raw: DataFrame, clients: DataFrame, as_of: datetime, approximate: bool = False) -> Cleaning:
+def clean_purchases(
+    raw: DataFrame, clients: DataFrame, as_of: datetime, approximate: bool = False, omit: Sequence[str] = ()
+) -> Cleaning:
     """Screen purchase records, remove unknown clients and then outliers, and keep the first of each id.
 
     The quartiles are those of all amounts that reach the outlier rule, repeats included. With `approximate`
-    they come from a sketch, whose cost does not grow with the number of distinct amounts.
+    they come from a sketch, whose cost does not grow with the number of distinct amounts. The screened
+    records are stored on the way, so a caller that has no use for a column, such as the product, can `omit` it.
     """
-    screened = materialize(require_known_client(screen_purchases(raw, as_of), clients))
+    screened = materialize(require_known_client(screen_purchases(raw, as_of), clients).drop("landed_at", *omit))
     bounds = amount_bounds(rules.accepted(screened), approximate)
     tagged = rules.require_within(screened, "amount", bounds.lower_bound, bounds.upper_bound)
     reasons = (*PURCHASE_ROW_REASONS, rules.INVALID_CLIENTS, rules.OUTLIERS)

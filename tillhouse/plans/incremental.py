@@ -19,10 +19,10 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.plans import gold
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.schemas import PURCHASE_COLUMNS
-from tillhouse.sources.batch_log import BatchLog
+from tillhouse.sources.batch_log import BATCH, BatchLog
 from tillhouse.sources.keyed_table import KeyedTable, id_block
 from tillhouse.sources.lake import write_table
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 
 
 def start_purchase_log(purchases: DataFrame, path: str) -> BatchLog:
@@ -40,9 +40,8 @@ def merge_deliveries(log: BatchLog, deliveries: DataFrame, clients: DataFrame, a
     """
     batch_no = log.last_batch() + 1
     with scratch_scope(log.spark):
-        screened = materialize(screen_deliveries(deliveries, clients, as_of))
-        write_table(rules.quarantined(screened), f"{quarantine}/batch_no={batch_no}")
-        valid = rules.accepted(screened).select("delivery_id", *PURCHASE_COLUMNS)
+        valid, invalid = rules.divide(deliveries.distinct(), lambda rows: screen_deliveries(rows, clients, as_of))
+        write_table(invalid, f"{quarantine}/{BATCH}={batch_no}")
         stored_ids, delivered_ids = log.read().select("purchase_id"), valid.select("purchase_id")
         if fits_broadcast(delivered_ids):
             # An anti join cannot broadcast its small side, so this spares a shuffle of every stored id.
@@ -79,7 +78,7 @@ class RunningTotals:
         """Add the log's batches that the table has not seen yet."""
         seen, latest = self.table.last_batch(), log.last_batch()
         if latest > seen:
-            self.add(latest, self.totals_of(log.read(after=seen).where(F.col("batch_no") <= latest)))
+            self.add(latest, self.totals_of(log.read(after=seen).where(F.col(BATCH) <= latest)))
 
 
 def changed_clients(clients: DataFrame, totals: DataFrame, added: DataFrame) -> DataFrame:

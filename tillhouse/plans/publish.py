@@ -141,7 +141,7 @@ def update_refresh_record(target: Target, load_results: DataFrame) -> None:
 def read_refresh_record(spark: SparkSession, target: Target) -> DataFrame:
     """The one refresh record, or no row before the first publish."""
     try:
-        return target.read(spark, REFRESH_RECORD, REFRESH_SCHEMA)
+        return target.read(spark, REFRESH_RECORD)
     except UnfinishedTableError:
         return spark.range(0).select(F.from_json(F.lit("{}"), REFRESH_SCHEMA).alias("record")).select("record.*")
 

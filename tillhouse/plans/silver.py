@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import profile, rules
+from tillhouse.operators import profile
 from tillhouse.plans.cleaning import Cleaning, clean_clients, clean_purchases
-from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS
+from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS, SEQ
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 CLIENTS = "silver/clients"
 PURCHASES = "silver/purchases"
@@ -64,18 +64,18 @@ def build_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the tables of rejected clients and purchases: their raw values and the `reason` for each."""
     with scratch_scope(lake.spark):
-        clients = clean_clients(rules.keep_raw(raw_clients), as_of).stored()
-        purchases = clean_purchases(rules.keep_raw(raw_purchases), clients.rows(), as_of)
+        clients = clean_clients(raw_clients, as_of).stored()
+        purchases = clean_purchases(raw_purchases, clients.rows(), as_of, omit=["date_purchase", "product"])
         return (
-            lake.write(REJECTED_CLIENTS, rules.quarantined(clients.outcomes())),
-            lake.write(REJECTED_PURCHASES, rules.quarantined(purchases.outcomes())),
+            lake.write(REJECTED_CLIENTS, raw_clients.join(materialize(clients.rejections()), SEQ)),
+            lake.write(REJECTED_PURCHASES, raw_purchases.join(materialize(purchases.rejections()), SEQ)),
         )
 
 
 def _write_checked(lake: Lake, table: str, cleaning: Cleaning, columns: Sequence[str]) -> DataFrame:
-    rows, key = cleaning.stored().rows(), cleaning.keys[0]
-    profile.require_distinct_rows(rows, columns, key, table)
-    return lake.write(table, rows, sort_by=[key])
+    rows = cleaning.stored().sorted_rows()
+    profile.require_distinct_rows(rows, columns, cleaning.keys[0], table)
+    return lake.write(table, rows)
 
 
 def _quality_record(raw: DataFrame, cleaning: Cleaning, table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard
 from tillhouse.plans import cleaning, gold, silver
-from tillhouse.queries.inputs import AS_OF, load, load_bronze, scratch_lake
+from tillhouse.queries.inputs import AS_OF, load, load_bronze, load_purchase_cleaning, scratch_lake
 from tillhouse.schemas import SEQ
 from tillhouse.sources.scratch import materialize
 
@@ -17,12 +17,12 @@ def clean_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the silver purchases."""
-    return silver.write_purchases(scratch_lake(spark), purchase_cleaning(spark, folder))
+    return silver.write_purchases(scratch_lake(spark), load_purchase_cleaning(spark, folder))
 
 
 def clean_purchases_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the silver purchases, beside the approximate quartiles that the outlier rule used."""
-    purchases = purchase_cleaning(spark, folder, approximate=True)
+    purchases = load_purchase_cleaning(spark, folder, approximate=True)
     quartiles = {name: F.lit(purchases.bounds[name]).cast("double") for name in ("q1", "q3")}
     return silver.write_purchases(scratch_lake(spark), purchases).withColumns(quartiles)
 
@@ -40,7 +40,7 @@ def clients_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchases_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many purchase records each rule removes."""
-    return purchase_cleaning(spark, folder).report()
+    return load_purchase_cleaning(spark, folder, omit=["client_id", "date_purchase", "product"]).report()
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +56,8 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 def top_clients_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-spending clients, straight from the raw records."""
     clients = materialize(_client_cleaning(spark, folder).rows())
-    purchases = cleaning.clean_purchases(load(spark, folder, "bronze_purchases"), clients, AS_OF).rows()
-    return dashboard.top_clients(gold.client_summary(clients, purchases))
-
-
-def purchase_cleaning(spark: SparkSession, folder: str, approximate: bool = False) -> cleaning.Cleaning:
-    """The cleaning of the raw purchases against the cleaned clients."""
-    clients = materialize(_client_cleaning(spark, folder).rows().select("client_id"))
-    return cleaning.clean_purchases(load(spark, folder, "bronze_purchases"), clients, AS_OF, approximate)
+    purchases = cleaning.clean_purchases(load(spark, folder, "bronze_purchases"), clients, AS_OF, omit=["product"])
+    return dashboard.top_clients(gold.client_summary(clients, purchases.rows()))
 
 
 def _client_cleaning(spark: SparkSession, folder: str) -> cleaning.Cleaning:

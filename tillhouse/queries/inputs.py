@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import gold
+from tillhouse.operators.joins import measured
+from tillhouse.plans import cleaning, gold
 from tillhouse.schemas import TABLES
 from tillhouse.sources.delivery import write_files
 from tillhouse.sources.lake import Lake
@@ -30,6 +31,13 @@ def load_bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return load(spark, folder, "bronze_clients"), load(spark, folder, "bronze_purchases")
 
 
+def load_purchase_cleaning(spark: SparkSession, folder: str, **options) -> cleaning.Cleaning:
+    """The cleaning of the raw purchases against the cleaned clients, with options for `clean_purchases`."""
+    raw_clients, raw_purchases = load_bronze(spark, folder)
+    client_ids = measured(cleaning.clean_clients(raw_clients, AS_OF).rows().select("client_id"))
+    return cleaning.clean_purchases(raw_purchases, client_ids, AS_OF, **options)
+
+
 def load_silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The clean clients and the clean purchases."""
     return load(spark, folder, "client_accounts"), load(spark, folder, "purchases")

@@ -12,8 +12,7 @@ from tillhouse.functions.values import finite, read_id
 from tillhouse.operators import outliers, profile, rules
 from tillhouse.operators.dedup import first_with_conflicts
 from tillhouse.plans import cleaning
-from tillhouse.queries.cleaning import purchase_cleaning
-from tillhouse.queries.inputs import AS_OF, load, load_bronze, load_silver
+from tillhouse.queries.inputs import AS_OF, load, load_bronze, load_purchase_cleaning, load_silver
 from tillhouse.schemas import LINEAGE_COLUMNS, PURCHASE_COLUMNS, SEQ
 
 # The time of the earlier refresh that `monthly_restatement` compares with.
@@ -76,7 +75,7 @@ def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the raw purchases and the money that were kept, and lost to each rule."""
-    return audits.revenue_reconciliation(purchase_cleaning(spark, folder))
+    return audits.revenue_reconciliation(load_purchase_cleaning(spark, folder, omit=["client_id", "product"]))
 
 
 def monthly_restatement(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import matches, null_if_missing
-from tillhouse.functions.values import read_amount, read_date, read_integer
+from tillhouse.functions import values
+from tillhouse.functions.text import matches, null_if_missing, strip
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.delivery import FILE_KEY
 
@@ -21,6 +21,9 @@ EXTRA = "extra_fields"
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
+# The types that a column can have, narrowest first, each with its bit in a set of types.
+_TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+
 
 def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of text fields per non-empty line after a header, with its `file_id` and `line_no`.
@@ -37,12 +40,12 @@ def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("extra_places", F.array_except(F.transform(names, lambda _, place: place), "places"))
         .withColumn("extra_names", F.transform("extra_places", lambda place: _distinct_name(names, place)))
     )
-    extra_values = F.transform("extra_places", lambda place: _value(F.get(fields, place)))
+    extra_values = F.transform("extra_places", _value_at)
     has_extras = fields.isNotNull() & (F.size("extra_places") > 0)
     return _data_lines(lines, headers).select(
         "file_id",
         "line_no",
-        *[_value(F.get(fields, F.col("places")[index])).alias(name) for index, name in enumerate(columns)],
+        *[_value_at(F.col("places")[index]).alias(name) for index, name in enumerate(columns)],
         F.when(has_extras, F.map_from_arrays("extra_names", extra_values)).alias(EXTRA),
         F.when(fields.isNull(), F.col("line_text")).alias(CORRUPT),
     )
@@ -63,33 +66,22 @@ def infer_types(lines: DataFrame) -> DataFrame:
     missing. Corrupt lines are left out.
     """
     headers = _headers(lines)
-    cells = _data_lines(lines, headers).select(*FILE_KEY, F.posexplode("fields").alias("place", "field"))
+    cells = _data_lines(lines, headers).select(*FILE_KEY, F.posexplode("fields").alias("place", "value"))
     value = F.col("value")
-    kind = (
-        F.when(null_if_missing(value).isNull(), None)
-        .when(read_integer(value).isNotNull(), 1)
-        .when(read_date(value).isNotNull(), 3)
-        .when(read_amount(value).isNotNull(), 2)
-        .otherwise(4)
-    )
     kinds = (
-        cells.withColumn("value", _value(F.col("field")))
-        .withColumn("kind", kind)
+        cells.withColumn("value", null_if_missing(value))
+        .where(value.isNotNull())
+        .withColumn("value", strip(value))
         .groupBy(*FILE_KEY, "place")
-        .agg(F.min("kind").alias("narrowest"), F.max("kind").alias("widest"), F.count("kind").alias("n_values"))
-    )
-    dtype = (
-        F.when(F.col("widest") == 1, "bigint")
-        .when(F.col("widest") == 2, "double")
-        .when((F.col("narrowest") == 3) & (F.col("widest") == 3), "timestamp")
-        .otherwise("string")
+        .agg(F.bit_and(_fitting_types(value)).alias("fitting"), F.count("*").alias("n_values"))
     )
+    candidates = [F.when(F.col("fitting").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     header_fields = headers.select(*FILE_KEY, F.posexplode("names").alias("place", "column_name"))
     return header_fields.join(kinds, [*FILE_KEY, "place"], "left").select(
         *FILE_KEY,
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        dtype.alias("dtype"),
+        F.coalesce(*candidates, F.lit("string")).alias("dtype"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
     )
 
@@ -104,25 +96,27 @@ def write_csv(df: DataFrame, folder: str) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column `names`; null for a header that is empty or has broken quoting."""
     line = F.col("line_text")
-    names = F.when(line != "", F.transform(_split(line), _unquote))
+    names = F.when(line != "", _split(line))
     return measured(lines.where(F.col("line_no") == 1).select(*FILE_KEY, names.alias("names")))
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines beside their header, with their still quoted `fields`, which are null if corrupt."""
+    """The data lines beside their header, with their `fields`, which are null if corrupt."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     fields = F.col("fields")
+    layouts = headers.withColumn("width", F.array_size("names")).drop("names")
     return (
-        lookup_join(data, headers, FILE_KEY, spread_by="line_no")
+        lookup_join(data, layouts, FILE_KEY, spread_by="line_no")
         .withColumn("fields", _split(F.col("line_text")))
-        .withColumn("fields", F.when(F.array_size(fields) == F.array_size("names"), fields))
+        .withColumn("fields", F.when(F.array_size(fields) == F.col("width"), fields))
     )
 
 
 def _split(line: Column) -> Column:
     ended = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(ended, F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(matches(ended, f"(?:(?:{_FIELD}),)++"), quoted_fields)
+    is_well_quoted = matches(ended, f"(?:(?:{_FIELD}),)++")
+    unquoted = F.transform(F.regexp_extract_all(ended, F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, unquoted)
 
 
 def _unquote(field: Column) -> Column:
@@ -130,8 +124,21 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))
+def _value_at(place: Column) -> Column:
+    field = F.get("fields", place)
+    return F.when(field != "", field)
+
+
+def _fitting_types(value: Column) -> Column:
+    """The bits of the types that a stripped value fits. An integer is an amount too, unless it is too large."""
+    amount_bit = F.when(F.abs(value.try_cast("double")) < values.AMOUNT_LIMIT, _TYPE_BITS["double"]).otherwise(0)
+    is_date = matches(value, values.DATE_PATTERN) & value.try_cast("timestamp_ntz").isNotNull()
+    return (
+        F.when(matches(value, values.INTEGER_PATTERN), amount_bit + _TYPE_BITS["bigint"])
+        .when(matches(value, values.AMOUNT_PATTERN), amount_bit)
+        .when(is_date, _TYPE_BITS["timestamp"])
+        .otherwise(0)
+    )
 
 
 def _distinct_name(names: Column, place: Column) -> Column:

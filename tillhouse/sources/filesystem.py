@@ -2,6 +2,7 @@
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,9 @@ def read_status(spark: SparkSession, path: str) -> dict | None:
             return json.loads(stream.readAllBytes())
         except json.JSONDecodeError:
             continue
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
         finally:
             stream.close()
     return None

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedTableError
+from tillhouse.sources import filesystem
 from tillhouse.sources.documents import JSON_OPTIONS
-from tillhouse.sources.lake import is_finished
 
 
 @dataclass(frozen=True)
 class Target:
     """A Spark data source and its options.
 
-    With a `location`, each collection is a folder in it. Without one, the source is a connector that takes
-    the collection's name in the option `name_option`, such as `collection` or `dbtable`.
+    With a `location`, each collection is a folder in it. Without one, the source is a document store's
+    connector, which takes the collection's name in the option `name_option`.
     """
 
     location: str | None
@@ -31,15 +31,22 @@ class Target:
             writer.option(f"parquet.bloom.filter.enabled#{lookup_key}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
         writer.options(**self._options(name)).save()
+        if self.location is not None:
+            filesystem.write_status(rows.sparkSession, self._schema_path(name), rows.schema.jsonValue())
 
-    def read(self, spark: SparkSession, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A served collection. Formats that do not store their schema need it given."""
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A served collection, with the types it was published with even in a format that does not store them."""
         reader = spark.read.format(self.format).options(**self._options(name))
         if self.location is None:
-            return reader.load()
-        if not is_finished(spark, f"{self.location}/{name}"):
-            raise UnfinishedTableError(f"{name} is not published at {self.location}")
-        return reader.load(schema=schema)
+            collection = reader.load()
+            if collection.columns:
+                return collection
+        elif schema := filesystem.read_status(spark, self._schema_path(name)):
+            return reader.load(schema=StructType.fromJson(schema))
+        raise UnfinishedTableError(f"{name} is not published")
+
+    def _schema_path(self, name: str) -> str:
+        return f"{self.location}/{name}/_schema.json"
 
     def _options(self, name: str) -> dict[str, str]:
         address = {self.name_option: name} if self.location is None else {"path": f"{self.location}/{name}"}

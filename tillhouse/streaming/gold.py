@@ -33,7 +33,7 @@ class MonthlySales(StreamJob):
             return gold.sales_totals(purchases, gold.purchase_month())
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            valid = rules.accepted(screen_deliveries(batch, clients, as_of))
+            valid = rules.accepted(screen_deliveries(batch.distinct(), clients, as_of))
             valid = valid.select("purchase_id", "delivery_id", "date_purchase", "amount")
             winners = materialize(keep_first(valid, "purchase_id", "delivery_id"))
             changes = month_totals(winners)

@@ -34,7 +34,12 @@ class QualityMonitor(StreamJob):
             F.count_if(reason.isNull()).alias("n_valid"),
             F.count_if(reason.isNull() & (F.col("date_purchase").cast("date") < landed_day)).alias("n_late"),
         )
-        return self._for_each_batch(daily, lambda changed, batch_no: self._days().upsert(batch_no, changed), "update")
+
+        def handle(changed_days: DataFrame, batch_no: int) -> None:
+            # The state store advances only if the batch is computed, even a replay that the table will skip.
+            self._days().upsert(batch_no, materialize(changed_days))
+
+        return self._for_each_batch(daily, handle, output_mode="update")
 
     def read(self) -> DataFrame:
         """The daily counts."""

@@ -4,6 +4,7 @@ The first record of a key is the one with the lowest `seq`, not the first to arr
 displace a stored one. That rules out `dropDuplicates`, which keeps whatever it saw first.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,13 @@ class _CleaningJob(StreamJob):
         """The rejected records, with their raw values and their `reason`."""
         return BatchLog(self.spark, f"{self.folder}/quarantine")
 
-    def _first_valid(self, tagged: DataFrame, key: str, batch_no: int) -> DataFrame:
+    def _first_valid(
+        self, batch: DataFrame, batch_no: int, screen: Callable[[DataFrame], DataFrame], key: str
+    ) -> DataFrame:
         """Quarantine a batch's rejects, and return the first of its other records for each key."""
-        tagged = materialize(tagged)
-        self.quarantine.append(batch_no, rules.quarantined(tagged))
-        return keep_first(rules.accepted(tagged).drop(rules.RAW), key, SEQ)
+        valid, invalid = rules.divide(batch, screen)
+        self.quarantine.append(batch_no, invalid)
+        return keep_first(valid, key, SEQ)
 
 
 class SilverClients(_CleaningJob):
@@ -47,7 +50,7 @@ class SilverClients(_CleaningJob):
         silver = self._silver()
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            arrived = self._first_valid(cleaning.screen_clients(rules.keep_raw(batch), as_of), "client_id", batch_no)
+            arrived = self._first_valid(batch, batch_no, lambda raw: cleaning.screen_clients(raw, as_of), "client_id")
             first_of_id.merge(batch_no, arrived, lambda rows: keep_first(rows, "client_id", SEQ))
             if not silver.exists():
                 silver.upsert(batch_no, keep_first(first_of_id.read(), "email", SEQ))
@@ -73,9 +76,11 @@ class SilverPurchases(_CleaningJob):
     def start(self, raw_purchases: DataFrame, clients: DataFrame, as_of: datetime) -> StreamingQuery:
         """Clean a stream of raw purchase records against a stored table of clients."""
 
+        def screen(raw: DataFrame) -> DataFrame:
+            return cleaning.require_known_client(cleaning.screen_purchases(raw, as_of), clients)
+
         def handle(batch: DataFrame, batch_no: int) -> None:
-            screened = cleaning.screen_purchases(rules.keep_raw(batch), as_of)
-            arrived = self._first_valid(cleaning.require_known_client(screened, clients), "purchase_id", batch_no)
+            arrived = self._first_valid(batch, batch_no, screen, "purchase_id")
             self._silver().merge(batch_no, arrived, lambda rows: keep_first(rows, "purchase_id", SEQ))
 
         return self._for_each_batch(raw_purchases, handle)
