@@ -26,7 +26,10 @@ RAW_AMOUNTS = [
 ]
 RAW_EMAILS = [None, "N/A", " ", "a@b", "a b@c.test", " MIXED@Case.TEST\n", "mixed@case.test", "é@c.test", "a@c.test\nb"]
 CLIENT_IDS = [-3, 0, *range(1, 700), 2**53 + 1, 2**53 + 2]
-BROKEN_LINES = ["", ",", ",,,,", '"",,"",,', '1,"open,c,d,e', '1,a"b,c,d,e', '1,"a"b,c,d,e', '1, "a",c,d,e', "\x00,\\,,,"]
+BROKEN_LINES = [
+    *("", ",", ",,,,", '"",,"",,', "\x00,\\,,,"),
+    *('1,"open,c,d,e', '1,a"b,c,d,e', '1,"a"b,c,d,e', '1, "a",c,d,e'),
+]
 
 
 def write_odd_tables(folder):
@@ -61,7 +64,9 @@ class _Draw(random.Random):
         return self.sometimes([10.0, 10.01, 0.005, 2.675, 1.00005, 3.14159], self.randrange(1, 20000) / 100, 0.2)
 
     def raw_clients(self, count):
-        chain = [(str(1000 + link // 2), "Chain", f"c{(link + 1) // 2}@c.test", "2022-01-01", "UK") for link in range(200)]
+        chain = [
+            (str(1000 + link // 2), "Chain", f"c{(link + 1) // 2}@c.test", "2022-01-01", "UK") for link in range(200)
+        ]
         return chain + [
             (
                 self.sometimes(RAW_IDS, str(self.choice(CLIENT_IDS))),
@@ -94,7 +99,9 @@ class _Draw(random.Random):
     def source_lines(self, clients, purchases):
         files = {
             ("clients", -2): self.csv_file(CLIENT_COLUMNS, CLIENT_COLUMNS, clients[:250]),
-            ("clients", 10): self.csv_file(["channel", *CLIENT_COLUMNS[::-1], "name", "channel"], CLIENT_COLUMNS, clients),
+            ("clients", 10): self.csv_file(
+                ["channel", *CLIENT_COLUMNS[::-1], "name", "channel"], CLIENT_COLUMNS, clients
+            ),
             ("clients", 9): self.csv_file(CLIENT_COLUMNS[:4], CLIENT_COLUMNS, clients[300:], quote_all=True),
             ("clients", 3): ['client_id,"name', "1,Ada"],
             ("clients", 4): ["", "alone", "1,2"],

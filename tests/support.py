@@ -57,7 +57,8 @@ def run_sql(folder, statement):
 
 def assert_same_table(actual, expected):
     """Equal column names, types and rows, in any row order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     quotients = [name for name in actual.column_names if any(part in name for part in QUOTIENTS)]
     exact = [name for name in actual.column_names if name not in quotients]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))

@@ -63,7 +63,7 @@ def test_bounds_by_landing_month(spark, folder):
             GROUP BY ROLLUP (mois)""",
     )
     rows = quality.iqr_bounds_approx(spark, folder).collect()
-    assert sorted((row.mois, row.n_amounts) for row in rows) == sorted((mois, len(each)) for mois, each in amounts.items())
+    assert sorted(row[:2] for row in rows) == sorted((mois, len(each)) for mois, each in amounts.items())
     for mois, _, q1, q3, lower, upper in rows:
         assert_near_rank(amounts[mois], q1, 0.25)
         assert_near_rank(amounts[mois], q3, 0.75)
@@ -71,7 +71,9 @@ def test_bounds_by_landing_month(spark, folder):
 
 
 def test_spend_percentiles(spark, folder):
-    spends = mapping(folder, f"SELECT country, list_sort(list(total_achats)) FROM ({tables_sql.CLIENT_SUMMARY}) GROUP BY 1")
+    spends = mapping(
+        folder, f"SELECT country, list_sort(list(total_achats)) FROM ({tables_sql.CLIENT_SUMMARY}) GROUP BY 1"
+    )
     rows = insights.spend_percentiles_approx(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted((country, len(each)) for country, each in spends.items())
     for row in rows:
@@ -93,7 +95,9 @@ def test_active_clients(spark, folder):
 
 
 def test_heavy_clients(spark, folder):
-    counts = mapping(folder, f"SELECT client_id, count(*) FROM ({steps_sql.COERCE_TYPES}) WHERE client_id NOTNULL GROUP BY 1")
+    counts = mapping(
+        folder, f"SELECT client_id, count(*) FROM ({steps_sql.COERCE_TYPES}) WHERE client_id NOTNULL GROUP BY 1"
+    )
     total = sum(counts.values())
     rows = quality.heavy_clients_approx(spark, folder).collect()
     assert {row.client_id for row in rows} >= {client for client, count in counts.items() if count >= 0.002 * total}

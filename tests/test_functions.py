@@ -35,7 +35,8 @@ def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
 
 
 def test_emails_are_judged_whole_after_normalising(spark):
-    cases = {" Ada@Example.COM\n": True, "a+b@x.y.io": True, "a@b": False, "a@b.c": False, "a@b.io\nx": False, " ": False}
+    malformed = dict.fromkeys(["a@b", "a@b.c", "a@b.io\nx", " "], False)
+    cases = {" Ada@Example.COM\n": True, "a+b@x.y.io": True, **malformed}
     assert_maps(spark, lambda value: text.is_email(text.normalize_email(value)), cases)
 
 
@@ -94,11 +95,17 @@ def test_means_round_half_up_exactly_once(spark, total, count, mean):
 
 
 def test_display_formats(spark):
-    assert_maps(spark, money.format_money, {0.0: "0.00 €", 1234.5: "1,234.50 €", 1e13: "10,000,000,000,000.00 €"}, "double")
+    totals = {0.0: "0.00 €", 1234.5: "1,234.50 €", 1e13: "10,000,000,000,000.00 €"}
+    assert_maps(spark, money.format_money, totals, "double")
     assert_maps(spark, lambda total: money.format_money(total, "EUR"), {5.0: "5.00 EUR"}, "double")
     assert_maps(spark, money.format_count, {0: "0", 12345: "12,345"}, "bigint")
 
 
 def test_months_are_not_shifted_by_the_session_zone(spark):
-    cases = {datetime(2023, 12, 31, 23, 59, 59): "2023-12", datetime(2024, 1, 1): "2024-01", datetime(987, 6, 5): "0987-06"}
-    assert_maps(spark, lambda moment: dates.month_label(dates.month_index(moment)), {**cases, None: None}, "timestamp_ntz")
+    cases = {
+        datetime(2023, 12, 31, 23, 59, 59): "2023-12",
+        datetime(2024, 1, 1): "2024-01",
+        datetime(987, 6, 5): "0987-06",
+        None: None,
+    }
+    assert_maps(spark, lambda moment: dates.month_label(dates.month_index(moment)), cases, "timestamp_ntz")

@@ -94,13 +94,14 @@ def test_the_forecast_learns_that_products_have_seasons_of_their_own(spark):
 def test_suggestions_are_new_to_the_client_and_beat_the_best_sellers(spark, folder):
     purchases = run_sql(folder, f"FROM {KNOWN}").to_pandas()
     is_history = purchases.date_purchase < pd.Timestamp(learning.CLIENT_CUTOFF)
-    owned, later = (part.groupby("client_id")["product"].agg(set) for part in (purchases[is_history], purchases[~is_history]))
+    owned, later = (purchases[part].groupby("client_id")["product"].agg(set) for part in (is_history, ~is_history))
     buyers = purchases[is_history].groupby("product").client_id.nunique()
     best_sellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
-    baseline = {client: [product for product in best_sellers if product not in own][:5] for client, own in owned.items()}
+    baseline = {client: [name for name in best_sellers if name not in own][:5] for client, own in owned.items()}
 
     rows = rows_of(learning.product_recommendations(spark, folder))
-    assert sorted(row[:2] for row in rows) == [(client, n + 1) for client, each in baseline.items() for n in range(len(each))]
+    ranks = [(client, place + 1) for client, each in baseline.items() for place in range(len(each))]
+    assert sorted(row[:2] for row in rows) == ranks
     assert len({(client, product) for client, _, product, _ in rows}) == len(rows)
     for client, _, product, hit in rows:
         assert product in buyers.index and product not in owned[client]
@@ -120,7 +121,8 @@ def test_suggestions_are_new_to_the_client_and_beat_the_best_sellers(spark, fold
 def test_purchases_after_the_cutoff_change_no_prediction(spark, sample_tables, tmp_path, model, cutoff, columns):
     clients, purchases = load_silver(spark, sample_tables)
     is_later = F.col("date_purchase") >= instant(cutoff)
-    altered = purchases.where(is_later).sample(0.3, seed=1).withColumns({"amount": F.lit(5000.0), "product": F.lit("New")})
+    changes = {"amount": F.lit(5000.0), "product": F.lit("New")}
+    altered = purchases.where(is_later).sample(0.3, seed=1).withColumns(changes)
     clients.write.parquet(str(tmp_path / "client_accounts.parquet"))
     purchases.where(~is_later).union(altered).repartition(3).write.parquet(str(tmp_path / "purchases.parquet"))
     assert sorted_rows(model(spark, str(tmp_path)), *columns) == sorted_rows(model(spark, sample_tables), *columns)
@@ -146,17 +148,22 @@ def test_an_amount_is_judged_by_its_product_season_and_client(spark, tmp_path):
         ((2, june, float("nan"), "Pen"), False),
     ]
     deliveries = [(place, place, *values, december) for place, (values, _) in enumerate(cases)]
-    folder = write_tables(tmp_path, client_accounts=accounts(*range(30)), purchases=history, purchase_deliveries=deliveries * 2)
+    folder = write_tables(
+        tmp_path, client_accounts=accounts(*range(30)), purchases=history, purchase_deliveries=deliveries * 2
+    )
     rows = learning.purchase_anomaly_scores(spark, folder).orderBy("delivery_id").collect()
     assert [row.is_anomaly for row in rows] == [is_anomaly for _, is_anomaly in cases]
-    assert [(row.failed_rule, row.score is None) for row in rows[-2:]] == [("invalid_clients", False), ("invalid_amounts", True)]
+    assert [row.failed_rule for row in rows[-2:]] == ["invalid_clients", "invalid_amounts"]
+    assert [row.score is None for row in rows[-2:]] == [False, True]
 
 
 @pytest.mark.parametrize("model", MODELS)
 def test_models_cope_with_awkward_tiny_and_empty_tables(spark, odd_tables, empty_tables, tmp_path, model):
     purchases = [(1, 1, datetime(2024, 6, 1), 5.0, "Pen"), (2, 2, datetime(2024, 6, 1), 6.0, "")]
     deliveries = [(1, *purchases[0], datetime(2024, 12, 1))]
-    tiny_tables = write_tables(tmp_path, client_accounts=accounts(1, 2), purchases=purchases, purchase_deliveries=deliveries)
+    tiny_tables = write_tables(
+        tmp_path, client_accounts=accounts(1, 2), purchases=purchases, purchase_deliveries=deliveries
+    )
     for tables in (odd_tables, tiny_tables):
         learned = [row[-1] for row in model(spark, tables).collect()]
         assert learned

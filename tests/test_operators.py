@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sorted_rows
 from tillhouse.errors import DataQualityError
-from tillhouse.operators import dedup, ordered, outliers, profile
+from tillhouse.operators import dedup, ordered, outliers, profile, quantiles
 from tillhouse.operators.baskets import BLOCK_CELLS, Baskets
 from tillhouse.operators.components import FINAL_EDGES, connected_components
 from tillhouse.operators.joins import lookup_join
@@ -78,7 +78,8 @@ def test_ordered_window_equals_one_sorted_pass(spark, size, partition_by):
         members[group if partition_by else None].append((index, day, value))
     expected = []
     for ids, days, values in (zip(*group) for group in members.values()):
-        expected += zip(ids, itertools.count(1), itertools.accumulate(values), itertools.repeat(sum(values)), (None, *days))
+        wholes = itertools.repeat(sum(values))
+        expected += zip(ids, itertools.count(1), itertools.accumulate(values), wholes, (None, *days))
     assert sorted_rows(result, "id", "place", "so_far", "whole", "day_before") == sorted(expected)
 
 
@@ -136,7 +137,9 @@ def grouped_frame(spark, amounts_by_group):
     return frame(spark, [*rows, ("hot", None)], "group string, amount double")
 
 
-def test_exact_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group):
+@pytest.mark.parametrize("slice_values", [100, quantiles.MIN_SLICE_VALUES])
+def test_exact_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group, monkeypatch, slice_values):
+    monkeypatch.setattr(quantiles, "MIN_SLICE_VALUES", slice_values)
     bounds = outliers.exact_bounds(rank_values(grouped_frame(spark, amounts_by_group), "amount", ["group"]), ["group"])
     expected = [
         (group, len(amounts), *brute_bounds(round(amount, 2) for amount in amounts))

@@ -10,6 +10,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sorted_rows
 from tillhouse import cli
@@ -116,9 +117,10 @@ def test_the_quality_record_accounts_for_every_row(lake):
 
 def test_the_refresh_record_describes_the_loads(lake):
     record = served(lake, publish.REFRESH_RECORD).first()
-    assert [(load.collection, load["count"]) for load in record.details] == [(name, 3) for name in publish.COLLECTION_NAMES]
+    assert [load[:2] for load in record.details] == [(name, 3) for name in publish.COLLECTION_NAMES]
     assert (record.total_records_loaded, tuple(record.collections_refreshed)) == (9, publish.COLLECTION_NAMES)
-    assert record.total_refresh_time_seconds == pytest.approx(sum(load.elapsed_time for load in record.details), abs=0.005)
+    seconds = sum(load.elapsed_time for load in record.details)
+    assert record.total_refresh_time_seconds == pytest.approx(seconds, abs=0.005)
 
 
 def test_the_quarantine_names_the_first_rule_that_each_row_fails(lake):
@@ -203,10 +205,22 @@ def test_a_file_landed_again_replaces_only_its_own_copy(spark, tmp_path):
     assert sorted_rows(bronze.promote(lake)) == [("clients", 1, 1, "e"), ("clients", 2, 1, "d")]
 
 
+def test_extra_columns_of_a_bronze_table_pass_through_to_gold(spark):
+    extra = {"shop.name": F.lit("north")}
+    raw_client = (1, "1", "Ada", "ada@example.com", "2023-01-05", "UK", AS_OF)
+    raw_purchase = (1, "1", "1", "2024-01-10", "10", "Desk", AS_OF)
+    clients = cleaning.clean_clients(frame(spark, [raw_client], "bronze_clients").withColumns(extra), AS_OF).rows()
+    raw_purchases = frame(spark, [raw_purchase], "bronze_purchases").withColumns(extra)
+    purchases = cleaning.clean_purchases(raw_purchases, clients, AS_OF).sorted_rows()
+    assert rows_of(purchases) == [(1, 1, datetime(2024, 1, 10), 10.0, "Desk", "north")]
+    assert gold.client_summary(clients, purchases).first()["shop.name"] == "north"
+
+
 def test_remaining_duplicates_stop_the_silver_write(spark, tmp_path, lake, monkeypatch):
     monkeypatch.setattr(cleaning.Cleaning, "sorted_rows", lambda self: self.rows().union(self.rows()))
     with pytest.raises(DataQualityError):
-        silver.write_clients(Lake(spark, str(tmp_path)), cleaning.clean_clients(bronze.raw_records(lake, "clients"), AS_OF))
+        clients = cleaning.clean_clients(bronze.raw_records(lake, "clients"), AS_OF)
+        silver.write_clients(Lake(spark, str(tmp_path)), clients)
     assert not (tmp_path / silver.CLIENTS).exists()
 
 
@@ -240,7 +254,8 @@ def test_the_caller_chooses_the_format(spark, tmp_path, lake, data_format):
 def test_an_older_or_incomplete_run_leaves_the_refresh_record(spark, tmp_path):
     target = Target(str(tmp_path))
     for run_id, loaded, recorded in ((1, 2, []), (5, 3, [(5,)]), (4, 3, [(5,)]), (7, 2, [(5,)]), (6, 3, [(6,)])):
-        loads = [(place, run_id, name, AS_OF, 10, 0.335) for place, name in enumerate(publish.COLLECTION_NAMES[:loaded])]
+        names = publish.COLLECTION_NAMES[:loaded]
+        loads = [(load_id, run_id, name, AS_OF, 10, 0.335) for load_id, name in enumerate(names)]
         publish.update_refresh_record(target, frame(spark, loads, "load_results"))
         assert rows_of(publish.read_refresh_record(spark, target), "run_id") == recorded
     assert publish.read_refresh_record(spark, target).first().total_refresh_time_seconds == 1.01

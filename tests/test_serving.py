@@ -14,13 +14,20 @@ CLIENTS = 30_000
 def summary(spark):
     index = F.col("id")
     country = F.when(index % 2 == 0, "UK").otherwise("")
-    columns = [(index * 3).alias("client_id"), country.alias("country"), (index % 10).cast("double").alias("total_achats")]
+    spend = (index % 10).cast("double")
+    columns = [(index * 3).alias("client_id"), country.alias("country"), spend.alias("total_achats")]
     return materialize(spark.range(CLIENTS).repartition(3).select(*columns))
 
 
 @pytest.mark.parametrize(
     ("country", "min_total", "limit", "skip"),
-    [(None, None, 100, 0), ("", 5.0, 1000, 14_500), ("UK", 2.0, 7, 11_000), ("UK", None, 10, 2**31 - 1), ("uk", None, 5, 0)],
+    [
+        (None, None, 100, 0),
+        ("", 5.0, 1000, 14_500),
+        ("UK", 2.0, 7, 11_000),
+        ("UK", None, 10, 2**31 - 1),
+        ("uk", None, 5, 0),
+    ],
 )
 def test_pages_at_any_depth(spark, summary, country, min_total, limit, skip):
     matching = [
@@ -46,7 +53,9 @@ def test_the_last_exported_page_is_the_last_searched_page(summary):
     assert rows_of(last, "client_id") == rows_of(serving.search_clients(summary, limit=700, skip=29_400), "client_id")
 
 
-@pytest.mark.parametrize(("spends", "counts"), [([5.0, 5.0], [2, 0, 0]), ([0.1, 0.19, 0.2, 0.3, 0.4], [2, 1, 2]), ([], [])])
+@pytest.mark.parametrize(
+    ("spends", "counts"), [([5.0, 5.0], [2, 0, 0]), ([0.1, 0.19, 0.2, 0.3, 0.4], [2, 1, 2]), ([], [])]
+)
 def test_histogram_edges_are_exact(spark, spends, counts):
     histogram = dashboard.spend_histogram(frame(spark, [(spend,) for spend in spends], "total_achats double"), bins=3)
     assert [row.nb_clients for row in histogram.orderBy("bin_no").collect()] == counts

@@ -65,7 +65,8 @@ def test_exported_documents_hold_every_member_and_read_back_unchanged(spark, odd
     assert_same_table(summary, run_sql(odd_tables, tables_sql.CLIENT_SUMMARY))
     assert set(exported["n_members"].to_pylist()) == {10}
     for line, row in zip(exported["document"].to_pylist(), summary.to_pylist()):
-        times = {name: value.isoformat(timespec="microseconds") for name, value in row.items() if isinstance(value, datetime)}
+        dated = [name for name, value in row.items() if isinstance(value, datetime)]
+        times = {name: row[name].isoformat(timespec="microseconds") for name in dated}
         assert json.loads(line) == row | times
 
 
@@ -183,9 +184,11 @@ def shares(values):
 
 def test_generated_rows_are_even_and_do_not_depend_on_partitioning(spark):
     def generate(partitions):
-        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": partitions, "spark.sql.shuffle.partitions": partitions}):
+        division = dict.fromkeys(["spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"], partitions)
+        with settings(spark, division):
             accounts = spark.range(2000).select((F.col("id") * F.col("id")).alias("client_id"))
-            return generators.generate_clients(spark, 10_000).collect(), generators.generate_purchases(accounts, 40_000).collect()
+            made = generators.generate_clients(spark, 10_000), generators.generate_purchases(accounts, 40_000)
+            return [table.collect() for table in made]
 
     clients, purchases = generate("2")
     assert (clients, sorted(purchases)) == tuple(map(sorted, generate("7")))
@@ -204,7 +207,8 @@ def test_generated_rows_are_even_and_do_not_depend_on_partitioning(spark):
 def test_generated_files_match_the_tables_in_size(spark, odd_tables, empty_tables):
     accounts = load(spark, odd_tables, "client_accounts")
     clients = ingestion.generate_clients(spark, odd_tables)
-    assert sorted_rows(clients.where(is_email(F.col("email")))) == sorted_rows(generators.generate_clients(spark, accounts.count()))
+    unwritten = generators.generate_clients(spark, accounts.count())
+    assert sorted_rows(clients.where(is_email(F.col("email")))) == sorted_rows(unwritten)
     purchases = ingestion.generate_purchases(spark, odd_tables).dropna().join(accounts, "client_id")
     assert purchases.count() == load(spark, odd_tables, "purchases").count()
     assert generators.generate_purchases(load(spark, empty_tables, "client_accounts"), 10).isEmpty()

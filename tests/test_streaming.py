@@ -102,7 +102,8 @@ def test_silver_clients(check, odd_tables):
 def test_silver_purchases(spark, check, odd_tables):
     clients = materialize(cleaning.clean_clients(load(spark, odd_tables, "bronze_clients"), AS_OF).rows())
     job = check(SilverPurchases, ["bronze_purchases"], streams_sql.STREAM_CLEAN_PURCHASES, clients, AS_OF)
-    rejects = f"SELECT seq, reason FROM ({cleaning_sql.PURCHASE_OUTCOMES}) WHERE reason NOT IN ('outliers', 'duplicates')"
+    rejects = f"""SELECT seq, reason FROM ({cleaning_sql.PURCHASE_OUTCOMES})
+                  WHERE reason NOT IN ('outliers', 'duplicates')"""
     assert_same_table(job.quarantine.read().select("seq", "reason").toArrow(), run_sql(odd_tables, rejects))
 
 

@@ -1,10 +1,12 @@
 """Explain what cleaning removes, and find what it lets through."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.functions.dates import days_between, instant, month_label
 from tillhouse.functions.money import sum_amounts, to_cents
 from tillhouse.functions.text import normalize_email, null_if_missing
@@ -80,9 +82,10 @@ def revenue_reconciliation(purchases: cleaning.Cleaning) -> DataFrame:
     month = gold.purchase_month()
     kept = gold.sales_totals(purchases.rows(), month)
     # Records that passed the other rules count as duplicates until those kept are moved out of them.
-    tagged = gold.sales_totals(purchases.tagged, month, F.coalesce(rules.REASON, F.lit(rules.DUPLICATES)).alias("outcome"))
+    reason = F.coalesce(rules.REASON, F.lit(rules.DUPLICATES))
+    tagged = gold.sales_totals(purchases.tagged, month, reason.alias("outcome"))
     moves = [
-        F.struct(F.lit(outcome).alias("outcome"), (F.col("total") * sign).alias("total"), (F.col("n") * sign).alias("n"))
+        F.struct(F.lit(outcome).alias("outcome"), *[(F.col(name) * sign).alias(name) for name in ("total", "n")])
         for outcome, sign in ((KEPT, 1), (rules.DUPLICATES, -1))
     ]
     totals = gold.add_totals(tagged.unionByName(kept.select("month", F.inline(F.array(*moves)))), ["month", "outcome"])
@@ -94,7 +97,9 @@ def revenue_reconciliation(purchases: cleaning.Cleaning) -> DataFrame:
     )
 
 
-def monthly_restatement(raw_clients: DataFrame, raw_purchases: DataFrame, earlier: datetime, as_of: datetime) -> DataFrame:
+def monthly_restatement(
+    raw_clients: DataFrame, raw_purchases: DataFrame, earlier: datetime, as_of: datetime
+) -> DataFrame:
     """Compare the monthly sales of a refresh with those of an earlier one, which saw only what had landed.
 
     Months change through late records, and because each refresh has its own clients and outlier bounds.
@@ -102,12 +107,14 @@ def monthly_restatement(raw_clients: DataFrame, raw_purchases: DataFrame, earlie
 
     def refreshed(name: str, seen: Column, moment: datetime) -> DataFrame:
         clients = cleaning.clean_clients(raw_clients.where(seen), moment).rows()
-        purchases = cleaning.clean_purchases(raw_purchases.where(seen), clients, moment, omit=["client_id", "product"]).rows()
+        unused = ["client_id", "product"]
+        purchases = cleaning.clean_purchases(raw_purchases.where(seen), clients, moment, omit=unused).rows()
         totals = gold.sales_totals(purchases, gold.purchase_month())
         return totals.select("month", F.round("total", 2).alias(f"{name}_ca"), F.col("n").alias(f"{name}_nb"))
 
-    old = refreshed("old", F.col("landed_at") < instant(earlier), earlier)
-    new = refreshed("new", F.lit(True), as_of)
+    had_landed = F.col("landed_at") < instant(earlier)
+    refreshes = [partial(refreshed, "old", had_landed, earlier), partial(refreshed, "new", F.lit(True), as_of)]
+    old, new = concurrently(raw_purchases.sparkSession, refreshes)
     old_ca, new_ca, old_nb, new_nb = (F.coalesce(name, F.lit(0)) for name in ("old_ca", "new_ca", "old_nb", "new_nb"))
     status = (
         F.when(old_nb == 0, "added")

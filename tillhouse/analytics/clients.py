@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.dashboard import by_spend
@@ -115,10 +115,9 @@ def monthly_client_flow(purchases: DataFrame) -> DataFrame:
             F.count_if(gap > 1).alias("nb_returning"),
         )
     )
-    calendar = counts.agg(F.sequence(F.min(month), F.max(month)).alias("months")).select(F.explode("months").alias("month"))
-    active_before = F.lag("clients_actifs", default=0).over(Window.orderBy("month"))
-    return calendar.join(counts, "month", "left").fillna(0).select(
-        month_label(month).alias("mois"),
-        *counts.columns[1:],
-        (active_before - F.col("nb_retained")).alias("nb_lapsed"),
-    )
+    span = counts.agg(F.sequence(F.min(month), F.max(month)).alias("months"))
+    calendar = span.select(F.explode("months").alias("month"))
+    month_before = counts.select((month + 1).alias("month"), F.col("clients_actifs").alias("active_before"))
+    flow = calendar.join(counts, "month", "left").join(month_before, "month", "left").fillna(0)
+    lapsed = F.col("active_before") - F.col("nb_retained")
+    return flow.select(month_label(month).alias("mois"), *counts.columns[1:], lapsed.alias("nb_lapsed"))

@@ -51,7 +51,8 @@ def merged_client_spend(raw_clients: DataFrame, raw_purchases: DataFrame, as_of:
     members = materialize(identity_groups(rules.accepted(clients.tagged)))
     purchases = cleaning.clean_purchases(raw_purchases, members, as_of, omit=["product"]).rows()
     in_silver = clients.rows().select("client_id", F.lit(True).alias("in_silver"))
-    spend = members.join(gold.sales_totals(purchases, "client_id"), "client_id", "left").join(in_silver, "client_id", "left")
+    totals = gold.sales_totals(purchases, "client_id")
+    spend = members.join(totals, "client_id", "left").join(in_silver, "client_id", "left")
     total, n, lost = F.col("total"), F.coalesce("n", F.lit(0)), F.col("in_silver").isNull()
     return spend.groupBy("group_id", "group_size").agg(
         to_cents(F.sum(total)).alias("total_achats"),

@@ -18,7 +18,8 @@ def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     `level_no` adds 4 if countries are summed over, 2 for products and 1 for months. A client has one
     country, so distinct clients add up across countries, and only four of the eight levels need client ids.
     """
-    located = lookup_join(purchases, clients.select("client_id", "country"), ["client_id"], "left", spread_by="purchase_id")
+    countries = clients.select("client_id", "country")
+    located = lookup_join(purchases, countries, ["client_id"], "left", spread_by="purchase_id")
     sales = located.select(
         "client_id",
         F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
@@ -79,7 +80,8 @@ def product_affinity(purchases: DataFrame) -> DataFrame:
     pairs = baskets.common_owners()
     for side in "ab":
         product = F.struct("item", "owners").alias(side)
-        pairs = pairs.join(baskets.catalogue.select(F.col("item_no").alias(f"item_no_{side}"), product), f"item_no_{side}")
+        number = f"item_no_{side}"
+        pairs = pairs.join(baskets.catalogue.select(F.col("item_no").alias(number), product), number)
     first, second = F.least("a", "b"), F.greatest("a", "b")
     n_clients = purchases.agg(F.count_distinct("client_id")).scalar()
     return pairs.select(
@@ -88,5 +90,5 @@ def product_affinity(purchases: DataFrame) -> DataFrame:
         first["owners"].alias("buyers_a"),
         second["owners"].alias("buyers_b"),
         F.col("common").alias("buyers_both"),
-        (F.col("common").cast("double") * n_clients / (F.col("a.owners").cast("double") * F.col("b.owners"))).alias("lift"),
+        (F.col("common") / F.col("a.owners") * n_clients / F.col("b.owners")).alias("lift"),
     )

@@ -22,7 +22,11 @@ from tillhouse.sources.target import Target
 
 # Each question: the function that answers it, the collections it reads, and its parameters with their types.
 QUESTIONS = {
-    "clients": (serving.search_clients, ["clients"], {"--country": str, "--min-total": float, "--limit": int, "--skip": int}),
+    "clients": (
+        serving.search_clients,
+        ["clients"],
+        {"--country": str, "--min-total": float, "--limit": int, "--skip": int},
+    ),
     "client": (partial(serving.look_up, key="client_id"), ["clients"], {"value": int}),
     "client-details": (dashboard.client_details, ["clients"], {"--min-ca": float, "--country": str}),
     "client-kpis": (dashboard.client_kpis, ["clients"], {}),
@@ -78,7 +82,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.root)
-    silver.build_quarantine(lake, bronze.raw_records(lake, "clients"), bronze.raw_records(lake, "purchases"), _as_of(args))
+    raw_clients, raw_purchases = bronze.raw_records(lake, "clients"), bronze.raw_records(lake, "purchases")
+    silver.build_quarantine(lake, raw_clients, raw_purchases, _as_of(args))
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -75,7 +75,8 @@ class AmountModel:
         expected = F.coalesce("level", F.lit(self.level)) + effects[0] + effects[1]
         distance = F.abs(F.log(finite(F.col("amount"))) - expected) / F.coalesce("spread", F.lit(self.spread))
         expected_amount = F.round(F.exp(expected), 2)
-        return rows.select(*records.columns, expected_amount.alias("expected_amount"), F.round(distance, 4).alias("score"))
+        score = F.round(distance, 4)
+        return rows.select(*records.columns, expected_amount.alias("expected_amount"), score.alias("score"))
 
 
 def score_deliveries(model: AmountModel, deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> DataFrame:

@@ -67,5 +67,6 @@ def _fit(examples: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-5).fit(training)
     weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
-    log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + round(model.intercept, _WEIGHT_DIGITS)
+    intercept = round(model.intercept, _WEIGHT_DIGITS)
+    log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + intercept
     return 1 / (1 + F.exp(-log_odds))

@@ -44,7 +44,7 @@ class Baskets:
         catalogue = materialize(numbered.select((F.col("rank_no") - 1).alias("item_no"), "item", "owners"))
         n_items, n_holdings = catalogue.agg(F.count("*"), F.sum("owners")).first()
         holdings = lookup_join(pairs, catalogue, ["item"], spread_by="owner").select("owner", "item_no")
-        n_buckets = max(2 * shuffle_partitions(df.sparkSession), math.ceil((n_holdings or 0) / BUCKET_ROWS))
+        n_buckets = max(shuffle_partitions(df.sparkSession), math.ceil((n_holdings or 0) / BUCKET_ROWS))
         return cls(holdings, catalogue, n_items, n_buckets)
 
     def common_owners(self, block_cells: int = BLOCK_CELLS) -> DataFrame:
@@ -109,14 +109,16 @@ class Baskets:
             return pa.concat_tables(found)
 
         links = weights.withColumn("tile", F.floor(F.col("target") / width).cast("int"))
-        links = links.withColumn("bucket", _each_of(self.n_buckets)).groupBy("bucket", "tile")
-        blocks = self._for_every_tile(width).groupBy("bucket", "tile")
-        return blocks.cogroup(links).applyInArrow(score, "owner long, item_no int, score float")
+        links = links.withColumn("bucket", _each_of(self.n_buckets)).repartitionById(self.n_buckets, "bucket")
+        blocks = self._for_every_tile(width).groupBy("bucket", "tile").cogroup(links.groupBy("bucket", "tile"))
+        return blocks.applyInArrow(score, "owner long, item_no int, score float")
 
     def _for_every_tile(self, width: int) -> DataFrame:
         bucket = F.pmod(F.xxhash64("owner"), F.lit(self.n_buckets)).cast("int")
         n_tiles = max(1, math.ceil(self.n_items / width))
-        return self.holdings.withColumn("bucket", bucket).withColumn("tile", _each_of(n_tiles))
+        # A bucket is one task, so its rows are repeated for the tiles only after the shuffle.
+        bucketed = self.holdings.withColumn("bucket", bucket).repartitionById(self.n_buckets, "bucket")
+        return bucketed.withColumn("tile", _each_of(n_tiles))
 
 
 def _each_of(count: int) -> Column:

@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
 
 def _stored_without_repeats(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = edges.where(F.col("a") != F.col("b"))
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.distinct())
 
 

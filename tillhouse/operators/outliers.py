@@ -115,6 +115,7 @@ def _with_bounds(
         reach = (q3 - q1) * IQR_FACTOR
         return F.array(q1, q3, q1 - reach, q3 + reach).cast("array<double>")
 
-    chosen = quartiles.withColumn("_figures", F.when(F.col("_is_held"), figures("_decimal")).otherwise(figures("_binary")))
+    best = F.when(F.col("_is_held"), figures("_decimal")).otherwise(figures("_binary"))
+    chosen = quartiles.withColumn("_figures", best)
     named = [F.col("_figures")[place].alias(name) for place, name in enumerate(BOUND_COLUMNS)]
     return chosen.select(*df.drop(*sources).columns, *named)

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import columns_of
 from tillhouse.functions.dates import instant
 from tillhouse.functions.text import is_email, normalize_email, null_if_missing, strip
 from tillhouse.functions.values import AMOUNT_LIMIT
@@ -86,7 +87,7 @@ def require_positive(df: DataFrame, column: str) -> DataFrame:
 def require_known(df: DataFrame, parents: DataFrame, key: str, reason: str, spread_by: str) -> DataFrame:
     """Reject rows whose key is absent from `parents`, which has one row per key."""
     joined = lookup_join(df, parents.select(key, F.lit(True).alias("_known")), [key], "left", spread_by=spread_by)
-    return reject(joined.select(*df.columns, "_known"), reason, F.col("_known").isNull()).drop("_known")
+    return reject(joined.select(*columns_of(df), "_known"), reason, F.col("_known").isNull()).drop("_known")
 
 
 def require_within(df: DataFrame, column: str, lower: float | None, upper: float | None) -> DataFrame:
@@ -98,7 +99,7 @@ def require_first(tagged: DataFrame, key: str, order_by: str) -> DataFrame:
     """Reject all but the first untagged row of each key. Only the keys that repeat are joined back."""
     repeated = measured(repeated_keys(accepted(tagged), [key], order_by).select(key, F.col("first").alias("_first")))
     joined = lookup_join(tagged, repeated, [key], "left", spread_by=order_by)
-    return reject(joined, DUPLICATES, F.col(order_by) > F.col("_first")).select(*tagged.columns)
+    return reject(joined, DUPLICATES, F.col(order_by) > F.col("_first")).select(*columns_of(tagged))
 
 
 def computed_once(df: DataFrame, column: str) -> DataFrame:

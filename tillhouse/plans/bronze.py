@@ -1,8 +1,11 @@
 """From delivered files to bronze: land them, number their lines, and split those into text records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.errors import UnfinishedTableError
 from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS, SEQ
 from tillhouse.sources import csv, delivery, filesystem
@@ -47,8 +50,7 @@ def store_records(lake: Lake, lines: DataFrame, dataset: str) -> DataFrame:
 def split(lake: Lake) -> None:
     """Split the stored bronze lines into the record tables of both datasets."""
     lines = lake.read(LINES)
-    for dataset in DATASET_COLUMNS:
-        store_records(lake, lines, dataset)
+    concurrently(lake.spark, [partial(store_records, lake, lines, dataset) for dataset in DATASET_COLUMNS])
 
 
 def raw_records(lake: Lake, dataset: str) -> DataFrame:

@@ -5,11 +5,13 @@ streaming jobs rely on. *Figures* are totals as they are served: rounded to cent
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
+from tillhouse.functions.columns import columns_of
 from tillhouse.functions.dates import month_index, month_label
 from tillhouse.functions.money import TOTAL_TYPE, mean_to_cents, sum_amounts, sum_totals, to_cents
 from tillhouse.plans import silver
@@ -67,7 +69,7 @@ def figures(names: Sequence[str]) -> list[Column]:
 def client_figures(clients: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
     """Clients beside their served figures. Without purchases these are 0 and both dates are null."""
     joined = clients.join(totals, "client_id", how)
-    return joined.select(*clients.columns, *figures(CLIENT_FIGURES), "premier_achat", "dernier_achat")
+    return joined.select(*columns_of(clients), *figures(CLIENT_FIGURES), "premier_achat", "dernier_achat")
 
 
 def month_figures(totals: DataFrame) -> DataFrame:
@@ -110,9 +112,12 @@ def write_monthly_sales(lake: Lake, purchases: DataFrame) -> DataFrame:
 
 def write_gold(lake: Lake, clients: DataFrame, purchases: DataFrame) -> None:
     """Replace all three gold tables."""
-    write_client_summary(lake, clients, purchases)
-    write_product_stats(lake, purchases)
-    write_monthly_sales(lake, purchases)
+    writes = [
+        partial(write_client_summary, lake, clients, purchases),
+        partial(write_product_stats, lake, purchases),
+        partial(write_monthly_sales, lake, purchases),
+    ]
+    concurrently(lake.spark, writes)
 
 
 def build_gold(lake: Lake) -> None:

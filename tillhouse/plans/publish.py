@@ -4,11 +4,12 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.errors import UnfinishedTableError
 from tillhouse.functions.dates import instant
 from tillhouse.functions.money import sum_totals, to_cents
@@ -63,10 +64,8 @@ def publish(lake: Lake, target: Target) -> list[Load]:
 
     All keys are checked before any served row changes, and the refresh record is written last.
     """
-    tables = [lake.read(collection.table) for collection in COLLECTIONS]
-    for collection, table in zip(COLLECTIONS, tables):
-        require_unique_key(table, collection.key, collection.table)
-    loads = [_load(target, collection, table) for collection, table in zip(COLLECTIONS, tables)]
+    tables = concurrently(lake.spark, [partial(_checked_table, lake, collection) for collection in COLLECTIONS])
+    loads = concurrently(lake.spark, [partial(_load, target, *pair) for pair in zip(COLLECTIONS, tables)])
     earlier = read_refresh_record(lake.spark, target).first()
     record_loads(lake.spark, target, earlier.run_id + 1 if earlier else 1, loads)
     return loads
@@ -108,7 +107,9 @@ def latest_complete_run(load_results: DataFrame, names: Sequence[str] = COLLECTI
     runs = loads.groupBy("run_id").agg(F.sort_array(F.collect_list("load")).alias("loads"))
     latest = runs.where(F.size("loads") == len(names)).orderBy(F.desc("run_id")).limit(1)
     return _refresh_record(
-        latest.select("run_id", F.array_max("loads.finished_at").alias("last_refresh"), F.col("loads.detail").alias("details"))
+        latest.select(
+            "run_id", F.array_max("loads.finished_at").alias("last_refresh"), F.col("loads.detail").alias("details")
+        )
     )
 
 
@@ -160,6 +161,12 @@ def refresh_details(record: DataFrame) -> DataFrame:
     )
 
 
+def _checked_table(lake: Lake, collection: Collection) -> DataFrame:
+    table = lake.read(collection.table)
+    require_unique_key(table, collection.key, collection.table)
+    return table
+
+
 def _load(target: Target, collection: Collection, table: DataFrame) -> Load:
     started = time.monotonic()
     target.replace(collection.name, table.orderBy(*collection.sort_by), lookup_key=collection.key)
@@ -172,10 +179,12 @@ def _refresh_record(run: DataFrame) -> DataFrame:
 
     def total(field: str, dtype: str):
         zero = F.lit(0).cast(dtype)
-        return F.aggregate(f"details.{field}", zero, lambda so_far, value: (so_far + value.try_cast(dtype)).try_cast(dtype))
+        values = F.col(f"details.{field}")
+        return F.aggregate(values, zero, lambda so_far, value: (so_far + value.try_cast(dtype)).try_cast(dtype))
 
     # Decimals round an exact half the right way; doubles take over for values that are too large for them.
-    seconds = F.coalesce(F.round(total("elapsed_time", "decimal(37,20)"), 2).cast("double"), total("elapsed_time", "double"))
+    rounded = F.round(total("elapsed_time", "decimal(37,20)"), 2).cast("double")
+    seconds = F.coalesce(rounded, total("elapsed_time", "double"))
     return run.select(
         "run_id",
         "last_refresh",

@@ -1,12 +1,14 @@
 """From bronze to silver: profile, clean, check and write each dataset, and keep a record of its quality."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.operators import profile
 from tillhouse.plans.cleaning import Cleaning, clean_clients, clean_purchases
 from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS, SEQ
@@ -36,20 +38,24 @@ def write_purchases(lake: Lake, cleaning: Cleaning) -> DataFrame:
 
 def build_clients(lake: Lake, raw: DataFrame, as_of: datetime) -> DataFrame:
     """Clean and write the clients, and return their stored quality record."""
-    with scratch_scope(lake.spark):
+
+    def clean() -> list[Column]:
         cleaning = clean_clients(raw, as_of).stored()
-        table = write_clients(lake, cleaning)
-        return lake.write(CLIENT_QUALITY, _quality_record(raw, cleaning, table, CLIENT_COLUMNS))
+        return _outcome(cleaning, write_clients(lake, cleaning).select(*CLIENT_COLUMNS))
+
+    return _with_quality_record(lake, CLIENT_QUALITY, raw.select(*CLIENT_COLUMNS), clean)
 
 
 def build_purchases(lake: Lake, raw: DataFrame, as_of: datetime, approximate: bool = False) -> DataFrame:
     """Clean the purchases against the stored clients, write them, and return their stored quality record."""
-    with scratch_scope(lake.spark):
+
+    def clean() -> list[Column]:
         cleaning = clean_purchases(raw, lake.read(CLIENTS), as_of, approximate)
-        table = write_purchases(lake, cleaning)
+        table = write_purchases(lake, cleaning).select(*PURCHASE_COLUMNS)
         bounds = [F.lit(cleaning.bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
-        record = _quality_record(raw, cleaning, table, PURCHASE_COLUMNS)
-        return lake.write(PURCHASE_QUALITY, record.withColumn("amounts", F.struct(*bounds)))
+        return [*_outcome(cleaning, table), F.struct(*bounds).alias("amounts")]
+
+    return _with_quality_record(lake, PURCHASE_QUALITY, raw.select(*PURCHASE_COLUMNS), clean)
 
 
 def build_silver(lake: Lake, raw_clients: DataFrame, raw_purchases: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,10 +72,16 @@ def build_quarantine(
     with scratch_scope(lake.spark):
         clients = clean_clients(raw_clients, as_of).stored()
         purchases = clean_purchases(raw_purchases, clients.rows(), as_of, omit=["date_purchase", "product"])
-        return (
-            lake.write(REJECTED_CLIENTS, raw_clients.join(materialize(clients.rejections()), SEQ)),
-            lake.write(REJECTED_PURCHASES, raw_purchases.join(materialize(purchases.rejections()), SEQ)),
-        )
+        writes = [
+            partial(_write_rejected, lake, REJECTED_CLIENTS, raw_clients, clients),
+            partial(_write_rejected, lake, REJECTED_PURCHASES, raw_purchases, purchases),
+        ]
+        return tuple(concurrently(lake.spark, writes))
+
+
+def _write_rejected(lake: Lake, table: str, raw: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """The raw values are fetched last, by `seq`, so that they take no part in cleaning's shuffles."""
+    return lake.write(table, raw.join(materialize(cleaning.rejections()), SEQ))
 
 
 def _write_checked(lake: Lake, table: str, cleaning: Cleaning, columns: Sequence[str]) -> DataFrame:
@@ -78,17 +90,17 @@ def _write_checked(lake: Lake, table: str, cleaning: Cleaning, columns: Sequence
     return lake.write(table, rows)
 
 
-def _quality_record(raw: DataFrame, cleaning: Cleaning, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of three structs: the `initial` profile, the `cleaning` report and the `final` profile."""
+def _with_quality_record(lake: Lake, table: str, raw: DataFrame, clean: Callable[[], list[Column]]) -> DataFrame:
+    """Profile raw records while they are being cleaned, and store that `initial` profile with the outcome."""
+    with scratch_scope(lake.spark):
+        initial, outcome = concurrently(lake.spark, [lambda: materialize(profile.profile_raw_table(raw)), clean])
+        return lake.write(table, initial.select(F.struct("*").alias("initial"), *outcome))
 
-    def as_struct(single_row: DataFrame) -> Column:
-        return single_row.select(F.struct("*")).scalar()
 
-    return raw.sparkSession.range(1, numPartitions=1).select(
-        as_struct(profile.profile_raw_table(raw.select(*columns))).alias("initial"),
-        as_struct(cleaning.report(table)).alias("cleaning"),
-        as_struct(profile.profile_table(table.select(*columns), key=cleaning.keys[0])).alias("final"),
-    )
+def _outcome(cleaning: Cleaning, table: DataFrame) -> list[Column]:
+    """Two structs: the `cleaning` report and the `final` profile of the written table."""
+    reports = {"cleaning": cleaning.report(table), "final": profile.profile_table(table, key=cleaning.keys[0])}
+    return [report.select(F.struct("*")).scalar().alias(name) for name, report in reports.items()]
 
 
 def _quality_summary(dataset: str, record: DataFrame) -> DataFrame:

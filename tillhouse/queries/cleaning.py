@@ -29,7 +29,8 @@ def clean_purchases_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, clean and write both datasets, extra columns included, and return their quality summary."""
-    raw_clients, raw_purchases = (spark.read.parquet(f"{folder}/bronze_{name}.parquet") for name in ("clients", "purchases"))
+    raw_clients = spark.read.parquet(f"{folder}/bronze_clients.parquet")
+    raw_purchases = spark.read.parquet(f"{folder}/bronze_purchases.parquet")
     return silver.build_silver(scratch_lake(spark), raw_clients, raw_purchases, AS_OF)
 
 

@@ -19,7 +19,8 @@ FORECAST_CUTOFF = datetime(2024, 10, 1)
 def client_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of the active clients."""
     activity = client_activity(load_client_summary(spark, folder), AS_OF)
-    return segments.segment_clients(materialize(activity.select("client_id", "total_achats", "nb_achats", "recency_days")))
+    measures = activity.select("client_id", "total_achats", "nb_achats", "recency_days")
+    return segments.segment_clients(materialize(measures))
 
 
 def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ def generate_clients(
     spark: SparkSession, count: int, seed: int = DEFAULT_SEED, period: tuple[date, date] = DEFAULT_PERIOD
 ) -> DataFrame:
     """Clients 1 to `count`, with sign-up days and countries drawn evenly."""
-    named = spark.range(1, count + 1).withColumns({"given": _word(seed, "given", 2), "family": _word(seed, "family", 3)})
+    names = {"given": _word(seed, "given", 2), "family": _word(seed, "family", 3)}
+    named = spark.range(1, count + 1).withColumns(names)
     return named.select(
         F.col("id").alias("client_id"),
         F.initcap(F.concat_ws(" ", "given", "family")).alias("name"),
