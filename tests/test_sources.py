@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tillhouse.functions.text import is_email
 from tillhouse.queries import ingestion, tables, tables_sql
 from tillhouse.queries.inputs import load
 from tillhouse.session import ObjectStorage
-from tillhouse.sources import csv, delivery, filesystem, generators, scratch
+from tillhouse.sources import csv, delivery, filesystem, generators, keyed_table, scratch
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
@@ -94,7 +95,7 @@ def test_a_batch_log_stores_each_batch_once(spark, tmp_path):
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["id"], F.col("id"), buckets=3)
+        table = KeyedTable(spark, str(tmp_path), ["id"])
         table.upsert(0, self.counts(spark, {0: 1, 1: 1, 2: 1, 3: 1}))
         return table
 
@@ -106,11 +107,20 @@ class TestKeyedTable:
     def add(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    def test_only_touched_partitions_are_rewritten(self, spark, tmp_path, table):
-        untouched = sorted((tmp_path / "rows/bucket_no=1").iterdir())
-        table.upsert(1, self.counts(spark, {3: 5, 6: 5}), deleted=self.counts(spark, {2: 0}))
+    def test_a_batch_writes_only_what_it_changes(self, spark, tmp_path, table):
+        before = set(tmp_path.rglob("*.parquet"))
+        table.upsert(1, self.counts(spark, {3: 5, 6: 5}), deleted=self.counts(spark, {2: 0, 3: 0}))
         assert sorted_rows(table.read()) == [(0, 1), (1, 1), (3, 5), (6, 5)]
-        assert sorted((tmp_path / "rows/bucket_no=1").iterdir()) == untouched
+        after = set(tmp_path.rglob("*.parquet"))
+        assert before < after
+        assert sum(pq.read_metadata(file).num_rows for file in after - before) == 4
+
+    def test_lookups_see_only_current_rows(self, spark, table):
+        table.upsert(1, self.counts(spark, {0: 5, 1: 5}), deleted=self.counts(spark, {2: 0}))
+        table.upsert(2, self.counts(spark, {0: 1}))
+        wanted = self.counts(spark, {1: 1, 2: 1, 9: 1})
+        assert sorted_rows(table.matching(wanted.select("id"))) == [(1, 5)]
+        assert sorted_rows(table.matching(wanted.select("n").distinct())) == [(0, 1), (3, 1)]
 
     def test_a_replayed_batch_is_not_added_again(self, spark, table):
         for batch_no in (1, 1, 0):
@@ -118,23 +128,32 @@ class TestKeyedTable:
         table.merge(2, self.counts(spark, {}), self.add)
         assert (table.last_batch(), sorted_rows(table.read())) == (2, [(0, 11), (1, 1), (2, 1), (3, 1), (4, 10)])
 
-    def test_a_partition_lost_in_mid_overwrite_is_recovered(self, spark, tmp_path, table, monkeypatch):
-        def lose_partition(*_):
-            for file in (tmp_path / "rows/bucket_no=0").iterdir():
-                file.unlink()
-            raise OSError("stopped")
-
+    def test_changes_are_folded_into_the_base_so_that_files_do_not_pile_up(self, spark, tmp_path, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "FOLD_BYTES", 8 * 1024**2)
+        for batch_no in range(1, 8):
+            table.merge(batch_no, self.counts(spark, {0: 1}), self.add)
+        assert sorted_rows(table.read()) == [(0, 8), (1, 1), (2, 1), (3, 1)]
+        assert len(list(tmp_path.rglob("change_no=*"))) == 3
+
+    @pytest.mark.parametrize(("commits_allowed", "count_meanwhile"), [(0, 1), (1, 11)])
+    def test_a_write_that_stopped_before_its_commit_is_not_seen(
+        self, spark, table, monkeypatch, commits_allowed, count_meanwhile
+    ):
+        commits = [filesystem.write_status] * commits_allowed
+
+        def commit_or_stop(*arguments):
+            if not commits:
+                raise OSError("stopped")
+            commits.pop()(*arguments)
+
+        monkeypatch.setattr(keyed_table, "FOLD_BYTES", 0)
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            patch.setattr(KeyedTable, "_copy_staged", lose_partition)
+            patch.setattr(filesystem, "write_status", commit_or_stop)
             table.merge(1, self.counts(spark, {0: 10}), self.add)
-        expected = [(0, 11), (1, 1), (2, 1), (3, 1)]
-        assert sorted_rows(table.read()) == expected
-        table.merge(1, self.counts(spark, {0: 10}), self.add)
-        assert sorted_rows(spark.read.parquet(str(tmp_path / "rows")), "id", "n") == expected
-
-    def test_the_first_batch_fixes_the_number_of_buckets(self, spark, tmp_path, table):
-        KeyedTable(spark, str(tmp_path), ["id"], F.col("id"), buckets=50).upsert(1, self.counts(spark, {3: 9}))
-        assert sorted_rows(table.read()) == [(0, 1), (1, 1), (2, 1), (3, 9)]
+        assert sorted_rows(table.read()) == [(0, count_meanwhile), (1, 1), (2, 1), (3, 1)]
+        for batch_no in (1, 2):
+            table.merge(batch_no, self.counts(spark, {0: 10}), self.add)
+        assert sorted_rows(table.read()) == [(0, 21), (1, 1), (2, 1), (3, 1)]
 
 
 def test_a_cut_off_status_file_is_read_from_its_copy(spark, tmp_path):

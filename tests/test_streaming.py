@@ -36,19 +36,19 @@ def failing_writes(monkeypatch):
     """Make each table fail once, just after it has stored the failing batch."""
     failed = set()
 
-    def fail_once_after(owner, method, identify):
+    def fail_once_after(owner, method):
         write = getattr(owner, method)
 
         def write_then_fail(table, batch_no, *args, **options):
             write(table, batch_no, *args, **options)
-            if batch_no == FAILING_BATCH and identify(table) not in failed:
-                failed.add(identify(table))
+            if batch_no == FAILING_BATCH and table.path not in failed:
+                failed.add(table.path)
                 raise OSError("planned failure")
 
         monkeypatch.setattr(owner, method, write_then_fail)
 
-    fail_once_after(KeyedTable, "upsert", lambda table: table._rows_path)
-    fail_once_after(BatchLog, "append", lambda log: log.path)
+    fail_once_after(KeyedTable, "upsert")
+    fail_once_after(BatchLog, "append")
 
 
 @pytest.fixture

@@ -79,11 +79,10 @@ def orphan_purchases(raw_clients: DataFrame, raw_purchases: DataFrame, as_of: da
 
 def revenue_reconciliation(purchases: cleaning.Cleaning) -> DataFrame:
     """Per month and outcome of cleaning, the raw records and the sum of their readable amounts."""
-    month = gold.purchase_month()
-    kept = gold.sales_totals(purchases.rows(), month)
+    kept = gold.month_totals(purchases.rows())
     # Records that passed the other rules count as duplicates until those kept are moved out of them.
     reason = F.coalesce(rules.REASON, F.lit(rules.DUPLICATES))
-    tagged = gold.sales_totals(purchases.tagged, month, reason.alias("outcome"))
+    tagged = gold.sales_totals(purchases.tagged, gold.purchase_month(), reason.alias("outcome"))
     moves = [
         F.struct(F.lit(outcome).alias("outcome"), *[(F.col(name) * sign).alias(name) for name in ("total", "n")])
         for outcome, sign in ((KEPT, 1), (rules.DUPLICATES, -1))
@@ -109,7 +108,7 @@ def monthly_restatement(
         clients = cleaning.clean_clients(raw_clients.where(seen), moment).rows()
         unused = ["client_id", "product"]
         purchases = cleaning.clean_purchases(raw_purchases.where(seen), clients, moment, omit=unused).rows()
-        totals = gold.sales_totals(purchases, gold.purchase_month())
+        totals = gold.month_totals(purchases)
         return totals.select("month", F.round("total", 2).alias(f"{name}_ca"), F.col("n").alias(f"{name}_nb"))
 
     had_landed = F.col("landed_at") < instant(earlier)

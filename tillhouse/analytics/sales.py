@@ -83,7 +83,7 @@ def product_affinity(purchases: DataFrame) -> DataFrame:
         number = f"item_no_{side}"
         pairs = pairs.join(baskets.catalogue.select(F.col("item_no").alias(number), product), number)
     first, second = F.least("a", "b"), F.greatest("a", "b")
-    n_clients = purchases.agg(F.count_distinct("client_id")).scalar()
+    n_clients = baskets.holdings.agg(F.count_distinct("owner")).scalar()
     return pairs.select(
         first["item"].alias("product_a"),
         second["item"].alias("product_b"),

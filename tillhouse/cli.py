@@ -17,7 +17,7 @@ from tillhouse.plans.refresh import STAGES, Refresh
 from tillhouse.queries.catalog import JOBS
 from tillhouse.session import ObjectStorage, build_session
 from tillhouse.sources import csv, documents, generators
-from tillhouse.sources.lake import Lake, write_table
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.target import Target
 
 # Each question: the function that answers it, the collections it reads, and its parameters with their types.
@@ -100,7 +100,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        write_table(result, output)
+        result.write.parquet(output)
         return
     for (line,) in result.select(F.to_json(F.struct("*"), documents.JSON_OPTIONS)).toLocalIterator():
         print(line)
@@ -139,9 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--target-format", default="parquet", help="their Spark data source")
     target.add_argument("--target-option", help="an option of that source", **settings)
     target.add_argument("--target-name-option", help="for a connector: its option that names a collection")
-    output.add_argument("--output", help="write the result to this Parquet folder instead of printing it")
+    output.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
-    generate = commands.add_parser("generate", help="write a delivery of made-up clients and purchases")
+    generate = commands.add_parser("generate", help="write a new delivery of made-up clients and purchases")
     generate.add_argument("folder")
     generate.add_argument("--clients", type=int, default=1_500)
     generate.add_argument("--purchases", type=int, default=1_000_000)

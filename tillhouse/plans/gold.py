@@ -38,6 +38,11 @@ def sales_totals(purchases: DataFrame, *keys: str | Column) -> DataFrame:
     return purchases.groupBy(*keys).agg(sum_amounts().alias("total"), F.count("*").alias("n"))
 
 
+def month_totals(purchases: DataFrame) -> DataFrame:
+    """`sales_totals` per calendar `month`."""
+    return sales_totals(purchases, purchase_month())
+
+
 def client_totals(purchases: DataFrame) -> DataFrame:
     """`sales_totals` per client, with the dates of the first and the last purchase."""
     return purchases.groupBy("client_id").agg(
@@ -92,7 +97,7 @@ def product_stats(purchases: DataFrame) -> DataFrame:
 
 def monthly_sales(purchases: DataFrame) -> DataFrame:
     """Revenue, mean basket and number of purchases of each month that has any."""
-    return month_figures(sales_totals(purchases, purchase_month()))
+    return month_figures(month_totals(purchases))
 
 
 def write_client_summary(lake: Lake, clients: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.plans import gold
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.schemas import PURCHASE_COLUMNS
 from tillhouse.sources.batch_log import BATCH, BatchLog
-from tillhouse.sources.keyed_table import KeyedTable, id_block
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import write_table
 from tillhouse.sources.scratch import scratch_scope
 
@@ -56,23 +56,21 @@ class RunningTotals:
     """A stored gold table of exact totals, to which batches of purchases are added."""
 
     table: KeyedTable
-    key: str
     totals_of: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def per_client(cls, spark: SparkSession, path: str) -> "RunningTotals":
         """The totals behind the client summary; see `gold.client_figures`."""
-        return cls(KeyedTable(spark, path, ["client_id"], id_block("client_id")), "client_id", gold.client_totals)
+        return cls(KeyedTable(spark, path, ["client_id"]), gold.client_totals)
 
     @classmethod
     def per_month(cls, spark: SparkSession, path: str) -> "RunningTotals":
-        """The totals behind the monthly sales, a partition to a year; see `gold.month_figures`."""
-        table = KeyedTable(spark, path, ["month"], F.floor(F.col("month") / 12), buckets=100)
-        return cls(table, "month", lambda purchases: gold.sales_totals(purchases, gold.purchase_month()))
+        """The totals behind the monthly sales; see `gold.month_figures`."""
+        return cls(KeyedTable(spark, path, ["month"]), gold.month_totals)
 
     def add(self, batch_no: int, totals: DataFrame) -> None:
         """Add a batch's totals to the rows they concern, unless that batch has been added before."""
-        self.table.merge(batch_no, totals, lambda rows: gold.add_totals(rows, [self.key]))
+        self.table.merge(batch_no, totals, lambda rows: gold.add_totals(rows, self.table.key))
 
     def catch_up(self, log: BatchLog) -> None:
         """Add the log's batches that the table has not seen yet."""

@@ -17,7 +17,7 @@ BRONZE_FLOW = """
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
 
 _SPLIT_LINES = f"""
-    SELECT *, CASE WHEN line_text <> '' AND regexp_full_match(line_text || ',', '(?:{_FIELD})+')
+    SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:{_FIELD})+')
                    THEN [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
                          FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)] END AS fields
     FROM ({BRONZE_FLOW})"""
@@ -59,7 +59,7 @@ CSV_SCAN_PURCHASES = f"""
 CSV_INFER_TYPES = f"""
     WITH columns AS (
         SELECT dataset, file_id, generate_subscripts(fields, 1) AS place, unnest(fields) AS column_name
-        FROM ({_SPLIT_LINES}) WHERE line_no = 1),
+        FROM ({_SPLIT_LINES}) WHERE line_no = 1 AND line_text <> ''),
     cells AS (
         FROM (SELECT dataset, file_id, generate_subscripts(fields, 1) AS place, unnest(fields) AS cell
               FROM ({_DATA_LINES}))

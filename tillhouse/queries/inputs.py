@@ -60,7 +60,7 @@ def load_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_delivery(source_lines: DataFrame) -> str:
     """Restore archived lines to the files they were delivered as, and return the folder of those."""
-    delivery = new_folder(source_lines.sparkSession, "delivery")
+    delivery = f"{new_folder(source_lines.sparkSession, 'delivery')}/files"
     write_files(source_lines, "line_id", delivery)
     return delivery
 

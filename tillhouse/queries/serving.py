@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard, serving
+from tillhouse.operators.joins import measured
 from tillhouse.queries.inputs import load, load_client_summary, load_monthly_sales, load_product_stats
 from tillhouse.sources.scratch import materialize
 
@@ -30,12 +31,14 @@ def client_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each logged lookup of a product."""
-    return serving.answer_lookups(load_product_stats(spark, folder), "product", _requests(spark, folder, "product"))
+    products = measured(load_product_stats(spark, folder))
+    return serving.answer_lookups(products, "product", _requests(spark, folder, "product"))
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each logged lookup of a month."""
-    return serving.answer_lookups(load_monthly_sales(spark, folder), "mois", _requests(spark, folder, "month"))
+    months = measured(load_monthly_sales(spark, folder))
+    return serving.answer_lookups(months, "mois", _requests(spark, folder, "month"))
 
 
 def list_products(spark: SparkSession, folder: str) -> DataFrame:

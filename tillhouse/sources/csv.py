@@ -76,7 +76,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .agg(F.bit_and(_fitting_types(value)).alias("fitting"), F.count("*").alias("n_values"))
     )
     candidates = [F.when(F.col("fitting").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    header_fields = headers.select(*FILE_KEY, F.posexplode("names").alias("place", "column_name"))
+    named = headers.where(~F.col("is_empty"))
+    header_fields = named.select(*FILE_KEY, F.posexplode("names").alias("place", "column_name"))
     return header_fields.join(kinds, [*FILE_KEY, "place"], "left").select(
         *FILE_KEY,
         (F.col("place") + 1).alias("column_no"),
@@ -87,17 +88,17 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Replace a folder of UTF-8 CSV files, each with a header, and return the rows as read back."""
+    """Write a new folder of UTF-8 CSV files, each with a header, and return the rows as read back."""
     dialect = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
-    df.write.csv(folder, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+    df.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
     return df.sparkSession.read.csv(folder, schema=df.schema, **dialect)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column `names`; null for a header that is empty or has broken quoting."""
+    """Each file's column `names`, null if its header has broken quoting, and whether that line `is_empty`."""
     line = F.col("line_text")
-    names = F.when(line != "", _split(line))
-    return measured(lines.where(F.col("line_no") == 1).select(*FILE_KEY, names.alias("names")))
+    first_lines = lines.where(F.col("line_no") == 1)
+    return measured(first_lines.select(*FILE_KEY, _split(line).alias("names"), (line == "").alias("is_empty")))
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -61,12 +61,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_files(lines: DataFrame, order_by: str, folder: str) -> None:
-    """Turn archived lines back into a delivery folder, so that they can be sent on or processed again.
+    """Turn archived lines back into a new delivery folder, so that they can be sent on or processed again.
 
     A large file is written by several tasks, as consecutive pieces.
     """
     ordered = lines.repartitionByRange(*FILE_KEY, order_by).sortWithinPartitions(*FILE_KEY, order_by)
-    writer = ordered.select(*FILE_KEY, "line_text").write.mode("overwrite").partitionBy(*FILE_KEY)
+    writer = ordered.select(*FILE_KEY, "line_text").write.partitionBy(*FILE_KEY)
     writer.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 

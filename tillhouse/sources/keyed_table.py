@@ -1,50 +1,56 @@
-"""Upserts into a partitioned Parquet table, by overwriting only the partitions that a batch touches."""
+"""Upserts into Parquet, at a cost that follows the size of the batch and not that of the table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedTableError
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources import filesystem
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-BUCKET = "bucket_no"
+# The changes are folded into the base once they are this share of it, and at least this large. A batch
+# counts as no less than the cost of opening its files, so that many tiny batches are folded too.
+FOLD_SHARE = 0.25
+FOLD_BYTES = 64 * 1024**2
+_LEAST_BATCH_BYTES = 4 * 1024**2
 
+_CHANGE = "change_no"
+_DELETED = "is_deleted"
 
-def id_block(column: str) -> Column:
-    """Runs of neighbouring ids, so that a batch of recent ids touches few partitions."""
-    return F.shiftright(column, 16)
+
+@dataclass(frozen=True)
+class _Status:
+    batch_no: int
+    schema: dict
+    folder: str = "a"
+    base_bytes: int = 0
+    changes: int = 0
+    change_bytes: int = 0
 
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches from a single writer.
 
-    `block` is a whole number computed from the key. Blocks are dealt over `buckets` partition folders; that
-    number defaults to the session's shuffle partitions and is fixed by the first batch.
+    A batch writes only the rows it changes, beside the base table, and a read leaves out the rows that a later
+    batch has replaced. From time to time the changes are folded into a new base, in the other of two folders.
 
-    A partition overwrite is not atomic, so the new partitions are first written beside the table and noted
-    in a status file. A writer that stops after that point is completed from the staged copy, and a batch
-    that was noted is never applied again. That makes it safe to add to totals from a replayed batch.
+    A write counts only once the status file names it. Readers therefore see whole batches, and a batch that is
+    replayed after a failure is applied exactly once, which makes it safe to add to totals.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], block: Column, buckets: int | None = None
-    ):
-        self._spark = spark
-        self._key = list(key)
-        self._block = block
-        self._buckets = buckets or shuffle_partitions(spark)
-        self._rows_path = f"{path}/rows"
-        self._staged_path = f"{path}/staged"
-        self._status_path = f"{path}/status.json"
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
 
     def last_batch(self) -> int:
         """The number of the latest batch applied, or -1."""
         status = self._status()
-        return status["batch_no"] if status else -1
+        return status.batch_no if status else -1
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -52,97 +58,87 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the latest batch."""
-        return self._current(self._required_status()).drop(BUCKET)
+        return self._current(lambda rows: rows)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted`, a stored frame of distinct values, in all its columns.
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of the given keys. Other partitions are not read."""
-        status = self._required_status()
-        keys = keys.select(*self._key)
-        stored = self._current(status).where(F.col(BUCKET).isin(self._buckets_of(keys, status)))
-        return stored.drop(BUCKET).join(keys, self._key, "left_semi")
+        Files are sorted by key, so a lookup of neighbouring keys, such as recent ids, skips most of each.
+        """
+        leading = wanted.columns[0]
+        ends = wanted.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        in_range = F.col(leading).between(*[F.lit(end).cast(wanted.schema[0].dataType) for end in ends])
+        return self._current(
+            lambda rows: lookup_join(rows.where(in_range), wanted, wanted.columns, "left_semi", spread_by=self.key[0])
+        )
 
     def upsert(self, batch_no: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Remove the keys in `deleted`, then store `rows` in place of any rows with the same keys."""
-        status = self._settled_status()
+        status = self._status()
         if status is None:
-            self._create(batch_no, rows)
-        elif batch_no > status["batch_no"]:
-            with scratch_scope(self._spark):
-                self._replace(status, batch_no, materialize(rows), deleted)
+            self._write_base(rows, _Status(batch_no, rows.schema.jsonValue()))
+        elif batch_no > status.batch_no:
+            changes = rows.withColumn(_DELETED, F.lit(False)).to(self._change_schema(status))
+            if deleted is not None:
+                tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+                changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            self._write_changes(changes, replace(status, batch_no=batch_no, changes=status.changes + 1))
 
     def merge(self, batch_no: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert rows with distinct keys, after `combine` has reduced each with the stored row of its key."""
-        status = self._settled_status()
-        if status is None:
-            self._create(batch_no, rows)
-        elif batch_no > status["batch_no"]:
-            with scratch_scope(self._spark):
+        if not self.exists():
+            self.upsert(batch_no, rows)
+        elif batch_no > self.last_batch():
+            with scratch_scope(self.spark):
                 rows = materialize(rows)
-                self.upsert(batch_no, combine(self.matching(rows).unionByName(rows)))
-
-    def _create(self, batch_no: int, rows: DataFrame) -> None:
-        status = {"batch_no": batch_no, "buckets": self._buckets, "schema": rows.schema.jsonValue(), "staged": []}
-        self._write(self._bucketed(rows, status), self._rows_path, "static")
-        filesystem.write_status(self._spark, self._status_path, status)
-
-    def _replace(self, status: dict, batch_no: int, rows: DataFrame, deleted: DataFrame | None) -> None:
-        keys = rows.select(*self._key)
-        if deleted is not None:
-            keys = keys.unionByName(deleted.select(*self._key))
-        touched = self._buckets_of(keys, status)
-        if touched:
-            stored = self._current(status).where(F.col(BUCKET).isin(touched))
-            changed = self._bucketed(rows, status).to(stored.schema)
-            self._write(stored.join(keys, self._key, "left_anti").unionByName(changed), self._staged_path, "static")
-        filesystem.write_status(self._spark, self._status_path, {**status, "batch_no": batch_no, "staged": touched})
-        self._settled_status()
-
-    def _settled_status(self) -> dict | None:
-        """The status, once any staged partitions have been copied into the table."""
-        status = self._status()
-        if status and status["staged"]:
-            self._copy_staged(status)
-            status = {**status, "staged": []}
-            filesystem.write_status(self._spark, self._status_path, status)
-        return status
-
-    def _copy_staged(self, status: dict) -> None:
-        staged = self._scan(self._staged_path, status)
-        self._write(staged, self._rows_path, "dynamic")
-        # A dynamic overwrite passes over a partition whose rows were all deleted.
-        for bucket in status["staged"]:
-            if not filesystem.exists(self._spark, f"{self._staged_path}/{BUCKET}={bucket}"):
-                staged.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._rows_path}/{BUCKET}={bucket}")
-
-    def _current(self, status: dict) -> DataFrame:
-        rows = self._scan(self._rows_path, status)
-        if not status["staged"]:
-            return rows
-        return rows.where(~F.col(BUCKET).isin(status["staged"])).unionByName(self._scan(self._staged_path, status))
-
-    def _status(self) -> dict | None:
-        return filesystem.read_status(self._spark, self._status_path)
-
-    def _required_status(self) -> dict:
+                self.upsert(batch_no, combine(self.matching(rows.select(*self.key)).unionByName(rows)))
+
+    def _write_base(self, rows: DataFrame, status: _Status) -> None:
+        path = self._base_path(status)
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(path)
+        self._commit(replace(status, base_bytes=filesystem.size(self.spark, path)))
+
+    def _write_changes(self, changes: DataFrame, status: _Status) -> None:
+        path = self._change_paths(status)[-1]
+        changes.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(path)
+        change_bytes = status.change_bytes + max(filesystem.size(self.spark, path), _LEAST_BATCH_BYTES)
+        self._commit(replace(status, change_bytes=change_bytes))
+        if change_bytes >= max(FOLD_BYTES, FOLD_SHARE * status.base_bytes):
+            self._write_base(self.read(), _Status(status.batch_no, status.schema, "b" if status.folder == "a" else "a"))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         status = self._status()
         if status is None:
-            raise UnfinishedTableError(f"no finished table at {self._rows_path}")
-        return status
-
-    def _bucket(self, status: dict) -> Column:
-        return F.pmod(self._block, F.lit(status["buckets"])).cast("int")
-
-    def _bucketed(self, rows: DataFrame, status: dict) -> DataFrame:
-        """Rows gathered by partition, for few files. Rebalancing splits a partition that is too large."""
-        return rows.withColumn(BUCKET, self._bucket(status)).hint("rebalance", BUCKET)
-
-    def _buckets_of(self, keys: DataFrame, status: dict) -> list[int]:
-        return sorted(row[0] for row in keys.select(self._bucket(status)).distinct().collect())
-
-    def _scan(self, path: str, status: dict) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(status["schema"]).add(BUCKET, "integer")).parquet(path)
+            raise UnfinishedTableError(f"no finished table at {self.path}")
+        schema = StructType.fromJson(status.schema)
+        base = self.spark.read.schema(schema).parquet(self._base_path(status))
+        if not status.changes:
+            return narrow(base).to(base.schema)
+        reader = self.spark.read.schema(self._change_schema(status)).option("basePath", self._changes_root(status))
+        changes = reader.parquet(*self._change_paths(status))
+        versions = base.withColumn(_CHANGE, F.lit(0)).unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+        later = changes.select(*[F.col(name).alias(f"later_{name}") for name in (*self.key, _CHANGE)])
+        same_key = [F.col(name) == F.col(f"later_{name}") for name in self.key]
+        is_replaced = [*same_key, F.col(_CHANGE) < F.col(f"later_{_CHANGE}")]
+        return narrow(versions).join(later, is_replaced, "left_anti").to(base.schema)
+
+    def _status(self) -> _Status | None:
+        stored = filesystem.read_status(self.spark, f"{self.path}/status.json")
+        return _Status(**stored) if stored else None
+
+    def _commit(self, status: _Status) -> None:
+        filesystem.write_status(self.spark, f"{self.path}/status.json", asdict(status))
+
+    def _base_path(self, status: _Status) -> str:
+        return f"{self.path}/{status.folder}"
+
+    def _changes_root(self, status: _Status) -> str:
+        # The underscore hides the changes from a scan of the base, and they go when that is overwritten.
+        return f"{self._base_path(status)}/_changes"
+
+    def _change_paths(self, status: _Status) -> list[str]:
+        return [f"{self._changes_root(status)}/{_CHANGE}={number}" for number in range(1, status.changes + 1)]
 
     @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(BUCKET).parquet(path)
+    def _change_schema(status: _Status) -> StructType:
+        return StructType.fromJson(status.schema).toNullable().add(_DELETED, "boolean")

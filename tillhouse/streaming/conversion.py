@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.batch_log import BATCH, BatchLog
-from tillhouse.sources.keyed_table import KeyedTable, id_block
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
@@ -24,18 +24,21 @@ class SignupConversion(StreamJob):
 
     def start(self, signups: DataFrame, purchases: DataFrame, days: int = 30) -> StreamingQuery:
         """Follow a stream of clients and a stream of clean purchases."""
-        known = KeyedTable(self.spark, f"{self.folder}/signups", ["client_id"], id_block("client_id"))
-        waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["purchase_id"], id_block("purchase_id"))
+        known = KeyedTable(self.spark, f"{self.folder}/signups", ["client_id"])
+        waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["purchase_id"])
         signed_up, bought = F.col("date_inscription"), F.col("date_purchase")
         days_since = F.timestamp_diff("DAY", signed_up, bought).cast("int")
+        is_match = (bought >= signed_up) & (days_since < days)
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             known.upsert(batch_no, batch.where(F.col("purchase_id").isNull()).select(*_SIGNUP))
             unsettled = batch.where(F.col("purchase_id").isNotNull()).select(*_PURCHASE, F.lit(False).alias("waited"))
             if waiting.exists():
                 unsettled = unsettled.unionByName(waiting.read().withColumn("waited", F.lit(True)))
-            paired = materialize(lookup_join(unsettled, known.read(), ["client_id"], "left", spread_by="purchase_id"))
-            matches = paired.where((bought >= signed_up) & (days_since < days)).select(
+            buyers = measured(known.matching(materialize(unsettled.select("client_id").distinct())))
+            paired = lookup_join(unsettled, buyers, ["client_id"], "left", spread_by="purchase_id")
+            paired = materialize(paired.where(is_match | signed_up.isNull() | F.col("waited")))
+            matches = paired.where(is_match).select(
                 "purchase_id", *_SIGNUP, bought, "amount", days_since.alias("days_since_signup")
             )
             # The matches go first: once a purchase has left `waiting`, a replay could not match it again.

@@ -12,7 +12,7 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.plans import gold, publish
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.plans.incremental import RunningTotals
-from tillhouse.sources.keyed_table import KeyedTable, id_block
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
 from tillhouse.streaming.job import StreamJob
@@ -27,21 +27,18 @@ class MonthlySales(StreamJob):
 
     def start(self, deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> StreamingQuery:
         """Follow a stream of typed deliveries, checked against a stored table of clients."""
-        counted = KeyedTable(self.spark, f"{self.folder}/counted", ["purchase_id"], id_block("purchase_id"))
-
-        def month_totals(purchases: DataFrame) -> DataFrame:
-            return gold.sales_totals(purchases, gold.purchase_month())
+        counted = KeyedTable(self.spark, f"{self.folder}/counted", ["purchase_id"])
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             valid = rules.accepted(screen_deliveries(batch.distinct(), clients, as_of))
             valid = valid.select("purchase_id", "delivery_id", "date_purchase", "amount")
             winners = materialize(keep_first(valid, "purchase_id", "delivery_id"))
-            changes = month_totals(winners)
+            changes = gold.month_totals(winners)
             if counted.exists():
-                before = materialize(counted.matching(winners))
+                before = materialize(counted.matching(winners.select("purchase_id")))
                 winners = keep_first(winners.unionByName(before), "purchase_id", "delivery_id")
-                taken_out = month_totals(before).withColumns({"total": -F.col("total"), "n": -F.col("n")})
-                changes = gold.add_totals(month_totals(winners).unionByName(taken_out), ["month"])
+                taken_out = gold.month_totals(before).withColumns({"total": -F.col("total"), "n": -F.col("n")})
+                changes = gold.add_totals(gold.month_totals(winners).unionByName(taken_out), ["month"])
             # The months go first: a replay can work out the same changes only while `counted` is as it was.
             self._months().add(batch_no, changes)
             counted.upsert(batch_no, winners)
@@ -86,7 +83,7 @@ class ClientSummary(StreamJob):
         return publish.read_refresh_record(self.spark, Target(self.folder))
 
     def _served(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/clients", ["client_id"], id_block("client_id"))
+        return KeyedTable(self.spark, f"{self.folder}/clients", ["client_id"])
 
 
 class ProductWindows(StreamJob):
@@ -114,5 +111,4 @@ class ProductWindows(StreamJob):
         return self._periods().read().select(*self._KEY, *gold.figures(gold.PRODUCT_FIGURES))
 
     def _periods(self) -> KeyedTable:
-        quarter = F.year("window_start") * 4 + F.quarter("window_start")
-        return KeyedTable(self.spark, f"{self.folder}/periods", self._KEY, quarter, buckets=400)
+        return KeyedTable(self.spark, f"{self.folder}/periods", self._KEY)

@@ -47,7 +47,7 @@ class QualityMonitor(StreamJob):
         return self._days().read()
 
     def _days(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/days", ["landed_day"], F.year("landed_day"), buckets=100)
+        return KeyedTable(self.spark, f"{self.folder}/days", ["landed_day"])
 
 
 class OutlierAlerts(StreamJob):

@@ -8,16 +8,14 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import rules
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import cleaning
 from tillhouse.schemas import LINEAGE_COLUMNS, SEQ
 from tillhouse.sources.batch_log import BatchLog
-from tillhouse.sources.keyed_table import KeyedTable, id_block
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
@@ -46,7 +44,7 @@ class SilverClients(_CleaningJob):
 
     def start(self, raw_clients: DataFrame, as_of: datetime) -> StreamingQuery:
         """Clean a stream of raw client records."""
-        first_of_id = KeyedTable(self.spark, f"{self.folder}/first_of_id", ["client_id"], id_block("client_id"))
+        first_of_id = KeyedTable(self.spark, f"{self.folder}/first_of_id", ["client_id"])
         silver = self._silver()
 
         def handle(batch: DataFrame, batch_no: int) -> None:
@@ -55,10 +53,10 @@ class SilverClients(_CleaningJob):
             if not silver.exists():
                 silver.upsert(batch_no, keep_first(first_of_id.read(), "email", SEQ))
                 return
-            maybe_freed = silver.read().join(arrived, "client_id", "left_semi").select("email")
-            contested = materialize(arrived.select("email").union(maybe_freed).distinct())
-            holders = lookup_join(first_of_id.read(), contested, ["email"], "left_semi", spread_by="client_id")
-            silver.upsert(batch_no, keep_first(holders, "email", SEQ), deleted=contested)
+            claims = materialize(arrived.select("client_id", "email"))
+            maybe_freed = silver.matching(claims.select("client_id")).select("email")
+            contested = materialize(claims.select("email").union(maybe_freed).distinct())
+            silver.upsert(batch_no, keep_first(first_of_id.matching(contested), "email", SEQ), deleted=contested)
 
         return self._for_each_batch(raw_clients, handle)
 
@@ -67,7 +65,7 @@ class SilverClients(_CleaningJob):
         return self._silver().read().drop(*LINEAGE_COLUMNS)
 
     def _silver(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/clients", ["email"], F.xxhash64("email"))
+        return KeyedTable(self.spark, f"{self.folder}/clients", ["email"])
 
 
 class SilverPurchases(_CleaningJob):
@@ -90,4 +88,4 @@ class SilverPurchases(_CleaningJob):
         return self._silver().read().drop(*LINEAGE_COLUMNS)
 
     def _silver(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/purchases", ["purchase_id"], id_block("purchase_id"))
+        return KeyedTable(self.spark, f"{self.folder}/purchases", ["purchase_id"])
