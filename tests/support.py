@@ -68,10 +68,14 @@ def assert_same_table(actual, expected):
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-12, atol=1e-12)
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(df):
     """The physical plan as it ran, after adaptive execution."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(df).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -109,3 +109,9 @@ def test_months_are_not_shifted_by_the_session_zone(spark):
         None: None,
     }
     assert_maps(spark, lambda moment: dates.month_label(dates.month_index(moment)), cases, "timestamp_ntz")
+
+
+def test_whole_days_ignore_the_clock_changes_of_the_session_zone(spark):
+    start = dates.instant(datetime(2024, 9, 8))
+    cases = {datetime(2024, 9, 8, 23, 59, 59, 999999): 0, datetime(2024, 9, 9): 1, datetime(2025, 9, 8): 365}
+    assert_maps(spark, lambda moment: dates.whole_days_between(start, moment), cases, "timestamp_ntz")

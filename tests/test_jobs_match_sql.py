@@ -1,10 +1,11 @@
 """Every ready-made job with a fixed result returns what its SQL says, on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 from tillhouse.queries.catalog import JOBS, sql_of
 
 JOBS_WITH_SQL = [name for name in JOBS if sql_of(name)]
@@ -18,7 +19,9 @@ def results(request, spark):
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name, session, folder):
-        return JOBS[name](session, folder).toArrow()
+        result = JOBS[name](session, folder)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -153,6 +154,13 @@ def test_bounds_of_amounts_too_small_for_decimals(spark):
     assert tuple(outliers.exact_bounds(rank_values(tiny, "amount")).first()) == (3, *[1e-30] * 4)
 
 
+def test_the_reach_of_the_bounds_can_be_chosen(spark):
+    amounts = frame(spark, [(0.1,), (0.2,), (0.3,), (0.4,), (0.5,)], "amount double")
+    exact = outliers.exact_bounds(rank_values(amounts, "amount"), factor=1.5)
+    approximate = outliers.with_approximate_bounds(amounts.agg(*outliers.approximate_quartiles("amount")), factor=1.5)
+    assert rows_of(exact) == rows_of(approximate) == [(5, 0.2, 0.4, -0.1, 0.7)]
+
+
 def test_trimming_repeats_until_nothing_is_removed(spark, amounts_by_group):
     expected = []
     for group, amounts in amounts_by_group.items():
@@ -195,6 +203,7 @@ def test_basket_products_do_not_depend_on_the_block_size(spark, block_cells):
     rows = [(draw.randrange(-40, 120), f"item {int(draw.triangular(0, 12, 0))}") for _ in range(500)]
     rows += [(2**60, f"item {index}") for index in range(12)]
     baskets = Baskets.of(frame(spark, rows, "client bigint, product string"), "client", "product")
+    baskets = replace(baskets, n_buckets=3)
     numbers = dict(rows_of(baskets.catalogue, "item", "item_no"))
     owned = defaultdict(set)
     for owner, item in rows:

@@ -10,6 +10,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sorted_rows
@@ -108,11 +109,13 @@ def test_tables_are_stored_in_order(lake, table, column, values):
     assert pq.read_table(lake.path(table))[column].to_pylist() == values
 
 
-def test_the_quality_record_accounts_for_every_row(lake):
-    record = lake.read(silver.PURCHASE_QUALITY).first()
-    assert tuple(record.cleaning) == (12, 1, 1, 1, 2, 1, 1, 1, 4, pytest.approx(200 / 3))
-    assert (record.initial.missing_values, record.final.missing_values, record.final.duplicates) == (2, 0, 0)
-    assert tuple(record.amounts) == (-62.47, 112.4775)
+def test_the_quality_record_accounts_for_every_row(capsys, lake):
+    assert cli.main(["quality", lake.root, "purchases"]) == 0
+    record = json.loads(capsys.readouterr().out)
+    assert list(record["cleaning"].values()) == [12, 1, 1, 1, 2, 1, 1, 1, 4, pytest.approx(200 / 3)]
+    assert [record[moment]["missing_values"] for moment in ("initial", "final")] == [2, 0]
+    assert record["final"]["duplicates"] == 0
+    assert record["amounts"] == {"lower_bound": -62.47, "upper_bound": 112.4775}
 
 
 def test_the_refresh_record_describes_the_loads(lake):
@@ -251,6 +254,23 @@ def test_the_caller_chooses_the_format(spark, tmp_path, lake, data_format):
     assert publish.read_refresh_record(spark, target).first().total_records_loaded == 9
 
 
+def test_a_connector_gets_each_collection_by_name_with_the_options(spark, lake, monkeypatch):
+    saved = []
+    save = DataFrameWriter.save
+
+    def note_options(writer, **options):
+        writer.noted = options
+        return writer
+
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: (saved.append(writer.noted), save(writer)))
+    # A document store infers no columns for a collection that it does not have yet.
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: spark.range(0).select())
+    publish.publish(lake, Target(None, "noop", {"database": "shop"}))
+    assert sorted(options["collection"] for options in saved[:3]) == sorted(publish.COLLECTION_NAMES)
+    assert saved[3:] == [{"database": "shop", "collection": publish.REFRESH_RECORD}]
+
+
 def test_an_older_or_incomplete_run_leaves_the_refresh_record(spark, tmp_path):
     target = Target(str(tmp_path))
     for run_id, loaded, recorded in ((1, 2, []), (5, 3, [(5,)]), (4, 3, [(5,)]), (7, 2, [(5,)]), (6, 3, [(6,)])):

@@ -80,6 +80,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         refresh.run(args.resume, args.stop_after)
 
 
+def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(Lake(spark, args.root).read(silver.QUALITY[args.dataset]), args.output)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.root)
     raw_clients, raw_purchases = bronze.raw_records(lake, "clients"), bronze.raw_records(lake, "purchases")
@@ -157,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--only", choices=STAGES, help="run this stage alone")
     refresh.set_defaults(run=_refresh)
 
+    quality = commands.add_parser("quality", parents=[output], help="show what the last cleaning found and removed")
+    quality.add_argument("root", help="the lake's storage root")
+    quality.add_argument("dataset", choices=silver.QUALITY)
+    quality.set_defaults(run=_quality)
+
     quarantine = commands.add_parser("quarantine", parents=[as_of], help="store the records that cleaning removes")
     quarantine.add_argument("root", help="the lake's storage root")
     quarantine.set_defaults(run=_quarantine)

@@ -16,6 +16,11 @@ def days_between(earlier: Column, later: Column) -> Column:
     return F.datediff(later.cast("date"), earlier.cast("date"))
 
 
+def whole_days_between(earlier: Column, later: Column) -> Column:
+    """The number of whole 24-hour periods. `timestamp_diff` would count the session zone's clock changes."""
+    return F.extract(F.lit("DAY"), later - earlier)
+
+
 def month_index(moment: Column) -> Column:
     """Months since year 0: cheaper to group by than text, and the next month is one more."""
     return F.year(moment) * 12 + F.month(moment) - 1

@@ -1,5 +1,7 @@
 """Missing values, white space and email addresses in raw text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^(?:{pattern})\z")
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a missing value, otherwise the text. Blank text and padded tokens are not missing."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def strip(text: Column) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordered import ranked
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
-BUCKET_ROWS = 2_000_000
+MIN_BUCKET_ROWS = 5_000
+MAX_BUCKET_ROWS = 2_000_000
 BLOCK_CELLS = 2048 * 2048
 
 
@@ -42,9 +43,9 @@ class Baskets:
         counts = pairs.groupBy("item").agg(F.count("*").alias("owners"))
         numbered = ranked(counts, [-F.col("owners"), "item"])
         catalogue = materialize(numbered.select((F.col("rank_no") - 1).alias("item_no"), "item", "owners"))
-        n_items, n_holdings = catalogue.agg(F.count("*"), F.sum("owners")).first()
+        n_items, n_holdings = catalogue.agg(F.count("*"), F.coalesce(F.sum("owners"), F.lit(0))).first()
         holdings = lookup_join(pairs, catalogue, ["item"], spread_by="owner").select("owner", "item_no")
-        n_buckets = max(shuffle_partitions(df.sparkSession), math.ceil((n_holdings or 0) / BUCKET_ROWS))
+        n_buckets = task_count(df.sparkSession, n_holdings, MIN_BUCKET_ROWS, MAX_BUCKET_ROWS)
         return cls(holdings, catalogue, n_items, n_buckets)
 
     def common_owners(self, block_cells: int = BLOCK_CELLS) -> DataFrame:

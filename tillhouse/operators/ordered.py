@@ -5,20 +5,19 @@ order, and the window runs within each slice. A group that spans slices gets wha
 of per-slice summaries. The cut points decide only how even the slices are, never the result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS = 500
-TARGET_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
 
@@ -102,8 +101,7 @@ class Slicing:
         """Choose cut points that divide a frame about evenly, into slices of at least `min_rows` on average."""
         key = F.struct(*[_column(part).alias(f"k{index}") for index, part in enumerate(order_by)])
         n_rows = df.count()
-        wanted = max(shuffle_partitions(df.sparkSession), math.ceil(n_rows / TARGET_SLICE_ROWS))
-        n_slices = min(wanted, n_rows // min_rows, MAX_SLICES)
+        n_slices = min(task_count(df.sparkSession, n_rows, min_rows, MAX_SLICE_ROWS), MAX_SLICES)
         if n_slices < 2:
             return cls(key, F.array(), 0)
 

@@ -24,8 +24,8 @@ def is_within_bounds(value: Column) -> Column:
     return value.between(F.col("lower_bound"), F.col("upper_bound"))
 
 
-def exact_bounds(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of `rank_values`: `n`, the linearly interpolated quartiles, and the bounds they give."""
+def exact_bounds(ranks: DataFrame, by: Sequence[str] = (), factor: float = IQR_FACTOR) -> DataFrame:
+    """Per group of `rank_values`: `n`, the linearly interpolated quartiles, and bounds `factor` ranges out."""
     last = F.col("n") - 1
     positions = [round_to(last * share) + 1 for share in (0.25, 0.75) for round_to in (F.floor, F.ceil)]
     neighbours = ranks.groupBy(*by).agg(
@@ -37,7 +37,7 @@ def exact_bounds(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def interpolate(values: Sequence[Column]) -> list[Column]:
         return [low + (high - low) * weight for low, high, weight in zip(values[::2], values[1::2], weights)]
 
-    return _with_bounds(neighbours, _NEIGHBOURS, interpolate)
+    return _with_bounds(neighbours, _NEIGHBOURS, interpolate, factor)
 
 
 def approximate_quartiles(column: str) -> list[Column]:
@@ -45,10 +45,10 @@ def approximate_quartiles(column: str) -> list[Column]:
     return [F.count(column).alias("n"), approximate_percentiles(column, (0.25, 0.75)).alias("quartiles")]
 
 
-def with_approximate_bounds(aggregated: DataFrame) -> DataFrame:
+def with_approximate_bounds(aggregated: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     """Replace the `quartiles` from `approximate_quartiles` by the two of them and the bounds they give."""
     picked = aggregated.withColumns({"near_q1": F.col("quartiles")[0], "near_q3": F.col("quartiles")[1]})
-    return _with_bounds(picked.drop("quartiles"), ("near_q1", "near_q3"), list)
+    return _with_bounds(picked.drop("quartiles"), ("near_q1", "near_q3"), list, factor)
 
 
 def outliers_within_groups(df: DataFrame, column: str, by: Sequence[str], spread_by: str) -> DataFrame:
@@ -93,7 +93,7 @@ def trim_until_stable(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
 
 
 def _with_bounds(
-    df: DataFrame, sources: Sequence[str], quartiles_of: Callable[[Sequence[Column]], list[Column]]
+    df: DataFrame, sources: Sequence[str], quartiles_of: Callable[[Sequence[Column]], list[Column]], factor: float
 ) -> DataFrame:
     """Replace the `sources` columns by the two quartiles that they give and the bounds around those.
 
@@ -112,7 +112,7 @@ def _with_bounds(
 
     def figures(pair: str) -> Column:
         q1, q3 = F.col(pair)[0], F.col(pair)[1]
-        reach = (q3 - q1) * IQR_FACTOR
+        reach = (q3 - q1) * F.lit(Decimal(str(factor)))
         return F.array(q1, q3, q1 - reach, q3 + reach).cast("array<double>")
 
     best = F.when(F.col("_is_held"), figures("_decimal")).otherwise(figures("_binary"))

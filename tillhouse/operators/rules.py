@@ -6,7 +6,7 @@ the quarantine and the counts per rule all come from that one tagged frame, so t
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import columns_of
 from tillhouse.functions.dates import instant
-from tillhouse.functions.text import is_email, normalize_email, null_if_missing, strip
-from tillhouse.functions.values import AMOUNT_LIMIT
+from tillhouse.functions.text import MISSING_TOKENS, is_email, normalize_email, null_if_missing, strip
+from tillhouse.functions.values import AMOUNT_LIMIT, read_date, to_iso_date
 from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.scratch import materialize
@@ -37,9 +37,9 @@ def convert(df: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) ->
     return df.withColumns({name: read(F.col(name)) for name, read in readers.items()})
 
 
-def nullify_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def nullify_missing(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Turn the spellings of a missing value into null."""
-    return convert(df, dict.fromkeys(columns, null_if_missing))
+    return convert(df, dict.fromkeys(columns, partial(null_if_missing, tokens=tokens)))
 
 
 def strip_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,6 +47,13 @@ def strip_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return convert(df, dict.fromkeys(columns, strip))
 
 
+def read_dates(df: DataFrame, column: str, day_formats: Sequence[str]) -> DataFrame:
+    """Type a date column written in ISO or any of `day_formats`, and add each row's `matched_format`."""
+    rewritten = strip_text(df, [column]).withColumn("_date", to_iso_date(F.col(column), day_formats))
+    typed = {column: read_date(F.col("_date.text")), "matched_format": F.col("_date.format")}
+    return computed_once(rewritten, "_date").withColumns(typed).drop("_date")
+
+
 def normalize_emails(df: DataFrame, column: str) -> DataFrame:
     """Strip and lower-case addresses."""
     return convert(df, {column: normalize_email})

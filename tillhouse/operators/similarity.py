@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.joins import lookup_join
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _FIRST_PARTS = 3
@@ -28,6 +29,8 @@ def one_edit_pairs(df: DataFrame, id_column: str, text_column: str) -> DataFrame
         return rows.select(F.col("text").alias(side), F.struct("id", "text").alias(f"{side}_row"))
 
     with_left = lookup_join(holders("left"), pairs, ["left"], spread_by="left_row")
+    # Many rows with one text give many more pairs, which their size alone would leave to few tasks.
+    with_left = with_left.repartition(shuffle_partitions(df.sparkSession), "left_row")
     both = lookup_join(with_left, holders("right"), ["right"], spread_by="left_row")
     once = both.where((F.col("left") != F.col("right")) | (F.col("left_row.id") < F.col("right_row.id")))
     low, high = F.least("left_row", "right_row"), F.greatest("left_row", "right_row")

@@ -17,8 +17,7 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 
 CLIENTS = "silver/clients"
 PURCHASES = "silver/purchases"
-CLIENT_QUALITY = "quality/clients"
-PURCHASE_QUALITY = "quality/purchases"
+QUALITY = {"clients": "quality/clients", "purchases": "quality/purchases"}
 REJECTED_CLIENTS = "quarantine/clients"
 REJECTED_PURCHASES = "quarantine/purchases"
 
@@ -43,7 +42,7 @@ def build_clients(lake: Lake, raw: DataFrame, as_of: datetime) -> DataFrame:
         cleaning = clean_clients(raw, as_of).stored()
         return _outcome(cleaning, write_clients(lake, cleaning).select(*CLIENT_COLUMNS))
 
-    return _with_quality_record(lake, CLIENT_QUALITY, raw.select(*CLIENT_COLUMNS), clean)
+    return _with_quality_record(lake, QUALITY["clients"], raw.select(*CLIENT_COLUMNS), clean)
 
 
 def build_purchases(lake: Lake, raw: DataFrame, as_of: datetime, approximate: bool = False) -> DataFrame:
@@ -55,7 +54,7 @@ def build_purchases(lake: Lake, raw: DataFrame, as_of: datetime, approximate: bo
         bounds = [F.lit(cleaning.bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
         return [*_outcome(cleaning, table), F.struct(*bounds).alias("amounts")]
 
-    return _with_quality_record(lake, PURCHASE_QUALITY, raw.select(*PURCHASE_COLUMNS), clean)
+    return _with_quality_record(lake, QUALITY["purchases"], raw.select(*PURCHASE_COLUMNS), clean)
 
 
 def build_silver(lake: Lake, raw_clients: DataFrame, raw_purchases: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,11 +1,9 @@
 """Single cleaning steps applied to the bronze tables, to see what each does without the others."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.analytics import audits
-from tillhouse.functions.text import strip
-from tillhouse.functions.values import read_date, read_id, to_iso_date
+from tillhouse.functions.values import read_date, read_id
 from tillhouse.operators import rules
 from tillhouse.operators.dedup import keep_first_in_turn
 from tillhouse.plans import cleaning
@@ -40,14 +38,12 @@ def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_future(spark: SparkSession, folder: str) -> DataFrame:
     """The raw purchases whose date is readable and not in the future."""
-    return _with_past_date(_purchases(spark, folder, "date_purchase"))
+    return _with_past_date(rules.convert(_purchases(spark, folder, "date_purchase"), {"date_purchase": read_date}))
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
     """As `drop_future`, but recovering the dates in other known formats, and naming the format of each."""
-    raw = _purchases(spark, folder, "date_purchase").withColumn("date_purchase", strip(F.col("date_purchase")))
-    rewritten = raw.select(SEQ, F.inline(F.array(to_iso_date(F.col("date_purchase"), DAY_FORMATS))))
-    return _with_past_date(rewritten.toDF(SEQ, "date_purchase", "matched_format"))
+    return _with_past_date(rules.read_dates(_purchases(spark, folder, "date_purchase"), "date_purchase", DAY_FORMATS))
 
 
 def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +99,9 @@ def _purchases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return load(spark, folder, "bronze_purchases").select(SEQ, *columns)
 
 
-def _with_past_date(raw: DataFrame) -> DataFrame:
+def _with_past_date(purchases: DataFrame) -> DataFrame:
     return (
-        raw.transform(rules.convert, {"date_purchase": read_date})
-        .transform(rules.require_values, ["date_purchase"], rules.INVALID_DATES)
+        purchases.transform(rules.require_values, ["date_purchase"], rules.INVALID_DATES)
         .transform(rules.require_past, "date_purchase", AS_OF)
         .transform(rules.accepted)
     )

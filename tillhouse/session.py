@@ -1,5 +1,6 @@
-"""Spark sessions for the command line. The library itself runs in any session it is given."""
+"""Build a session for the command line, and size work to a session. The library runs in any it is given."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -50,3 +51,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
+    """How many tasks to give some rows: one per shuffle partition, as far as the bounds on their size allow."""
+    return max(1, min(shuffle_partitions(spark), rows // min_rows), math.ceil(rows / max_rows))

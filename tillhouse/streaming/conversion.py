@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import whole_days_between
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.batch_log import BATCH, BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
@@ -27,7 +28,7 @@ class SignupConversion(StreamJob):
         known = KeyedTable(self.spark, f"{self.folder}/signups", ["client_id"])
         waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["purchase_id"])
         signed_up, bought = F.col("date_inscription"), F.col("date_purchase")
-        days_since = F.timestamp_diff("DAY", signed_up, bought).cast("int")
+        days_since = whole_days_between(signed_up, bought)
         is_match = (bought >= signed_up) & (days_since < days)
 
         def handle(batch: DataFrame, batch_no: int) -> None:
