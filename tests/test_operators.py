@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sorted_rows
 from tillhouse.errors import DataQualityError
-from tillhouse.operators import dedup, ordered, outliers, profile, quantiles
+from tillhouse.operators import dedup, ordered, outliers, profile
 from tillhouse.operators.baskets import BLOCK_CELLS, Baskets
 from tillhouse.operators.components import FINAL_EDGES, connected_components
 from tillhouse.operators.joins import lookup_join
@@ -138,9 +138,9 @@ def grouped_frame(spark, amounts_by_group):
     return frame(spark, [*rows, ("hot", None)], "group string, amount double")
 
 
-@pytest.mark.parametrize("slice_values", [100, quantiles.MIN_SLICE_VALUES])
-def test_exact_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group, monkeypatch, slice_values):
-    monkeypatch.setattr(quantiles, "MIN_SLICE_VALUES", slice_values)
+@pytest.mark.parametrize("slice_rows", [100, 100_000])
+def test_exact_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", slice_rows)
     bounds = outliers.exact_bounds(rank_values(grouped_frame(spark, amounts_by_group), "amount", ["group"]), ["group"])
     expected = [
         (group, len(amounts), *brute_bounds(round(amount, 2) for amount in amounts))

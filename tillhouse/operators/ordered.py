@@ -97,11 +97,11 @@ class Slicing:
     n_cuts: int
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: Sequence[str | Column], min_rows: int = MIN_SLICE_ROWS) -> "Slicing":
-        """Choose cut points that divide a frame about evenly, into slices of at least `min_rows` on average."""
+    def of(cls, df: DataFrame, order_by: Sequence[str | Column]) -> "Slicing":
+        """Choose cut points that divide a frame about evenly."""
         key = F.struct(*[_column(part).alias(f"k{index}") for index, part in enumerate(order_by)])
         n_rows = df.count()
-        n_slices = min(task_count(df.sparkSession, n_rows, min_rows, MAX_SLICE_ROWS), MAX_SLICES)
+        n_slices = min(task_count(df.sparkSession, n_rows, MIN_SLICE_ROWS, MAX_SLICE_ROWS), MAX_SLICES)
         if n_slices < 2:
             return cls(key, F.array(), 0)
 
@@ -127,19 +127,14 @@ class Slicing:
 
 
 def ordered_window(
-    df: DataFrame,
-    *,
-    order_by: Sequence[str | Column],
-    partition_by: Sequence[str] = (),
-    min_slice_rows: int = MIN_SLICE_ROWS,
-    **measures: Measure,
+    df: DataFrame, *, order_by: Sequence[str | Column], partition_by: Sequence[str] = (), **measures: Measure
 ) -> DataFrame:
     """Add a column for each measure, taken over each group in ascending order of `order_by`.
 
     The order must be unique within a group; negate a number to sort it descending. The frame is scanned
     more than once, so it should be a stored table or a cheap projection of one.
     """
-    slicing = Slicing.of(df, [*partition_by, *order_by], min_slice_rows)
+    slicing = Slicing.of(df, [*partition_by, *order_by])
     if slicing.n_cuts == 0:
         # The rows were counted, and are too few for two slices.
         rows = Window.partitionBy(*partition_by).orderBy(*order_by)

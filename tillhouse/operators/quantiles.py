@@ -15,9 +15,6 @@ from tillhouse.sources.scratch import materialize
 # The rank of an approximate percentile is off by at most one part in this many.
 SKETCH_ACCURACY = 1_000
 
-# A task ranks this many values in less time than it takes to cut them into slices.
-MIN_SLICE_VALUES = 100_000
-
 
 def count_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """A stored table of each group's distinct non-null `value`s and their numbers of `copies`."""
@@ -29,12 +26,7 @@ def rank_counted(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to `count_values` the ascending rank of a value's last copy as `last_rank`, and the group's size `n`."""
     copies = F.col("copies")
     return ordered_window(
-        counts,
-        partition_by=by,
-        order_by=["value"],
-        min_slice_rows=MIN_SLICE_VALUES,
-        last_rank=running_sum(copies),
-        n=group_sum(copies),
+        counts, partition_by=by, order_by=["value"], last_rank=running_sum(copies), n=group_sum(copies)
     )
 
 

@@ -1,8 +1,8 @@
 """What the streaming jobs share: their source, their trigger and the way they handle a batch.
 
 No job has a watermark, because no record may be dropped for lateness. State that would then grow without
-limit is kept in Parquet tables, where a batch reads only the partitions it concerns, and not in the state
-store. Every write is tied to the batch's number, so a batch that is replayed after a failure changes nothing.
+limit is kept in Parquet tables, where a batch writes only the rows it changes, and not in the state store.
+Every write is tied to the batch's number, so a batch that is replayed after a failure changes nothing.
 """
 
 from collections.abc import Callable

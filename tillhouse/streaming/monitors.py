@@ -10,15 +10,11 @@ from tillhouse.functions.values import finite
 from tillhouse.operators.outliers import is_within_bounds
 from tillhouse.operators.rules import REASON
 from tillhouse.plans import cleaning
+from tillhouse.sources.batch_log import BATCH, BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
-ALERT_SCHEMA = (
-    "delivery_id bigint, purchase_id bigint, client_id bigint, amount double, landed_at timestamp_ntz, "
-    "lower_bound double, upper_bound double"
-)
-
 
 class QualityMonitor(StreamJob):
     """Per landing day, the records that fail each row rule and the valid ones that came late.
@@ -53,20 +49,29 @@ class QualityMonitor(StreamJob):
 class OutlierAlerts(StreamJob):
     """One alert per delivery whose positive amount lies outside fixed bounds.
 
-    Repeats are dropped after the filter, so the state holds only the ids that have raised an alert.
+    The stored alerts are all the state there is. A streaming `dropDuplicates` would send every copy of a
+    delivery to one task, whereas a batch's `distinct` drops the copies before the shuffle.
     """
 
+    @property
+    def alerts(self) -> BatchLog:
+        """The alerts by batch, so that a consumer can ask for those after the last it has seen."""
+        return BatchLog(self.spark, f"{self.folder}/alerts")
+
     def start(self, deliveries: DataFrame, bounds: Row) -> StreamingQuery:
         """Follow a stream of typed deliveries, with bounds from `cleaning.amount_bounds`."""
         limits = [F.lit(bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
         amount = F.col("amount")
-        alerts = (
-            deliveries.select("delivery_id", "purchase_id", "client_id", amount, "landed_at", *limits)
-            .where((finite(amount) > 0) & ~is_within_bounds(amount))
-            .dropDuplicates(["delivery_id"])
-        )
-        return self._start(alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts"))
+        bounded = deliveries.select("delivery_id", "purchase_id", "client_id", amount, "landed_at", *limits)
+
+        def handle(outlying: DataFrame, batch_no: int) -> None:
+            new = outlying.distinct()
+            if self.alerts.batches():
+                new = new.join(self.alerts.read(), "delivery_id", "left_anti")
+            self.alerts.append(batch_no, new)
+
+        return self._for_each_batch(bounded.where((finite(amount) > 0) & ~is_within_bounds(amount)), handle)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.folder}/alerts")
+        return self.alerts.read().drop(BATCH)
