@@ -1,13 +1,14 @@
 """Plans and task sizes: a key with a third of the rows must not land in one task, and scans stay narrow."""
 
+import time
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan, physical_plan, settings
 from tillhouse.analytics import clients, dashboard, serving
-from tillhouse.operators import dedup, rules
+from tillhouse.operators import dedup, ordered, rules
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import cleaning, gold
 from tillhouse.queries.inputs import AS_OF, load, load_silver
@@ -63,6 +64,16 @@ def test_a_ranking_with_a_third_of_ties_is_spread(spark, fixed_partitions):
     assert largest_task_share(clients.revenue_concentration(summary).where("rank_no > 0")) < 2 / PARTITIONS
 
 
+def test_a_window_with_the_most_slices_is_planned_quickly(spark):
+    rows = spark.range(ordered.MAX_SLICES * ordered.MIN_SLICE_ROWS)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(ordered.MAX_SLICES)}):
+        numbered = ordered.ordered_window(rows, order_by=["id"], place=ordered.row_number())
+        started = time.monotonic()
+        assert f", {ordered.MAX_SLICES})" in physical_plan(numbered)
+    # Planning that expands the binary search into one expression takes minutes.
+    assert time.monotonic() - started < 30
+
+
 def test_first_rows_and_top_rows_are_chosen_before_the_shuffle(spark, sample_tables):
     summary = materialize(gold.client_summary(*load_silver(spark, sample_tables)))
     assert "row_number(), 1, Partial" in final_plan(dedup.keep_first(summary, "country", "client_id"))

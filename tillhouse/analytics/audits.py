@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
+from tillhouse.functions.columns import computed_once
 from tillhouse.functions.dates import days_between, instant, month_label
 from tillhouse.functions.money import sum_amounts, to_cents
 from tillhouse.functions.text import normalize_email, null_if_missing
@@ -26,7 +27,7 @@ def key_violations(raw_clients: DataFrame, raw_purchases: DataFrame) -> DataFram
     """The ids and emails that several raw records hold, compared as cleaning would compare them."""
 
     def violations(raw: DataFrame, dataset: str, column: str, key: Column) -> DataFrame:
-        keyed = rules.computed_once(raw.select(SEQ, key.alias("key")), "key").where(F.col("key").isNotNull())
+        keyed = computed_once(raw.select(SEQ, key.alias("key")), "key").where(F.col("key").isNotNull())
         return repeated_keys(keyed, ["key"], SEQ).select(
             F.lit(dataset).alias("dataset"),
             F.lit(column).alias("key_column"),

@@ -1,8 +1,19 @@
-"""Refer to columns whose names come from the data's owner."""
+"""Handle a frame's columns: name them safely, and have a derived one computed only once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def columns_of(df: DataFrame) -> list[str]:
     """A frame's column names, quoted so that a name such as `address.city` is not read as a nested field."""
     return ["`" + name.replace("`", "``") + "`" for name in df.columns]
+
+
+def computed_once(df: DataFrame, column: str) -> DataFrame:
+    """Keep filters and joins on a derived column from copying the expressions that derive it.
+
+    Spark pushes a condition down by putting the column's whole expression in place of each mention. Over a
+    chain of projections that grows exponentially, and parses the same text many times per row. Nothing can be
+    pushed through the generator that yields the column.
+    """
+    return df.withColumn(column, F.explode(F.array(column)))

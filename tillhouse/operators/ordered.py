@@ -10,8 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from tillhouse.functions.columns import computed_once
 from tillhouse.session import task_count
+from tillhouse.sources.documents import JSON_OPTIONS
 from tillhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -90,40 +93,41 @@ def previous(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class Slicing:
-    """Ascending cut points of a sort key, held as a literal array of at most `MAX_SLICES` - 1 structs."""
+    """Fewer than `MAX_SLICES` ascending cut points of a sort key. They are JSON, to make one literal of many."""
 
     key: Column
-    cuts: Column
-    n_cuts: int
+    key_type: DataType
+    cuts: Sequence[str] = ()
 
     @classmethod
     def of(cls, df: DataFrame, order_by: Sequence[str | Column]) -> "Slicing":
         """Choose cut points that divide a frame about evenly."""
         key = F.struct(*[_column(part).alias(f"k{index}") for index, part in enumerate(order_by)])
-        n_rows = df.count()
+        keys = df.select(key.alias("key"))
+        key_type, n_rows = keys.schema[0].dataType, keys.count()
         n_slices = min(task_count(df.sparkSession, n_rows, MIN_SLICE_ROWS, MAX_SLICE_ROWS), MAX_SLICES)
         if n_slices < 2:
-            return cls(key, F.array(), 0)
+            return cls(key, key_type)
 
-        sample = df.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
-        keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+        sample = keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
+        in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         evenly_spaced = F.transform(
             F.sequence(F.lit(1), F.lit(n_slices - 1)),
-            lambda cut: F.get("keys", (cut / n_slices * F.size("keys")).cast("int")),
+            lambda cut: F.to_json(F.get("keys", (cut / n_slices * F.size("keys")).cast("int")), JSON_OPTIONS),
         )
-        cuts = keys.select(F.array_compact(evenly_spaced).alias("cuts"))
-        exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        text, n_cuts = cuts.select(F.to_json("cuts", exact_times), F.size("cuts")).first()
-        return cls(key, F.sort_array(F.from_json(F.lit(text), cuts.schema[0].dataType, exact_times)), n_cuts)
+        return cls(key, key_type, in_order.select(F.array_compact(evenly_spaced)).first()[0])
+
+    def literal(self, first: int = 0, step: int = 1) -> Column:
+        """An array of the cut points, or of every `step`th from the `first`."""
+        return F.from_json(F.lit(f"[{','.join(self.cuts[first::step])}]"), ArrayType(self.key_type), JSON_OPTIONS)
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add `_slice`: how many cut points lie at or before the row, found by binary search."""
+        """Add `_slice`: how many cut points lie at or before the row, found bit by bit in a binary search."""
         df = df.withColumns({"_key": self.key, SLICE: F.lit(0)})
-        for bit in reversed(range(self.n_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = F.get(self.cuts, further - 1) <= F.col("_key")
-            df = df.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return df.drop("_key")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            deciding_cut = F.get(self.literal(first=2**bit - 1, step=2 ** (bit + 1)), F.col(SLICE))
+            df = df.withColumn(SLICE, F.col(SLICE) * 2 + F.when(deciding_cut <= F.col("_key"), 1).otherwise(0))
+        return computed_once(df.drop("_key"), SLICE)
 
 
 def ordered_window(
@@ -135,17 +139,16 @@ def ordered_window(
     more than once, so it should be a stored table or a cheap projection of one.
     """
     slicing = Slicing.of(df, [*partition_by, *order_by])
-    if slicing.n_cuts == 0:
+    if not slicing.cuts:
         # The rows were counted, and are too few for two slices.
         rows = Window.partitionBy(*partition_by).orderBy(*order_by)
         nothing = F.lit(None)
         return df.withColumns({name: each.combine(each.within(rows), nothing) for name, each in measures.items()})
 
-    sliced = slicing.label(df)
     rows = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-    one_task_each = sliced.repartitionById(slicing.n_cuts + 1, SLICE)
+    one_task_each = slicing.label(df).repartitionById(len(slicing.cuts) + 1, SLICE)
     partial = one_task_each.withColumns({name: measure.within(rows) for name, measure in measures.items()})
-    carries = _carries(sliced, slicing, partition_by, measures)
+    carries = _carries(df, slicing, partition_by, measures)
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*partition_by, SLICE)]
     # A cut divides one group, so there are at most two carry rows per cut: fewer than 2 * MAX_SLICES.
     return partial.join(F.broadcast(carries), same_slice, "left").select(
@@ -168,15 +171,13 @@ def top(df: DataFrame, order_by: Sequence[str | Column], count: int) -> DataFram
     return best.select(F.row_number().over(Window.orderBy(*order_by)).alias("rank_no"), "*")
 
 
-def _carries(
-    sliced: DataFrame, slicing: Slicing, partition_by: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
+def _carries(df: DataFrame, slicing: Slicing, partition_by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For each slice of each group that holds a cut point, what the group's other slices contribute."""
     if partition_by:
-        cuts = sliced.sparkSession.range(1, numPartitions=1).select(F.explode(slicing.cuts).alias("_cut"))
+        cuts = df.sparkSession.range(1, numPartitions=1).select(F.explode(slicing.literal()).alias("_cut"))
         holds_cut = [F.col(name).eqNullSafe(F.col(f"_cut.k{index}")) for index, name in enumerate(partition_by)]
-        sliced = sliced.join(F.broadcast(cuts), holds_cut, "left_semi")
-    summaries = sliced.groupBy(*partition_by, SLICE).agg(
+        df = df.join(F.broadcast(cuts), holds_cut, "left_semi")
+    summaries = slicing.label(df).groupBy(*partition_by, SLICE).agg(
         *[measure.summary.alias(name) for name, measure in measures.items()]
     )
     slices = Window.partitionBy(*partition_by).orderBy(SLICE)

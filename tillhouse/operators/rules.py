@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import columns_of
+from tillhouse.functions.columns import columns_of, computed_once
 from tillhouse.functions.dates import instant
 from tillhouse.functions.text import MISSING_TOKENS, is_email, normalize_email, null_if_missing, strip
 from tillhouse.functions.values import AMOUNT_LIMIT, read_date, to_iso_date
@@ -109,15 +109,6 @@ def require_first(tagged: DataFrame, key: str, order_by: str) -> DataFrame:
     return reject(joined, DUPLICATES, F.col(order_by) > F.col("_first")).select(*columns_of(tagged))
 
 
-def computed_once(df: DataFrame, column: str) -> DataFrame:
-    """Keep filters on a derived column above the projection that derives it.
-
-    Spark pushes a filter down by copying the column's whole expression into it, once for each mention, so
-    text would be parsed several times per row. A filter cannot pass the generator that yields its column.
-    """
-    return df.withColumn(column, F.explode(F.array(column)))
-
-
 def accepted(tagged: DataFrame) -> DataFrame:
     """The rows that passed every rule."""
     return computed_once(tagged, REASON).where(F.col(REASON).isNull()).drop(REASON)

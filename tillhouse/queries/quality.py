@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import audits, estimates, identity
+from tillhouse.functions.columns import computed_once
 from tillhouse.functions.money import mean_to_cents
 from tillhouse.functions.values import finite, read_id
 from tillhouse.operators import outliers, profile, rules
@@ -125,7 +126,7 @@ def iqr_filter_until_stable(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The client ids that hold at least one raw purchase in 500, such as resellers or a shared till account."""
     typed = rules.convert(load(spark, folder, "bronze_purchases"), {"client_id": read_id})
-    return estimates.heavy_hitters(rules.computed_once(typed, "client_id"), "client_id")
+    return estimates.heavy_hitters(computed_once(typed, "client_id"), "client_id")
 
 
 def near_duplicate_clients(spark: SparkSession, folder: str) -> DataFrame:
