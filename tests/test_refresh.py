@@ -8,6 +8,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -109,6 +110,12 @@ def test_tables_are_stored_in_order(lake, table, column, values):
     assert pq.read_table(lake.path(table))[column].to_pylist() == values
 
 
+def test_served_keys_have_a_bloom_filter(lake):
+    filtered = f"""SELECT DISTINCT path_in_schema FROM parquet_metadata('{lake.path("served/clients")}/*.parquet')
+                   WHERE bloom_filter_offset IS NOT NULL"""
+    assert duckdb.sql(filtered).fetchall() == [("client_id",)]
+
+
 def test_the_quality_record_accounts_for_every_row(capsys, lake):
     assert cli.main(["quality", lake.root, "purchases"]) == 0
     record = json.loads(capsys.readouterr().out)
@@ -323,7 +330,10 @@ def test_the_command_line_reports_what_it_cannot_answer(capsys, lake, tmp_path):
 def test_generated_files_pass_a_refresh_without_loss(spark, capsys, tmp_path):
     source, lake = str(tmp_path / "delivery"), Lake(spark, str(tmp_path / "lake"))
     assert cli.main(["generate", source, "--clients", "50", "--purchases", "3000"]) == 0
-    assert cli.main(["refresh", source, lake.root, "--approximate"]) == 0
+    assert cli.main(["refresh", source, lake.root, "--approximate", "--stop-after", "bronze"]) == 0
+    bronze_files = sorted((tmp_path / "lake" / bronze.LINES).iterdir())
+    assert cli.main(["refresh", source, lake.root, "--approximate", "--resume"]) == 0
+    assert sorted((tmp_path / "lake" / bronze.LINES).iterdir()) == bronze_files
     assert ask(capsys, lake, "sales-summary")[0]["total_achats"] == 3000
     assert len(ask(capsys, lake, "countries")) == 6
     assert len(ask(capsys, lake, "reports")) == 6 * 5 + 36 * 4 + 10 * 4

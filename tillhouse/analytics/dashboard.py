@@ -15,6 +15,7 @@ from tillhouse.functions import money
 from tillhouse.operators.ordered import group_sum, ranked, top
 from tillhouse.schemas import ALL
 
+# The column headings of the three reports, in display order.
 COUNTRY_LABELS = {
     "country": "Pays",
     "total_clients": "Clients",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import dashboard, serving
 from tillhouse.errors import DataQualityError, UnfinishedTableError
 from tillhouse.plans import bronze, publish, silver
-from tillhouse.plans.refresh import STAGES, Refresh
+from tillhouse.plans.refresh import STAGES, Refresh, unfinished_as_of
 from tillhouse.queries.catalog import JOBS
 from tillhouse.session import ObjectStorage, build_session
 from tillhouse.sources import csv, documents, generators
@@ -71,9 +71,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.root)
-    if args.resume and args.as_of is None:
-        raise ValueError("--resume needs the --as-of time of the refresh that stopped")
-    refresh = Refresh(args.source, lake, _as_of(args), _target(lake, args), args.approximate)
+    as_of = args.as_of or (args.resume and unfinished_as_of(lake)) or datetime.now()
+    refresh = Refresh(args.source, lake, as_of, _target(lake, args), args.approximate)
     if args.only:
         refresh.run_stage(args.only)
     else:
@@ -87,7 +86,7 @@ def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.root)
     raw_clients, raw_purchases = bronze.raw_records(lake, "clients"), bronze.raw_records(lake, "purchases")
-    silver.build_quarantine(lake, raw_clients, raw_purchases, _as_of(args))
+    silver.build_quarantine(lake, raw_clients, raw_purchases, args.as_of or datetime.now())
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,10 +109,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         print(line)
 
 
-def _as_of(args: argparse.Namespace) -> datetime:
-    return args.as_of or datetime.now().replace(microsecond=0)
-
-
 def _target(lake: Lake, args: argparse.Namespace) -> Target:
     if args.target_name_option:
         return Target(None, args.target_format, dict(args.target_option), args.target_name_option)

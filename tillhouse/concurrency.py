@@ -3,12 +3,15 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def concurrently[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """The actions' results, in order. If any fails, the first failure is raised once all have ended.
 
     Each action keeps the caller's job group, scheduler pool and scratch scope.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
@@ -29,7 +29,7 @@ REFRESH_SCHEMA = (
 
 @dataclass(frozen=True)
 class Collection:
-    """A served table. Its unique `key` is filtered for point lookups, and range lookups use its sort order."""
+    """A served table. Lookups by its unique `key` use a Bloom filter, and others its sort order."""
 
     name: str
     table: str
@@ -86,26 +86,26 @@ def describe_served(spark: SparkSession, target: Target) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions).withColumn("total_records_loaded", recorded)
 
 
-def latest_complete_run(load_results: DataFrame, names: Sequence[str] = COLLECTION_NAMES) -> DataFrame:
-    """The refresh record of the latest run in which every named collection loaded, or no row.
+def latest_complete_run(load_results: DataFrame) -> DataFrame:
+    """The refresh record of the latest run in which every collection loaded, or no row.
 
     Of a collection's attempts in a run, the last successful one counts.
     """
     succeeded = F.col("record_count").isNotNull() & finite(F.col("elapsed_time")).isNotNull()
     attempt = F.struct(
-        F.array_position(F.lit(list(names)), F.col("collection_name")).alias("load_order"),
+        F.array_position(F.lit(list(COLLECTION_NAMES)), F.col("collection_name")).alias("load_order"),
         "finished_at",
         F.struct(
             F.col("collection_name").alias("collection"), F.col("record_count").alias("count"), "elapsed_time"
         ).alias("detail"),
     )
     loads = (
-        load_results.where(succeeded & F.col("collection_name").isin(*names))
+        load_results.where(succeeded & F.col("collection_name").isin(*COLLECTION_NAMES))
         .groupBy("run_id", "collection_name")
         .agg(F.max_by(attempt, "load_id").alias("load"))
     )
     runs = loads.groupBy("run_id").agg(F.sort_array(F.collect_list("load")).alias("loads"))
-    latest = runs.where(F.size("loads") == len(names)).orderBy(F.desc("run_id")).limit(1)
+    latest = runs.where(F.size("loads") == len(COLLECTIONS)).orderBy(F.desc("run_id")).limit(1)
     return _refresh_record(
         latest.select(
             "run_id", F.array_max("loads.finished_at").alias("last_refresh"), F.col("loads.detail").alias("details")
@@ -177,7 +177,7 @@ def _load(target: Target, collection: Collection, table: DataFrame) -> Load:
 def _refresh_record(run: DataFrame) -> DataFrame:
     """Complete a run's `run_id`, `last_refresh` and `details` with their totals."""
 
-    def total(field: str, dtype: str):
+    def total(field: str, dtype: str) -> Column:
         zero = F.lit(0).cast(dtype)
         values = F.col(f"details.{field}")
         return F.aggregate(values, zero, lambda so_far, value: (so_far + value.try_cast(dtype)).try_cast(dtype))

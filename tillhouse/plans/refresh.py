@@ -25,6 +25,18 @@ _PROGRESS = "refresh_progress.json"
 log = logging.getLogger(__name__)
 
 
+def unfinished_as_of(lake: Lake) -> datetime | None:
+    """The as-of time of the lake's last refresh, if that stopped before its end."""
+    progress = _unfinished_progress(lake)
+    return datetime.fromisoformat(progress["settings"]["as_of"]) if progress else None
+
+
+def _unfinished_progress(lake: Lake) -> dict | None:
+    # Success markers will not do here: the tables of an earlier refresh carry them too.
+    progress = filesystem.read_status(lake.spark, lake.path(_PROGRESS))
+    return progress if progress and len(progress["seconds"]) < len(STAGES) else None
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One refresh of a lake from a delivery folder, with one as-of time for every rule about the future.
@@ -45,7 +57,8 @@ class Refresh:
 
         With `resume`, an unfinished refresh of the same source and settings goes on from where it stopped.
         """
-        seconds = self._unfinished_run() if resume else {}
+        stopped = _unfinished_progress(self.lake) if resume else None
+        seconds = stopped["seconds"] if stopped and stopped["settings"] == self._settings() else {}
         self._save_progress(seconds)
         for stage in STAGES[len(seconds) : STAGES.index(stop_after) + 1]:
             seconds[stage] = self.run_stage(stage)
@@ -87,13 +100,6 @@ class Refresh:
     def _settings(self) -> dict:
         return {"source": self.source, "as_of": self.as_of.isoformat(), "approximate": self.approximate}
 
-    def _unfinished_run(self) -> dict[str, float]:
-        # Success markers will not do here: the tables of an earlier refresh carry them too.
-        progress = filesystem.read_status(self.lake.spark, self.lake.path(_PROGRESS))
-        if progress and progress["settings"] == self._settings() and len(progress["seconds"]) < len(STAGES):
-            return progress["seconds"]
-        return {}
-
     def _save_progress(self, seconds: dict[str, float]) -> None:
         progress = {"settings": self._settings(), "seconds": seconds}
         filesystem.write_status(self.lake.spark, self.lake.path(_PROGRESS), progress)

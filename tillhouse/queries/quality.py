@@ -1,7 +1,7 @@
 """Profiles and audits of the raw and the typed tables."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
         "bronze_clients": profile.profile_raw_table,
         "bronze_purchases": profile.profile_raw_table,
         "purchase_deliveries": profile.profile_table,
-        "client_accounts": profile.profile_table,
-        "purchases": profile.profile_table,
+        "client_accounts": partial(profile.profile_table, key="client_id"),
+        "purchases": partial(profile.profile_table, key="purchase_id"),
     }
     profiles = {table: measure(_data_columns(spark, folder, table)) for table, measure in profilers.items()}
     return _by_dataset(profiles).drop("columns").withColumn("passes_gate", F.col("duplicates") == 0)

@@ -10,10 +10,17 @@ from tillhouse.errors import UnfinishedTableError
 from tillhouse.sources import filesystem
 from tillhouse.sources.documents import JSON_OPTIONS
 
+# Each row group's filter is as large as its keys need, up to enough for several million of them.
+_BLOOM_FILTER_SIZING = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number": 8,
+    "parquet.bloom.filter.max.bytes": 4 * 1024**2,
+}
+
 
 @dataclass(frozen=True)
 class Target:
-    """A Spark data source and its options.
+    """A Spark data source that can hold nested values, such as Parquet, ORC or JSON, and its options.
 
     With a `location`, each collection is a folder in it. Without one, the source is a document store's
     connector, which takes the collection's name in the option `name_option`.
@@ -28,8 +35,7 @@ class Target:
         """Replace a collection whole. In Parquet, `lookup_key` gets a Bloom filter for point lookups."""
         writer = rows.write.format(self.format).mode("overwrite")
         if lookup_key and self.format == "parquet":
-            writer.option(f"parquet.bloom.filter.enabled#{lookup_key}", True)
-            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            writer.option(f"parquet.bloom.filter.enabled#{lookup_key}", True).options(**_BLOOM_FILTER_SIZING)
         writer.options(**self._options(name)).save()
         if self.location is not None:
             filesystem.write_status(rows.sparkSession, self._schema_path(name), rows.schema.jsonValue())

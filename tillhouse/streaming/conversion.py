@@ -32,10 +32,12 @@ class SignupConversion(StreamJob):
         is_match = (bought >= signed_up) & (days_since < days)
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            known.upsert(batch_no, batch.where(F.col("purchase_id").isNull()).select(*_SIGNUP))
+            newcomers = materialize(batch.where(F.col("purchase_id").isNull()).select(*_SIGNUP))
+            known.upsert(batch_no, newcomers)
             unsettled = batch.where(F.col("purchase_id").isNotNull()).select(*_PURCHASE, F.lit(False).alias("waited"))
             if waiting.exists():
-                unsettled = unsettled.unionByName(waiting.read().withColumn("waited", F.lit(True)))
+                awaited = materialize(waiting.matching(newcomers.select("client_id")))
+                unsettled = unsettled.unionByName(awaited.withColumn("waited", F.lit(True)))
             buyers = measured(known.matching(materialize(unsettled.select("client_id").distinct())))
             paired = lookup_join(unsettled, buyers, ["client_id"], "left", spread_by="purchase_id")
             paired = materialize(paired.where(is_match | signed_up.isNull() | F.col("waited")))
