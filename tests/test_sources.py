@@ -1,5 +1,6 @@
 """Delivered files, stored tables and scratch space. The broken lines are made up for these tests."""
 
+import itertools
 import json
 from collections import Counter
 from datetime import date, datetime
@@ -22,6 +23,11 @@ from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
 
 
+def one_file(spark, lines):
+    numbered = [("any", 1, number, line) for number, line in enumerate(lines, start=1)]
+    return frame(spark, numbered, "dataset string, file_id bigint, line_no bigint, line_text string")
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = [f"{index},é" if index % 7 else "" for index in range(5000)]
     (tmp_path / "purchases.csv").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
@@ -48,9 +54,7 @@ def test_two_files_with_one_number_are_refused(spark, tmp_path):
 
 def test_records_bind_by_header_and_keep_extra_and_corrupt_fields(spark):
     lines = ['b,"a",note,a', '"x, ""y""",1\\,hi,2', "", '"",,,', "1,2,3", '1,2"3,4,5', 'b,"a",note,a']
-    numbered = [("any", 1, number, line) for number, line in enumerate(lines, start=1)]
-    schema = "dataset string, file_id bigint, line_no bigint, line_text string"
-    records = csv.split_records(frame(spark, numbered, schema), ["a", "b", "absent"])
+    records = csv.split_records(one_file(spark, lines), ["a", "b", "absent"])
     assert rows_of(records.orderBy("line_no").drop("file_id")) == [
         (2, "1\\", 'x, "y"', None, {"note": "hi", "a (column 4)": "2"}, None),
         (4, None, None, None, {"note": None, "a (column 4)": None}, None),
@@ -60,6 +64,29 @@ def test_records_bind_by_header_and_keep_extra_and_corrupt_fields(spark):
     ]
 
 
+def test_a_line_splits_exactly_if_some_values_would_be_written_as_it(spark):
+    def texts(longest):
+        return ["".join(chars) for size in range(longest + 1) for chars in itertools.product('a,"', repeat=size)]
+
+    spellings = {'"' + value.replace('"', '""') + '"': value for value in texts(5)}
+    spellings |= {"a" * size: "a" * size for size in range(8)}
+    written = {f"{x},{y}": (spellings[x] or None, spellings[y] or None, None) for x in spellings for y in spellings}
+    lines = texts(8)[1:]
+    records = csv.split_records(one_file(spark, ["x,y", *lines]), ["x", "y"]).orderBy("line_no")
+    assert rows_of(records, "x", "y", csv.CORRUPT) == [written.get(line, (None, None, line)) for line in lines]
+
+
+def test_inferred_types_fit_every_value(spark):
+    lines = ["n,x,day,text,none", " 1,2,2024-01-05, 7 ,", "NA,2.5,2024-01-05T10:00:00,seven,NA"]
+    columns = lines[0].split(",")
+    typed = csv.apply_inferred_schema(csv.split_records(one_file(spark, lines), columns), columns).orderBy("line_no")
+    assert [dict(typed.dtypes)[name] for name in columns] == ["bigint", "double", "timestamp_ntz", "string", "string"]
+    assert rows_of(typed, *columns) == [
+        (1, 2.0, datetime(2024, 1, 5), " 7 ", None),
+        (None, 2.5, datetime(2024, 1, 5, 10), "seven", None),
+    ]
+
+
 def test_exported_documents_hold_every_member_and_read_back_unchanged(spark, odd_tables):
     exported = tables.json_export(spark, odd_tables).toArrow()
     summary = exported.drop_columns(["n_members", "document"])

@@ -19,7 +19,10 @@ _LANDING_STATUS = "sources/status.json"
 
 
 def land(lake: Lake, folder: str) -> None:
-    """Copy a delivery into the sources layer. A file landed again replaces its earlier copy; others stay."""
+    """Copy a delivery into the sources layer.
+
+    A file landed again replaces its earlier copy, and other files stay. A file without even a header is ignored.
+    """
     scanned = delivery.scan_files(lake.spark, folder)
     writer = scanned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     # A partition overwrite leaves no success marker of its own.

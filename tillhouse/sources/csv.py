@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import values
 from tillhouse.functions.text import matches, null_if_missing, strip
+from tillhouse.operators import rules
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.delivery import FILE_KEY
 
@@ -23,6 +24,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 # The types that a column can have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+_SPARK_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
 
 
 def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,6 +61,15 @@ def apply_schema(records: DataFrame, readers: Mapping[str, Callable[[Column], Co
     return typed.withColumn("n_unreadable", unreadable).drop(*present)
 
 
+def apply_inferred_schema(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each text field the narrowest type that fits all its values. That takes one more pass over them."""
+    present = rules.nullify_missing(records, columns)
+    fitting = [F.bit_and(F.when(F.col(name).isNotNull(), _fitting_types(F.col(name)))) for name in columns]
+    dtypes = rules.strip_text(present, columns).agg(*map(_narrowest_type, fitting)).first()
+    typed = {name: strip(F.col(name)).cast(_SPARK_TYPES[dtype]) for name, dtype in zip(columns, dtypes) if dtype}
+    return present.withColumns(typed)
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all the values of each column of each file, to show drift between files.
 
@@ -75,14 +86,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .groupBy(*FILE_KEY, "place")
         .agg(F.bit_and(_fitting_types(value)).alias("fitting"), F.count("*").alias("n_values"))
     )
-    candidates = [F.when(F.col("fitting").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     named = headers.where(~F.col("is_empty"))
     header_fields = named.select(*FILE_KEY, F.posexplode("names").alias("place", "column_name"))
     return header_fields.join(kinds, [*FILE_KEY, "place"], "left").select(
         *FILE_KEY,
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*candidates, F.lit("string")).alias("dtype"),
+        F.coalesce(_narrowest_type(F.col("fitting")), F.lit("string")).alias("dtype"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
     )
 
@@ -142,6 +152,11 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
+def _narrowest_type(bits: Column) -> Column:
+    """The name of the narrowest type in a set, or null if only text will do."""
+    return F.coalesce(*[F.when(bits.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()])
+
+
 def _distinct_name(names: Column, place: Column) -> Column:
     """The name at a place in a header, with its column number if an earlier field has that name too."""
     name = F.get(names, place)

@@ -49,8 +49,8 @@ class QualityMonitor(StreamJob):
 class OutlierAlerts(StreamJob):
     """One alert per delivery whose positive amount lies outside fixed bounds.
 
-    The stored alerts are all the state there is. A streaming `dropDuplicates` would send every copy of a
-    delivery to one task, whereas a batch's `distinct` drops the copies before the shuffle.
+    The job remembers only the ids that have raised an alert. A streaming `dropDuplicates` would send every copy
+    of a delivery to one task, whereas a batch's `distinct` drops the copies before the shuffle.
     """
 
     @property
@@ -63,12 +63,15 @@ class OutlierAlerts(StreamJob):
         limits = [F.lit(bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
         amount = F.col("amount")
         bounded = deliveries.select("delivery_id", "purchase_id", "client_id", amount, "landed_at", *limits)
+        alerted = KeyedTable(self.spark, f"{self.folder}/alerted", ["delivery_id"])
 
         def handle(outlying: DataFrame, batch_no: int) -> None:
-            new = outlying.distinct()
-            if self.alerts.batches():
-                new = new.join(self.alerts.read(), "delivery_id", "left_anti")
+            new = materialize(outlying.distinct())
+            if alerted.exists():
+                new = new.join(alerted.matching(new.select("delivery_id")), "delivery_id", "left_anti")
+            # The alerts go first: once their ids are remembered, a replay would not raise them.
             self.alerts.append(batch_no, new)
+            alerted.upsert(batch_no, new.select("delivery_id"))
 
         return self._for_each_batch(bounded.where((finite(amount) > 0) & ~is_within_bounds(amount)), handle)
 
