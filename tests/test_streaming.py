@@ -138,11 +138,11 @@ def test_a_late_record_frees_an_email_in_a_running_job(spark, tmp_path):
     files, day = itertools.count(), datetime(2024, 1, 1)
     (tmp_path / "inbox").mkdir()
     job = SilverClients(spark, str(tmp_path / "job"), interval="100 milliseconds")
-    query = job.start(arriving_files(spark, str(tmp_path / "inbox"), TABLES["bronze_clients"]), AS_OF)
+    query = job.start(arriving_files(spark, str(tmp_path / "inbox"), TABLES["bronze_clients"]))
 
-    def deliver(*records):
+    def deliver(*records, signed_up="2024-01-01"):
         # The addresses are made up for the test.
-        rows = [(seq, client_id, "N", f"{user}@c.test", "2024-01-01", "UK", day) for seq, client_id, user in records]
+        rows = [(seq, client_id, "N", f"{user}@c.test", signed_up, "UK", day) for seq, client_id, user in records]
         pq.write_table(arrow_table(rows, TABLES["bronze_clients"]), tmp_path / "next.parquet")
         (tmp_path / "next.parquet").rename(tmp_path / f"inbox/{next(files)}.parquet")
         query.processAllAvailable()
@@ -152,5 +152,7 @@ def test_a_late_record_frees_an_email_in_a_running_job(spark, tmp_path):
         assert deliver((2, "1", "shared"), (3, "2", "shared")) == [(1, "shared@c.test")]
         assert deliver((1, "1", "own")) == [(1, "own@c.test"), (2, "shared@c.test")]
         assert deliver((0, "2", "own")) == [(2, "own@c.test")]
+        assert deliver((9, "3", "early"), signed_up="2024-01-02") == [(2, "own@c.test")]
+        assert sorted_rows(job.quarantine.read(), "seq", "reason") == [(9, "future_dates")]
     finally:
         query.stop()

@@ -17,7 +17,7 @@ from tillhouse.operators.dedup import keep_first, later_copies, repeated_keys
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import count_values, rank_counted
 from tillhouse.plans import cleaning, gold
-from tillhouse.schemas import SEQ
+from tillhouse.schemas import LANDED_AT, SEQ
 from tillhouse.sources.scratch import materialize
 
 KEPT = "kept"
@@ -112,7 +112,7 @@ def monthly_restatement(
         totals = gold.month_totals(purchases)
         return totals.select("month", F.round("total", 2).alias(f"{name}_ca"), F.col("n").alias(f"{name}_nb"))
 
-    had_landed = F.col("landed_at") < instant(earlier)
+    had_landed = F.col(LANDED_AT) < instant(earlier)
     refreshes = [partial(refreshed, "old", had_landed, earlier), partial(refreshed, "new", F.lit(True), as_of)]
     old, new = concurrently(raw_purchases.sparkSession, refreshes)
     old_ca, new_ca, old_nb, new_nb = (F.coalesce(name, F.lit(0)) for name in ("old_ca", "new_ca", "old_nb", "new_nb"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_index, month_label
 from tillhouse.operators.outliers import BOUND_COLUMNS, approximate_quartiles, with_approximate_bounds
 from tillhouse.operators.quantiles import approximate_percentiles
-from tillhouse.schemas import ALL
+from tillhouse.schemas import ALL, LANDED_AT
 from tillhouse.session import shuffle_partitions
 
 SPEND_PERCENTILES = (25, 50, 75, 95)
@@ -17,7 +17,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 def bounds_by_landing_month(purchases: DataFrame) -> DataFrame:
     """Approximate quartiles and outlier bounds of the amounts that landed in each month, and of all."""
-    months = purchases.withColumn("month", month_index(F.col("landed_at")))
+    months = purchases.withColumn("month", month_index(F.col(LANDED_AT)))
     bounds = with_approximate_bounds(months.rollup("month").agg(*approximate_quartiles("amount")))
     mois = F.coalesce(month_label(F.col("month")), F.lit(ALL))
     return bounds.select(mois.alias("mois"), F.col("n").alias("n_amounts"), *BOUND_COLUMNS)

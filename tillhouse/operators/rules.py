@@ -20,6 +20,9 @@ from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.scratch import materialize
 
+# Where the future begins: at a fixed time, or for each row at the time in the column of that name.
+AsOf = datetime | str
+
 REASON = "_reason"
 
 NULL_CRITICAL = "null_critical"
@@ -75,9 +78,10 @@ def require_values(df: DataFrame, columns: Sequence[str], reason: str = NULL_CRI
     return reject(df, reason, reduce(or_, [F.col(name).isNull() for name in columns]))
 
 
-def require_past(df: DataFrame, column: str, as_of: datetime) -> DataFrame:
+def require_past(df: DataFrame, column: str, as_of: AsOf) -> DataFrame:
     """Reject dates after `as_of`. A date equal to it stays."""
-    return reject(df, FUTURE_DATES, F.col(column) > instant(as_of))
+    limit = F.col(as_of) if isinstance(as_of, str) else instant(as_of)
+    return reject(df, FUTURE_DATES, F.col(column) > limit)
 
 
 def require_email(df: DataFrame, column: str) -> DataFrame:

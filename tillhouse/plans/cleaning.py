@@ -17,8 +17,8 @@ from tillhouse.functions.values import read_amount, read_date, read_id
 from tillhouse.operators import outliers, rules
 from tillhouse.operators.dedup import keep_first_in_turn, keep_first_sorted
 from tillhouse.operators.quantiles import rank_values
-from tillhouse.operators.rules import REASON
-from tillhouse.schemas import LINEAGE_COLUMNS, SEQ, UNKNOWN, UNKNOWN_PRODUCT
+from tillhouse.operators.rules import REASON, AsOf
+from tillhouse.schemas import LANDED_AT, LINEAGE_COLUMNS, SEQ, UNKNOWN, UNKNOWN_PRODUCT
 from tillhouse.sources.scratch import materialize
 
 CLIENT_READERS = {"client_id": read_id, "date_inscription": read_date}
@@ -85,7 +85,7 @@ class Cleaning:
         )
 
 
-def screen_clients(raw: DataFrame, as_of: datetime) -> DataFrame:
+def screen_clients(raw: DataFrame, as_of: AsOf) -> DataFrame:
     """Type raw client records and tag those that fail a rule which needs no other row."""
     return (
         raw.transform(rules.convert, CLIENT_READERS)
@@ -105,7 +105,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return raw.transform(rules.fill_defaults, PURCHASE_DEFAULTS).transform(rules.strip_text, ["product"])
 
 
-def screen_purchases(raw: DataFrame, as_of: datetime) -> DataFrame:
+def screen_purchases(raw: DataFrame, as_of: AsOf) -> DataFrame:
     """Type raw purchase records and tag those that fail a rule which needs no other row.
 
     An unreadable id counts as missing, but an unreadable date or amount has a reason of its own.
@@ -122,7 +122,7 @@ def screen_purchases(raw: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def screen_deliveries(deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> DataFrame:
+def screen_deliveries(deliveries: DataFrame, clients: DataFrame, as_of: AsOf) -> DataFrame:
     """Tag the typed but unchecked purchase records that may not be merged. Pass each delivery only once."""
     return (
         deliveries.transform(rules.require_values, list(PURCHASE_READERS))
@@ -153,7 +153,7 @@ def clean_purchases(
     they come from a sketch, whose cost does not grow with the number of distinct amounts. The screened
     records are stored on the way, so a caller that has no use for a column, such as the product, can `omit` it.
     """
-    screened = materialize(require_known_client(screen_purchases(raw, as_of), clients).drop("landed_at", *omit))
+    screened = materialize(require_known_client(screen_purchases(raw, as_of), clients).drop(LANDED_AT, *omit))
     bounds = amount_bounds(rules.accepted(screened), approximate)
     tagged = rules.require_within(screened, "amount", bounds.lower_bound, bounds.upper_bound)
     reasons = (*PURCHASE_ROW_REASONS, rules.INVALID_CLIENTS, rules.OUTLIERS)

@@ -2,7 +2,7 @@
 
 Silver purchases are kept as a log of batches: the first is the existing table, and each merge adds one. A
 gold table remembers the last batch it has seen and catches up by adding the totals of the later ones. Each
-step can therefore be stopped and run again, and its cost follows the size of the delivery.
+step can therefore be stopped and run again, and writes only what the delivery changes.
 """
 
 from collections.abc import Callable

@@ -9,9 +9,10 @@ PURCHASE_COLUMNS = ("purchase_id", "client_id", "date_purchase", "amount", "prod
 
 # A raw record's place in file order. It may be of any sortable type, and is unique.
 SEQ = "seq"
+LANDED_AT = "landed_at"
 
 # Columns that say where and when a record arrived, rather than what it holds.
-LINEAGE_COLUMNS = (SEQ, "delivery_id", "landed_at")
+LINEAGE_COLUMNS = (SEQ, "delivery_id", LANDED_AT)
 
 UNKNOWN = "Unknown"
 UNKNOWN_PRODUCT = "Unknown Product"

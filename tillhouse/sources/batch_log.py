@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import UnfinishedTableError
 from tillhouse.sources import filesystem
-from tillhouse.sources.lake import is_finished
+from tillhouse.sources.lake import is_finished, write_table
 
 BATCH = "batch_no"
 
@@ -30,7 +30,7 @@ class BatchLog:
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch exactly once: a finished one is left alone and a half-written one is replaced."""
         if not is_finished(self.spark, self._folder(batch_no)):
-            rows.write.mode("overwrite").parquet(self._folder(batch_no))
+            write_table(rows, self._folder(batch_no))
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the finished batches numbered above `after`, with their `batch_no`."""

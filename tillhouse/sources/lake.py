@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, sort_by: Sequence[str | Column] = ()) -> DataFrame:
     """Replace the table at a path, creating its location if need be, and return it as stored."""
     rows = df.orderBy(*sort_by) if sort_by else df
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,7 +1,6 @@
 """Keep sales totals current from streams of purchases."""
 
 import time
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import rules
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.rules import AsOf
 from tillhouse.plans import gold, publish
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.plans.incremental import RunningTotals
+from tillhouse.schemas import LANDED_AT
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
@@ -25,7 +26,7 @@ class MonthlySales(StreamJob):
     counted; if a lower one arrives, the counted one is taken out of its month again.
     """
 
-    def start(self, deliveries: DataFrame, clients: DataFrame, as_of: datetime) -> StreamingQuery:
+    def start(self, deliveries: DataFrame, clients: DataFrame, as_of: AsOf = LANDED_AT) -> StreamingQuery:
         """Follow a stream of typed deliveries, checked against a stored table of clients."""
         counted = KeyedTable(self.spark, f"{self.folder}/counted", ["purchase_id"])
 
@@ -59,7 +60,7 @@ class ClientSummary(StreamJob):
     def start(self, purchases: DataFrame, clients: DataFrame) -> StreamingQuery:
         """Follow a stream of clean purchases, for a fixed table of clients."""
         totals = RunningTotals.per_client(self.spark, f"{self.folder}/totals")
-        served = self._served()
+        served, n_clients = self._served(), clients.count()
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             started = time.monotonic()
@@ -69,7 +70,7 @@ class ClientSummary(StreamJob):
                 served.upsert(batch_no, gold.client_figures(clients, totals.table.matching(buyers), "inner"))
             else:
                 served.upsert(batch_no, gold.client_figures(clients, totals.table.read()))
-            load = publish.Load("clients", served.read().count(), time.monotonic() - started)
+            load = publish.Load("clients", n_clients, time.monotonic() - started)
             publish.record_loads(self.spark, Target(self.folder), batch_no, [load])
 
         return self._for_each_batch(purchases, handle)

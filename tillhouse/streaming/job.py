@@ -3,6 +3,9 @@
 No job has a watermark, because no record may be dropped for lateness. State that would then grow without
 limit is kept in Parquet tables, where a batch writes only the rows it changes, and not in the state store.
 Every write is tied to the batch's number, so a batch that is replayed after a failure changes nothing.
+
+A fixed as-of time suits a backfill. A job that keeps running takes a date to be in the future if it is after the
+record's own `landed_at`, which, unlike the clock, is the same in a replay.
 """
 
 from collections.abc import Callable

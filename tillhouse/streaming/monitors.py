@@ -1,15 +1,14 @@
 """Watch arriving purchases: daily quality counts, and alerts on outlying amounts."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import finite
 from tillhouse.operators.outliers import is_within_bounds
-from tillhouse.operators.rules import REASON
+from tillhouse.operators.rules import REASON, AsOf
 from tillhouse.plans import cleaning
+from tillhouse.schemas import LANDED_AT
 from tillhouse.sources.batch_log import BATCH, BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
@@ -22,9 +21,9 @@ class QualityMonitor(StreamJob):
     The state is one row per day, so it is left to the state store.
     """
 
-    def start(self, raw_purchases: DataFrame, as_of: datetime) -> StreamingQuery:
+    def start(self, raw_purchases: DataFrame, as_of: AsOf = LANDED_AT) -> StreamingQuery:
         """Follow a stream of raw purchase records."""
-        reason, landed_day = F.col(REASON), F.col("landed_at").cast("date")
+        reason, landed_day = F.col(REASON), F.col(LANDED_AT).cast("date")
         daily = cleaning.screen_purchases(raw_purchases, as_of).groupBy(landed_day.alias("landed_day")).agg(
             F.count("*").alias("n_rows"),
             *[F.count_if(reason == name).alias(f"n_{name}") for name in cleaning.PURCHASE_ROW_REASONS],
@@ -62,7 +61,7 @@ class OutlierAlerts(StreamJob):
         """Follow a stream of typed deliveries, with bounds from `cleaning.amount_bounds`."""
         limits = [F.lit(bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
         amount = F.col("amount")
-        bounded = deliveries.select("delivery_id", "purchase_id", "client_id", amount, "landed_at", *limits)
+        bounded = deliveries.select("delivery_id", "purchase_id", "client_id", amount, LANDED_AT, *limits)
         alerted = KeyedTable(self.spark, f"{self.folder}/alerted", ["delivery_id"])
 
         def handle(outlying: DataFrame, batch_no: int) -> None:

@@ -5,15 +5,15 @@ displace a stored one. That rules out `dropDuplicates`, which keeps whatever it
 """
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import rules
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.rules import AsOf
 from tillhouse.plans import cleaning
-from tillhouse.schemas import LINEAGE_COLUMNS, SEQ
+from tillhouse.schemas import LANDED_AT, LINEAGE_COLUMNS, SEQ
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
@@ -42,7 +42,7 @@ class SilverClients(_CleaningJob):
     When a late record frees an email, its next holder is found there.
     """
 
-    def start(self, raw_clients: DataFrame, as_of: datetime) -> StreamingQuery:
+    def start(self, raw_clients: DataFrame, as_of: AsOf = LANDED_AT) -> StreamingQuery:
         """Clean a stream of raw client records."""
         first_of_id = KeyedTable(self.spark, f"{self.folder}/first_of_id", ["client_id"])
         silver = self._silver()
@@ -71,7 +71,7 @@ class SilverClients(_CleaningJob):
 class SilverPurchases(_CleaningJob):
     """The clean purchases, one per id. The outlier rule needs the whole table, so it does not apply."""
 
-    def start(self, raw_purchases: DataFrame, clients: DataFrame, as_of: datetime) -> StreamingQuery:
+    def start(self, raw_purchases: DataFrame, clients: DataFrame, as_of: AsOf = LANDED_AT) -> StreamingQuery:
         """Clean a stream of raw purchase records against a stored table of clients."""
 
         def screen(raw: DataFrame) -> DataFrame:
