@@ -24,7 +24,7 @@ def results(request, spark):
         return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             run,

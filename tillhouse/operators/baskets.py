@@ -4,6 +4,8 @@ Counting common owners by joining each basket to itself makes a row for every pa
 owners are dealt into buckets and items into tiles, and each task multiplies the 0/1 matrices of one bucket
 and its tiles. A task's input and memory are bounded whatever the number of owners or items, and a basket
 that holds the whole catalogue is divided among the tiles like any other.
+
+The block functions are closures, so that they travel with the task and executors need only NumPy and PyArrow.
 """
 
 import math
@@ -57,6 +59,7 @@ class Baskets:
             tile_a, tile_b = key[1].as_py(), key[2].as_py()
             owners, items = block["owner"].to_numpy(), block["item_no"].to_numpy()
             sides = [items // width == tile for tile in (tile_a, tile_b)]
+            # Only an owner with items in both tiles adds to their block; each such owner is a matrix row.
             in_both = np.intersect1d(owners[sides[0]], owners[sides[1]])
             rows = np.where(np.isin(owners, in_both), np.searchsorted(in_both, owners), -1)
             common = np.zeros((width, width), np.int64)
@@ -94,6 +97,7 @@ class Baskets:
             matrix[links["source"].to_numpy(), links["target"].to_numpy() - offset] = links["weight"].to_numpy()
             block = block.sort_by([("owner", "ascending"), ("item_no", "ascending")])
             owners, items = block["owner"].to_numpy(), block["item_no"].to_numpy()
+            # Holdings are scored a chunk at a time, and a chunk never ends within a basket.
             edges = np.unique(np.r_[np.searchsorted(owners, owners[::chunk]), len(owners)])
             found = [pa.schema({"owner": pa.int64(), "item_no": pa.int32(), "score": pa.float32()}).empty_table()]
             for first, last in zip(edges, edges[1:]):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillhouse.functions.columns import computed_once
+from tillhouse.functions.columns import columns_of, computed_once
 from tillhouse.session import task_count
 from tillhouse.sources.documents import JSON_OPTIONS
 from tillhouse.sources.scratch import materialize
@@ -152,7 +152,7 @@ def ordered_window(
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*partition_by, SLICE)]
     # A cut divides one group, so there are at most two carry rows per cut: fewer than 2 * MAX_SLICES.
     return partial.join(F.broadcast(carries), same_slice, "left").select(
-        *df.columns,
+        *columns_of(df),
         *[measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()],
     )
 

@@ -69,6 +69,7 @@ def trim_until_stable(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
     run = [*by, "n_initial", "skipped"]
 
     def remaining(runs: DataFrame) -> DataFrame:
+        """The values in runs of `n` ranks that follow `skipped` ones, ranked from 1 again."""
         joined = lookup_join(ranks.drop("n_initial"), runs, by, spread_by="value")
         return joined.where(rank.between(1, F.col("n"))).withColumn("last_rank", rank)
 
