@@ -9,11 +9,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, sorted_rows
+from tests.support import frame, rows_of, settings, sorted_rows
 from tillhouse.errors import DataQualityError
 from tillhouse.operators import dedup, ordered, outliers, profile
 from tillhouse.operators.baskets import BLOCK_CELLS, Baskets
-from tillhouse.operators.components import FINAL_EDGES, connected_components
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import rank_values
 from tillhouse.operators.similarity import one_edit_pairs
@@ -176,13 +176,14 @@ def test_trimming_repeats_until_nothing_is_removed(spark, amounts_by_group):
     assert max(row[3] for row in expected) >= 3
 
 
-@pytest.mark.parametrize("final_edges", [0, 60, FINAL_EDGES])
-def test_components_of_a_long_chain_a_star_and_small_groups(spark, final_edges):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_components_of_a_long_chain_a_star_and_small_groups(spark, broadcast_limit):
     chain = random.Random(4).sample(range(-500, 500), 300)
     groups = [chain, [2**62, *range(1000, 1200)], [2000, 2001], [3000, 3001, 3002]]
     edges = [*itertools.pairwise(chain), *((2**62, leaf) for leaf in groups[1]), (2000, 2001), (2001, 2000), (9, 9)]
     edges += itertools.combinations(groups[3], 2)
-    labels = rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"), final_edges))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        labels = rows_of(connected_components(frame(spark, edges, "a bigint, b bigint")))
     assert len(labels) == sum(map(len, groups))
     assert partition_of(labels) == sorted(map(sorted, groups))
 

@@ -64,12 +64,11 @@ def test_a_ranking_with_a_third_of_ties_is_spread(spark, fixed_partitions):
     assert largest_task_share(clients.revenue_concentration(summary).where("rank_no > 0")) < 2 / PARTITIONS
 
 
-def test_a_window_with_the_most_slices_is_planned_quickly(spark):
-    rows = spark.range(ordered.MAX_SLICES * ordered.MIN_SLICE_ROWS)
-    with settings(spark, {"spark.sql.shuffle.partitions": str(ordered.MAX_SLICES)}):
-        numbered = ordered.ordered_window(rows, order_by=["id"], place=ordered.row_number())
-        started = time.monotonic()
-        assert f", {ordered.MAX_SLICES})" in physical_plan(numbered)
+def test_the_number_of_slices_follows_the_rows_and_is_planned_quickly(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 500)
+    numbered = ordered.ordered_window(spark.range(20_000 * 500), order_by=["id"], place=ordered.row_number())
+    started = time.monotonic()
+    assert ", 20000)" in physical_plan(numbered)
     # Planning that expands the binary search into one expression takes minutes.
     assert time.monotonic() - started < 30
 

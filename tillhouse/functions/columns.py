@@ -9,6 +9,15 @@ def columns_of(df: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in df.columns]
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's own columns has, in any letter case."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def computed_once(df: DataFrame, column: str) -> DataFrame:
     """Keep filters and joins on a derived column from copying the expressions that derive it.
 

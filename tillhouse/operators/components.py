@@ -1,79 +1,61 @@
-"""Connected components, by randomised contraction.
+"""Connected components, by contracting the graph until no edge is left.
 
-In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant
-share of the nodes whatever the graph's shape, so even a chain takes a logarithmic number of passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node merges into the neighbour, or itself, that comes first in some order. An order by a fresh
+hash removes a constant share of the nodes whatever the graph's shape, so even a chain takes a logarithmic number
+of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Every other pass
+goes by the ids themselves, which collapses a star around its lowest id at once.
 """
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import HotKeys, lookup_join
+from tillhouse.sources.scratch import materialize, materialize_counted
 
-# Once a count shows that no more edges than this are left (under 2 MB), one task finishes the work.
-FINAL_EDGES = 100_000
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each linked `node` a `component`, which is the id of one of that component's nodes.
 
     `edges` has the long columns `a` and `b`. Nodes linked only to themselves are left out.
     """
-    edges = _stored_without_repeats(edges)
+    edges, n_edges = materialize_counted(_without_repeats(edges))
     merges = []
-    while edges.count() > final_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        half_moved = materialize(_move_end(edges, leaders, end="a", other="b").distinct())
-        edges = _stored_without_repeats(_move_end(half_moved, leaders, end="b", other="a"))
-
-    labels = materialize(_union_find(edges))
-    for leaders in reversed(merges):
+    while n_edges:
+        # The graph shrinks with every pass, and the number of files written for it should too.
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(n_edges / EDGES_PER_TASK))
+        leaders = materialize(_leaders(edges, pass_no=len(merges)).coalesce(tasks))
+        merges.append((leaders, tasks))
+        edges, n_edges = materialize_counted(_without_repeats(_between_leaders(edges, leaders)).coalesce(tasks))
+
+    labels = (merges.pop()[0] if merges else edges).toDF("node", "component")
+    for leaders, tasks in reversed(merges):
         of_leaders = labels.withColumnRenamed("node", "leader")
-        labelled = lookup_join(leaders, of_leaders, ["leader"], "left", spread_by="node")
+        labelled = lookup_join(leaders, of_leaders, ["leader"], "left", spread_by="node").coalesce(tasks)
         labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def _stored_without_repeats(edges: DataFrame) -> DataFrame:
+def _without_repeats(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
-        return F.xxhash64(F.lit(seed), node)
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), node) if pass_no % 2 else F.col(node)
 
     better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
 
 
-def _move_end(edges: DataFrame, leaders: DataFrame, end: str, other: str) -> DataFrame:
-    joined = lookup_join(edges, leaders.withColumnRenamed("node", end), [end], spread_by=other)
-    return joined.select(F.col("leader").alias(end), other)
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        parent = {}
-
-        def root(node):
-            parent.setdefault(node, node)
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    moved = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        of_end = leaders.toDF(end, f"leader_of_{end}")
+        moved = lookup_join(moved, of_end, [end], spread_by=other, hot=HotKeys(edges, [end]))
+    return moved.select(F.col("leader_of_a").alias("a"), F.col("leader_of_b").alias("b"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import hot_keys, lookup_join, measured
+from tillhouse.operators.joins import HotKeys, lookup_join, measured
 
 
 def keep_first(df: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -24,7 +24,7 @@ def keep_first_sorted(df: DataFrame, key: str, order_by: str) -> DataFrame:
 
     Nothing is dropped before that shuffle, so any hot keys are reduced to their first row beforehand.
     """
-    hot = hot_keys(df, [key])
+    hot = HotKeys(df, [key]).parts_by_hash
     if hot:
         is_hot = F.xxhash64(key).isin(*hot)
         df = df.where(~is_hot).unionByName(keep_first(df.where(is_hot), key, order_by))

@@ -1,26 +1,34 @@
 """Join a large table to a lookup table when one key may hold a large share of the rows."""
 
+import functools
+import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import unused_name
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 
-# Any further key holds under a thousandth of the rows. It is joined unsalted, and whole.
-MAX_HOT_KEYS = 1_000
 
-_SALT = "_salt"
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a stored table it follows from the size of the files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for a frame is within the session's limit for broadcast joins."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -32,35 +40,59 @@ def measured(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill over half a shuffle partition, each with its number of parts.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table that would fill over half a shuffle partition.
 
-    The shares come from a sample, which decides only how evenly the work is divided.
+    They are sought when first needed, and only once, so that several joins on the same key can share them. The
+    shares come from a sample, which decides only how evenly the work is divided.
     """
-    sample = df.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    sampled = heaviest.pop(None, 0)
-    part_size = max(sampled / (2 * shuffle_partitions(df.sparkSession)), 1)
-    return {key: math.ceil(2 * count / part_size) for key, count in heaviest.items() if count > part_size}
+
+    table: DataFrame
+    keys: Sequence[str]
+
+    @functools.cached_property
+    def parts_by_hash(self) -> dict[int, int]:
+        """The hash of each hot key, with the number of parts to split it in."""
+        # No more keys than this can each hold over half a partition.
+        half_partitions = 2 * shuffle_partitions(self.table.sparkSession)
+        sample = self.table.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self.keys).alias("key"))
+        heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(half_partitions + 1))
+        part_size = max(heaviest.pop(None, 0) / half_partitions, 1)
+        return {key: math.ceil(2 * count / part_size) for key, count in heaviest.items() if count > part_size}
+
+    def parts(self) -> Column:
+        """The number of parts for a row's key, which is 1 unless the key is hot."""
+        key_hash = F.xxhash64(*self.keys)
+        hashes, parts = (
+            F.from_json(F.lit(json.dumps(list(values))), "array<long>")
+            for values in (self.parts_by_hash, self.parts_by_hash.values())
+        )
+        return F.when(key_hash.isin(*self.parts_by_hash), F.map_from_arrays(hashes, parts)[key_hash]).otherwise(1)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | Column,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of `facts` lands whole in one task.
 
     A lookup table within the broadcast limit is left to Spark, and the facts are not shuffled. Beyond it,
     the rows of each hot key are salted by a hash of `spread_by`, a column that tells them apart, and only
-    the lookup rows of those keys are repeated for each salt. A null key is spread like any other.
+    the lookup rows of those keys are repeated for each salt. A null key is spread like any other. `hot` may
+    come from a cheaper table with the same keys; by default the facts themselves are sampled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    hot = {} if fits_broadcast(lookup) else hot_keys(facts, keys)
-    if not hot:
+    hot = hot or HotKeys(facts, keys)
+    if fits_broadcast(lookup) or not hot.parts_by_hash:
         return facts.join(lookup, list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    parts_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    parts = F.when(key_hash.isin(*hot), parts_by_key[key_hash]).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(spread_by), parts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salt, parts = unused_name(facts, "salt"), hot.parts()
+    salted = facts.withColumn(salt, F.pmod(F.hash(spread_by), parts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -5,6 +5,8 @@ order, and the window runs within each slice. A group that spans slices gets wha
 of per-slice summaries. The cut points decide only how even the slices are, never the result.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,16 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.functions.columns import columns_of, computed_once
+from tillhouse.operators.joins import broadcast_limit
 from tillhouse.session import task_count
 from tillhouse.sources.documents import JSON_OPTIONS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_counted
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS = 500
 MAX_SLICE_ROWS = 2_000_000
-MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 20
+_BYTES_PER_MEASURE = 32
 
 
 @dataclass(frozen=True)
@@ -93,19 +96,19 @@ def previous(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class Slicing:
-    """Fewer than `MAX_SLICES` ascending cut points of a sort key. They are JSON, to make one literal of many."""
+    """Ascending cut points of a sort key. They are JSON, to make one literal of many."""
 
     key: Column
     key_type: DataType
     cuts: Sequence[str] = ()
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: Sequence[str | Column]) -> "Slicing":
-        """Choose cut points that divide a frame about evenly."""
+    def of(cls, df: DataFrame, order_by: Sequence[str | Column], n_rows: int | None = None) -> "Slicing":
+        """Choose cut points that divide a frame about evenly, into as many slices as its rows call for."""
         key = F.struct(*[_column(part).alias(f"k{index}") for index, part in enumerate(order_by)])
         keys = df.select(key.alias("key"))
-        key_type, n_rows = keys.schema[0].dataType, keys.count()
-        n_slices = min(task_count(df.sparkSession, n_rows, MIN_SLICE_ROWS, MAX_SLICE_ROWS), MAX_SLICES)
+        key_type, n_rows = keys.schema[0].dataType, keys.count() if n_rows is None else n_rows
+        n_slices = task_count(df.sparkSession, n_rows, MIN_SLICE_ROWS, MAX_SLICE_ROWS)
         if n_slices < 2:
             return cls(key, key_type)
 
@@ -131,27 +134,31 @@ class Slicing:
 
 
 def ordered_window(
-    df: DataFrame, *, order_by: Sequence[str | Column], partition_by: Sequence[str] = (), **measures: Measure
+    df: DataFrame,
+    *,
+    order_by: Sequence[str | Column],
+    partition_by: Sequence[str] = (),
+    n_rows: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column for each measure, taken over each group in ascending order of `order_by`.
 
     The order must be unique within a group; negate a number to sort it descending. The frame is scanned
-    more than once, so it should be a stored table or a cheap projection of one.
+    more than once, so it should be a stored table or a cheap projection of one. Giving `n_rows` saves a scan.
     """
-    slicing = Slicing.of(df, [*partition_by, *order_by])
-    if not slicing.cuts:
-        # The rows were counted, and are too few for two slices.
-        rows = Window.partitionBy(*partition_by).orderBy(*order_by)
-        nothing = F.lit(None)
-        return df.withColumns({name: each.combine(each.within(rows), nothing) for name, each in measures.items()})
-
+    slicing = Slicing.of(df, [*partition_by, *order_by], n_rows)
+    sliced = slicing.label(df)
     rows = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-    one_task_each = slicing.label(df).repartitionById(len(slicing.cuts) + 1, SLICE)
+    one_task_each = sliced.repartitionById(len(slicing.cuts) + 1, SLICE)
     partial = one_task_each.withColumns({name: measure.within(rows) for name, measure in measures.items()})
-    carries = _carries(df, slicing, partition_by, measures)
+
+    carries = _carries(sliced, slicing, partition_by, measures)
+    # A cut divides one group, so it brings at most two carry rows, whose keys are no longer than its own.
+    carry_bytes = 2 * sum(len(cut) + _BYTES_PER_MEASURE * len(measures) for cut in slicing.cuts)
+    if carry_bytes <= broadcast_limit(df.sparkSession):
+        carries = F.broadcast(carries)
     same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*partition_by, SLICE)]
-    # A cut divides one group, so there are at most two carry rows per cut: fewer than 2 * MAX_SLICES.
-    return partial.join(F.broadcast(carries), same_slice, "left").select(
+    return partial.join(carries, same_slice, "left").select(
         *columns_of(df),
         *[measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()],
     )
@@ -159,7 +166,8 @@ def ordered_window(
 
 def ranked(df: DataFrame, order_by: Sequence[str | Column], **measures: Measure) -> DataFrame:
     """Compute a report once and add `rank_no`, its rows' place from 1, with any other measures."""
-    numbered = ordered_window(materialize(df), order_by=order_by, rank_no=row_number(), **measures)
+    report, n_rows = materialize_counted(df)
+    numbered = ordered_window(report, order_by=order_by, n_rows=n_rows, rank_no=row_number(), **measures)
     return numbered.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
@@ -171,13 +179,18 @@ def top(df: DataFrame, order_by: Sequence[str | Column], count: int) -> DataFram
     return best.select(F.row_number().over(Window.orderBy(*order_by)).alias("rank_no"), "*")
 
 
-def _carries(df: DataFrame, slicing: Slicing, partition_by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """For each slice of each group that holds a cut point, what the group's other slices contribute."""
-    if partition_by:
-        cuts = df.sparkSession.range(1, numPartitions=1).select(F.explode(slicing.literal()).alias("_cut"))
-        holds_cut = [F.col(name).eqNullSafe(F.col(f"_cut.k{index}")) for index, name in enumerate(partition_by)]
-        df = df.join(F.broadcast(cuts), holds_cut, "left_semi")
-    summaries = slicing.label(df).groupBy(*partition_by, SLICE).agg(
+def _carries(
+    sliced: DataFrame, slicing: Slicing, partition_by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """For each group that reaches an end of a slice, what the group's other slices contribute to that one."""
+
+    def is_in_group(cut: Column) -> Column:
+        same_keys = [cut[f"k{index}"].eqNullSafe(F.col(name)) for index, name in enumerate(partition_by)]
+        return functools.reduce(operator.and_, same_keys, cut.isNotNull())
+
+    below, above = (F.get(slicing.literal(), F.col(SLICE) + step) for step in (-1, 0))
+    at_a_cut = sliced.where(F.lit(bool(slicing.cuts)) & (is_in_group(below) | is_in_group(above)))
+    summaries = at_a_cut.groupBy(*partition_by, SLICE).agg(
         *[measure.summary.alias(name) for name, measure in measures.items()]
     )
     slices = Window.partitionBy(*partition_by).orderBy(SLICE)

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import filesystem
 
@@ -25,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    system, location = filesystem.resolve(spark, _local_root())
+    system.deleteOnExit(location)
     return _local_root()
 
 
@@ -66,3 +69,10 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = new_folder(spark, "table")
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Store a frame as `materialize` does, and count its rows in the same pass."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
