@@ -26,12 +26,12 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 SHORTEST, LONGEST = 3, 6
 BUCKET_BITS = 22
 MAX_VOCABULARY = 4_096
-# The G statistic that an n-gram needs; one in about ten thousand reaches it by chance.
-MIN_EVIDENCE = 15.0
+# The G statistic that an n-gram needs; one in a thousand reaches it by chance.
+MIN_EVIDENCE = 10.83
 
 _BATCH_TEXTS = 128
-_LEARNING_RATE = 0.05
-_DAMPING = 1e-3
+_LEARNING_RATE = 0.1
+_DAMPING = 1e-4
 _CHUNK_BYTES = 256 << 10
 # An odd multiplier near 2 ** 32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
