@@ -1,9 +1,9 @@
 """Matrix products over who owns which item, computed in bounded blocks.
 
 Counting common owners by joining each basket to itself makes a row for every pair in every basket. Here
-owners are dealt into buckets and items into tiles, and each task multiplies the 0/1 matrices of one bucket
-and its tiles. A task's input and memory are bounded whatever the number of owners or items, and a basket
-that holds the whole catalogue is divided among the tiles like any other.
+owners are dealt into buckets and items into tiles, and each task multiplies the matrices of one bucket and one
+tile, or one pair of tiles. So a task is given about `MAX_BUCKET_ROWS` holdings and `BLOCK_CELLS` weights at most,
+and a basket that holds the whole catalogue is divided among the tiles like any other.
 
 The block functions are closures, so that they travel with the task and executors need only NumPy and PyArrow.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
@@ -53,10 +53,10 @@ class Baskets:
     def common_owners(self, block_cells: int = BLOCK_CELLS) -> DataFrame:
         """`item_no_a` < `item_no_b` and their number of `common` owners, for the pairs that have any."""
         width = max(1, min(self.n_items, math.isqrt(block_cells)))
-        chunk = block_cells // width
+        chunk, n_tiles = block_cells // width, max(1, math.ceil(self.n_items / width))
 
-        def multiply(key, block):
-            tile_a, tile_b = key[1].as_py(), key[2].as_py()
+        def multiply(block):
+            tile_a, tile_b = block["tile_a"][0].as_py(), block["tile_b"][0].as_py()
             owners, items = block["owner"].to_numpy(), block["item_no"].to_numpy()
             sides = [items // width == tile for tile in (tile_a, tile_b)]
             # Only an owner with items in both tiles adds to their block; each such owner is a matrix row.
@@ -74,11 +74,11 @@ class Baskets:
             return pa.table({"item_no_a": item_a, "item_no_b": item_b, "common": common[a, b]})
 
         tile = F.floor(F.col("item_no") / width).cast("int")
-        blocks = self._for_every_tile(width).withColumns(
-            {"tile_a": F.least(tile, "tile"), "tile_b": F.greatest(tile, "tile")}
-        )
-        partial = blocks.drop("tile").groupBy("bucket", "tile_a", "tile_b")
-        counts = partial.applyInArrow(multiply, "item_no_a int, item_no_b int, common long")
+        paired = self.holdings.withColumn("other", _each_of(n_tiles))
+        paired = paired.withColumns({"tile_a": F.least(tile, "other"), "tile_b": F.greatest(tile, "other")})
+        pair_no = F.shiftright(F.col("tile_b") * (F.col("tile_b") + 1), 1) + F.col("tile_a")
+        blocks = self._tasks(paired.drop("other"), self._bucket(), pair_no, math.comb(n_tiles + 1, 2))
+        counts = blocks.applyInArrow(multiply, "item_no_a int, item_no_b int, common long")
         return counts.groupBy("item_no_a", "item_no_b").agg(F.sum("common").alias("common"))
 
     def best_unowned(self, weights: DataFrame, count: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
@@ -89,12 +89,14 @@ class Baskets:
         """
         n_items = self.n_items
         width = max(1, min(n_items, block_cells // max(n_items, 1)))
-        chunk = max(1, block_cells // width)
+        chunk, n_tiles = max(1, block_cells // width), max(1, math.ceil(n_items / width))
 
         def score(key, block, links):
-            offset = key[1].as_py() * width
+            offset = key[0].as_py() % n_tiles * width
             matrix = np.zeros((n_items, min(width, n_items - offset)), np.float32)
-            matrix[links["source"].to_numpy(), links["target"].to_numpy() - offset] = links["weight"].to_numpy()
+            for target, incoming in zip(links["target"].to_pylist(), links["incoming"]):
+                sources, values = (field.to_numpy() for field in incoming.values.flatten())
+                matrix[sources, target - offset] = values
             block = block.sort_by([("owner", "ascending"), ("item_no", "ascending")])
             owners, items = block["owner"].to_numpy(), block["item_no"].to_numpy()
             # Holdings are scored a chunk at a time, and a chunk never ends within a basket.
@@ -113,17 +115,24 @@ class Baskets:
                     scores[best] = -np.inf
             return pa.concat_tables(found)
 
-        links = weights.withColumn("tile", F.floor(F.col("target") / width).cast("int"))
-        links = links.withColumn("bucket", _each_of(self.n_buckets)).repartitionById(self.n_buckets, "bucket")
-        blocks = self._for_every_tile(width).groupBy("bucket", "tile").cogroup(links.groupBy("bucket", "tile"))
-        return blocks.applyInArrow(score, "owner long, item_no int, score float")
-
-    def _for_every_tile(self, width: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("owner"), F.lit(self.n_buckets)).cast("int")
-        n_tiles = max(1, math.ceil(self.n_items / width))
-        # A bucket is one task, so its rows are repeated for the tiles only after the shuffle.
-        bucketed = self.holdings.withColumn("bucket", bucket).repartitionById(self.n_buckets, "bucket")
-        return bucketed.withColumn("tile", _each_of(n_tiles))
+        # An item's weights travel as one row of at most `n_items`, and each task is joined to its own tile's alone.
+        incoming = F.collect_list(F.struct("source", F.col("weight").cast("float"))).alias("incoming")
+        columns = weights.groupBy("target").agg(incoming).withColumn("tile", F.floor(F.col("target") / width))
+        task = F.col("id")
+        grid = weights.sparkSession.range(self.n_buckets * n_tiles)
+        grid = grid.select(F.floor(task / n_tiles).alias("bucket"), (task % n_tiles).alias("tile"))
+        links = lookup_join(materialize(columns), grid, ["tile"], spread_by="target")
+        blocks = self._tasks(self.holdings.withColumn("tile", _each_of(n_tiles)), self._bucket(), F.col("tile"), n_tiles)
+        with_weights = blocks.cogroup(self._tasks(links, F.col("bucket"), F.col("tile"), n_tiles))
+        return with_weights.applyInArrow(score, "owner long, item_no int, score float")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("owner"), F.lit(self.n_buckets))
+
+    def _tasks(self, rows: DataFrame, bucket: Column, block: Column, n_blocks: int) -> GroupedData:
+        """Group rows so that each block of each bucket has a task to itself."""
+        numbered = rows.withColumn("task", (bucket * n_blocks + block).cast("int"))
+        return numbered.repartitionById(self.n_buckets * n_blocks, "task").groupBy("task")
 
 
 def _each_of(count: int) -> Column:
