@@ -20,6 +20,15 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            # Plans are most of the log's bulk, and no test reads them there.
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+            ),
             # Clocks in this zone skip midnight in spring, which shows up any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         }

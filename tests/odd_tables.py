@@ -46,6 +46,8 @@ def write_odd_tables(folder):
         lookup_requests=draw.requests(600),
         client_searches=draw.searches(80),
         load_results=draw.loads(200),
+        mended_clients=draw.mends(draw.raw_clients(1800), 3 * len(raw_clients)),
+        mended_purchases=draw.mends(draw.raw_purchases(3000), 3 * len(raw_purchases)),
     )
 
 
@@ -96,6 +98,10 @@ class _Draw(random.Random):
         order[0] = -51
         return [(seq, *record, self.moment()) for seq, record in zip(order, records)]
 
+    def mends(self, records, seq_limit):
+        seqs = [self.sometimes([None], self.hot(12, range(seq_limit))) for _ in records]
+        return [(mend_id, seq, *record, self.moment()) for mend_id, (seq, record) in enumerate(zip(seqs, records))]
+
     def source_lines(self, clients, purchases):
         files = {
             ("clients", -2): self.csv_file(CLIENT_COLUMNS, CLIENT_COLUMNS, clients[:250]),

@@ -1,5 +1,6 @@
 """Build small frames and tables, and compare results."""
 
+import itertools
 import os
 from contextlib import contextmanager
 
@@ -7,8 +8,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillhouse.schemas import TABLES
+from tillhouse.sources import filesystem
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -91,3 +94,24 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at_commit(number, under=""):
+    """Expect the block to stop at a status file that cannot be written: the given one of those under a path."""
+    commits, write_status = itertools.count(1), filesystem.write_status
+
+    def write_or_stop(spark, path, status):
+        if under in path and next(commits) == number:
+            raise OSError("stopped")
+        write_status(spark, path, status)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(filesystem, "write_status", write_or_stop)
+        yield
+
+
+def stored_order(df, column):
+    """A column of a stored table, in the order of its files and their rows."""
+    files = sorted(name.removeprefix("file://") for name in df.inputFiles())
+    return [value for name in files for value in pq.ParquetFile(name).read([column])[column].to_pylist()]

@@ -1,50 +1,53 @@
-"""Merging deliveries and catching up the gold totals, however often a step is stopped or repeated."""
+"""Merging deliveries, catching up gold and keeping a history, however often a step is stopped or repeated."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, run_sql
-from tillhouse.plans import gold, incremental
-from tillhouse.queries import tables_sql
+from tests.support import assert_same_table, run_sql, stopped_at_commit
+from tillhouse.plans import gold, incremental, silver
+from tillhouse.plans.history import ClientHistory
+from tillhouse.queries import cleaning_sql, tables_sql
 from tillhouse.queries.inputs import AS_OF, load, load_silver
-from tillhouse.sources.batch_log import BATCH, BatchLog
+from tillhouse.sources.lake import Lake
 
 
-def test_repeated_and_interrupted_merges_equal_one_rebuild(spark, odd_tables, tmp_path, monkeypatch):
-    clients, purchases = load_silver(spark, odd_tables)
-    deliveries = load(spark, odd_tables, "purchase_deliveries")
-    log = incremental.start_purchase_log(purchases, str(tmp_path / "log"))
-    per_client = incremental.RunningTotals.per_client(spark, str(tmp_path / "clients"))
-    per_month = incremental.RunningTotals.per_month(spark, str(tmp_path / "months"))
-    per_month.catch_up(log)
+def test_repeated_and_interrupted_merges_equal_one_rebuild(spark, odd_tables, tmp_path):
+    lake, deliveries = Lake(spark, str(tmp_path)), load(spark, odd_tables, "purchase_deliveries")
+    incremental.adopt_silver(lake, *load_silver(spark, odd_tables))
+    gold.MONTHLY_SALES.catch_up(lake)
 
-    def merge(rows):
-        return incremental.merge_deliveries(log, rows, clients, AS_OF, str(tmp_path / "quarantine"))
-
-    def write_half(_, batch_no, rows):
-        rows.limit(5).write.parquet(str(tmp_path / f"log/{BATCH}={batch_no}"))
-        (tmp_path / f"log/{BATCH}={batch_no}/_SUCCESS").unlink()
-        raise OSError("stopped")
-
-    merge(deliveries.where(F.col("delivery_id") < 400))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(BatchLog, "append", write_half)
-        merge(deliveries)
+    incremental.merge_deliveries(lake, deliveries.where(F.col("delivery_id") < 400), AS_OF)
+    with stopped_at_commit(1, under=silver.PURCHASES):
+        incremental.merge_deliveries(lake, deliveries, AS_OF)
     for _ in range(2):
-        per_client.catch_up(log)
-        batch_no = merge(deliveries)
-    for totals in (per_client, per_month, per_month):
-        totals.catch_up(log)
+        gold.CLIENT_SUMMARY.catch_up(lake)
+        batch_no = incremental.merge_deliveries(lake, deliveries, AS_OF)
+    with stopped_at_commit(1, under="gold/monthly_sales"):
+        gold.catch_up(lake)
+    gold.catch_up(lake)
 
-    assert log.read(after=batch_no - 1).isEmpty()
+    assert silver.purchases(lake).batches().read(after=batch_no - 1).isEmpty()
     for result, statement, marks in (
-        (log.read().drop(BATCH), tables_sql.MERGE_DELIVERIES, ["inserted"]),
-        (gold.client_figures(clients, per_client.table.read()), tables_sql.CLIENT_SUMMARY_UPSERT, ["updated"]),
-        (gold.month_figures(per_month.table.read()), tables_sql.MONTHLY_SALES_BACKFILL, ["nb_added", "status"]),
+        (silver.purchases(lake).read(), tables_sql.MERGE_DELIVERIES, ["inserted"]),
+        (gold.CLIENT_SUMMARY.read(lake), tables_sql.CLIENT_SUMMARY_UPSERT, ["updated"]),
+        (gold.MONTHLY_SALES.read(lake), tables_sql.MONTHLY_SALES_BACKFILL, ["nb_added", "status"]),
     ):
         assert_same_table(result.toArrow(), run_sql(odd_tables, statement).drop_columns(marks))
 
-    quarantine = BatchLog(spark, str(tmp_path / "quarantine")).read(after=batch_no - 1)
+    quarantine = incremental.rejected_deliveries(lake)
+    quarantine = quarantine.read(after=quarantine.last_batch() - 1)
     assert quarantine.select(*deliveries.columns).exceptAll(deliveries.distinct()).isEmpty()
     reasons = {row.reason for row in quarantine.select("reason").distinct().collect()}
     assert reasons == {"null_critical", "future_dates", "invalid_amounts", "invalid_clients"}
+
+    silver.purchases(lake).replace(load(spark, odd_tables, "purchases"))
+    gold.MONTHLY_SALES.catch_up(lake)
+    assert_same_table(gold.MONTHLY_SALES.read(lake).toArrow(), run_sql(odd_tables, tables_sql.MONTHLY_SALES))
+
+
+def test_the_history_does_not_depend_on_how_records_are_loaded(spark, odd_tables, tmp_path):
+    history, raw = ClientHistory(Lake(spark, str(tmp_path))), load(spark, odd_tables, "bronze_clients")
+    history.load(raw.where("seq % 2 = 0"), AS_OF)
+    with stopped_at_commit(1, under="client_records"):
+        history.load(raw.where("seq % 2 <> 0"), AS_OF)
+    history.load(raw, AS_OF)
+    assert_same_table(history.read().toArrow(), run_sql(odd_tables, cleaning_sql.CLIENT_HISTORY))

@@ -7,6 +7,7 @@ from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, settings, sorted_rows
@@ -114,9 +115,11 @@ def test_profile_takes_null_and_nan_as_equal_missing_values(spark):
 
 def test_gates(spark):
     rows = frame(spark, [(1, None), (1, "b")], "id bigint, name string")
-    profile.require_distinct_rows(rows, rows.columns, "id", "people")
-    with pytest.raises(DataQualityError, match="whole-row duplicates"):
-        profile.require_distinct_rows(rows.union(rows), rows.columns, "id", "people")
+    for table, duplicates in ((rows, 0), (rows.union(rows), 2)):
+        written = Observation()
+        profile.observe_profile(table, table.columns, written).write.format("noop").mode("overwrite").save()
+        observed = profile.observed_profile(table, written)
+        assert observed == profile.profile_table(table).first().asDict(True) and observed["duplicates"] == duplicates
     with pytest.raises(DataQualityError, match="2 rows with id 1"):
         profile.require_unique_key(rows, "id", "people")
 

@@ -14,11 +14,12 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, sorted_rows
+from tests.support import frame, rows_of, sorted_rows, stopped_at_commit, stored_order, write_tables
 from tillhouse import cli
 from tillhouse.errors import DataQualityError, UnfinishedTableError
-from tillhouse.plans import bronze, cleaning, gold, publish, silver
+from tillhouse.plans import accounting, bronze, cleaning, gold, incremental, publish, quarantine, silver
 from tillhouse.plans.refresh import STAGES, Refresh
+from tillhouse.queries import ingestion
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.target import Target
 
@@ -92,27 +93,35 @@ def test_served_tables(lake):
 
 
 def test_extra_columns_pass_through(lake):
-    for table in (served(lake, "clients"), lake.read(silver.PURCHASES)):
-        assert set(rows_of(table, "extra_fields.outcome")) == {("kept",)}
+    assert set(served(lake, "clients").columns) == {*gold.SUMMARY_COLUMNS, "outcome"}
+    for table in (served(lake, "clients"), silver.purchases(lake).read()):
+        assert set(rows_of(table, "outcome")) == {("kept",)}
 
 
-@pytest.mark.parametrize(
-    ("table", "column", "values"),
-    [
-        (silver.CLIENTS, "client_id", [1, 2, 8]),
-        (silver.PURCHASES, "purchase_id", [1, 2, 3, 4]),
-        (gold.PRODUCT_STATS, "product", ["Lamp", "Desk", "Unknown Product"]),
-        (gold.MONTHLY_SALES, "mois", ["2024-01", "2024-02", "2024-03"]),
-        ("served/clients", "client_id", [8, 1, 2]),
-    ],
-)
-def test_tables_are_stored_in_order(lake, table, column, values):
-    assert pq.read_table(lake.path(table))[column].to_pylist() == values
+def test_extra_columns_may_have_any_name(spark, tmp_path):
+    names = ["seq", "total", "n", "_exact", "_batch", "_reason", "_deleted", "extra_fields", "Name", "a.b `c`", "x", "X"]
+    header = ",".join(["client_id,name,email,date_inscription,country,nb_achats", *names])
+    files = {
+        (1, "clients"): [header, ",".join(["1,Ada,a@c.test,2023-01-05,UK,9", *names[:-1], "NA"])],
+        (1, "purchases"): ["purchase_id,client_id,date_purchase,amount,product,batch", "1,1,2024-01-10,5,Desk,b"],
+    }
+    lines = [(*file, text) for file, texts in files.items() for text in texts]
+    folder = write_tables(tmp_path, source_lines=[(line_id, *line) for line_id, line in enumerate(lines)])
+    expected = [(1, name, None if name == "X" else name, 5.0, 22) for name in sorted(names)]
+    assert sorted_rows(ingestion.serve_extra_columns(spark, folder)) == expected
+
+
+def test_tables_are_stored_in_order(lake):
+    assert stored_order(silver.clients(lake).read(), "client_id") == [1, 2, 8]
+    assert stored_order(silver.purchases(lake).read(), "purchase_id") == [1, 2, 3, 4]
+    assert stored_order(gold.PRODUCT_STATS.read(lake), "product") == ["Lamp", "Desk", "Unknown Product"]
+    assert stored_order(gold.MONTHLY_SALES.read(lake), "mois") == ["2024-01", "2024-02", "2024-03"]
+    assert stored_order(served(lake, "clients"), "client_id") == [8, 1, 2]
 
 
 def test_served_keys_have_a_bloom_filter(lake):
-    filtered = f"""SELECT DISTINCT path_in_schema FROM parquet_metadata('{lake.path("served/clients")}/*.parquet')
-                   WHERE bloom_filter_offset IS NOT NULL"""
+    files = [name.removeprefix("file://") for name in served(lake, "clients").inputFiles()]
+    filtered = f"SELECT DISTINCT path_in_schema FROM parquet_metadata({files}) WHERE bloom_filter_offset IS NOT NULL"
     assert duckdb.sql(filtered).fetchall() == [("client_id",)]
 
 
@@ -134,32 +143,95 @@ def test_the_refresh_record_describes_the_loads(lake):
 
 
 def test_the_quarantine_names_the_first_rule_that_each_row_fails(lake):
-    assert cli.main(["quarantine", lake.root, "--as-of", "2025-01-01"]) == 0
-    for table, count in ((silver.REJECTED_CLIENTS, 7), (silver.REJECTED_PURCHASES, 8)):
-        reasons = rows_of(lake.read(table), "reason", "extra_fields.outcome")
+    assert cli.main(["quarantine", lake.root]) == 0
+    for dataset, count in (("clients", 7), ("purchases", 8)):
+        reasons = rows_of(quarantine.read(lake, dataset), "reason", "extra_fields.outcome")
         assert len(reasons) == count
         assert all(reason == outcome for reason, outcome in reasons)
 
 
-def test_a_stopped_refresh_resumes_without_loss_or_doubling(spark, tmp_path, monkeypatch):
+def test_the_file_report_accounts_for_every_line(lake):
+    assert sorted_rows(accounting.file_report(lake)) == [
+        ("clients", "clients.csv", 12, 1, 7, 3, 0.0),
+        ("purchases", "purchases.csv", 13, 0, 8, 4, 80.01),
+    ]
+
+
+def test_silver_and_quarantine_make_up_bronze_whatever_the_refresh_used(spark, tmp_path):
+    refresh = replace(new_refresh(spark, tmp_path), as_of=datetime(2024, 2, 2), approximate=True)
+    # 95 is an outlier among the amounts up to that day, but would not be among all of them.
+    (tmp_path / "delivery/purchases_2.csv").write_text(f"{PURCHASES.splitlines()[0]}\n20,1,2024-01-01,95,Lamp,\n")
+    refresh.run(stop_after="silver_clients")
+    assert cli.main(["quarantine", refresh.lake.root]) == 1
+    refresh.run(resume=True)
+    assert cli.main(["quarantine", refresh.lake.root]) == 0
+    for dataset, table, kept in (("clients", silver.clients, 2), ("purchases", silver.purchases, 3)):
+        rejected = quarantine.read(refresh.lake, dataset).count()
+        assert table(refresh.lake).read().count() == kept == bronze.raw_records(refresh.lake, dataset).count() - rejected
+
+
+def test_a_merge_and_mends_reach_the_served_rows_of_a_refreshed_lake(spark, tmp_path):
     refresh = new_refresh(spark, tmp_path)
+    refresh.run()
+    lake, gold_files = refresh.lake, set((tmp_path / "lake/gold").rglob("*.parquet"))
+    deliveries = [(1, 50, 8, datetime(2024, 2, 9), 0.005, "Desk", AS_OF), (2, 1, 8, AS_OF, 7.0, "Repeat", AS_OF)]
+    write_tables(tmp_path, purchase_deliveries=deliveries)
+    for _ in range(2):
+        assert cli.main(["merge", lake.root, str(tmp_path / "purchase_deliveries.parquet")]) == 0
+        assert sorted_rows(served(lake, "monthly_sales")) == [MONTHS[0], ("2024-02", 20.01, 10.0, 2), MONTHS[2]]
+    written = set((tmp_path / "lake/gold").rglob("*.parquet"))
+    assert gold_files < written and sum(pq.read_metadata(file).num_rows for file in written - gold_files) == 3
+
+    def mends(dataset, line_no, *values):
+        mend = frame(spark, [(1, 0, *values, AS_OF)], f"mended_{dataset}")
+        return mend.withColumn("seq", F.expr(f"struct(0L AS file_id, {line_no}L AS line_no)"))
+
+    # Client 9 gets an email of its own, which brings its purchase back; and an amount of 0 is corrected.
+    ivy = mends("clients", 11, "9", "Ivy", "ivy@example.com", "2023-05-01", "UK")
+    amount = mends("purchases", 9, "6", "1", "2024-04-06", "12", "Lamp")
+    with pytest.raises(UnfinishedTableError, match="no quarantine"):
+        incremental.apply_mends(lake, ivy, amount)
+    accounting.store_quarantine(lake)
+    with stopped_at_commit(1, under=silver.PURCHASES):
+        incremental.apply_mends(lake, ivy, amount)
+    assert sorted_rows(incremental.apply_mends(lake, ivy, amount)) == [
+        ("client_summary", "1", 2, 3, 20.01, 32.01),
+        ("client_summary", "9", None, 1, None, 15.0),
+        ("monthly_sales", "2024-03", 1, 2, 40.0, 55.0),
+        ("monthly_sales", "2024-04", None, 1, None, 12.0),
+        ("product_stats", "Lamp", 1, 3, 40.0, 67.0),
+    ]
+    assert [quarantine.read(lake, dataset).count() for dataset in ("clients", "purchases")] == [6, 6]
+    rebuilt = gold.client_summary(silver.clients(lake).read(), silver.purchases(lake).read())
+    assert sorted_rows(gold.CLIENT_SUMMARY.read(lake)) == sorted_rows(rebuilt)
+    assert rebuilt.where("client_id = 9").first().outcome == "duplicates"
+
+
+def test_an_absent_dataset_stops_the_refresh_before_silver(spark, tmp_path):
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery/purchases.csv").write_text(PURCHASES)
+    refresh = Refresh(str(tmp_path / "delivery"), Lake(spark, str(tmp_path / "lake")), AS_OF)
+    with pytest.raises(DataQualityError, match="no clients file"):
+        refresh.run()
+    assert not (tmp_path / "lake/silver").exists() and not (tmp_path / "lake/served").exists()
+    (tmp_path / "delivery/clients.csv").write_text(CLIENTS.splitlines()[0])
+    refresh.run()
+    assert served(refresh.lake, "clients").isEmpty()
 
-    def write_half(lake, purchases):
-        lake.write(silver.PURCHASES, purchases.rows().limit(2))
-        (tmp_path / "lake" / silver.PURCHASES / "_SUCCESS").unlink()
-        raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(silver, "write_purchases", write_half)
+def test_a_stopped_refresh_resumes_without_loss_or_doubling(spark, tmp_path, monkeypatch):
+    refresh = new_refresh(spark, tmp_path)
+    monkeypatch.setattr("tillhouse.plans.refresh.RETRIES", 0)
+    with stopped_at_commit(2, under=silver.PURCHASES):
         refresh.run()
     assert publish.read_refresh_record(spark, publish.default_target(refresh.lake)).isEmpty()
     with pytest.raises(UnfinishedTableError):
         refresh.run_stage("gold")
 
-    client_files = sorted((tmp_path / "lake" / silver.CLIENTS).iterdir())
+    client_files = silver.clients(refresh.lake).read().inputFiles()
     refresh.run(resume=True)
     assert sorted_rows(served(refresh.lake, "monthly_sales")) == MONTHS
-    assert sorted((tmp_path / "lake" / silver.CLIENTS).iterdir()) == client_files
+    assert silver.clients(refresh.lake).read().inputFiles() == client_files
 
 
 def test_only_the_same_unfinished_refresh_is_resumed(spark, tmp_path, monkeypatch):
@@ -204,15 +276,25 @@ def test_a_write_that_spark_cannot_make_is_retried(spark, tmp_path, monkeypatch,
 
 def test_a_file_landed_again_replaces_only_its_own_copy(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
-    deliveries = {"first": {"clients_1.csv": "a\nb\nc\n", "clients_2.csv": "d\n"}, "second": {"clients_1.csv": "e\n"}}
+    deliveries = {
+        "first": {"clients_2024-01-06.csv": "a\nb\n", "clients_2024-01-07.csv": "c\n", "clients_x.csv": "d\n"},
+        "second": {"clients_2024-01-05.csv": "e\n", "clients_2024-01-06.csv": "f\n", "purchases.csv/1.csv": "g\n"},
+        "third": {"clients_x.csv": "", "purchases.csv/2.csv": "h\n"},
+    }
     with pytest.raises(UnfinishedTableError):
         bronze.promote(lake)
     for folder, files in deliveries.items():
-        (tmp_path / folder).mkdir()
         for name, content in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / folder / name).write_text(content)
         bronze.land(lake, str(tmp_path / folder))
-    assert sorted_rows(bronze.promote(lake)) == [("clients", 1, 1, "e"), ("clients", 2, 1, "d")]
+    assert sorted_rows(bronze.promote(lake)) == [
+        ("clients", 0, "clients_2024-01-05.csv", 1, "e"),
+        ("clients", 1, "clients_2024-01-06.csv", 1, "f"),
+        ("clients", 2, "clients_2024-01-07.csv", 1, "c"),
+        ("purchases", 0, "purchases.csv/2.csv", 1, "h"),
+    ]
+    assert ("clients", 3, "clients_x.csv", 0) in rows_of(bronze.files(lake))
 
 
 def test_extra_columns_of_a_bronze_table_pass_through_to_gold(spark):
@@ -234,19 +316,28 @@ def test_remaining_duplicates_stop_the_silver_write(spark, tmp_path, lake, monke
     assert not (tmp_path / silver.CLIENTS).exists()
 
 
-def test_a_publish_checks_all_keys_first_and_then_replaces_everything(spark, tmp_path, lake):
+def test_a_publish_checks_all_keys_first_and_then_replaces_everything_or_nothing(spark, tmp_path, lake, monkeypatch):
     target, other = Target(str(tmp_path / "served")), Lake(spark, str(tmp_path / "other"))
     publish.publish(lake, target)
-    for table in gold.TABLE_FIGURES:
-        other.write(table, lake.read(table).limit(0))
+    for table in gold.TABLES:
+        table.stored(other).replace(0, table.stored(lake).read().limit(0))
 
-    months = lake.read(gold.MONTHLY_SALES)
-    other.write(gold.MONTHLY_SALES, months.union(months))
+    months, other_months = gold.MONTHLY_SALES.stored(lake).read(), gold.MONTHLY_SALES.stored(other)
+    other_months.replace(1, months.union(months))
     with pytest.raises(DataQualityError, match="mois"):
         publish.publish(other, target)
+    other_months.replace(2, months.limit(0))
+
+    def stage_or_fail(self, name, rows, lookup_key):
+        failing = rows.unionByName(spark.range(1).select(F.raise_error("lost").alias(lookup_key)), True)
+        return stage(self, name, failing if name == "products" else rows, lookup_key)
+
+    stage = Target.stage
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(Target, "stage", stage_or_fail)
+        publish.publish(other, target)
     assert rows_of(publish.describe_served(spark, target), "record_count", "total_records_loaded") == [(3, 9)] * 3
 
-    other.write(gold.MONTHLY_SALES, months.limit(0))
     publish.publish(other, target)
     assert rows_of(publish.describe_served(spark, target), "record_count", "total_records_loaded") == [(0, 0)] * 3
     assert rows_of(publish.read_refresh_record(spark, target), "run_id") == [(2,)]
@@ -256,7 +347,7 @@ def test_a_publish_checks_all_keys_first_and_then_replaces_everything(spark, tmp
 def test_the_caller_chooses_the_format(spark, tmp_path, lake, data_format):
     target = Target(str(tmp_path), data_format)
     publish.publish(lake, target)
-    summary = lake.read(gold.CLIENT_SUMMARY)
+    summary = gold.CLIENT_SUMMARY.read(lake)
     assert rows_of(target.read(spark, "clients").orderBy("client_id")) == rows_of(summary.orderBy("client_id"))
     assert publish.read_refresh_record(spark, target).first().total_records_loaded == 9
 
@@ -329,7 +420,8 @@ def test_the_command_line_reports_what_it_cannot_answer(capsys, lake, tmp_path):
 
 def test_generated_files_pass_a_refresh_without_loss(spark, capsys, tmp_path):
     source, lake = str(tmp_path / "delivery"), Lake(spark, str(tmp_path / "lake"))
-    assert cli.main(["generate", source, "--clients", "50", "--purchases", "3000"]) == 0
+    for n_purchases in ("7", "3000"):
+        assert cli.main(["generate", source, "--clients", "50", "--purchases", n_purchases]) == 0
     assert cli.main(["refresh", source, lake.root, "--approximate", "--stop-after", "bronze"]) == 0
     bronze_files = sorted((tmp_path / "lake" / bronze.LINES).iterdir())
     assert cli.main(["refresh", source, lake.root, "--approximate", "--resume"]) == 0
@@ -339,6 +431,17 @@ def test_generated_files_pass_a_refresh_without_loss(spark, capsys, tmp_path):
     assert len(ask(capsys, lake, "reports")) == 6 * 5 + 36 * 4 + 10 * 4
 
 
+def test_a_load_test_that_is_run_twice_stores_every_row_once(spark, odd_tables):
+    report = {row.table_name: row for row in ingestion.load_test_run(spark, odd_tables).collect()}
+    assert {name: row.n_rows for name, row in report.items()} == {
+        **dict.fromkeys(["bronze_clients", "silver_clients", "clients"], report["clients"].generated_clients),
+        **dict.fromkeys(["bronze_purchases", "silver_purchases"], 4000),
+        "products": 10,
+        "monthly_sales": 36,
+    }
+    assert len({row.total_ca for name, row in report.items() if not name.endswith("_clients")}) == 1
+
+
 def test_a_ready_made_job_can_be_written_to_a_folder(spark, sample_tables, tmp_path):
     assert cli.main(["run", "top_clients", sample_tables, "--output", str(tmp_path / "top")]) == 0
     assert pq.read_table(tmp_path / "top").num_rows == 10

@@ -1,5 +1,6 @@
 """Delivered files, stored tables and scratch space. The broken lines are made up for these tests."""
 
+import gzip
 import itertools
 import json
 from collections import Counter
@@ -11,12 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, rows_of, run_sql, settings, sorted_rows
+from tests.support import assert_same_table, frame, rows_of, run_sql, settings, sorted_rows, stopped_at_commit
 from tillhouse.errors import DataQualityError, UnfinishedTableError
 from tillhouse.functions.text import is_email
 from tillhouse.queries import ingestion, tables, tables_sql
 from tillhouse.queries.inputs import load
-from tillhouse.session import ObjectStorage
+from tillhouse.session import ObjectStorage, case_sensitive
 from tillhouse.sources import csv, delivery, filesystem, generators, keyed_table, scratch
 from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
@@ -33,25 +34,46 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "purchases.csv").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = delivery.read_lines(spark, str(tmp_path))
-    assert sorted_rows(numbered) == [("purchases", 0, number, line) for number, line in enumerate(lines, start=1)]
+    assert sorted_rows(numbered) == [("purchases", 0, "purchases.csv", *line) for line in enumerate(lines, start=1)]
 
 
-def test_file_names_give_dataset_and_number(spark, tmp_path):
+def test_files_keep_their_whole_names_and_are_numbered_in_their_order(spark, tmp_path):
     folder = tmp_path / "drop 2024.csv"
     (folder / "purchases").mkdir(parents=True)
-    for name in ("clients.csv", "clients_12.csv", "purchases/part-00003-9f2-c000.csv", "notes.txt"):
-        (folder / name).write_text("\ufeffheader\r\n", encoding="utf-8")
-    expected = [("clients", 0, 1, "header"), ("clients", 12, 1, "header"), ("purchases", 3, 1, "header")]
+    names = {
+        "clients": ["Clients_7.CSV", "clients.csv", "clients_north 1+1=%2.csv", "clients_south.csv"],
+        "purchases": ["purchases/part-00003-9f2-c000.csv", "purchases_2024-01-05.csv", "purchases_2024-01-06.csv.gz"],
+    }
+    for name in itertools.chain(*names.values()):
+        content = f"\ufeff{name}\r\n".encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (folder / "purchases/_SUCCESS").touch()
+    expected = [(dataset, place, name, 1, name) for dataset in names for place, name in enumerate(names[dataset])]
     assert sorted_rows(delivery.read_lines(spark, str(folder))) == expected
 
 
-def test_two_files_with_one_number_are_refused(spark, tmp_path):
-    for name in ("clients_north.csv", "clients_south.csv"):
+@pytest.mark.parametrize(
+    ("readable", "stray"),
+    [
+        *(("clients.csv", name) for name in ("notes.txt", "returns.csv", "_purchases.csv", "purchases/.late.csv")),
+        ("dataset=clients/file_id=1/part-0", "purchases.csv"),
+    ],
+)
+def test_a_delivery_with_a_file_that_would_not_be_read_is_refused(spark, tmp_path, readable, stray):
+    for name in (readable, stray):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("header\n")
-    with pytest.raises(DataQualityError, match="both file 0 of 'clients'"):
+    with pytest.raises(DataQualityError, match=f"1 files .* such as {stray}$"):
         delivery.scan_files(spark, str(tmp_path))
 
 
+def test_extra_names_that_differ_only_in_case_need_a_case_sensitive_session(spark, caplog):
+    header = ['a,,b,"B",A,b,c.d']
+    assert csv.other_names(one_file(case_sensitive(spark), header), ["a"]) == ["A", "B", "b", "c.d"]
+    assert csv.other_names(one_file(spark, header), ["a"]) == ["B", "c.d"]
+    assert caplog.text.count("left in bronze") == 2
+
+
 def test_records_bind_by_header_and_keep_extra_and_corrupt_fields(spark):
     lines = ['b,"a",note,a', '"x, ""y""",1\\,hi,2', "", '"",,,', "1,2,3", '1,2"3,4,5', 'b,"a",note,a']
     records = csv.split_records(one_file(spark, lines), ["a", "b", "absent"])
@@ -78,12 +100,12 @@ def test_a_line_splits_exactly_if_some_values_would_be_written_as_it(spark):
 
 def test_inferred_types_fit_every_value(spark):
     lines = ["n,x,day,text,none", " 1,2,2024-01-05, 7 ,", "NA,2.5,2024-01-05T10:00:00,seven,NA"]
-    columns = lines[0].split(",")
-    typed = csv.apply_inferred_schema(csv.split_records(one_file(spark, lines), columns), columns).orderBy("line_no")
-    assert [dict(typed.dtypes)[name] for name in columns] == ["bigint", "double", "timestamp_ntz", "string", "string"]
-    assert rows_of(typed, *columns) == [
-        (1, 2.0, datetime(2024, 1, 5), " 7 ", None),
-        (None, 2.5, datetime(2024, 1, 5, 10), "seven", None),
+    assert rows_of(csv.infer_types(one_file(spark, lines)).orderBy("column_no"), "dtype", "n_values") == [
+        ("bigint", 1),
+        ("double", 2),
+        ("timestamp", 2),
+        ("string", 2),
+        ("string", 0),
     ]
 
 
@@ -112,11 +134,15 @@ def test_a_batch_log_stores_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     log.append(0, spark.range(1))
     log.append(0, spark.range(9))
-    log.append(1, spark.range(9))
-    (tmp_path / "batch_no=1/_SUCCESS").unlink()
-    assert (log.last_batch(), rows_of(log.read())) == (0, [(0, 0)])
+    with stopped_at_commit(1):
+        log.append(1, spark.range(9))
+    assert (log.last_batch(), rows_of(log.numbered())) == (0, [(0, 0)])
     log.append(1, spark.range(5, 6))
-    assert rows_of(log.read(after=0)) == [(5, 1)]
+    assert rows_of(log.numbered(after=0)) == [(5, 1)]
+    with pytest.raises(ValueError, match="cannot follow"):
+        log.append(3, spark.range(1))
+    log.restart(spark.range(7, 8))
+    assert (rows_of(log.numbered()), len(list(tmp_path.glob("rows/*=*")))) == ([(7, 0)], 1)
 
 
 class TestKeyedTable:
@@ -155,27 +181,33 @@ class TestKeyedTable:
         table.merge(2, self.counts(spark, {}), self.add)
         assert (table.last_batch(), sorted_rows(table.read())) == (2, [(0, 11), (1, 1), (2, 1), (3, 1), (4, 10)])
 
-    def test_changes_are_folded_into_the_base_so_that_files_do_not_pile_up(self, spark, tmp_path, table, monkeypatch):
-        monkeypatch.setattr(keyed_table, "FOLD_BYTES", 8 * 1024**2)
+    def test_layers_are_folded_so_that_folders_do_not_pile_up(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+        table = KeyedTable(spark, str(tmp_path), ["id"])
+        table.upsert(0, spark.range(100_000).withColumn("n", F.lit(1).cast("long")))
+        base = set(tmp_path.rglob("*.parquet"))
         for batch_no in range(1, 8):
-            table.merge(batch_no, self.counts(spark, {0: 1}), self.add)
-        assert sorted_rows(table.read()) == [(0, 8), (1, 1), (2, 1), (3, 1)]
-        assert len(list(tmp_path.rglob("change_no=*"))) == 3
-
-    @pytest.mark.parametrize(("commits_allowed", "count_meanwhile"), [(0, 1), (1, 11)])
+            table.upsert(batch_no, self.counts(spark, {0: batch_no}), deleted=self.counts(spark, {batch_no: 0}))
+        assert sorted_rows(table.read().where("id < 10")) == [(0, 7), (8, 1), (9, 1)]
+        assert len(list(tmp_path.glob("layer-*"))) <= 5 and base < set(tmp_path.rglob("*.parquet"))
+
+    def test_a_small_batch_reads_a_small_part_of_a_large_table(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 16 * 1024)
+        table = KeyedTable(spark, str(tmp_path), ["email", "id"])
+        table.upsert(0, spark.range(300_000).select(F.format_string("u%d", F.col("id") % 150_000).alias("email"), "id"))
+        wanted = frame(spark, [(f"u{15_000 * step}",) for step in range(10)], "email string")
+        table.upsert(1, wanted.withColumn("id", F.lit(-1)), deleted=frame(spark, [("u0", 0)], "email string, id bigint"))
+        found = table.matching(wanted)
+        assert sorted_rows(found, "id") == [(-1,)] * 10 + [(15_000 * step,) for step in range(1, 20)]
+        assert len(found.inputFiles()) < 0.15 * len(table.read().inputFiles())
+        assert table.matching(wanted.limit(0)).isEmpty()
+
+    @pytest.mark.parametrize(("failing_commit", "count_meanwhile"), [(1, 1), (2, 11)])
     def test_a_write_that_stopped_before_its_commit_is_not_seen(
-        self, spark, table, monkeypatch, commits_allowed, count_meanwhile
+        self, spark, table, monkeypatch, failing_commit, count_meanwhile
     ):
-        commits = [filesystem.write_status] * commits_allowed
-
-        def commit_or_stop(*arguments):
-            if not commits:
-                raise OSError("stopped")
-            commits.pop()(*arguments)
-
-        monkeypatch.setattr(keyed_table, "FOLD_BYTES", 0)
-        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-            patch.setattr(filesystem, "write_status", commit_or_stop)
+        monkeypatch.setattr(keyed_table, "MAX_LAYERS", 1)
+        with stopped_at_commit(failing_commit):
             table.merge(1, self.counts(spark, {0: 10}), self.add)
         assert sorted_rows(table.read()) == [(0, count_meanwhile), (1, 1), (2, 1), (3, 1)]
         for batch_no in (1, 2):

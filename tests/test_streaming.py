@@ -5,6 +5,7 @@ writes in turn, so that it is replayed on top of every possible partial state.
 """
 
 import itertools
+import json
 import random
 from datetime import datetime
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_same_table, run_sql, sorted_rows
+from tillhouse import cli
 from tillhouse.plans import cleaning
 from tillhouse.queries import cleaning_sql, streams_sql
 from tillhouse.queries.inputs import AS_OF, load
@@ -96,7 +98,7 @@ def test_silver_clients(check, odd_tables):
     job = check(SilverClients, ["bronze_clients"], streams_sql.STREAM_CLEAN_CLIENTS, AS_OF)
     rejects = f"""SELECT raw.*, reason FROM bronze_clients raw JOIN ({cleaning_sql.screened_clients()}) USING (seq)
                   WHERE reason IS NOT NULL"""
-    assert_same_table(job.quarantine.read().drop("batch_no").toArrow(), run_sql(odd_tables, rejects))
+    assert_same_table(job.quarantine.read().toArrow(), run_sql(odd_tables, rejects))
 
 
 def test_silver_purchases(spark, check, odd_tables):
@@ -156,3 +158,13 @@ def test_a_late_record_frees_an_email_in_a_running_job(spark, tmp_path):
         assert sorted_rows(job.quarantine.read(), "seq", "reason") == [(9, "future_dates")]
     finally:
         query.stop()
+
+
+def test_a_stream_goes_on_from_its_root_on_the_command_line(spark, tmp_path, capsys):
+    (tmp_path / "purchases.parquet").mkdir()
+    for run in (1, 2):
+        purchase = arrow_table([(run, 1, datetime(2024, 1, 7), 10.0, "Lamp")], TABLES["purchases"])
+        pq.write_table(purchase, tmp_path / f"purchases.parquet/{run}.parquet")
+        assert cli.main(["run", "stream_product_windows", str(tmp_path), "--root", str(tmp_path / "lake")]) == 0
+        assert [json.loads(line)["nb_ventes"] for line in capsys.readouterr().out.splitlines()] == [run] * 7
+    assert (tmp_path / "lake/streams/ProductWindows/checkpoint/commits/1").exists()

@@ -1,6 +1,8 @@
-"""Generate input, refresh a lake, ask questions of what it serves, or run a ready-made job."""
+"""Generate input, refresh or update a lake, ask questions of what it serves, or run a ready-made job."""
 
 import argparse
+import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard, serving
 from tillhouse.errors import DataQualityError, UnfinishedTableError
-from tillhouse.plans import bronze, publish, silver
+from tillhouse.plans import accounting, incremental, publish, silver
+from tillhouse.plans.load_test import run_load_test
 from tillhouse.plans.refresh import STAGES, Refresh, unfinished_as_of
 from tillhouse.queries.catalog import JOBS
+from tillhouse.schemas import TABLES
 from tillhouse.session import ObjectStorage, build_session
-from tillhouse.sources import csv, documents, generators
+from tillhouse.sources import documents, generators
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.target import Target
 
@@ -64,9 +68,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    clients = generators.generate_clients(spark, args.clients, args.seed)
-    csv.write_csv(clients, f"{args.folder}/clients")
-    csv.write_csv(generators.generate_purchases(clients, args.purchases, args.seed), f"{args.folder}/purchases")
+    generators.write_delivery(spark, args.folder, args.clients, args.purchases, args.seed)
+
+
+def _load_test(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(json.dumps(run_load_test(Lake(spark, args.root), args.folder, args.clients, args.purchases, args.seed)))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,9 +90,23 @@ def _quality(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    accounting.store_quarantine(Lake(spark, args.root))
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(accounting.file_report(Lake(spark, args.root)), args.output)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake, deliveries = Lake(spark, args.root), spark.read.schema(TABLES["purchase_deliveries"]).parquet(args.deliveries)
+    incremental.apply_deliveries(lake, deliveries, args.as_of or datetime.now(), _target(lake, args))
+
+
+def _resubmit(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.root)
-    raw_clients, raw_purchases = bronze.raw_records(lake, "clients"), bronze.raw_records(lake, "purchases")
-    silver.build_quarantine(lake, raw_clients, raw_purchases, args.as_of or datetime.now())
+    changes = incremental.apply_mends(lake, spark.read.parquet(args.clients), spark.read.parquet(args.purchases))
+    publish.publish(lake, _target(lake, args))
+    _deliver(changes, args.output)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +118,8 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(JOBS[args.job](spark, args.folder), args.output)
+    storage = {"root": args.root} if "root" in args else {}
+    _deliver(JOBS[args.job](spark, args.folder, **storage), args.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -132,7 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--s3-plain-http", action="store_true", help="reach that store without TLS")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    as_of, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    root, sizes, as_of, target, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    root.add_argument("root", help="the lake's storage root")
+    sizes.add_argument("folder", help="the delivery folder, whose clients.csv and purchases.csv are replaced")
+    sizes.add_argument("--clients", type=int, default=1_500)
+    sizes.add_argument("--purchases", type=int, default=1_000_000)
+    sizes.add_argument("--seed", type=int, default=generators.DEFAULT_SEED)
     as_of.add_argument("--as-of", type=datetime.fromisoformat, help="later dates are in the future (default: now)")
     target.add_argument("--target", help="the folder of the served collections (default: ROOT/served)")
     target.add_argument("--target-format", default="parquet", help="their Spark data source")
@@ -140,43 +166,46 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--target-name-option", help="for a connector: its option that names a collection")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
-    generate = commands.add_parser("generate", help="write a new delivery of made-up clients and purchases")
-    generate.add_argument("folder")
-    generate.add_argument("--clients", type=int, default=1_500)
-    generate.add_argument("--purchases", type=int, default=1_000_000)
-    generate.add_argument("--seed", type=int, default=generators.DEFAULT_SEED)
-    generate.set_defaults(run=_generate)
+    def command(name: str, run, parents: list, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=purpose)
+        added.set_defaults(run=run)
+        return added
 
-    refresh = commands.add_parser("refresh", parents=[as_of, target], help="take a delivery through every layer")
+    command("generate", _generate, [sizes], "write a delivery of made-up clients and purchases")
+    command("load-test", _load_test, [sizes, root], "generate a delivery, refresh from it and time every stage")
+
+    refresh = command("refresh", _refresh, [as_of, target], "take a delivery through every layer")
     refresh.add_argument("source", help="the folder of delivered CSV files")
     refresh.add_argument("root", help="the lake's storage root")
     refresh.add_argument("--approximate", action="store_true", help="use approximate outlier quartiles")
     refresh.add_argument("--resume", action="store_true", help="go on with a refresh that stopped")
     refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     refresh.add_argument("--only", choices=STAGES, help="run this stage alone")
-    refresh.set_defaults(run=_refresh)
 
-    quality = commands.add_parser("quality", parents=[output], help="show what the last cleaning found and removed")
-    quality.add_argument("root", help="the lake's storage root")
+    merge = command("merge", _merge, [root, as_of, target], "add purchase deliveries without a full refresh")
+    merge.add_argument("deliveries", help="a Parquet table of typed deliveries")
+
+    quality = command("quality", _quality, [root, output], "show what the last cleaning found and removed")
     quality.add_argument("dataset", choices=silver.QUALITY)
-    quality.set_defaults(run=_quality)
+    command("files", _files, [root, output], "show what became of the lines of each landed file")
+    command("quarantine", _quarantine, [root], "store the records that the last refresh removed")
 
-    quarantine = commands.add_parser("quarantine", parents=[as_of], help="store the records that cleaning removes")
-    quarantine.add_argument("root", help="the lake's storage root")
-    quarantine.set_defaults(run=_quarantine)
+    resubmit = command("resubmit", _resubmit, [root, target, output], "take mended quarantined records back")
+    resubmit.add_argument("clients", help="a Parquet table of mended clients: mend_id, seq and the five values")
+    resubmit.add_argument("purchases", help="a Parquet table of mended purchases")
 
-    ask = commands.add_parser("ask", parents=[target], help="answer a question from the served collections")
-    ask.add_argument("root", help="the lake's storage root")
-    ask.set_defaults(run=_ask)
+    ask = command("ask", _ask, [root, target], "answer a question from the served collections")
     questions = ask.add_subparsers(dest="question", required=True, metavar="QUESTION")
     for name, (answer, _, parameters) in QUESTIONS.items():
         question = questions.add_parser(name, parents=[output], help=_purpose(answer))
         for flag, kind in parameters.items():
             question.add_argument(flag, type=kind)
 
-    run = commands.add_parser("run", help="run a ready-made job over a folder of input tables")
-    run.set_defaults(run=_run)
+    run = command("run", _run, [], "run a ready-made job over a folder of input tables")
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        jobs.add_parser(name, parents=[output], help=_purpose(job)).add_argument("folder")
+        arguments = jobs.add_parser(name, parents=[output], help=_purpose(job))
+        arguments.add_argument("folder")
+        if "root" in inspect.signature(job).parameters:
+            arguments.add_argument("--root", help="keep the job's tables here, so that a later run goes on from them")
     return parser

@@ -1,7 +1,8 @@
 """Handle a frame's columns: name them safely, and have a derived one computed only once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def columns_of(df: DataFrame) -> list[str]:
@@ -9,15 +10,26 @@ def columns_of(df: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in df.columns]
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the frame's own columns has, in any letter case."""
-    taken = {name.lower() for name in df.columns}
+def unused_name(table: DataFrame | StructType, stem: str) -> str:
+    """A name for a working column that none of a table's own columns has, in any letter case."""
+    taken = {name.lower() for name in (table.names if isinstance(table, StructType) else table.columns)}
     name = f"_{stem}"
     while name.lower() in taken:
         name += "_"
     return name
 
 
+def literal_struct(fields: dict) -> Column:
+    """A struct of constants. Whole numbers are longs, and a list of dictionaries is an array of structs."""
+
+    def literal(value: object) -> Column:
+        if isinstance(value, list):
+            return F.array(*map(literal_struct, value))
+        return F.lit(value).cast("long") if isinstance(value, int) else F.lit(value)
+
+    return F.struct(*[literal(value).alias(name) for name, value in fields.items()])
+
+
 def computed_once(df: DataFrame, column: str) -> DataFrame:
     """Keep filters and joins on a derived column from copying the expressions that derive it.
 

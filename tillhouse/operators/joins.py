@@ -40,6 +40,15 @@ def measured(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
+def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large table narrowed to the keys of a batch, if those fit a broadcast; else the whole table.
+
+    An anti or outer join cannot broadcast the side that it keeps, so this spares it a shuffle of the table.
+    """
+    keys = batch.select(key)
+    return table.join(keys, key, "left_semi") if fits_broadcast(keys) else table
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that would fill over half a shuffle partition.

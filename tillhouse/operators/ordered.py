@@ -94,6 +94,16 @@ def previous(value: Column) -> Measure:
     )
 
 
+def following(value: Column) -> Measure:
+    """The value in the group's row after this one, for a column that never falls along the order."""
+    return Measure(
+        within=lambda rows: F.lead(value).over(rows),
+        summary=F.min(value),
+        carry=lambda summary, slices: F.lead(summary).over(slices),
+        combine=F.coalesce,
+    )
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Ascending cut points of a sort key. They are JSON, to make one literal of many."""

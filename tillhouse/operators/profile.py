@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
+from tillhouse.functions.columns import unused_name
 from tillhouse.functions.money import percentage
 from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.rules import nullify_missing
@@ -65,10 +66,32 @@ def profile_raw_columns(raw: DataFrame, readers: Mapping[str, Callable[[Column],
     return measured.select(F.inline("columns"))
 
 
-def require_distinct_rows(df: DataFrame, columns: Sequence[str], key: str, table: str) -> None:
-    """Raise if two rows agree in all the columns. Whole rows are compared only if the key repeats."""
-    if not repeated_keys(df, [key]).isEmpty() and not repeated_keys(df, columns).isEmpty():
-        raise DataQualityError(f"{table} still holds whole-row duplicates")
+def observe_profile(df: DataFrame, columns: Sequence[str], observation: Observation) -> DataFrame:
+    """Have the next write of a frame profile some of its columns, for `observed_profile`.
+
+    If the frame is partitioned and sorted by the first of them, it stays so, and no row is shuffled.
+    """
+    copy_no = unused_name(df, "copy_no")
+    numbered = df.withColumn(copy_no, F.row_number().over(Window.partitionBy(*columns).orderBy(columns[0])))
+    measures = [F.count("*").alias("rows"), F.count_if(F.col(copy_no) > 1).alias("duplicates")]
+    present = [F.count(name).alias(f"present_{name}") for name in columns]
+    return numbered.observe(observation, *measures, *present).drop(copy_no)
+
+
+def observed_profile(df: DataFrame, observation: Observation) -> dict:
+    """The fields of `profile_table` for a frame's columns, once `observe_profile` has seen them written."""
+    seen = observation.get
+    details = [
+        {"column_name": name, "dtype": dtype, "missing": seen["rows"] - seen[f"present_{name}"]}
+        for name, dtype in df.dtypes
+    ]
+    return {
+        "total_rows": seen["rows"],
+        "total_columns": len(details),
+        "duplicates": seen["duplicates"],
+        "missing_values": sum(column["missing"] for column in details),
+        "columns": details,
+    }
 
 
 def require_unique_key(df: DataFrame, key: str, table: str) -> None:

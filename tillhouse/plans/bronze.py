@@ -1,62 +1,97 @@
-"""From delivered files to bronze: land them, number their lines, and split those into text records."""
+"""From delivered files to bronze: land them, number their lines, and read those as text records."""
 
-from functools import partial
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import concurrently
-from tillhouse.errors import UnfinishedTableError
-from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS, SEQ
+from tillhouse.errors import DataQualityError, UnfinishedTableError
+from tillhouse.schemas import DATASET_COLUMNS, SEQ
 from tillhouse.sources import csv, delivery, filesystem
 from tillhouse.sources.lake import Lake
 
 SOURCES = "sources/lines"
+SPLITS = "bronze/splits"
 LINES = "bronze/lines"
-DATASET_COLUMNS = {"clients": CLIENT_COLUMNS, "purchases": PURCHASE_COLUMNS}
 
-_LANDING_STATUS = "sources/status.json"
+_LINES_SCHEMA = "file_id long, file_name string, line_no long, line_text string, dataset string"
+
+log = logging.getLogger(__name__)
 
 
 def land(lake: Lake, folder: str) -> None:
     """Copy a delivery into the sources layer.
 
-    A file landed again replaces its earlier copy, and other files stay. A file without even a header is ignored.
+    A file landed again under the same name replaces its earlier copy, even if it is empty, and all other files
+    stay. Nothing is landed from a delivery that holds a file which would not be read.
     """
-    scanned = delivery.scan_files(lake.spark, folder)
-    writer = scanned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    # A partition overwrite leaves no success marker of its own.
-    filesystem.write_status(lake.spark, lake.path(_LANDING_STATUS), {"finished": False})
-    writer.partitionBy(*delivery.FILE_KEY).parquet(lake.path(SOURCES))
-    filesystem.write_status(lake.spark, lake.path(_LANDING_STATUS), {"finished": True})
+    writer = delivery.scan_files(lake.spark, folder).write.partitionBy(*delivery.ENTRY_KEY)
+    _mark(lake, SOURCES, finished=False)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake.path(SOURCES))
+    _mark(lake, SOURCES, finished=True)
 
 
-def landed_lines(lake: Lake) -> DataFrame:
-    """The lines in the sources layer. A landing that stopped halfway must be repeated first."""
-    if filesystem.read_status(lake.spark, lake.path(_LANDING_STATUS)) != {"finished": True}:
-        raise UnfinishedTableError(f"no finished landing at {lake.path(SOURCES)}")
-    landed = lake.spark.read.schema(delivery.SCANNED_SCHEMA).parquet(lake.path(SOURCES))
-    return delivery.restore_empty_dataset(landed)
+def landed(lake: Lake) -> DataFrame:
+    """The sources layer, as `delivery.scan_files` gave it. A landing that stopped halfway must be repeated first."""
+    return _read(lake, SOURCES, delivery.SCANNED_SCHEMA)
 
 
 def promote(lake: Lake) -> DataFrame:
     """Replace the bronze lines by those of the sources layer, unchanged and numbered within their files."""
-    return lake.write(LINES, delivery.number_lines(landed_lines(lake)))
+    sources = landed(lake)
+    _mark(lake, LINES, finished=False)
+    numbered = delivery.number_lines(sources, lake.write(SPLITS, delivery.describe_splits(sources)))
+    writer = numbered.write.partitionBy("dataset").mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(lake.path(LINES))
+    _mark(lake, LINES, finished=True)
+    return lines(lake)
+
+
+def lines(lake: Lake) -> DataFrame:
+    """The bronze lines. Each dataset has a folder of its own, so a filter on it reads no other."""
+    return _read(lake, LINES, _LINES_SCHEMA).select(*delivery.FILE_KEY, "file_name", "line_no", "line_text")
 
 
-def store_records(lake: Lake, lines: DataFrame, dataset: str) -> DataFrame:
-    """Replace a dataset's table of text records. Corrupt lines and extra columns are kept in it."""
-    records = csv.split_records(lines.where(F.col("dataset") == dataset), DATASET_COLUMNS[dataset])
-    return lake.write(f"bronze/{dataset}", records)
+def files(lake: Lake) -> DataFrame:
+    """Every file in bronze, empty ones too, with its `dataset`, `file_id`, `file_name` and `n_lines`."""
+    return lake.read(SPLITS).groupBy(*delivery.FILE_KEY, "file_name").agg(F.sum("lines").alias("n_lines"))
 
 
-def split(lake: Lake) -> None:
-    """Split the stored bronze lines into the record tables of both datasets."""
-    lines = lake.read(LINES)
-    concurrently(lake.spark, [partial(store_records, lake, lines, dataset) for dataset in DATASET_COLUMNS])
+def require_both_datasets(lake: Lake) -> None:
+    """Raise if only one dataset has files, as cleaning would then reject or lack every purchase."""
+    dataset = F.col("dataset")
+    *found, other = lake.read(SPLITS).agg(
+        *[F.bool_or(dataset == name) for name in DATASET_COLUMNS], F.min(F.when(~dataset.isin(*DATASET_COLUMNS), dataset))
+    ).first()
+    if other is not None:
+        log.warning("files of other datasets, such as %r, stay in bronze and are not cleaned", other)
+    if any(found) and not all(found):
+        raise DataQualityError(f"no {list(DATASET_COLUMNS)[found.index(False)]} file has been landed")
+
+
+def records(lake: Lake, dataset: str) -> DataFrame:
+    """A dataset's lines split into text records, corrupt ones included; see `csv.split_records`."""
+    return csv.split_records(lines(lake).where(F.col("dataset") == dataset), DATASET_COLUMNS[dataset])
 
 
 def raw_records(lake: Lake, dataset: str) -> DataFrame:
-    """A dataset's stored records as cleaning takes them: without corrupt lines, and with file order as `seq`."""
-    records = lake.read(f"bronze/{dataset}").where(F.col(csv.CORRUPT).isNull())
-    return records.withColumn(SEQ, F.struct("file_id", "line_no")).drop("file_id", "line_no", csv.CORRUPT)
+    """A dataset's records as cleaning takes them: without corrupt lines, and with file order as `seq`."""
+    sound = records(lake, dataset).where(F.col(csv.CORRUPT).isNull())
+    return sound.withColumn(SEQ, F.struct("file_id", "line_no")).drop("file_id", "line_no", csv.CORRUPT)
+
+
+def extra_columns(lake: Lake, dataset: str, reserved: Collection[str] = ()) -> list[str]:
+    """The names in a dataset's headers, other than those of its own columns and the `reserved` ones."""
+    return csv.other_names(lines(lake).where(F.col("dataset") == dataset), [*DATASET_COLUMNS[dataset], *reserved])
+
+
+def _mark(lake: Lake, table: str, finished: bool) -> None:
+    # Spark's own marker will not do: a partition overwrite leaves none, and bronze is two tables.
+    filesystem.write_status(lake.spark, lake.path(f"{table}.status.json"), {"finished": finished})
+
+
+def _read(lake: Lake, table: str, schema: str) -> DataFrame:
+    if filesystem.read_status(lake.spark, lake.path(f"{table}.status.json")) != {"finished": True}:
+        raise UnfinishedTableError(f"no finished table at {lake.path(table)}")
+    return delivery.restore_empty_dataset(lake.spark.read.schema(schema).parquet(lake.path(table)))

@@ -9,9 +9,10 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import literal_struct
 from tillhouse.functions.money import percentage
 from tillhouse.functions.values import read_amount, read_date, read_id
 from tillhouse.operators import outliers, rules
@@ -41,6 +42,7 @@ class Cleaning:
     tagged: DataFrame
     keys: tuple[str, ...]
     reasons: tuple[str, ...]
+    as_of: datetime
     bounds: Row | None = None
     is_stored: bool = False
 
@@ -63,25 +65,28 @@ class Cleaning:
         tagged = reduce(lambda records, key: rules.require_first(records, key, SEQ), self.keys, self.tagged)
         return rules.rejected(tagged).select(SEQ, "reason")
 
-    def report(self, clean_table: DataFrame | None = None) -> DataFrame:
-        """One row: the records at the start, those each rule removed, those left, and the percentage lost.
-
-        Pass the clean table if it is already stored, to spare a second de-duplication.
-        """
-        clean_table = self.rows() if clean_table is None else clean_table
-        removed = {reason: f"removed_{reason}" for reason in self.reasons}
-        counts = self.tagged.agg(
-            F.count("*").alias("initial_rows"),
-            F.count(REASON).alias("tagged_rows"),
-            *[F.count_if(F.col(REASON) == reason).alias(name) for reason, name in removed.items()],
-        ).withColumn("final_rows", clean_table.agg(F.count("*")).scalar())
-        lost = F.col("initial_rows") - F.col("final_rows")
-        return counts.select(
-            "initial_rows",
-            *removed.values(),
-            (lost - F.col("tagged_rows")).alias(f"removed_{rules.DUPLICATES}"),
-            "final_rows",
-            percentage(lost, F.col("initial_rows")).alias("data_loss_percentage"),
+    def tally(self) -> DataFrame:
+        """One row: the `initial_rows`, and how many each rule but the last removed."""
+        removed = [F.count_if(F.col(REASON) == reason).alias(f"removed_{reason}") for reason in self.reasons]
+        return self.tagged.agg(F.count("*").alias("initial_rows"), *removed)
+
+    def report(self) -> DataFrame:
+        """One row: the records at the start, those each rule removed, those left, and the percentage lost."""
+        counts = self.tally().withColumn("final_rows", self.rows().agg(F.count("*")).scalar())
+        return counts.select(self._report(F.struct(*counts.columns)).alias("report")).select("report.*")
+
+    def report_of(self, tally: Row, final_rows: int) -> Column:
+        """The report as a struct, from the row of `tally` and the size of a clean table that is written already."""
+        return self._report(literal_struct(tally.asDict() | {"final_rows": final_rows}))
+
+    def _report(self, counts: Column) -> Column:
+        removed = [f"removed_{reason}" for reason in self.reasons]
+        lost = counts["initial_rows"] - counts["final_rows"]
+        return F.struct(
+            *[counts[name].alias(name) for name in ("initial_rows", *removed)],
+            (lost - sum(counts[name] for name in removed)).alias(f"removed_{rules.DUPLICATES}"),
+            counts["final_rows"].alias("final_rows"),
+            percentage(lost, counts["initial_rows"]).alias("data_loss_percentage"),
         )
 
 
@@ -141,23 +146,29 @@ def require_known_client(purchases: DataFrame, clients: DataFrame, spread_by: st
 
 def clean_clients(raw: DataFrame, as_of: datetime) -> Cleaning:
     """Screen client records, then keep the first of each id and, among those, the first of each email."""
-    return Cleaning(screen_clients(raw, as_of), ("client_id", "email"), CLIENT_ROW_REASONS)
+    return Cleaning(screen_clients(raw, as_of), ("client_id", "email"), CLIENT_ROW_REASONS, as_of)
 
 
 def clean_purchases(
-    raw: DataFrame, clients: DataFrame, as_of: datetime, approximate: bool = False, omit: Sequence[str] = ()
+    raw: DataFrame,
+    clients: DataFrame,
+    as_of: datetime,
+    approximate: bool = False,
+    omit: Sequence[str] = (),
+    bounds: Row | None = None,
 ) -> Cleaning:
     """Screen purchase records, remove unknown clients and then outliers, and keep the first of each id.
 
     The quartiles are those of all amounts that reach the outlier rule, repeats included. With `approximate`
-    they come from a sketch, whose cost does not grow with the number of distinct amounts. The screened
-    records are stored on the way, so a caller that has no use for a column, such as the product, can `omit` it.
+    they come from a sketch, whose cost does not grow with the number of distinct amounts; with `bounds`
+    those of an earlier cleaning are used again. The screened records are stored on the way, so a caller that has
+    no use for a column, such as the product, can `omit` it.
     """
     screened = materialize(require_known_client(screen_purchases(raw, as_of), clients).drop(LANDED_AT, *omit))
-    bounds = amount_bounds(rules.accepted(screened), approximate)
+    bounds = bounds or amount_bounds(rules.accepted(screened), approximate)
     tagged = rules.require_within(screened, "amount", bounds.lower_bound, bounds.upper_bound)
     reasons = (*PURCHASE_ROW_REASONS, rules.INVALID_CLIENTS, rules.OUTLIERS)
-    return Cleaning(tagged, ("purchase_id",), reasons, bounds, is_stored=True)
+    return Cleaning(tagged, ("purchase_id",), reasons, as_of, bounds, is_stored=True)
 
 
 def amount_bounds(purchases: DataFrame, approximate: bool = False) -> Row:

@@ -1,31 +1,33 @@
 """From silver to gold: sales per client, per product and per month.
 
-Each table is made in two steps. *Totals* are exact and can be added to one another, which incremental and
-streaming jobs rely on. *Figures* are totals as they are served: rounded to cents, under their French names.
+Each table is made in two steps. *Totals* are exact and can be added to one another. *Figures* are totals as they
+are served: rounded to cents, under their French names. A stored row holds its figures with its exact total beside
+them, so that incremental and streaming jobs can add to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
-from tillhouse.functions.columns import columns_of
+from tillhouse.functions.columns import columns_of, unused_name
 from tillhouse.functions.dates import month_index, month_label
 from tillhouse.functions.money import TOTAL_TYPE, mean_to_cents, sum_amounts, sum_totals, to_cents
 from tillhouse.plans import silver
+from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
-
-CLIENT_SUMMARY = "gold/client_summary"
-PRODUCT_STATS = "gold/product_stats"
-MONTHLY_SALES = "gold/monthly_sales"
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 # The names under which each table serves its sum, mean and count of amounts.
 CLIENT_FIGURES = ("total_achats", "panier_moyen", "nb_achats")
 PRODUCT_FIGURES = ("chiffre_affaires", "prix_moyen", "nb_ventes")
 MONTH_FIGURES = ("chiffre_affaires", "panier_moyen", "nb_achats")
-TABLE_FIGURES = {CLIENT_SUMMARY: CLIENT_FIGURES, PRODUCT_STATS: PRODUCT_FIGURES, MONTHLY_SALES: MONTH_FIGURES}
+PURCHASE_SPAN = ("premier_achat", "dernier_achat")
+SUMMARY_COLUMNS = (*CLIENT_COLUMNS, *CLIENT_FIGURES, *PURCHASE_SPAN)
 
 
 def purchase_month() -> Column:
@@ -33,9 +35,9 @@ def purchase_month() -> Column:
     return month_index(F.col("date_purchase")).alias("month")
 
 
-def sales_totals(purchases: DataFrame, *keys: str | Column) -> DataFrame:
-    """Per key, the exact `total` and the number `n` of the amounts."""
-    return purchases.groupBy(*keys).agg(sum_amounts().alias("total"), F.count("*").alias("n"))
+def sales_totals(purchases: DataFrame, *keys: str | Column, more: Sequence[Column] = ()) -> DataFrame:
+    """Per key, the exact `total` and the number `n` of the amounts, and any `more` aggregates."""
+    return purchases.groupBy(*keys).agg(sum_amounts().alias("total"), F.count("*").alias("n"), *more)
 
 
 def month_totals(purchases: DataFrame) -> DataFrame:
@@ -43,14 +45,10 @@ def month_totals(purchases: DataFrame) -> DataFrame:
     return sales_totals(purchases, purchase_month())
 
 
-def client_totals(purchases: DataFrame) -> DataFrame:
+def client_totals(purchases: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """`sales_totals` per client, with the dates of the first and the last purchase."""
-    return purchases.groupBy("client_id").agg(
-        sum_amounts().alias("total"),
-        F.count("*").alias("n"),
-        F.min("date_purchase").alias("premier_achat"),
-        F.max("date_purchase").alias("dernier_achat"),
-    )
+    span = [end("date_purchase").alias(name) for end, name in zip((F.min, F.max), PURCHASE_SPAN)]
+    return sales_totals(purchases, "client_id", more=[*span, *more])
 
 
 def add_totals(totals: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -60,21 +58,26 @@ def add_totals(totals: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
         "n": F.sum("n"),
         "premier_achat": F.min("premier_achat"),
         "dernier_achat": F.max("dernier_achat"),
+        "last_batch": F.max("last_batch"),
     }
     return totals.groupBy(*keys).agg(*[value.alias(name) for name, value in combined.items() if name in totals.columns])
 
 
-def figures(names: Sequence[str]) -> list[Column]:
-    """The rounded sum, the rounded mean and the count of a row of totals. Without totals they are 0."""
-    total, n = F.col("total"), F.col("n")
+def figures(names: Sequence[str], of: str = "") -> list[Column]:
+    """The rounded sum, the rounded mean and the count of a row of totals. Without totals they are 0.
+
+    `of` qualifies the totals' columns, as in `totals.`, where others might have the same names.
+    """
+    total, n = F.col(f"{of}total"), F.col(f"{of}n")
     values = (to_cents(total), mean_to_cents(total, n), F.coalesce(n, F.lit(0)))
     return [value.alias(name) for value, name in zip(values, names, strict=True)]
 
 
-def client_figures(clients: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+def client_figures(clients: DataFrame, totals: DataFrame, *more: Column) -> DataFrame:
     """Clients beside their served figures. Without purchases these are 0 and both dates are null."""
-    joined = clients.join(totals, "client_id", how)
-    return joined.select(*columns_of(clients), *figures(CLIENT_FIGURES), "premier_achat", "dernier_achat")
+    joined = clients.alias("clients").join(totals.alias("totals"), "client_id", "left")
+    details = [f"clients.{name}" for name in columns_of(clients)]
+    return joined.select(*details, *figures(CLIENT_FIGURES, "totals."), *PURCHASE_SPAN, *more)
 
 
 def month_figures(totals: DataFrame) -> DataFrame:
@@ -100,45 +103,127 @@ def monthly_sales(purchases: DataFrame) -> DataFrame:
     return month_figures(month_totals(purchases))
 
 
-def write_client_summary(lake: Lake, clients: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Replace the gold client table."""
-    return lake.write(CLIENT_SUMMARY, client_summary(clients, purchases))
+@dataclass(frozen=True)
+class GoldTable:
+    """A stored table of figures by `key`. Its last column holds each row's exact `total` and `last_batch`."""
+
+    name: str
+    key: str
+    figures: tuple[str, str, str]
+    totals_of: Callable[..., DataFrame]
+    order: Callable[[], list[Column]] = list
+
+    @property
+    def is_per_client(self) -> bool:
+        """Whether it has a row for every client, and not just for what was bought."""
+        return self.key == "client_id"
+
+    def stored(self, lake: Lake) -> KeyedTable:
+        """The table in a lake, with its exact totals."""
+        return KeyedTable(lake.spark, lake.path(f"gold/{self.name}"), [self.key])
+
+    def read(self, lake: Lake, last_batch: str | None = None) -> DataFrame:
+        """The rows as they are served and, under the name given, the last batch of purchases that added to each."""
+        rows = self.stored(lake).read()
+        marks = [rows[-1]["last_batch"].alias(last_batch)] if last_batch else []
+        return rows.select(*columns_of(rows)[:-1], *marks)
+
+    def rows(self, clients: DataFrame | None, totals: DataFrame) -> DataFrame:
+        """The rows to store for some totals, which have a `last_batch` unless they are those of a refresh."""
+        last_batch = F.col("totals.last_batch") if "last_batch" in totals.columns else F.lit(None)
+        exact = F.struct("totals.total", F.coalesce(last_batch, F.lit(0)).cast("long").alias("last_batch"))
+        if self.is_per_client:
+            return client_figures(clients, totals, exact.alias(unused_name(clients, "exact")))
+        return totals.alias("totals").select(self.key, *figures(self.figures), exact.alias("_exact"))
+
+    def write(self, lake: Lake, clients: DataFrame | None, purchases: DataFrame, seen: dict | None = None) -> DataFrame:
+        """Replace the table, in its order, and return it as stored."""
+        rows, stored = self.rows(clients, self.totals_of(purchases)), self.stored(lake)
+        stored.replace(stored.last_batch() + 1, rows.orderBy(*self.order()) if self.order() else rows, notes=seen)
+        return self.read(lake)
+
+    def changed_rows(self, stored: KeyedTable, totals: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
+        """The rows of a stored table that some further totals, and some new clients, add or change."""
+        totals = materialize(totals)
+        before = materialize(stored.matching(totals.select(self.key)))
+        exact, span = before[-1], PURCHASE_SPAN if self.is_per_client else ()
+        earlier = before.select(
+            self.key, *[exact[name].alias(name) for name in ("total", "last_batch")], F.col(self.figures[2]).alias("n"), *span
+        )
+        combined = add_totals(earlier.unionByName(totals, allowMissingColumns=True), [self.key])
+        details = before.select(*columns_of(before)[: -1 - len(self.figures) - len(span)])
+        return self.rows(details if newcomers is None else details.union(newcomers), combined)
 
+    def catch_up(self, lake: Lake) -> None:
+        """Upsert what the silver batches that the table has not seen yet change. After a refresh, rebuild it."""
+        stored, now = self.stored(lake), _silver_position(lake)
+        seen = stored.notes()
+        if seen is None or seen["versions"] != now["versions"]:
+            self.write(lake, *_silver_at(lake, now), seen=now)
+        elif seen != now:
+            new_clients = silver.clients(lake).batches().read(seen["clients"], now["clients"])
+            added = silver.purchases(lake).batches().numbered(seen["purchases"], now["purchases"])
+            added = added.select(*PURCHASE_COLUMNS, added[-1].alias("batch"))
+            totals = self.totals_of(added, more=[F.max("batch").alias("last_batch")])
+            with scratch_scope(lake.spark):
+                changed = self.changed_rows(stored, totals, new_clients if self.is_per_client else None)
+                stored.upsert(stored.last_batch() + 1, changed, notes=now)
 
-def write_product_stats(lake: Lake, purchases: DataFrame) -> DataFrame:
-    """Replace the gold product table, highest revenue first."""
-    return lake.write(PRODUCT_STATS, product_stats(purchases), sort_by=[F.desc("chiffre_affaires"), "product"])
 
+def _product_totals(purchases: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    return sales_totals(purchases, "product", more=more)
 
-def write_monthly_sales(lake: Lake, purchases: DataFrame) -> DataFrame:
-    """Replace the gold monthly table, earliest month first."""
-    return lake.write(MONTHLY_SALES, monthly_sales(purchases), sort_by=["mois"])
 
+def _labelled_month_totals(purchases: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    totals = sales_totals(purchases, purchase_month(), more=more)
+    return totals.withColumn("mois", month_label(F.col("month"))).drop("month")
+
+
+CLIENT_SUMMARY = GoldTable("client_summary", "client_id", CLIENT_FIGURES, client_totals)
+PRODUCT_STATS = GoldTable(
+    "product_stats", "product", PRODUCT_FIGURES, _product_totals, lambda: [F.desc("chiffre_affaires"), F.asc("product")]
+)
+MONTHLY_SALES = GoldTable("monthly_sales", "mois", MONTH_FIGURES, _labelled_month_totals, lambda: [F.asc("mois")])
+TABLES = (CLIENT_SUMMARY, PRODUCT_STATS, MONTHLY_SALES)
 
-def write_gold(lake: Lake, clients: DataFrame, purchases: DataFrame) -> None:
-    """Replace all three gold tables."""
-    writes = [
-        partial(write_client_summary, lake, clients, purchases),
-        partial(write_product_stats, lake, purchases),
-        partial(write_monthly_sales, lake, purchases),
-    ]
-    concurrently(lake.spark, writes)
+
+def write_gold(lake: Lake, clients: DataFrame, purchases: DataFrame, seen: dict | None = None) -> None:
+    """Replace all three gold tables. `seen` says which batches of the lake's silver the rows are, if they are."""
+    concurrently(lake.spark, [partial(table.write, lake, clients, purchases, seen) for table in TABLES])
 
 
 def build_gold(lake: Lake) -> None:
     """Replace all three gold tables from the lake's stored silver alone."""
-    write_gold(lake, lake.read(silver.CLIENTS), lake.read(silver.PURCHASES))
+    position = _silver_position(lake)
+    write_gold(lake, *_silver_at(lake, position), seen=position)
+
+
+def catch_up(lake: Lake) -> None:
+    """Bring all three gold tables up to date with the lake's silver."""
+    concurrently(lake.spark, [partial(table.catch_up, lake) for table in TABLES])
 
 
 def describe_gold(lake: Lake) -> DataFrame:
     """Per stored gold table, its rows and the revenue and purchases it accounts for."""
     descriptions = [
-        lake.read(table).agg(
-            F.lit(table.removeprefix("gold/")).alias("table_name"),
+        table.read(lake).agg(
+            F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            to_cents(sum_totals(revenue)).alias("total_ca"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("total_purchases"),
+            to_cents(sum_totals(table.figures[0])).alias("total_ca"),
+            F.coalesce(F.sum(table.figures[2]), F.lit(0)).alias("total_purchases"),
         )
-        for table, (revenue, _, count) in TABLE_FIGURES.items()
+        for table in TABLES
     ]
     return reduce(DataFrame.unionByName, descriptions)
+
+
+def _silver_position(lake: Lake) -> dict:
+    # A client is added before its purchases, so with the purchases looked at first, none of them lacks its client.
+    tables = {"purchases": silver.purchases(lake), "clients": silver.clients(lake)}
+    batches = {name: table.batches().last_batch() for name, table in tables.items()}
+    return batches | {"versions": [table.notes()["version"] for table in tables.values()]}
+
+
+def _silver_at(lake: Lake, position: dict) -> tuple[DataFrame, DataFrame]:
+    clients = silver.clients(lake).batches().read(until=position["clients"])
+    return clients, silver.purchases(lake).batches().read(until=position["purchases"])

@@ -1,98 +1,108 @@
-"""Take in new deliveries without a full refresh.
+"""Take in new deliveries and mended records without a full refresh.
 
-Silver purchases are kept as a log of batches: the first is the existing table, and each merge adds one. A
-gold table remembers the last batch it has seen and catches up by adding the totals of the later ones. Each
-step can therefore be stopped and run again, and writes only what the delivery changes.
+New rows are added to the silver tables as batches. The gold tables remember the last batches they have seen, and
+catch up by upserting only the rows that later ones concern. Each step can therefore be stopped and run again. A
+full refresh starts again from the delivered files, so it keeps only what has reached them by then.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label
+from tillhouse.concurrency import concurrently
 from tillhouse.operators import rules
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import fits_broadcast
-from tillhouse.plans import gold
+from tillhouse.plans import gold, publish, quarantine, silver
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.schemas import PURCHASE_COLUMNS
-from tillhouse.sources.batch_log import BATCH, BatchLog
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.lake import write_table
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.batch_log import BatchLog
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.target import Target
 
+REJECTED_DELIVERIES = "quarantine/deliveries"
 
-def start_purchase_log(purchases: DataFrame, path: str) -> BatchLog:
-    """The log at a path, which starts with a copy of `purchases` unless it has started already."""
-    log = BatchLog(purchases.sparkSession, path)
-    log.append(0, purchases.select(*PURCHASE_COLUMNS))
-    return log
 
+def adopt_silver(lake: Lake, clients: DataFrame, purchases: DataFrame) -> None:
+    """Start a lake from tables that are clean already. A silver table that the lake has is left as it is."""
+    tables = ((silver.clients(lake), clients), (silver.purchases(lake), purchases))
+    concurrently(lake.spark, [partial(table.replace, rows) for table, rows in tables if not table.exists()])
 
-def merge_deliveries(log: BatchLog, deliveries: DataFrame, clients: DataFrame, as_of: datetime, quarantine: str) -> int:
-    """Add the first valid delivery of each purchase that the log lacks, and return the new batch's number.
 
-    Stored rows never change. Invalid deliveries go to that batch's folder under `quarantine`, and do not
-    block a later valid one.
+def rejected_deliveries(lake: Lake) -> BatchLog:
+    """The invalid deliveries with their `reason`, one batch for each merge that was begun."""
+    return BatchLog(lake.spark, lake.path(REJECTED_DELIVERIES))
+
+
+def merge_deliveries(lake: Lake, deliveries: DataFrame, as_of: datetime) -> int:
+    """Add the first valid delivery of each purchase that silver lacks, and return the new batch's number.
+
+    Stored rows never change. Invalid deliveries are quarantined, and do not block a later valid one.
     """
-    batch_no = log.last_batch() + 1
-    with scratch_scope(log.spark):
-        valid, invalid = rules.divide(deliveries.distinct(), lambda rows: screen_deliveries(rows, clients, as_of))
-        write_table(invalid, f"{quarantine}/{BATCH}={batch_no}")
-        stored_ids, delivered_ids = log.read().select("purchase_id"), valid.select("purchase_id")
-        if fits_broadcast(delivered_ids):
-            # An anti join cannot broadcast its small side, so this spares a shuffle of every stored id.
-            stored_ids = stored_ids.join(delivered_ids, "purchase_id", "left_semi")
-        new = keep_first(valid, "purchase_id", "delivery_id").join(stored_ids, "purchase_id", "left_anti")
-        log.append(batch_no, new.select(*PURCHASE_COLUMNS))
+    screen = partial(screen_deliveries, clients=silver.clients(lake).read(), as_of=as_of)
+    with scratch_scope(lake.spark):
+        valid, invalid = rules.divide(deliveries.distinct(), screen)
+        rejected = rejected_deliveries(lake)
+        rejected.append(rejected.last_batch() + 1, invalid)
+        firsts = materialize(keep_first(valid, "purchase_id", "delivery_id").select(*PURCHASE_COLUMNS))
+        return silver.purchases(lake).add_new(firsts)
+
+
+def apply_deliveries(lake: Lake, deliveries: DataFrame, as_of: datetime, target: Target | None = None) -> int:
+    """Carry deliveries through silver and gold to the served collections, and return their batch's number."""
+    batch_no = merge_deliveries(lake, deliveries, as_of)
+    gold.catch_up(lake)
+    publish.publish(lake, target or publish.default_target(lake))
     return batch_no
 
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """A stored gold table of exact totals, to which batches of purchases are added."""
+def apply_mends(lake: Lake, client_mends: DataFrame, purchase_mends: DataFrame) -> DataFrame:
+    """Take mended records back into silver, as `quarantine.resubmit` does, and bring gold up to date.
+
+    Gives each gold row that this adds or changes: `table_name`, `row_key`, and its number of purchases and its
+    revenue before and after. Those before are null for a new row.
+    """
+    before = [table.read(lake) for table in gold.TABLES]
+    quarantine.resubmit(lake, client_mends, purchase_mends)
+    gold.catch_up(lake)
+
+    def changes(table: gold.GoldTable, old: DataFrame) -> DataFrame:
+        revenue, _, count = table.figures
+        old, new = (
+            rows.select(table.key, F.col(count).alias(f"{age}_nb"), F.col(revenue).alias(f"{age}_ca"))
+            for age, rows in (("old", old), ("new", table.read(lake)))
+        )
+        changed = new.join(old, table.key, "left").where(~F.col("new_nb").eqNullSafe(F.col("old_nb")))
+        names = F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key")
+        return changed.select(*names, "old_nb", "new_nb", "old_ca", "new_ca")
 
-    table: KeyedTable
-    totals_of: Callable[[DataFrame], DataFrame]
+    return materialize(reduce(DataFrame.union, map(changes, gold.TABLES, before)))
 
-    @classmethod
-    def per_client(cls, spark: SparkSession, path: str) -> "RunningTotals":
-        """The totals behind the client summary; see `gold.client_figures`."""
-        return cls(KeyedTable(spark, path, ["client_id"]), gold.client_totals)
 
-    @classmethod
-    def per_month(cls, spark: SparkSession, path: str) -> "RunningTotals":
-        """The totals behind the monthly sales; see `gold.month_figures`."""
-        return cls(KeyedTable(spark, path, ["month"]), gold.month_totals)
+def changed_clients(lake: Lake, batch_no: int) -> DataFrame:
+    """The stored client summary, with `updated` true for the clients to whom a batch last added a purchase."""
+    return gold.CLIENT_SUMMARY.read(lake, last_batch="updated").withColumn("updated", F.col("updated") == batch_no)
 
-    def add(self, batch_no: int, totals: DataFrame) -> None:
-        """Add a batch's totals to the rows they concern, unless that batch has been added before."""
-        self.table.merge(batch_no, totals, lambda rows: gold.add_totals(rows, self.table.key))
 
-    def catch_up(self, log: BatchLog) -> None:
-        """Add the log's batches that the table has not seen yet."""
-        seen, latest = self.table.last_batch(), log.last_batch()
-        if latest > seen:
-            self.add(latest, self.totals_of(log.read(after=seen).where(F.col(BATCH) <= latest)))
+def changed_months(lake: Lake, batch_no: int) -> DataFrame:
+    """The stored monthly sales, with what the purchases from a batch on did to each month."""
+    added = gold.MONTHLY_SALES.totals_of(silver.purchases(lake).batches().read(after=batch_no - 1))
+    nb_added, months = F.coalesce("n", F.lit(0)), gold.MONTHLY_SALES.read(lake)
+    status = F.when(nb_added == 0, "unchanged").when(nb_added == F.col("nb_achats"), "inserted").otherwise("updated")
+    return months.join(added, "mois", "left").select(*months.columns, nb_added.alias("nb_added"), status.alias("status"))
 
 
-def changed_clients(clients: DataFrame, totals: DataFrame, added: DataFrame) -> DataFrame:
-    """The client summary from stored totals, with `updated` true for the clients of the `added` purchases."""
-    buyers = added.groupBy("client_id").agg(F.lit(True).alias("updated"))
-    return gold.client_figures(clients, totals).join(buyers, "client_id", "left").fillna({"updated": False})
+def served_rows(lake: Lake, target: Target) -> DataFrame:
+    """The figures of every served row, with `last_run`: the last batch that added a purchase to it, or 0."""
 
+    def rows_of(collection: publish.Collection) -> DataFrame:
+        table = collection.table
+        served = target.read(lake.spark, collection.name).select(table.key, *table.figures)
+        runs = table.read(lake, last_batch="last_run").select(table.key, F.col("last_run").cast("int"))
+        rows = served.join(runs, table.key).toDF("row_key", "total_ca", "mean_amount", "n_purchases", "last_run")
+        rows = rows.withColumn("row_key", F.col("row_key").cast("string"))
+        return rows.select(F.lit(collection.name).alias("collection_name"), "*")
 
-def changed_months(totals: DataFrame, added: DataFrame) -> DataFrame:
-    """The monthly sales from stored totals, with what the `added` purchases did to each month."""
-    counts = added.groupBy(gold.purchase_month()).agg(F.count("*").alias("nb_added"))
-    nb_added = F.coalesce("nb_added", F.lit(0))
-    status = F.when(nb_added == 0, "unchanged").when(nb_added == F.col("n"), "inserted").otherwise("updated")
-    return totals.join(counts, "month", "left").select(
-        month_label(F.col("month")).alias("mois"),
-        *gold.figures(gold.MONTH_FIGURES),
-        nb_added.alias("nb_added"),
-        status.alias("status"),
-    )
+    return reduce(DataFrame.union, map(rows_of, publish.COLLECTIONS))

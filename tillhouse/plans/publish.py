@@ -1,12 +1,12 @@
 """Publish the gold tables as served collections, and keep the record of the latest complete publish."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
@@ -29,18 +29,17 @@ REFRESH_SCHEMA = (
 
 @dataclass(frozen=True)
 class Collection:
-    """A served table. Lookups by its unique `key` use a Bloom filter, and others its sort order."""
+    """A served table. Lookups by the gold table's key use a Bloom filter, and others its sort order."""
 
     name: str
-    table: str
-    key: str
+    table: gold.GoldTable
     sort_by: tuple[str, ...]
 
 
 COLLECTIONS = (
-    Collection("clients", gold.CLIENT_SUMMARY, "client_id", ("country", "total_achats", "client_id")),
-    Collection("products", gold.PRODUCT_STATS, "product", ("chiffre_affaires", "product")),
-    Collection("monthly_sales", gold.MONTHLY_SALES, "mois", ("mois",)),
+    Collection("clients", gold.CLIENT_SUMMARY, ("country", "total_achats", "client_id")),
+    Collection("products", gold.PRODUCT_STATS, ("chiffre_affaires", "product")),
+    Collection("monthly_sales", gold.MONTHLY_SALES, ("mois",)),
 )
 COLLECTION_NAMES = tuple(collection.name for collection in COLLECTIONS)
 
@@ -62,10 +61,14 @@ def default_target(lake: Lake) -> Target:
 def publish(lake: Lake, target: Target) -> list[Load]:
     """Replace every served collection by its stored gold table.
 
-    All keys are checked before any served row changes, and the refresh record is written last.
+    All keys are checked and all collections written before any is put in service, so a failure leaves the
+    earlier rows there. The refresh record is written last.
     """
     tables = concurrently(lake.spark, [partial(_checked_table, lake, collection) for collection in COLLECTIONS])
-    loads = concurrently(lake.spark, [partial(_load, target, *pair) for pair in zip(COLLECTIONS, tables)])
+    staged = concurrently(lake.spark, [partial(_stage, target, *pair) for pair in zip(COLLECTIONS, tables)])
+    for _, put_in_service in staged:
+        put_in_service()
+    loads = [load for load, _ in staged]
     earlier = read_refresh_record(lake.spark, target).first()
     record_loads(lake.spark, target, earlier.run_id + 1 if earlier else 1, loads)
     return loads
@@ -78,7 +81,7 @@ def describe_served(spark: SparkSession, target: Target) -> DataFrame:
             F.lit(collection.name).alias("collection_name"),
             F.lit(load_order).alias("load_order"),
             F.count("*").alias("record_count"),
-            to_cents(sum_totals(gold.TABLE_FIGURES[collection.table][0])).alias("total_ca"),
+            to_cents(sum_totals(collection.table.figures[0])).alias("total_ca"),
         )
         for load_order, collection in enumerate(COLLECTIONS, start=1)
     ]
@@ -162,16 +165,16 @@ def refresh_details(record: DataFrame) -> DataFrame:
 
 
 def _checked_table(lake: Lake, collection: Collection) -> DataFrame:
-    table = lake.read(collection.table)
-    require_unique_key(table, collection.key, collection.table)
+    table = collection.table.read(lake)
+    require_unique_key(table, collection.table.key, collection.table.name)
     return table
 
 
-def _load(target: Target, collection: Collection, table: DataFrame) -> Load:
-    started = time.monotonic()
-    target.replace(collection.name, table.orderBy(*collection.sort_by), lookup_key=collection.key)
-    elapsed = time.monotonic() - started
-    return Load(collection.name, table.count(), elapsed)
+def _stage(target: Target, collection: Collection, table: DataFrame) -> tuple[Load, Callable[[], None]]:
+    started, written = time.monotonic(), Observation()
+    rows = table.orderBy(*collection.sort_by).observe(written, F.count("*").alias("rows"))
+    put_in_service = target.stage(collection.name, rows, lookup_key=collection.table.key)
+    return Load(collection.name, written.get["rows"], time.monotonic() - started), put_in_service
 
 
 def _refresh_record(run: DataFrame) -> DataFrame:

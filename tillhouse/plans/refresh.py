@@ -2,12 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
+from pyspark.sql import DataFrame
 
 from tillhouse.plans import bronze, gold, publish, silver
 from tillhouse.sources import filesystem
@@ -15,7 +16,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.target import Target
 
-STAGES = ("sources", "bronze", "records", "silver_clients", "silver_purchases", "gold", "publish")
+STAGES = ("sources", "bronze", "silver_clients", "silver_purchases", "gold", "publish")
 RETRIES = 2
 
 # How a failed read or write reaches Python. Failed checks and wrong plans are not worth another attempt.
@@ -84,19 +85,27 @@ class Refresh:
         return elapsed
 
     def _work(self) -> dict[str, Callable[[], object]]:
-        lake, as_of = self.lake, self.as_of
         return {
-            "sources": lambda: bronze.land(lake, self.source),
-            "bronze": lambda: bronze.promote(lake),
-            "records": lambda: bronze.split(lake),
-            "silver_clients": lambda: silver.build_clients(lake, bronze.raw_records(lake, "clients"), as_of),
-            "silver_purchases": lambda: silver.build_purchases(
-                lake, bronze.raw_records(lake, "purchases"), as_of, self.approximate
-            ),
-            "gold": lambda: gold.build_gold(lake),
-            "publish": lambda: publish.publish(lake, self.target or publish.default_target(lake)),
+            "sources": lambda: bronze.land(self.lake, self.source),
+            "bronze": lambda: bronze.promote(self.lake),
+            "silver_clients": self._build_clients,
+            "silver_purchases": self._build_purchases,
+            "gold": lambda: gold.build_gold(self.lake),
+            "publish": lambda: publish.publish(self.lake, self.target or publish.default_target(self.lake)),
         }
 
+    def _build_clients(self) -> None:
+        bronze.require_both_datasets(self.lake)
+        raw, extra_columns = self._bronze("clients", reserved=gold.SUMMARY_COLUMNS)
+        silver.build_clients(self.lake, raw, self.as_of, extra_columns)
+
+    def _build_purchases(self) -> None:
+        raw, extra_columns = self._bronze("purchases")
+        silver.build_purchases(self.lake, raw, self.as_of, self.approximate, extra_columns)
+
+    def _bronze(self, dataset: str, reserved: Collection[str] = ()) -> tuple[DataFrame, list[str]]:
+        return bronze.raw_records(self.lake, dataset), bronze.extra_columns(self.lake, dataset, reserved)
+
     def _settings(self) -> dict:
         return {"source": self.source, "as_of": self.as_of.isoformat(), "approximate": self.approximate}
 

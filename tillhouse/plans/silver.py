@@ -1,105 +1,168 @@
 """From bronze to silver: profile, clean, check and write each dataset, and keep a record of its quality."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
+from tillhouse.errors import DataQualityError
+from tillhouse.functions.columns import literal_struct
 from tillhouse.operators import profile
+from tillhouse.operators.joins import rows_with_keys
 from tillhouse.plans.cleaning import Cleaning, clean_clients, clean_purchases
-from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS, SEQ
+from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS
+from tillhouse.sources import csv
+from tillhouse.sources.alternating import Alternating
+from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 
 CLIENTS = "silver/clients"
 PURCHASES = "silver/purchases"
 QUALITY = {"clients": "quality/clients", "purchases": "quality/purchases"}
-REJECTED_CLIENTS = "quarantine/clients"
-REJECTED_PURCHASES = "quarantine/purchases"
 
 log = logging.getLogger(__name__)
 
 
-def write_clients(lake: Lake, cleaning: Cleaning) -> DataFrame:
-    """Replace the silver clients, sorted by id. Nothing is written if a whole-row duplicate remains."""
-    return _write_checked(lake, CLIENTS, cleaning, CLIENT_COLUMNS)
+@dataclass(frozen=True)
+class SilverTable:
+    """A clean table with a unique `key`. Batch 0 holds the rows of the last refresh, and later ones what was added."""
 
+    versions: Alternating
+    key: str
 
-def write_purchases(lake: Lake, cleaning: Cleaning) -> DataFrame:
-    """Replace the silver purchases, sorted by id. Nothing is written if a whole-row duplicate remains."""
-    log.info("amount bounds: %s to %s", cleaning.bounds.lower_bound, cleaning.bounds.upper_bound)
-    return _write_checked(lake, PURCHASES, cleaning, PURCHASE_COLUMNS)
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.versions.exists()
 
+    def batches(self) -> BatchLog:
+        """The table by batch."""
+        return BatchLog(self.versions.spark, self.versions.current()[0])
 
-def build_clients(lake: Lake, raw: DataFrame, as_of: datetime) -> DataFrame:
-    """Clean and write the clients, and return their stored quality record."""
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.batches().read()
 
-    def clean() -> list[Column]:
-        cleaning = clean_clients(raw, as_of).stored()
-        return _outcome(cleaning, write_clients(lake, cleaning).select(*CLIENT_COLUMNS))
+    def notes(self) -> dict:
+        """What was noted when the table was last replaced, with a `version` that no other replacement has."""
+        return self.versions.current()[1]
 
-    return _with_quality_record(lake, QUALITY["clients"], raw.select(*CLIENT_COLUMNS), clean)
+    def replace(self, rows: DataFrame, check: Callable[[], None] = lambda: None, **notes) -> None:
+        """Stage some rows beside the table, and make them the whole table unless `check` then raises."""
+        staging = self.versions.spare()
+        BatchLog(self.versions.spark, staging).restart(rows)
+        check()
+        self.versions.switch(staging, {"version": uuid.uuid4().hex, **notes})
 
+    def add_new(self, rows: DataFrame) -> int:
+        """Add those of some stored rows, with distinct keys, whose key is new. Returns their batch's number.
 
-def build_purchases(lake: Lake, raw: DataFrame, as_of: datetime, approximate: bool = False) -> DataFrame:
-    """Clean the purchases against the stored clients, write them, and return their stored quality record."""
+        Stored rows never change, so adding the same rows again adds nothing. Columns that they lack are null.
+        """
+        batches = self.batches()
+        stored, batch_no = batches.read(), batches.last_batch() + 1
+        new = rows.join(rows_with_keys(stored.select(self.key), rows, self.key), self.key, "left_anti")
+        batches.append(batch_no, new.to(stored.schema))
+        return batch_no
+
+
+def clients(lake: Lake) -> SilverTable:
+    """A lake's clean clients."""
+    return SilverTable(Alternating(lake.spark, lake.path(CLIENTS)), "client_id")
+
+
+def purchases(lake: Lake) -> SilverTable:
+    """A lake's clean purchases."""
+    return SilverTable(Alternating(lake.spark, lake.path(PURCHASES)), "purchase_id")
+
+
+def write_clients(lake: Lake, cleaning: Cleaning, extra_columns: Sequence[str] = ()) -> dict:
+    """Replace the silver clients, sorted by id, unless a whole-row duplicate remains. Returns their profile."""
+    return _write_checked(clients(lake), cleaning, CLIENT_COLUMNS, extra_columns)
+
+
+def write_purchases(lake: Lake, cleaning: Cleaning, extra_columns: Sequence[str] = ()) -> dict:
+    """Replace the silver purchases, sorted by id, unless a whole-row duplicate remains. Returns their profile."""
+    log.info("amount bounds: %s to %s", cleaning.bounds.lower_bound, cleaning.bounds.upper_bound)
+    return _write_checked(purchases(lake), cleaning, PURCHASE_COLUMNS, extra_columns)
 
-    def clean() -> list[Column]:
-        cleaning = clean_purchases(raw, lake.read(CLIENTS), as_of, approximate)
-        table = write_purchases(lake, cleaning).select(*PURCHASE_COLUMNS)
-        bounds = [F.lit(cleaning.bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
-        return [*_outcome(cleaning, table), F.struct(*bounds).alias("amounts")]
 
-    return _with_quality_record(lake, QUALITY["purchases"], raw.select(*PURCHASE_COLUMNS), clean)
+def stored_rules(lake: Lake) -> tuple[datetime, datetime, Row]:
+    """The as-of times that the stored clients and purchases were cleaned with, and the amount bounds."""
+    of_clients, of_purchases = clients(lake).notes(), purchases(lake).notes()
+    if "as_of" not in of_clients or "as_of" not in of_purchases:
+        raise ValueError(f"the silver tables under {lake.root} were not made by cleaning")
+    as_of = [datetime.fromisoformat(notes["as_of"]) for notes in (of_clients, of_purchases)]
+    return *as_of, Row(**of_purchases["bounds"])
+
+
+def build_clients(lake: Lake, raw: DataFrame, as_of: datetime, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Clean and write the clients, and return their stored quality record."""
+    return _with_quality_record(
+        lake,
+        QUALITY["clients"],
+        raw.select(*CLIENT_COLUMNS),
+        lambda: clean_clients(raw, as_of),
+        lambda cleaning: write_clients(lake, cleaning, extra_columns),
+    )
+
+
+def build_purchases(
+    lake: Lake, raw: DataFrame, as_of: datetime, approximate: bool = False, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Clean the purchases against the stored clients, write them, and return their stored quality record."""
+    return _with_quality_record(
+        lake,
+        QUALITY["purchases"],
+        raw.select(*PURCHASE_COLUMNS),
+        lambda: clean_purchases(raw, clients(lake).read(), as_of, approximate),
+        lambda cleaning: write_purchases(lake, cleaning, extra_columns),
+    )
 
 
 def build_silver(lake: Lake, raw_clients: DataFrame, raw_purchases: DataFrame, as_of: datetime) -> DataFrame:
     """Build both silver tables as of one time, and return a row per dataset on its state before and after."""
-    clients = _quality_summary("clients", build_clients(lake, raw_clients, as_of))
-    purchases = _quality_summary("purchases", build_purchases(lake, raw_purchases, as_of))
-    return clients.unionByName(purchases)
+    of_clients = _quality_summary("clients", build_clients(lake, raw_clients, as_of))
+    return of_clients.unionByName(_quality_summary("purchases", build_purchases(lake, raw_purchases, as_of)))
 
 
-def build_quarantine(
-    lake: Lake, raw_clients: DataFrame, raw_purchases: DataFrame, as_of: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the tables of rejected clients and purchases: their raw values and the `reason` for each."""
-    with scratch_scope(lake.spark):
-        clients = clean_clients(raw_clients, as_of).stored()
-        purchases = clean_purchases(raw_purchases, clients.rows(), as_of, omit=["date_purchase", "product"])
-        writes = [
-            partial(_write_rejected, lake, REJECTED_CLIENTS, raw_clients, clients),
-            partial(_write_rejected, lake, REJECTED_PURCHASES, raw_purchases, purchases),
-        ]
-        return tuple(concurrently(lake.spark, writes))
+def _write_checked(table: SilverTable, cleaning: Cleaning, columns: Sequence[str], extras: Sequence[str]) -> dict:
+    """De-duplicate once. The rows are profiled as they are staged, where those of one key are already together."""
+    written = Observation()
+    rows = profile.observe_profile(cleaning.sorted_rows(), columns, written)
 
+    def require_distinct_rows() -> None:
+        if written.get["duplicates"]:
+            raise DataQualityError(f"{table.versions.path} would still hold whole-row duplicates")
 
-def _write_rejected(lake: Lake, table: str, raw: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """The raw values are fetched last, by `seq`, so that they take no part in cleaning's shuffles."""
-    return lake.write(table, raw.join(materialize(cleaning.rejections()), SEQ))
+    rules = {"as_of": cleaning.as_of.isoformat(), "bounds": cleaning.bounds and cleaning.bounds.asDict()}
+    table.replace(csv.with_extra_columns(rows, extras), require_distinct_rows, **rules)
+    return profile.observed_profile(rows.select(*columns), written)
 
 
-def _write_checked(lake: Lake, table: str, cleaning: Cleaning, columns: Sequence[str]) -> DataFrame:
-    rows = cleaning.stored().sorted_rows()
-    profile.require_distinct_rows(rows, columns, cleaning.keys[0], table)
-    return lake.write(table, rows)
+def _with_quality_record(
+    lake: Lake, table: str, raw: DataFrame, clean: Callable[[], Cleaning], write: Callable[[Cleaning], dict]
+) -> DataFrame:
+    """Profile raw records while they are cleaned and written, and store that `initial` profile with the outcome."""
 
+    def outcome() -> dict:
+        cleaning = clean()
+        tally, final = concurrently(lake.spark, [cleaning.tally().first, lambda: write(cleaning)])
+        record = {"cleaning": cleaning.report_of(tally, final["total_rows"]), "final": literal_struct(final)}
+        if cleaning.bounds:
+            bounds = [F.lit(cleaning.bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
+            record["amounts"] = F.struct(*bounds)
+        return record
 
-def _with_quality_record(lake: Lake, table: str, raw: DataFrame, clean: Callable[[], list[Column]]) -> DataFrame:
-    """Profile raw records while they are being cleaned, and store that `initial` profile with the outcome."""
     with scratch_scope(lake.spark):
-        initial, outcome = concurrently(lake.spark, [lambda: materialize(profile.profile_raw_table(raw)), clean])
-        return lake.write(table, initial.select(F.struct("*").alias("initial"), *outcome))
-
-
-def _outcome(cleaning: Cleaning, table: DataFrame) -> list[Column]:
-    """Two structs: the `cleaning` report and the `final` profile of the written table."""
-    reports = {"cleaning": cleaning.report(table), "final": profile.profile_table(table, key=cleaning.keys[0])}
-    return [report.select(F.struct("*")).scalar().alias(name) for name, report in reports.items()]
+        initial, record = concurrently(lake.spark, [lambda: profile.profile_raw_table(raw).first(), outcome])
+    one_row = lake.spark.range(1, numPartitions=1).select(literal_struct(initial.asDict(True)).alias("initial"))
+    return lake.write(table, one_row.withColumns(record))
 
 
 def _quality_summary(dataset: str, record: DataFrame) -> DataFrame:

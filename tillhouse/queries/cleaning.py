@@ -1,37 +1,47 @@
-"""Jobs that turn the bronze tables into silver and account for what that removes."""
+"""Jobs that turn the bronze tables into silver and account for what that removes.
+
+Given a `root`, those that store tables keep them there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard
-from tillhouse.plans import cleaning, gold, silver
-from tillhouse.queries.inputs import AS_OF, load, load_bronze, load_purchase_cleaning, scratch_lake
+from tillhouse.concurrency import concurrently
+from tillhouse.plans import cleaning, gold, incremental, quarantine, silver
+from tillhouse.plans.history import ClientHistory
+from tillhouse.queries.inputs import AS_OF, job_lake, load, load_bronze, load_purchase_cleaning
 from tillhouse.schemas import SEQ
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 
-def clean_clients(spark: SparkSession, folder: str) -> DataFrame:
+def clean_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the silver clients."""
-    return silver.write_clients(scratch_lake(spark), _client_cleaning(spark, folder))
+    lake = job_lake(spark, root)
+    silver.write_clients(lake, _client_cleaning(spark, folder))
+    return silver.clients(lake).read()
 
 
-def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def clean_purchases(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the silver purchases."""
-    return silver.write_purchases(scratch_lake(spark), load_purchase_cleaning(spark, folder))
+    lake = job_lake(spark, root)
+    silver.write_purchases(lake, load_purchase_cleaning(spark, folder))
+    return silver.purchases(lake).read()
 
 
-def clean_purchases_approx(spark: SparkSession, folder: str) -> DataFrame:
+def clean_purchases_approx(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the silver purchases, beside the approximate quartiles that the outlier rule used."""
-    purchases = load_purchase_cleaning(spark, folder, approximate=True)
+    lake, purchases = job_lake(spark, root), load_purchase_cleaning(spark, folder, approximate=True)
+    silver.write_purchases(lake, purchases)
     quartiles = {name: F.lit(purchases.bounds[name]).cast("double") for name in ("q1", "q3")}
-    return silver.write_purchases(scratch_lake(spark), purchases).withColumns(quartiles)
+    return silver.purchases(lake).read().withColumns(quartiles)
 
 
-def silver_flow(spark: SparkSession, folder: str) -> DataFrame:
+def silver_flow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Profile, clean and write both datasets, extra columns included, and return their quality summary."""
     raw_clients = spark.read.parquet(f"{folder}/bronze_clients.parquet")
     raw_purchases = spark.read.parquet(f"{folder}/bronze_purchases.parquet")
-    return silver.build_silver(scratch_lake(spark), raw_clients, raw_purchases, AS_OF)
+    return silver.build_silver(job_lake(spark, root), raw_clients, raw_purchases, AS_OF)
 
 
 def clients_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +54,37 @@ def purchases_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_purchase_cleaning(spark, folder, omit=["client_id", "date_purchase", "product"]).report()
 
 
-def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Quarantine every record that cleaning removes, and list each with its reason and its raw id."""
-    clients, purchases = silver.build_quarantine(scratch_lake(spark), *load_bronze(spark, folder), AS_OF)
-
-    def listed(rejected: DataFrame, dataset: str, id_column: str) -> DataFrame:
+    lake, (raw_clients, raw_purchases) = job_lake(spark, root), load_bronze(spark, folder)
+    with scratch_scope(spark):
+        clients = cleaning.clean_clients(raw_clients, AS_OF).stored()
+        purchases = cleaning.clean_purchases(raw_purchases, clients.rows(), AS_OF, omit=quarantine.UNUSED_COLUMNS)
+        quarantine.write(lake, {"clients": (raw_clients, clients), "purchases": (raw_purchases, purchases)})
+
+    def listed(dataset: str, id_column: str) -> DataFrame:
+        rejected = quarantine.read(lake, dataset)
         return rejected.select(F.lit(dataset).alias("dataset"), SEQ, "reason", F.col(id_column).alias("raw_id"))
 
-    return listed(clients, "clients", "client_id").union(listed(purchases, "purchases", "purchase_id"))
+    return listed("clients", "client_id").union(listed("purchases", "purchase_id"))
+
+
+def quarantine_resubmit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store silver, quarantine and gold, take the mended records back, and return the gold rows that change."""
+    lake, raw = job_lake(spark, root), load_bronze(spark, folder)
+    if not silver.purchases(lake).exists():
+        silver.build_silver(lake, *raw, AS_OF)
+    concurrently(spark, [lambda: quarantine.build(lake, *raw), lambda: gold.catch_up(lake)])
+    return incremental.apply_mends(lake, load(spark, folder, "mended_clients"), load(spark, folder, "mended_purchases"))
+
+
+def client_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the earlier and then the later client records into the stored history, and return all its versions."""
+    history, raw = ClientHistory(job_lake(spark, root)), load(spark, folder, "bronze_clients")
+    is_early = F.col(SEQ) <= F.lit(raw.agg(F.avg(SEQ)).first()[0])
+    for records in (raw.where(is_early), raw.where(~is_early)):
+        history.load(records, AS_OF)
+    return history.read()
 
 
 def top_clients_from_bronze(spark: SparkSession, folder: str) -> DataFrame:

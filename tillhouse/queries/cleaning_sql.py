@@ -1,7 +1,7 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
-from tillhouse.queries.inputs_sql import AS_OF, as_amount, as_date, as_id, present, quartile_bounds, stripped
-from tillhouse.queries.tables_sql import summary_of
+from tillhouse.queries.inputs_sql import AS_OF, as_amount, as_date, as_id, money_sum, present, quartile_bounds, stripped
+from tillhouse.queries.tables_sql import gold_rows_of, summary_of
 from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS
 
 WELL_FORMED_EMAIL = r"regexp_full_match(email, '[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}')"
@@ -125,3 +125,57 @@ TOP_CLIENTS_FROM_BRONZE = f"""
     SELECT CAST(row_number() OVER (ORDER BY total_achats DESC, client_id) AS INTEGER) AS rank_no, *
     FROM ({summary_of(f"({CLEAN_CLIENTS})", f"({CLEAN_PURCHASES})")})
     QUALIFY rank_no <= 10"""
+
+CLIENT_HISTORY = f"""
+    WITH openers AS (
+        SELECT *, (name, email, date_inscription, country) AS details
+        FROM ({screened_clients()}) JOIN (SELECT seq, landed_at FROM bronze_clients) USING (seq)
+        WHERE reason IS NULL
+        QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY client_id ORDER BY landed_at, seq))
+    SELECT client_id, CAST(row_number() OVER versions AS INTEGER) AS version_no, seq, name, email, date_inscription,
+           country, landed_at AS valid_from, lead(landed_at) OVER versions AS valid_to
+    FROM openers WINDOW versions AS (PARTITION BY client_id ORDER BY landed_at, seq)"""
+
+
+def _latest_mends(dataset: str, columns: tuple[str, ...]) -> str:
+    return f"""
+        SELECT seq, {", ".join(columns)} FROM mended_{dataset}
+        WHERE seq IN (SELECT seq FROM {dataset}_before WHERE reason IS NOT NULL)
+        QUALIFY mend_id = max(mend_id) OVER (PARTITION BY seq)"""
+
+
+def _first_new(rows: str, key: str, stored: str) -> str:
+    return f"""
+        FROM ({rows}) WHERE reason IS NULL AND {key} NOT IN (SELECT {key} FROM {stored})
+        QUALIFY seq = min(seq) OVER (PARTITION BY {key})"""
+
+
+def _gold_rows(age: str) -> str:
+    measures = f"count(amount) AS {age}_nb, {money_sum()} AS {age}_ca"
+    return gold_rows_of(f"{age}_clients", f"{age}_purchases", ("client_summary", "product_stats", "monthly_sales"), measures)
+
+
+_RETRIED_PURCHASES = f"""
+    FROM ({screened_purchases("retried")}) LEFT JOIN bounds ON true
+    WHERE client_id IN (SELECT client_id FROM new_clients)
+      AND coalesce(amount BETWEEN lower_bound AND upper_bound, true)"""
+
+QUARANTINE_RESUBMIT = f"""
+    WITH clients_before AS MATERIALIZED ({CLIENT_OUTCOMES}),
+    old_clients AS (FROM clients_before WHERE reason IS NULL),
+    purchases_before AS MATERIALIZED ({purchase_outcomes("FROM old_clients")}),
+    old_purchases AS (FROM purchases_before WHERE reason IS NULL),
+    bounds AS ({quartile_bounds("(FROM purchases_before WHERE coalesce(reason, '') IN ('', 'outliers', 'duplicates'))")}),
+    client_mends AS ({_latest_mends("clients", CLIENT_COLUMNS)}),
+    purchase_mends AS MATERIALIZED ({_latest_mends("purchases", PURCHASE_COLUMNS)}),
+    new_clients AS MATERIALIZED (
+        FROM old_clients UNION ALL BY NAME
+        ({_first_new(_first_new(screened_clients("client_mends"), "client_id", "old_clients"), "email", "old_clients")})),
+    retried AS MATERIALIZED (
+        FROM purchase_mends UNION ALL BY NAME
+        FROM bronze_purchases ANTI JOIN purchase_mends USING (seq) ANTI JOIN old_purchases USING (seq)),
+    new_purchases AS MATERIALIZED (
+        FROM old_purchases UNION ALL BY NAME ({_first_new(_RETRIED_PURCHASES, "purchase_id", "old_purchases")}))
+    SELECT table_name, row_key, old_nb, new_nb, old_ca, new_ca
+    FROM ({_gold_rows("new")}) LEFT JOIN ({_gold_rows("old")}) USING (table_name, row_key)
+    WHERE old_nb IS DISTINCT FROM new_nb"""

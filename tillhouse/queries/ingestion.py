@@ -1,36 +1,47 @@
-"""Jobs that start from the delivered files, or make such files."""
+"""Jobs that start from the delivered files, or make such files. Given a `root`, they keep what they store there."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import columns_of
 from tillhouse.functions.text import null_if_missing
-from tillhouse.plans import bronze, publish
+from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.plans import accounting, bronze, gold, publish
 from tillhouse.plans.cleaning import PURCHASE_READERS
+from tillhouse.plans.load_test import run_load_test
 from tillhouse.plans.refresh import Refresh
-from tillhouse.queries.inputs import AS_OF, load, restore_delivery, scratch_lake
-from tillhouse.schemas import PURCHASE_COLUMNS
+from tillhouse.queries.inputs import AS_OF, job_lake, load, restore_delivery
+from tillhouse.schemas import CLIENT_COLUMNS, DATASET_COLUMNS, PURCHASE_COLUMNS
+from tillhouse.session import case_sensitive
 from tillhouse.sources import csv, delivery, generators
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import new_folder
 
+# The archive keeps no file names, so each dataset's files are named by the days from this one on.
+FIRST_DELIVERY_DAY = date(2024, 1, 1)
+
 
-def land_raw(spark: SparkSession, folder: str) -> DataFrame:
+def land_raw(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the delivered files in the sources layer, and count each landed file's lines and bytes."""
-    lake = scratch_lake(spark)
+    lake = job_lake(spark, root)
     bronze.land(lake, _delivery(spark, folder))
-    return bronze.landed_lines(lake).groupBy(*delivery.FILE_KEY).agg(*delivery.file_sizes())
+    lines = bronze.landed(lake).where(F.col("line_text").isNotNull())
+    return lines.groupBy("dataset", F.col("file_name").try_cast("long").alias("file_id")).agg(*delivery.file_sizes())
 
 
-def bronze_flow(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_flow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the delivered files and promote them to bronze; return every line with its place in its file."""
-    lake = scratch_lake(spark)
+    lake = job_lake(spark, root)
     bronze.land(lake, _delivery(spark, folder))
-    return bronze.promote(lake)
+    return bronze.promote(lake).drop("file_name")
 
 
-def csv_scan_clients(spark: SparkSession, folder: str) -> DataFrame:
+def csv_scan_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the client files as text records bound by their headers, with corrupt lines marked."""
-    lines = delivery.read_lines(spark, _delivery(spark, folder, "clients"))
-    return bronze.store_records(scratch_lake(spark), lines, "clients").drop(csv.EXTRA)
+    records = csv.split_records(delivery.read_lines(spark, _delivery(spark, folder, "clients")), CLIENT_COLUMNS)
+    return job_lake(spark, root).write("bronze/client_records", records).drop(csv.EXTRA)
 
 
 def csv_scan_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,32 +56,72 @@ def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     return csv.infer_types(delivery.read_lines(spark, _delivery(spark, folder)))
 
 
-def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take the delivered files through every layer, and return the published clients."""
-    lake = scratch_lake(spark)
+    lake = job_lake(spark, root)
     Refresh(_delivery(spark, folder), lake, AS_OF).run()
-    return publish.default_target(lake).read(spark, "clients").drop(csv.EXTRA)
+    return publish.default_target(lake).read(spark, "clients").select(*gold.SUMMARY_COLUMNS)
 
 
-def end_to_end_restart(spark: SparkSession, folder: str) -> DataFrame:
+def end_to_end_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stop a refresh once the silver clients are written, resume it, and return the published monthly sales."""
-    source, lake = _delivery(spark, folder), scratch_lake(spark)
+    source, lake = _delivery(spark, folder), job_lake(spark, root)
     Refresh(source, lake, AS_OF).run(stop_after="silver_clients")
     Refresh(source, lake, AS_OF).run(resume=True)
     return publish.default_target(lake).read(spark, "monthly_sales")
 
 
-def generate_clients(spark: SparkSession, folder: str) -> DataFrame:
+def serve_extra_columns(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh from the delivered files, and list each served client's value in each of the files' extra columns."""
+    lake = job_lake(case_sensitive(spark), root)
+    Refresh(_delivery(spark, folder), lake, AS_OF).run()
+    served = publish.default_target(lake).read(lake.spark, "clients")
+    extras = {name: quoted for name, quoted in zip(served.columns, columns_of(served)) if name not in gold.SUMMARY_COLUMNS}
+    fields = F.map_from_arrays(F.lit(list(extras)), F.array(*extras.values())).cast("map<string, string>")
+    n_fields = F.lit(len(served.columns)).alias("n_fields")
+    listed = served.select("client_id", F.explode(fields).alias("column_name", "column_value"), "total_achats", n_fields)
+    lake.write("reports/extra_columns", listed)
+    return Lake(spark, lake.root).read("reports/extra_columns")
+
+
+def file_load_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh from the first day's named files and then from all later ones, and account for every file."""
+    lake = job_lake(spark, root)
+    lines = load(spark, folder, "source_lines").where(F.col("dataset").isin(*DATASET_COLUMNS))
+    day_no = F.row_number().over(Window.partitionBy("dataset").orderBy("file_id")) - 1
+    name = F.concat("dataset", F.lit("_"), F.date_add(F.lit(FIRST_DELIVERY_DAY), "day_no"), F.lit(".csv"))
+    files = lines.select(*delivery.FILE_KEY).distinct().withColumn("day_no", day_no).withColumn("file_name", name)
+    named = lookup_join(lines, measured(files), delivery.FILE_KEY, spread_by="line_id")
+    for delivered in (named.where(F.col("day_no") == 0), named.where(F.col("day_no") > 0)):
+        source = new_folder(spark, "delivery")
+        delivery.write_named_files(delivered, "line_id", source)
+        Refresh(source, lake, AS_OF).run()
+    return accounting.file_report(lake)
+
+
+def load_test_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Twice generate as many clients and purchases as there are and refresh from them; report what is stored."""
+    lake = job_lake(spark, root)
+    n_clients = load(spark, folder, "client_accounts").count()
+    n_purchases = load(spark, folder, "purchases").count() if n_clients else 0
+    for _ in range(2):
+        run_load_test(lake, lake.path("generated"), n_clients, n_purchases)
+    sizes = {"generated_clients": n_clients, "generated_purchases": n_purchases}
+    report = accounting.table_report(lake, publish.default_target(lake))
+    return report.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
+
+
+def generate_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write as many made-up clients as there are accounts to CSV, and return them as read back."""
     clients = generators.generate_clients(spark, load(spark, folder, "client_accounts").count())
-    return csv.write_csv(clients, f"{new_folder(spark, 'delivery')}/clients")
+    return csv.write_csv(clients, job_lake(spark, root).path("generated/clients.csv"))
 
 
-def generate_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def generate_purchases(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write as many made-up purchases as there are real ones to CSV, and return them as read back."""
     count = load(spark, folder, "purchases").count()
     purchases = generators.generate_purchases(load(spark, folder, "client_accounts"), count)
-    return csv.write_csv(purchases, f"{new_folder(spark, 'delivery')}/purchases")
+    return csv.write_csv(purchases, job_lake(spark, root).path("generated/purchases.csv"))
 
 
 def _delivery(spark: SparkSession, folder: str, dataset: str | None = None) -> str:

@@ -1,7 +1,8 @@
 """What the jobs over delivered files return, in DuckDB SQL."""
 
+from tillhouse.plans.gold import SUMMARY_COLUMNS
 from tillhouse.queries.cleaning_sql import client_outcomes, kept, purchase_outcomes
-from tillhouse.queries.inputs_sql import as_amount, as_date, as_id, fits, present
+from tillhouse.queries.inputs_sql import as_amount, as_date, as_id, fits, money_sum, present
 from tillhouse.queries.tables_sql import monthly_sales_of, summary_of
 from tillhouse.schemas import CLIENT_COLUMNS, PURCHASE_COLUMNS
 
@@ -74,8 +75,43 @@ CSV_INFER_TYPES = f"""
     FROM columns LEFT JOIN cells USING (dataset, file_id, place)
     GROUP BY dataset, file_id, place, column_name"""
 
-_CLIENTS = kept(client_outcomes(_in_file_order(CSV_SCAN_CLIENTS)), CLIENT_COLUMNS)
-_PURCHASES = kept(purchase_outcomes(_CLIENTS, _in_file_order(_PURCHASE_RECORDS)), PURCHASE_COLUMNS)
+_CLIENT_OUTCOMES = client_outcomes(_in_file_order(CSV_SCAN_CLIENTS))
+_CLIENTS = kept(_CLIENT_OUTCOMES, CLIENT_COLUMNS)
+_PURCHASE_OUTCOMES = purchase_outcomes(_CLIENTS, _in_file_order(_PURCHASE_RECORDS))
+_PURCHASES = kept(_PURCHASE_OUTCOMES, PURCHASE_COLUMNS)
 
 END_TO_END_REFRESH = summary_of(f"({_CLIENTS})", f"({_PURCHASES})")
 END_TO_END_RESTART = monthly_sales_of(f"({_PURCHASES})")
+
+SERVE_EXTRA_COLUMNS = f"""
+    WITH extras AS MATERIALIZED (
+        FROM (SELECT DISTINCT unnest(fields) AS column_name FROM ({_SPLIT_LINES}) WHERE dataset = 'clients' AND line_no = 1)
+        WHERE column_name NOT IN {("", *SUMMARY_COLUMNS)}),
+    kept_lines AS (
+        SELECT o.client_id, names, fields
+        FROM ({_CLIENT_OUTCOMES}) o JOIN {_in_file_order(CSV_SCAN_CLIENTS)} USING (seq)
+        JOIN (FROM ({_DATA_LINES}) WHERE dataset = 'clients') USING (file_id, line_no)
+        WHERE reason IS NULL)
+    SELECT client_id, column_name, {present("fields[list_position(names, column_name)]")} AS column_value, total_achats,
+           CAST({len(SUMMARY_COLUMNS)} + (SELECT count(*) FROM extras) AS INTEGER) AS n_fields
+    FROM kept_lines JOIN ({END_TO_END_REFRESH}) USING (client_id), extras"""
+
+FILE_LOAD_REPORT = f"""
+    WITH files AS (
+        SELECT dataset, file_id, count(*) AS n_lines,
+               DATE '2023-12-31' + CAST(row_number() OVER (PARTITION BY dataset ORDER BY file_id) AS INTEGER) AS day
+        FROM source_lines WHERE dataset IN ('clients', 'purchases') GROUP BY dataset, file_id),
+    outcomes AS (
+        SELECT dataset, file_id, 'corrupt' AS reason, NULL AS amount FROM ({_DATA_LINES}) WHERE fields IS NULL
+        UNION ALL
+        SELECT 'clients', file_id, coalesce(reason, 'kept'), NULL
+        FROM ({_CLIENT_OUTCOMES}) JOIN {_in_file_order(CSV_SCAN_CLIENTS)} USING (seq)
+        UNION ALL
+        SELECT 'purchases', file_id, coalesce(reason, 'kept'), CASE WHEN reason IS NULL THEN o.amount END
+        FROM ({_PURCHASE_OUTCOMES}) o JOIN {_in_file_order(_PURCHASE_RECORDS)} USING (seq))
+    SELECT dataset, dataset || '_' || day || '.csv' AS file_name, n_lines,
+           count(*) FILTER (reason = 'corrupt') AS n_corrupt,
+           count(*) FILTER (reason NOT IN ('corrupt', 'kept')) AS n_rejected,
+           count(*) FILTER (reason = 'kept') AS n_kept, {money_sum()} AS kept_ca
+    FROM files LEFT JOIN outcomes USING (dataset, file_id)
+    GROUP BY dataset, day, n_lines"""

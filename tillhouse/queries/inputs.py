@@ -65,6 +65,6 @@ def restore_delivery(source_lines: DataFrame) -> str:
     return delivery
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake for one job's tables."""
-    return Lake(spark, new_folder(spark, "lake"))
+def job_lake(spark: SparkSession, root: str | None = None) -> Lake:
+    """The lake at a root. Without one, an empty lake in scratch space, which goes when the application ends."""
+    return Lake(spark, root or new_folder(spark, "lake"))

@@ -1,89 +1,100 @@
-"""The streaming jobs, each run until it has taken in all the files of its input table."""
+"""The streaming jobs, each run until it has taken in all the files of its input table.
+
+Given a `root`, a job keeps its checkpoint and tables there, and its next run takes in only the files that are new.
+"""
+
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans import cleaning
-from tillhouse.queries.inputs import AS_OF, load, load_stream
+from tillhouse.queries.inputs import AS_OF, job_lake, load, load_stream
 from tillhouse.schemas import TABLES
 from tillhouse.sources.scratch import materialize, new_folder
 from tillhouse.streaming.conversion import SignupConversion
 from tillhouse.streaming.gold import ClientSummary, MonthlySales, ProductWindows
 from tillhouse.streaming.ingest import BronzeIngest
-from tillhouse.streaming.job import arriving_files
+from tillhouse.streaming.job import StreamJob, arriving_files
 from tillhouse.streaming.monitors import OutlierAlerts, QualityMonitor
 from tillhouse.streaming.silver import SilverClients, SilverPurchases
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
-def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the archived lines in two instalments, with a restart between them, and return the manifest."""
-    lines, inbox, job_folder = load(spark, folder, "source_lines"), new_folder(spark, "inbox"), _job_folder(spark)
+def stream_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest the archived lines and return the manifest. Without a root it tries a restart, halfway through."""
+    job = _job(BronzeIngest, spark, root)
+    if root:
+        job.start(load_stream(spark, folder, "source_lines")).awaitTermination()
+        return job.manifest()
+    lines, inbox = load(spark, folder, "source_lines"), new_folder(spark, "inbox")
     is_early = F.col("line_id") <= F.lit(lines.agg(F.avg("line_id")).first()[0])
     for instalment in (lines.where(is_early), lines.where(~is_early)):
         instalment.write.mode("append").parquet(inbox)
-        BronzeIngest(spark, job_folder).start(arriving_files(spark, inbox, TABLES["source_lines"])).awaitTermination()
-    return BronzeIngest(spark, job_folder).manifest()
+        job.start(arriving_files(spark, inbox, TABLES["source_lines"])).awaitTermination()
+    return job.manifest()
 
 
-def stream_clean_clients(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_clients(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The silver clients, kept current from the raw client records."""
-    job = SilverClients(spark, _job_folder(spark))
+    job = _job(SilverClients, spark, root)
     job.start(load_stream(spark, folder, "bronze_clients"), AS_OF).awaitTermination()
     return job.read()
 
 
-def stream_clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_purchases(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The silver purchases, kept current from the raw purchase records."""
     clients = cleaning.clean_clients(load(spark, folder, "bronze_clients"), AS_OF).rows().select("client_id")
-    job = SilverPurchases(spark, _job_folder(spark))
+    job = _job(SilverPurchases, spark, root)
     job.start(load_stream(spark, folder, "bronze_purchases"), materialize(clients), AS_OF).awaitTermination()
     return job.read()
 
 
-def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per landing day, the raw purchases that fail each row rule or come late."""
-    job = QualityMonitor(spark, _job_folder(spark))
+    job = _job(QualityMonitor, spark, root)
     job.start(load_stream(spark, folder, "bronze_purchases"), AS_OF).awaitTermination()
     return job.read()
 
 
-def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The monthly sales of the deliveries, each purchase counted once."""
-    job = MonthlySales(spark, _job_folder(spark))
+    job = _job(MonthlySales, spark, root)
     deliveries = load_stream(spark, folder, "purchase_deliveries")
     job.start(deliveries, load(spark, folder, "client_accounts"), AS_OF).awaitTermination()
     return job.read()
 
 
-def stream_client_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_client_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The served client summary, kept current from the clean purchases."""
-    job = ClientSummary(spark, _job_folder(spark))
+    job = _job(ClientSummary, spark, root)
     job.start(load_stream(spark, folder, "purchases"), load(spark, folder, "client_accounts")).awaitTermination()
     return job.read()
 
 
-def stream_product_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_windows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each product's sales over sliding seven-day periods."""
-    job = ProductWindows(spark, _job_folder(spark))
+    job = _job(ProductWindows, spark, root)
     job.start(load_stream(spark, folder, "purchases")).awaitTermination()
     return job.read()
 
 
-def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One alert for each delivery whose amount lies outside the bounds of the stored purchases."""
     bounds = cleaning.amount_bounds(load(spark, folder, "purchases"))
-    job = OutlierAlerts(spark, _job_folder(spark))
+    job = _job(OutlierAlerts, spark, root)
     job.start(load_stream(spark, folder, "purchase_deliveries"), bounds).awaitTermination()
     return job.read()
 
 
-def stream_signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def stream_signup_conversion(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The purchases made in a client's first 30 days."""
-    job = SignupConversion(spark, _job_folder(spark))
+    job = _job(SignupConversion, spark, root)
     signups, purchases = (load_stream(spark, folder, table) for table in ("client_accounts", "purchases"))
     job.start(signups, purchases).awaitTermination()
     return job.read()
 
 
-def _job_folder(spark: SparkSession) -> str:
-    return new_folder(spark, "stream")
+def _job(kind: type[Job], spark: SparkSession, root: str | None) -> Job:
+    return kind(spark, job_lake(spark, root).path(f"streams/{kind.__name__}"))

@@ -1,41 +1,45 @@
-"""Jobs that build, update, publish and export the gold tables."""
+"""Jobs that build, update, publish and export the gold tables. Given a `root`, they keep what they store there."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import gold, incremental, publish
-from tillhouse.queries.inputs import AS_OF, load, load_client_summary, load_silver, scratch_lake
+from tillhouse.functions.dates import instant
+from tillhouse.plans import gold, incremental, publish, silver
+from tillhouse.queries.inputs import AS_OF, job_lake, load, load_client_summary, load_silver
+from tillhouse.schemas import LANDED_AT
 from tillhouse.sources import documents
-from tillhouse.sources.batch_log import BATCH, BatchLog
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import new_folder
+
+SECOND_RUN_FROM = datetime(2024, 12, 1)
 
 
-def client_summary(spark: SparkSession, folder: str) -> DataFrame:
+def client_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the gold client table."""
-    return gold.write_client_summary(scratch_lake(spark), *load_silver(spark, folder))
+    return gold.CLIENT_SUMMARY.write(job_lake(spark, root), *load_silver(spark, folder))
 
 
-def product_stats(spark: SparkSession, folder: str) -> DataFrame:
+def product_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the gold product table."""
-    return gold.write_product_stats(scratch_lake(spark), load(spark, folder, "purchases"))
+    return gold.PRODUCT_STATS.write(job_lake(spark, root), None, load(spark, folder, "purchases"))
 
 
-def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write and return the gold monthly table."""
-    return gold.write_monthly_sales(scratch_lake(spark), load(spark, folder, "purchases"))
+    return gold.MONTHLY_SALES.write(job_lake(spark, root), None, load(spark, folder, "purchases"))
 
 
-def gold_flow(spark: SparkSession, folder: str) -> DataFrame:
+def gold_flow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the three gold tables, and report what each holds."""
-    lake = scratch_lake(spark)
+    lake = job_lake(spark, root)
     gold.write_gold(lake, *load_silver(spark, folder))
     return gold.describe_gold(lake)
 
 
-def publish_flow(spark: SparkSession, folder: str) -> DataFrame:
+def publish_flow(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the gold tables, publish over them as the next refresh would, and report what is served."""
-    lake = scratch_lake(spark)
+    lake = job_lake(spark, root)
     target = publish.default_target(lake)
     gold.write_gold(lake, *load_silver(spark, folder))
     publish.publish(lake, target)
@@ -43,57 +47,61 @@ def publish_flow(spark: SparkSession, folder: str) -> DataFrame:
     return publish.describe_served(spark, target)
 
 
-def refresh_info(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_info(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the record of the latest complete publish in the load log, and return it as read back."""
-    target = publish.default_target(scratch_lake(spark))
+    target = publish.default_target(job_lake(spark, root))
     publish.update_refresh_record(target, load(spark, folder, "load_results"))
     return publish.refresh_details(publish.read_refresh_record(spark, target))
 
 
-def json_export(spark: SparkSession, folder: str) -> DataFrame:
+def json_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export the gold client table as JSON Lines, and return each document with its values as read back."""
-    summary, export = load_client_summary(spark, folder), new_folder(spark, "export")
+    summary, export = load_client_summary(spark, folder), job_lake(spark, root).path("exports/clients")
     documents.write_documents(summary, export)
     return documents.read_documents(spark, export, summary.schema)
 
 
-def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the deliveries into the stored purchases, and return those with the new rows marked."""
-    lake = scratch_lake(spark)
-    log = _stored_purchases(lake, folder)
-    batch_no = _merge(lake, folder, log)
-    return log.read().withColumn("inserted", F.col(BATCH) == batch_no).drop(BATCH)
+def merge_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the silver purchases, and return those with the new rows marked."""
+    lake = _lake_with_silver(spark, folder, root)
+    batch_no = incremental.merge_deliveries(lake, load(spark, folder, "purchase_deliveries"), AS_OF)
+    merged = silver.purchases(lake).batches().numbered()
+    return merged.withColumn("inserted", merged[-1] == batch_no).drop(merged[-1])
 
 
-def client_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the client totals, add the deliveries to the clients they concern, and return the summary."""
-    lake = scratch_lake(spark)
-    totals = incremental.RunningTotals.per_client(spark, lake.path("gold/client_totals"))
-    added = _store_then_update(lake, folder, totals)
-    return incremental.changed_clients(load(spark, folder, "client_accounts"), totals.table.read(), added)
+def client_summary_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the gold client table, upsert the clients that the deliveries concern, and return it."""
+    lake = _lake_with_silver(spark, folder, root)
+    return incremental.changed_clients(lake, _store_then_update(lake, folder, gold.CLIENT_SUMMARY))
 
 
-def monthly_sales_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the monthly totals, add the deliveries to the months they fall in, and return the monthly sales."""
-    lake = scratch_lake(spark)
-    totals = incremental.RunningTotals.per_month(spark, lake.path("gold/month_totals"))
-    added = _store_then_update(lake, folder, totals)
-    return incremental.changed_months(totals.table.read(), added)
+def monthly_sales_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the gold monthly table, upsert the months that the deliveries fall in, and return it."""
+    lake = _lake_with_silver(spark, folder, root)
+    return incremental.changed_months(lake, _store_then_update(lake, folder, gold.MONTHLY_SALES))
 
 
-def _stored_purchases(lake: Lake, folder: str) -> BatchLog:
-    return incremental.start_purchase_log(load(lake.spark, folder, "purchases"), lake.path("silver/purchase_log"))
+def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the clean tables, carry the deliveries to the collections in two runs, and return all served rows."""
+    lake = _lake_with_silver(spark, folder, root)
+    target = publish.default_target(lake)
+    gold.catch_up(lake)
+    publish.publish(lake, target)
+    deliveries, is_early = load(spark, folder, "purchase_deliveries"), F.col(LANDED_AT) < instant(SECOND_RUN_FROM)
+    for run in (deliveries.where(is_early), deliveries.where(~is_early)):
+        incremental.apply_deliveries(lake, run, AS_OF, target)
+    return incremental.served_rows(lake, target)
 
 
-def _merge(lake: Lake, folder: str, log: BatchLog) -> int:
-    deliveries, clients = (load(lake.spark, folder, table) for table in ("purchase_deliveries", "client_accounts"))
-    return incremental.merge_deliveries(log, deliveries, clients, AS_OF, lake.path("quarantine/deliveries"))
+def _lake_with_silver(spark: SparkSession, folder: str, root: str | None) -> Lake:
+    lake = job_lake(spark, root)
+    incremental.adopt_silver(lake, *load_silver(spark, folder))
+    return lake
 
 
-def _store_then_update(lake: Lake, folder: str, totals: incremental.RunningTotals) -> DataFrame:
-    """Bring the totals up to date before and after merging the deliveries, and return the new purchases."""
-    log = _stored_purchases(lake, folder)
-    totals.catch_up(log)
-    batch_no = _merge(lake, folder, log)
-    totals.catch_up(log)
-    return log.read(after=batch_no - 1)
+def _store_then_update(lake: Lake, folder: str, table: gold.GoldTable) -> int:
+    """Bring a gold table up to date before and after merging the deliveries, and return their batch's number."""
+    table.catch_up(lake)
+    batch_no = incremental.merge_deliveries(lake, load(lake.spark, folder, "purchase_deliveries"), AS_OF)
+    table.catch_up(lake)
+    return batch_no

@@ -21,6 +21,19 @@ def monthly_sales_of(purchases: str) -> str:
         FROM {purchases} GROUP BY mois"""
 
 
+def gold_rows_of(clients: str, purchases: str, names: tuple[str, str, str], measures: str) -> str:
+    """Some measures of the purchases behind every client, product and month, under the three tables' names."""
+    sources = (
+        ("CAST(client_id AS VARCHAR)", f"(SELECT client_id FROM {clients}) LEFT JOIN {purchases} USING (client_id)"),
+        ("product", purchases),
+        (month(), purchases),
+    )
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, {key} AS row_key, {measures} FROM {rows} GROUP BY row_key"
+        for name, (key, rows) in zip(names, sources)
+    )
+
+
 CLIENT_SUMMARY = summary_of("client_accounts", "purchases")
 MONTHLY_SALES = monthly_sales_of("purchases")
 
@@ -60,13 +73,18 @@ REFRESH_INFO = f"""
     FROM loads
     WHERE run_id = (SELECT max(run_id) FROM (SELECT run_id FROM loads GROUP BY run_id HAVING count(*) = 3))"""
 
-FIRST_VALID_DELIVERIES = f"""
-    SELECT purchase_id, client_id, date_purchase, amount,
-           coalesce({stripped("product")}, 'Unknown Product') AS product
-    FROM purchase_deliveries
-    WHERE purchase_id IS NOT NULL AND client_id IN (SELECT client_id FROM client_accounts)
-      AND date_purchase <= {AS_OF} AND amount > 0 AND amount < 1e14 AND NOT isnan(amount)
-    QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY delivery_id) = 1"""
+
+def _first_valid(condition: str) -> str:
+    return f"""
+        SELECT purchase_id, client_id, date_purchase, amount,
+               coalesce({stripped("product")}, 'Unknown Product') AS product
+        FROM purchase_deliveries
+        WHERE {condition} AND purchase_id IS NOT NULL AND client_id IN (SELECT client_id FROM client_accounts)
+          AND date_purchase <= {AS_OF} AND amount > 0 AND amount < 1e14 AND NOT isnan(amount)
+        QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY delivery_id) = 1"""
+
+
+FIRST_VALID_DELIVERIES = _first_valid("true")
 
 MERGE_DELIVERIES = f"""
     SELECT purchase_id, client_id, date_purchase, amount, product, false AS inserted FROM purchases
@@ -84,3 +102,16 @@ MONTHLY_SALES_BACKFILL = f"""
                    WHEN nb_added > 0 THEN 'updated' ELSE 'unchanged' END AS status
     FROM ({monthly_sales_of("merged")})
     JOIN (SELECT {month()} AS mois, count(*) FILTER (inserted) AS nb_added FROM merged GROUP BY mois) USING (mois)"""
+
+_SERVED_MEASURES = f"""
+    {money_sum()} AS total_ca, {money_mean()} AS mean_amount, count(amount) AS n_purchases,
+    coalesce(max(run_no), 0) AS last_run"""
+
+INCREMENTAL_REFRESH = f"""
+    WITH merged AS MATERIALIZED (
+        FROM (SELECT purchase_id, client_id, date_purchase, amount, product, 0 AS run_no FROM purchases
+              UNION ALL SELECT *, 1 FROM ({_first_valid("landed_at < TIMESTAMP '2024-12-01'")})
+              UNION ALL SELECT *, 2 FROM ({_first_valid("landed_at >= TIMESTAMP '2024-12-01'")}))
+        QUALIFY run_no = min(run_no) OVER (PARTITION BY purchase_id))
+    SELECT table_name AS collection_name, * EXCLUDE (table_name)
+    FROM ({gold_rows_of("client_accounts", "merged", ("clients", "products", "monthly_sales"), _SERVED_MEASURES)})"""

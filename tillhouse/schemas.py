@@ -6,6 +6,7 @@ mean basket, *prix moyen* mean price, *ventes* sales, *mois* month, *inscription
 
 CLIENT_COLUMNS = ("client_id", "name", "email", "date_inscription", "country")
 PURCHASE_COLUMNS = ("purchase_id", "client_id", "date_purchase", "amount", "product")
+DATASET_COLUMNS = {"clients": CLIENT_COLUMNS, "purchases": PURCHASE_COLUMNS}
 
 # A raw record's place in file order. It may be of any sortable type, and is unique.
 SEQ = "seq"
@@ -30,6 +31,14 @@ TABLES = {
         "seq bigint, purchase_id string, client_id string, date_purchase string, amount string, "
         "product string, landed_at timestamp_ntz"
     ),
+    "mended_clients": (
+        "mend_id bigint, seq bigint, client_id string, name string, email string, date_inscription string, "
+        "country string, mended_at timestamp_ntz"
+    ),
+    "mended_purchases": (
+        "mend_id bigint, seq bigint, purchase_id string, client_id string, date_purchase string, amount string, "
+        "product string, mended_at timestamp_ntz"
+    ),
     "client_accounts": (
         "client_id bigint, name string, email string, date_inscription timestamp_ntz, country string"
     ),

@@ -48,6 +48,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which columns whose names differ only in case are different."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,41 +3,59 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedTableError
+from tillhouse.functions.columns import unused_name
 from tillhouse.sources import filesystem
-from tillhouse.sources.lake import is_finished, write_table
-
-BATCH = "batch_no"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Each batch is a partition folder of its own, which counts only once its write has committed."""
+    """Each batch is a partition folder of its own, which counts only once the status file names it."""
 
     spark: SparkSession
     path: str
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        markers = filesystem.glob(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
-
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1."""
-        return max(self.batches(), default=-1)
+        status = self._status()
+        return status["batch_no"] if status else -1
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch exactly once: a finished one is left alone and a half-written one is replaced."""
-        if not is_finished(self.spark, self._folder(batch_no)):
-            write_table(rows, self._folder(batch_no))
-
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of the finished batches numbered above `after`, with their `batch_no`."""
-        folders = [self._folder(batch_no) for batch_no in self.batches() if batch_no > after]
-        if not folders:
+        """Store the next batch exactly once: a finished one is left alone and a half-written one is replaced."""
+        status = self._status() or {"column": unused_name(rows, "batch"), "schema": rows.schema.jsonValue()}
+        last = status.get("batch_no", batch_no - 1)
+        if batch_no > last + 1:
+            raise ValueError(f"batch {batch_no} cannot follow batch {last} at {self.path}")
+        if batch_no > last:
+            rows.write.mode("overwrite").parquet(f"{self.path}/rows/{status['column']}={batch_no}")
+            filesystem.write_status(self.spark, f"{self.path}/status.json", status | {"batch_no": batch_no})
+
+    def restart(self, rows: DataFrame) -> None:
+        """Begin anew, with some rows as batch 0."""
+        column = unused_name(rows, "batch")
+        filesystem.write_status(self.spark, f"{self.path}/status.json", {})
+        if any(not batch.endswith(f"/{column}=0") for batch in filesystem.glob(self.spark, f"{self.path}/rows/*=*")):
+            writer = rows.limit(0).withColumn(column, F.lit(0)).write.partitionBy(column)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/rows")
+        self.append(0, rows)
+
+    def read(self, after: int = -1, until: int | None = None) -> DataFrame:
+        """The rows of the finished batches numbered above `after`, and not above `until`."""
+        rows = self.numbered(after, until)
+        return rows.drop(rows.columns[-1])
+
+    def numbered(self, after: int = -1, until: int | None = None) -> DataFrame:
+        """The rows that `read` gives, each with its batch's number as one more, last column."""
+        status = self._status()
+        if not status:
             raise UnfinishedTableError(f"no finished batch at {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        last = status["batch_no"] if until is None else min(until, status["batch_no"])
+        schema = StructType.fromJson(status["schema"]).add(status["column"], "long")
+        batches = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
+        return batches.where(F.col(status["column"]).between(after + 1, last))
 
-    def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/{BATCH}={batch_no}"
+    def _status(self) -> dict | None:
+        return filesystem.read_status(self.spark, f"{self.path}/status.json")

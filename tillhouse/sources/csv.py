@@ -6,25 +6,29 @@ with built-in string functions. Fields are comma-separated; a field may be wrapp
 which a doubled quote is one quote. Any other quote is broken quoting.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataQualityError
 from tillhouse.functions import values
+from tillhouse.functions.columns import columns_of
 from tillhouse.functions.text import matches, null_if_missing, strip
-from tillhouse.operators import rules
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.delivery import FILE_KEY
 
 CORRUPT = "corrupt_record"
 EXTRA = "extra_fields"
+MAX_EXTRA_COLUMNS = 1_000
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 # The types that a column can have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
-_SPARK_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+
+log = logging.getLogger(__name__)
 
 
 def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,13 +65,31 @@ def apply_schema(records: DataFrame, readers: Mapping[str, Callable[[Column], Co
     return typed.withColumn("n_unreadable", unreadable).drop(*present)
 
 
-def apply_inferred_schema(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each text field the narrowest type that fits all its values. That takes one more pass over them."""
-    present = rules.nullify_missing(records, columns)
-    fitting = [F.bit_and(F.when(F.col(name).isNotNull(), _fitting_types(F.col(name)))) for name in columns]
-    dtypes = rules.strip_text(present, columns).agg(*map(_narrowest_type, fitting)).first()
-    typed = {name: strip(F.col(name)).cast(_SPARK_TYPES[dtype]) for name, dtype in zip(columns, dtypes) if dtype}
-    return present.withColumns(typed)
+def other_names(lines: DataFrame, known: Collection[str]) -> list[str]:
+    """The distinct, non-empty names in the files' headers that are not `known`, in order.
+
+    Unless the session is case-sensitive, Spark cannot hold two columns whose names differ only in case. Such a
+    name is then reported and left out.
+    """
+    names = lines.where(F.col("line_no") == 1).select(F.explode(_split(F.col("line_text"))).alias("name"))
+    found = names.where(~F.col("name").isin("", *known)).distinct().orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise DataQualityError(f"the headers name over {MAX_EXTRA_COLUMNS} extra columns; do some files lack a header?")
+    fold = str if lines.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
+    usable, taken = [], set(map(fold, known))
+    for (name,) in found:
+        if fold(name) in taken:
+            log.warning("column %r is left in bronze; set spark.sql.caseSensitive=true to keep it", name)
+        else:
+            usable.append(name)
+            taken.add(fold(name))
+    return usable
+
+
+def with_extra_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `extra_fields`, if the records have it, by an ordinary column for each name. Missing values are null."""
+    own = records.drop(EXTRA)
+    return records.select(*columns_of(own), *[null_if_missing(F.col(EXTRA)[name]).alias(name) for name in names])
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -98,9 +120,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write a new folder of UTF-8 CSV files, each with a header, and return the rows as read back."""
+    """Replace a folder of UTF-8 CSV files, each with a header, and return the rows as read back."""
     dialect = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
-    df.write.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+    df.write.csv(folder, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
     return df.sparkSession.read.csv(folder, schema=df.schema, **dialect)
 
 

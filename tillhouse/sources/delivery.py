@@ -2,66 +2,99 @@
 
 A delivery folder holds UTF-8 text files in one of two layouts:
 
-* named CSV files: `clients.csv`, `clients_12.csv` or `clients/part-00012.csv`. The leading letters of the
-  path name the dataset, and the first number in the file's name, or 0, is its `file_id`;
+* named CSV files, such as `clients.csv`, `purchases_2024-01-05.csv.gz` or `purchases/north.CSV`. A file is known
+  by its whole path in the delivery, whose leading letters name the dataset. A folder with a name like
+  `clients.csv`, as Spark writes one, is delivered as a whole: its files together replace all that it held before;
 * `dataset=clients/file_id=12/` folders, each holding one file as pieces that follow on in name order.
 
+A dataset's numbered files come in order of their ids, and its named files after them in order of their names.
 Large files are split between tasks like any text input, and their lines still get exact numbers.
 """
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
 from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.schemas import DATASET_COLUMNS
 from tillhouse.sources import filesystem
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, new_folder
 
 FILE_KEY = ["dataset", "file_id"]
-SCANNED_SCHEMA = "piece string, split_start long, position long, line_text string, dataset string, file_id long"
+# What a later delivery replaces whole: a file, or a folder of files that is named like one.
+ENTRY_KEY = ["dataset", "entry"]
+SCANNED_SCHEMA = (
+    "file_name string, piece string, split_start long, position long, line_text string, dataset string, entry string"
+)
+
+_SPLIT_KEY = ["dataset", "file_name", "piece", "split_start"]
 
-_SPLIT_KEY = [*FILE_KEY, "piece", "split_start"]
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_WRITER_LEFTOVER = re.compile(r"(.*/)?(_SUCCESS|\.[^/]*\.crc)")
+_NUMBERED_PIECE = re.compile(r"dataset=([^/]+)/file_id=(-?[0-9]+)/[^/._][^/]*")
+# Spark passes over names that begin with a dot or an underscore.
+_NAMED_FILE = re.compile(rf"(?!.*/[._])(?i:({'|'.join(DATASET_COLUMNS)})(?![a-z]).*\.csv)(\.gz|\.bz2)?")
+_ENTRY = r"(?i)^(.*?\.csv(?=/)|.*)"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in a delivery folder, with its file, the split that held it and a running `position`.
 
-    Positions depend on how this scan divides the files, so store the result before numbering it.
+    Each file also gets one row without a line, so that even an empty one is accounted for. A delivery is refused
+    if it holds any file that would not be read. Positions depend on how this scan divides the files, so store
+    the result before numbering it.
     """
-    if filesystem.glob(spark, f"{folder}/dataset=*"):
-        lines = restore_empty_dataset(spark.read.schema("value string, dataset string, file_id long").text(folder))
-    else:
-        _require_distinct_names(spark, folder)
-        lines = _identified_by_name(spark.read.options(**_CSV_FILES).text(folder), folder)
-    return lines.select(
+    paths = [path for path in filesystem.files_under(spark, folder) if not _WRITER_LEFTOVER.fullmatch(path)]
+    is_numbered = any(path.startswith("dataset=") for path in paths)
+    identities = {path: (_numbered_identity if is_numbered else _named_identity)(path) for path in paths}
+    if strays := sorted(path for path, identity in identities.items() if identity is None):
+        raise DataQualityError(f"{len(strays)} files in {folder} would not be read, such as {', '.join(strays[:10])}")
+
+    lines = (_numbered_lines if is_numbered else _named_lines)(spark, folder).select(
+        "file_name",
         F.col("_metadata.file_name").alias("piece"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
-        *FILE_KEY,
+        *ENTRY_KEY,
     )
+    columns = pa.schema(dict.fromkeys([*ENTRY_KEY, "file_name"], pa.string()))
+    listing = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in sorted(set(identities.values()))], columns)
+    return lines.unionByName(spark.createDataFrame(listing), allowMissingColumns=True)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn stored `scan_files` output into `dataset`, `file_id`, `line_no` (from 1) and `line_text`.
+def describe_splits(scanned: DataFrame) -> DataFrame:
+    """One row per split of stored `scan_files` output: its `file_id`, its `lines`, and the `shift` of its positions.
 
-    Only the line counts of the splits are put in order, so the lines themselves are never sorted.
+    Only these counts are put in order, so the lines themselves are never sorted.
     """
-    splits = scanned.groupBy(*_SPLIT_KEY).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    in_file_order = Window.partitionBy(*FILE_KEY).orderBy(F.length("piece"), "piece", "split_start")
-    shifts = splits.select(*_SPLIT_KEY, (F.sum("lines").over(in_file_order) - F.col("last")).alias("shift"))
-    lines = lookup_join(scanned, measured(shifts), _SPLIT_KEY, spread_by="position")
-    return lines.select(*FILE_KEY, (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+    splits = scanned.groupBy(*_SPLIT_KEY).agg(F.count("position").alias("lines"), F.max("position").alias("last"))
+    given_id, in_dataset = F.col("file_name").try_cast("long"), Window.partitionBy("dataset")
+    place_by_name = F.dense_rank().over(in_dataset.orderBy(given_id.isNotNull(), "file_name"))
+    file_id = F.coalesce(given_id, F.coalesce(F.max(given_id).over(in_dataset), F.lit(-1)) + place_by_name)
+    in_file_order = Window.partitionBy("dataset", "file_name").orderBy(F.length("piece"), "piece", "split_start")
+    numbered = splits.withColumn("file_id", file_id)
+    return numbered.withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last")).drop("last")
+
+
+def number_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn stored `scan_files` output into `dataset`, `file_id`, `file_name`, `line_no` (from 1) and `line_text`."""
+    lines = lookup_join(scanned, splits, _SPLIT_KEY, spread_by="position")
+    return lines.select(*FILE_KEY, "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of every file in a delivery folder."""
-    return number_lines(materialize(scan_files(spark, folder)))
+    scanned = materialize(scan_files(spark, folder))
+    return number_lines(scanned, measured(describe_splits(scanned)))
 
 
 def write_files(lines: DataFrame, order_by: str, folder: str) -> None:
-    """Turn archived lines back into a new delivery folder, so that they can be sent on or processed again.
+    """Turn archived lines back into a new delivery of numbered files, to be sent on or processed again.
 
     A large file is written by several tasks, as consecutive pieces.
     """
@@ -70,6 +103,18 @@ def write_files(lines: DataFrame, order_by: str, folder: str) -> None:
     writer.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 
+def write_named_files(lines: DataFrame, order_by: str, folder: str) -> None:
+    """Turn archived lines into a new delivery of single files, each under its `file_name`."""
+    spark = lines.sparkSession
+    written = f"{new_folder(spark, 'files')}/by_name"
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", order_by)
+    writer = ordered.select("file_name", "line_text").write.partitionBy("file_name")
+    writer.option("maxRecordsPerFile", 0).text(written, lineSep="\n")
+    filesystem.make_folder(spark, folder)
+    for part in filesystem.glob(spark, f"{written}/file_name=*/part-*"):
+        filesystem.rename(spark, part, f"{folder}/{unquote(part.split('/')[-2].removeprefix('file_name='))}")
+
+
 def file_sizes() -> list[Column]:
     """Aggregates over a file's lines: `n_lines`, and `n_bytes` in UTF-8 with one byte for each line end."""
     return [F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text") + 1).alias("n_bytes")]
@@ -80,21 +125,25 @@ def restore_empty_dataset(partitioned: DataFrame) -> DataFrame:
     return partitioned.withColumn("dataset", F.coalesce("dataset", F.lit("")))
 
 
-def _identified_by_name(files: DataFrame, folder: str) -> DataFrame:
-    depth = filesystem.qualified(files.sparkSession, folder).rstrip("/").count("/")
-    top_entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 2), "/", -1)
-    digits = F.regexp_extract("_metadata.file_name", "[0-9]{1,18}", 0)
-    return files.withColumns(
-        {
-            "dataset": F.regexp_extract(top_entry, "^[A-Za-z]*", 0),
-            "file_id": F.concat(F.lit("0"), digits).cast("long"),
-        }
-    )
+def _numbered_identity(path: str) -> tuple[str, str, str] | None:
+    piece = _NUMBERED_PIECE.fullmatch(path)
+    return piece and ("" if piece[1] == _NULL_PARTITION else unquote(piece[1]), str(int(piece[2])), str(int(piece[2])))
+
+
+def _named_identity(path: str) -> tuple[str, str, str] | None:
+    named = _NAMED_FILE.fullmatch(path)
+    return named and (named[1].lower(), re.match(_ENTRY, path)[1], path)
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = restore_empty_dataset(spark.read.schema("value string, dataset string, file_id long").text(folder))
+    return lines.withColumns(dict.fromkeys(["file_name", "entry"], F.col("file_id").cast("string")))
 
 
-def _require_distinct_names(spark: SparkSession, folder: str) -> None:
-    files = _identified_by_name(spark.read.format("binaryFile").options(**_CSV_FILES).load(folder), folder)
-    names = files.groupBy(*FILE_KEY).agg(F.min("path").alias("one"), F.max("path").alias("other"))
-    clash = names.where(F.col("one") != F.col("other")).first()
-    if clash:
-        raise DataQualityError(f"{clash.one} and {clash.other} are both file {clash.file_id} of {clash.dataset!r}")
+def _named_lines(spark: SparkSession, folder: str) -> DataFrame:
+    uri, depth = F.col("_metadata.file_path"), filesystem.qualified(spark, folder).rstrip("/").count("/")
+    escaped = F.substr(uri, F.length(F.substring_index(uri, "/", depth + 1)) + 2)
+    path = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
+    lines = spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", path)
+    dataset = F.lower(F.regexp_extract("file_name", "^[A-Za-z]*", 0))
+    return lines.withColumns({"dataset": dataset, "entry": F.regexp_extract("file_name", _ENTRY, 1)})

@@ -1,6 +1,7 @@
 """Folder listings and small status files, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -24,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and its parents, unless it is there."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that nothing has yet."""
+    system, location = resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all the files under a folder."""
     system, location = resolve(spark, path)
@@ -36,6 +50,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def files_under(spark: SparkSession, folder: str) -> list[str]:
+    """The path, from a folder, of every file at any depth under it. Empty and hidden files count too."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        raise ValueError(f"there is no folder {folder}")
+
+    def walk(parent, prefix: str) -> Iterator[str]:
+        for status in system.listStatus(parent):
+            path = prefix + status.getPath().getName()
+            yield from walk(status.getPath(), f"{path}/") if status.isDirectory() else [path]
+
+    return list(walk(location, ""))
+
+
 def write_status(spark: SparkSession, path: str, status: dict) -> None:
     """Store a small JSON document twice, so that one copy is whole wherever the writer stops."""
     for copy in (f"{path}.copy", path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordered import ordered_window, row_number
+from tillhouse.sources.csv import write_csv
 from tillhouse.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -60,6 +61,12 @@ def generate_purchases(
     )
 
 
+def write_delivery(spark: SparkSession, folder: str, n_clients: int, n_purchases: int, seed: int = DEFAULT_SEED) -> None:
+    """Replace `clients.csv` and `purchases.csv` in a folder. The buyers are drawn from the clients as written."""
+    clients = write_csv(generate_clients(spark, n_clients, seed), f"{folder}/clients.csv")
+    write_csv(generate_purchases(clients, n_purchases, seed), f"{folder}/purchases.csv")
+
+
 def _draw(seed: int, name: str, outcomes: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(f"{seed}/{name}"), "id"), F.lit(outcomes))
 

@@ -1,45 +1,56 @@
-"""Upserts into Parquet, at a cost that follows the size of the batch and not that of the table."""
+"""Upserts into Parquet, and lookups from it, at a cost that follows the batch and not the table."""
 
+import functools
+import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedTableError
+from tillhouse.functions.columns import unused_name
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources import filesystem
 from tillhouse.sources.scratch import materialize, scratch_scope
 
-# The changes are folded into the base once they are this share of it, and at least this large. A batch
-# counts as no less than the cost of opening its files, so that many tiny batches are folded too.
-FOLD_SHARE = 0.25
-FOLD_BYTES = 64 * 1024**2
-_LEAST_BATCH_BYTES = 4 * 1024**2
+BUCKET_BYTES = 16 * 1024**2
+MAX_LAYERS = 8
+# When layers are folded together, an older one joins in unless it is over this many times their size.
+FOLD_RATIO = 4
 
-_CHANGE = "change_no"
-_DELETED = "is_deleted"
+
+@dataclass(frozen=True)
+class _Layer:
+    folder: int
+    buckets: int
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class _Status:
     batch_no: int
-    schema: dict
-    folder: str = "a"
-    base_bytes: int = 0
-    changes: int = 0
-    change_bytes: int = 0
+    schema: StructType
+    layers: tuple[_Layer, ...] = ()
+    notes: dict | None = None
+
+    def column(self, stem: str) -> str:
+        """The name of a working column beside the table's own."""
+        return unused_name(self.schema, stem)
 
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches from a single writer.
 
-    A batch writes only the rows it changes, beside the base table, and a read leaves out the rows that a later
-    batch has replaced. From time to time the changes are folded into a new base, in the other of two folders.
+    A batch writes only the rows it changes, as a new layer, and a read leaves out the rows that a later layer
+    replaces. There are never more than `MAX_LAYERS`, as the newest are folded together. A large layer is divided
+    into buckets by the first key column, so that a lookup by that column reads only the buckets it touches.
 
     A write counts only once the status file names it. Readers therefore see whole batches, and a batch that is
-    replayed after a failure is applied exactly once, which makes it safe to add to totals.
+    replayed after a failure is applied exactly once, which makes it safe to add to totals. A frame that was read
+    before a batch stays valid until the batch after that.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -56,33 +67,37 @@ class KeyedTable:
         """Whether any batch has been applied."""
         return self._status() is not None
 
+    def notes(self) -> dict | None:
+        """What the writer noted with the latest batch."""
+        status = self._status()
+        return status.notes if status else None
+
     def read(self) -> DataFrame:
         """The rows as of the latest batch."""
-        return self._current(lambda rows: rows)
+        return self._live_rows(wanted=None)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted`, a stored frame of distinct values, in all its columns.
-
-        Files are sorted by key, so a lookup of neighbouring keys, such as recent ids, skips most of each.
-        """
-        leading = wanted.columns[0]
-        ends = wanted.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        in_range = F.col(leading).between(*[F.lit(end).cast(wanted.schema[0].dataType) for end in ends])
-        return self._current(
-            lambda rows: lookup_join(rows.where(in_range), wanted, wanted.columns, "left_semi", spread_by=self.key[0])
-        )
-
-    def upsert(self, batch_no: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """The rows that agree with a row of `wanted`, a stored frame of distinct values, in all its columns."""
+        return self._live_rows(wanted)
+
+    def replace(self, batch_no: int, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make some rows, in their order, the whole table."""
+        self._commit(self._with_layer(_Status(batch_no, rows.schema, notes=notes), rows))
+
+    def upsert(
+        self, batch_no: int, rows: DataFrame, deleted: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
         """Remove the keys in `deleted`, then store `rows` in place of any rows with the same keys."""
-        status = self._status()
-        if status is None:
-            self._write_base(rows, _Status(batch_no, rows.schema.jsonValue()))
-        elif batch_no > status.batch_no:
-            changes = rows.withColumn(_DELETED, F.lit(False)).to(self._change_schema(status))
-            if deleted is not None:
-                tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
-                changes = changes.unionByName(tombstones, allowMissingColumns=True)
-            self._write_changes(changes, replace(status, batch_no=batch_no, changes=status.changes + 1))
+        status = self._status() or _Status(-1, rows.schema)
+        if batch_no <= status.batch_no:
+            return
+        changes = rows.to(status.schema.toNullable())
+        if deleted is not None and status.layers:
+            tombstones = deleted.select(*self.key, F.lit(True).alias(status.column("deleted")))
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        status = self._with_layer(replace(status, batch_no=batch_no, notes=notes), changes)
+        self._commit(status)
+        self._fold(status)
 
     def merge(self, batch_no: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert rows with distinct keys, after `combine` has reduced each with the stored row of its key."""
@@ -93,52 +108,82 @@ class KeyedTable:
                 rows = materialize(rows)
                 self.upsert(batch_no, combine(self.matching(rows.select(*self.key)).unionByName(rows)))
 
-    def _write_base(self, rows: DataFrame, status: _Status) -> None:
-        path = self._base_path(status)
-        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(path)
-        self._commit(replace(status, base_bytes=filesystem.size(self.spark, path)))
-
-    def _write_changes(self, changes: DataFrame, status: _Status) -> None:
-        path = self._change_paths(status)[-1]
-        changes.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(path)
-        change_bytes = status.change_bytes + max(filesystem.size(self.spark, path), _LEAST_BATCH_BYTES)
-        self._commit(replace(status, change_bytes=change_bytes))
-        if change_bytes >= max(FOLD_BYTES, FOLD_SHARE * status.base_bytes):
-            self._write_base(self.read(), _Status(status.batch_no, status.schema, "b" if status.folder == "a" else "a"))
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _fold(self, status: _Status) -> None:
+        """Rewrite the newest layers as one, if they are too many or any has too few buckets for its size."""
+        layers = status.layers
+        too_coarse = [place for place, layer in enumerate(layers) if layer.n_bytes > 4 * layer.buckets * BUCKET_BYTES]
+        if not too_coarse and len(layers) <= MAX_LAYERS:
+            return
+        first = min([*too_coarse, MAX_LAYERS - 1])
+        while first and layers[first - 1].n_bytes <= FOLD_RATIO * sum(layer.n_bytes for layer in layers[first:]):
+            first -= 1
+        rows = self._latest(status, layers[first:], wanted=None) if first else self.read()
+        buckets = math.ceil(sum(layer.n_bytes for layer in layers[first:]) / BUCKET_BYTES)
+        self._commit(self._with_layer(replace(status, layers=layers[:first]), rows, max(buckets, 1)))
+
+    def _with_layer(self, status: _Status, rows: DataFrame, buckets: int | None = None) -> _Status:
+        """Write rows over a folder that is not in use, as they come or gathered into buckets."""
+        stored = self._status()
+        in_use = {layer.folder for layer in stored.layers} if stored else ()
+        folder = next(number for number in itertools.count() if number not in in_use)
+        writer = rows.write
+        if buckets:
+            bucket = status.column("bucket")
+            gathered = rows.withColumn(bucket, self._bucket(buckets)).hint("rebalance", bucket)
+            writer = gathered.sortWithinPartitions(bucket, *self.key).write.partitionBy(bucket)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(folder))
+        layer = _Layer(folder, buckets or 1, filesystem.size(self.spark, self._folder(folder)))
+        return replace(status, layers=(*status.layers, layer))
+
+    def _live_rows(self, wanted: DataFrame | None) -> DataFrame:
         status = self._status()
         if status is None:
             raise UnfinishedTableError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(status.schema)
-        base = self.spark.read.schema(schema).parquet(self._base_path(status))
-        if not status.changes:
-            return narrow(base).to(base.schema)
-        reader = self.spark.read.schema(self._change_schema(status)).option("basePath", self._changes_root(status))
-        changes = reader.parquet(*self._change_paths(status))
-        versions = base.withColumn(_CHANGE, F.lit(0)).unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
-        later = changes.select(*[F.col(name).alias(f"later_{name}") for name in (*self.key, _CHANGE)])
-        same_key = [F.col(name) == F.col(f"later_{name}") for name in self.key]
-        is_replaced = [*same_key, F.col(_CHANGE) < F.col(f"later_{_CHANGE}")]
-        return narrow(versions).join(later, is_replaced, "left_anti").to(base.schema)
+        deleted = status.column("deleted")
+        return self._latest(status, status.layers, wanted).where(F.col(deleted).isNull()).drop(deleted)
+
+    def _latest(self, status: _Status, layers: Sequence[_Layer], wanted: DataFrame | None) -> DataFrame:
+        """The rows and tombstones of some layers that no later one of them replaces."""
+        schema = status.schema.toNullable().add(status.column("deleted"), "boolean")
+        age, later = status.column("layer"), status.column("later")
+        scans = [
+            self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths).withColumn(age, F.lit(n))
+            for n, paths in enumerate(self._paths(status, layers, wanted))
+        ]
+        rows = functools.reduce(DataFrame.union, scans)
+        if wanted is not None:
+            rows = lookup_join(rows, wanted, wanted.columns, "left_semi", spread_by=self.key[-1])
+        if len(scans) > 1:
+            changed = functools.reduce(DataFrame.union, scans[1:]).select(F.struct(*self.key, age).alias(later))
+            same_key = [F.col(name) == F.col(later)[name] for name in self.key]
+            rows = rows.join(changed, [*same_key, F.col(age) < F.col(later)[age]], "left_anti")
+        return rows.to(schema)
+
+    def _paths(self, status: _Status, layers: Sequence[_Layer], wanted: DataFrame | None) -> list[list[str]]:
+        """For each layer, the folders that may hold wanted rows."""
+        paths = {layer: [self._folder(layer.folder)] for layer in layers}
+        divided = [layer for layer in layers if layer.buckets > 1]
+        if divided and wanted is not None and self.key[0] in wanted.columns:
+            touched = wanted.to(StructType([status.schema.toNullable()[self.key[0]]]))
+            touched = touched.agg(*[F.collect_set(self._bucket(layer.buckets)) for layer in divided]).first()
+            for layer, buckets in zip(divided, touched):
+                names = f"{status.column('bucket')}={{{','.join(map(str, buckets))}}}"
+                paths[layer] = filesystem.glob(self.spark, f"{self._folder(layer.folder)}/{names}")
+        return list(paths.values())
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/layer-{number}"
 
     def _status(self) -> _Status | None:
         stored = filesystem.read_status(self.spark, f"{self.path}/status.json")
-        return _Status(**stored) if stored else None
+        if stored is None:
+            return None
+        layers = tuple(_Layer(**layer) for layer in stored["layers"])
+        return _Status(stored["batch_no"], StructType.fromJson(stored["schema"]), layers, stored["notes"])
 
     def _commit(self, status: _Status) -> None:
-        filesystem.write_status(self.spark, f"{self.path}/status.json", asdict(status))
-
-    def _base_path(self, status: _Status) -> str:
-        return f"{self.path}/{status.folder}"
-
-    def _changes_root(self, status: _Status) -> str:
-        # The underscore hides the changes from a scan of the base, and they go when that is overwritten.
-        return f"{self._base_path(status)}/_changes"
-
-    def _change_paths(self, status: _Status) -> list[str]:
-        return [f"{self._changes_root(status)}/{_CHANGE}={number}" for number in range(1, status.changes + 1)]
-
-    @staticmethod
-    def _change_schema(status: _Status) -> StructType:
-        return StructType.fromJson(status.schema).toNullable().add(_DELETED, "boolean")
+        stored = asdict(status) | {"schema": status.schema.jsonValue()}
+        filesystem.write_status(self.spark, f"{self.path}/status.json", stored)

@@ -26,14 +26,13 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    system, location = filesystem.resolve(spark, _local_root())
-    system.deleteOnExit(location)
-    return _local_root()
+    return _local_root().name
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tillhouse-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

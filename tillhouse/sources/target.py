@@ -1,13 +1,14 @@
 """The place that collections are served from: a folder of tables, or a store behind a Spark connector."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedTableError
-from tillhouse.sources import filesystem
+from tillhouse.sources.alternating import Alternating
 from tillhouse.sources.documents import JSON_OPTIONS
 
 # Each row group's filter is as large as its keys need, up to enough for several million of them.
@@ -22,8 +23,9 @@ _BLOOM_FILTER_SIZING = {
 class Target:
     """A Spark data source that can hold nested values, such as Parquet, ORC or JSON, and its options.
 
-    With a `location`, each collection is a folder in it. Without one, the source is a document store's
-    connector, which takes the collection's name in the option `name_option`.
+    With a `location`, each collection alternates between two folders in it, so a load that fails leaves the
+    earlier rows in service. Without one, the source is a document store's connector, which takes the
+    collection's name in the option `name_option` and decides itself how to overwrite it.
     """
 
     location: str | None
@@ -31,29 +33,40 @@ class Target:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     name_option: str = "collection"
 
-    def replace(self, name: str, rows: DataFrame, lookup_key: str | None = None) -> None:
-        """Replace a collection whole. In Parquet, `lookup_key` gets a Bloom filter for point lookups."""
+    def stage(self, name: str, rows: DataFrame, lookup_key: str | None = None) -> Callable[[], None]:
+        """Write a collection's next rows, and return the step that puts them in service.
+
+        In Parquet, `lookup_key` gets a Bloom filter for point lookups.
+        """
         writer = rows.write.format(self.format).mode("overwrite")
         if lookup_key and self.format == "parquet":
             writer.option(f"parquet.bloom.filter.enabled#{lookup_key}", True).options(**_BLOOM_FILTER_SIZING)
-        writer.options(**self._options(name)).save()
-        if self.location is not None:
-            filesystem.write_status(rows.sparkSession, self._schema_path(name), rows.schema.jsonValue())
+        if self.location is None:
+            writer.options(**self._options({self.name_option: name})).save()
+            return lambda: None
+        versions = self.versions(rows.sparkSession, name)
+        staging = versions.spare()
+        writer.options(**self._options({"path": staging})).save()
+        return partial(versions.switch, staging, {"schema": rows.schema.jsonValue()})
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace a collection whole."""
+        self.stage(name, rows)()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A served collection, with the types it was published with even in a format that does not store them."""
-        reader = spark.read.format(self.format).options(**self._options(name))
-        if self.location is None:
-            collection = reader.load()
-            if collection.columns:
-                return collection
-        elif schema := filesystem.read_status(spark, self._schema_path(name)):
-            return reader.load(schema=StructType.fromJson(schema))
-        raise UnfinishedTableError(f"{name} is not published")
-
-    def _schema_path(self, name: str) -> str:
-        return f"{self.location}/{name}/_schema.json"
-
-    def _options(self, name: str) -> dict[str, str]:
-        address = {self.name_option: name} if self.location is None else {"path": f"{self.location}/{name}"}
+        reader = spark.read.format(self.format)
+        if self.location is not None:
+            folder, notes = self.versions(spark, name).current()
+            return reader.options(**self._options({"path": folder})).load(schema=StructType.fromJson(notes["schema"]))
+        collection = reader.options(**self._options({self.name_option: name})).load()
+        if not collection.columns:
+            raise UnfinishedTableError(f"{name} is not published")
+        return collection
+
+    def versions(self, spark: SparkSession, name: str) -> Alternating:
+        """The two folders of a collection in the target's location."""
+        return Alternating(spark, f"{self.location}/{name}")
+
+    def _options(self, address: dict[str, str]) -> dict[str, str]:
         return {**(JSON_OPTIONS if self.format == "json" else {}), **self.options, **address}

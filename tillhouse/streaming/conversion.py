@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import whole_days_between
 from tillhouse.operators.joins import lookup_join, measured
-from tillhouse.sources.batch_log import BATCH, BatchLog
+from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
@@ -26,7 +26,7 @@ class SignupConversion(StreamJob):
     def start(self, signups: DataFrame, purchases: DataFrame, days: int = 30) -> StreamingQuery:
         """Follow a stream of clients and a stream of clean purchases."""
         known = KeyedTable(self.spark, f"{self.folder}/signups", ["client_id"])
-        waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["purchase_id"])
+        waiting = KeyedTable(self.spark, f"{self.folder}/waiting", ["client_id", "purchase_id"])
         signed_up, bought = F.col("date_inscription"), F.col("date_purchase")
         days_since = whole_days_between(signed_up, bought)
         is_match = (bought >= signed_up) & (days_since < days)
@@ -57,7 +57,7 @@ class SignupConversion(StreamJob):
 
     def read(self) -> DataFrame:
         """The matches so far, with the whole 24-hour periods between sign-up and purchase."""
-        return self._matches().read().drop(BATCH)
+        return self._matches().read()
 
     def _matches(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/matches")

@@ -11,7 +11,6 @@ from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.rules import AsOf
 from tillhouse.plans import gold, publish
 from tillhouse.plans.cleaning import screen_deliveries
-from tillhouse.plans.incremental import RunningTotals
 from tillhouse.schemas import LANDED_AT
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
@@ -41,35 +40,31 @@ class MonthlySales(StreamJob):
                 taken_out = gold.month_totals(before).withColumns({"total": -F.col("total"), "n": -F.col("n")})
                 changes = gold.add_totals(gold.month_totals(winners).unionByName(taken_out), ["month"])
             # The months go first: a replay can work out the same changes only while `counted` is as it was.
-            self._months().add(batch_no, changes)
+            self._months().merge(batch_no, changes, lambda rows: gold.add_totals(rows, ["month"]))
             counted.upsert(batch_no, winners)
 
         return self._for_each_batch(deliveries, handle)
 
     def read(self) -> DataFrame:
         """The monthly sales."""
-        return gold.month_figures(self._months().table.read().where(F.col("n") > 0))
+        return gold.month_figures(self._months().read().where(F.col("n") > 0))
 
-    def _months(self) -> RunningTotals:
-        return RunningTotals.per_month(self.spark, f"{self.folder}/months")
+    def _months(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/months", ["month"])
 
 
 class ClientSummary(StreamJob):
     """The served client summary, with a refresh record that follows each batch."""
 
     def start(self, purchases: DataFrame, clients: DataFrame) -> StreamingQuery:
-        """Follow a stream of clean purchases, for a fixed table of clients."""
-        totals = RunningTotals.per_client(self.spark, f"{self.folder}/totals")
-        served, n_clients = self._served(), clients.count()
+        """Follow a stream of clean purchases, for a fixed table of clients. Only the first batch reads that."""
+        served, n_clients, summary = self._served(), clients.count(), gold.CLIENT_SUMMARY
 
         def handle(batch: DataFrame, batch_no: int) -> None:
-            started = time.monotonic()
-            totals.add(batch_no, gold.client_totals(batch))
-            if served.exists():
-                buyers = materialize(batch.select("client_id").distinct())
-                served.upsert(batch_no, gold.client_figures(clients, totals.table.matching(buyers), "inner"))
-            else:
-                served.upsert(batch_no, gold.client_figures(clients, totals.table.read()))
+            started, totals = time.monotonic(), gold.client_totals(batch)
+            served.upsert(
+                batch_no, summary.changed_rows(served, totals) if served.exists() else summary.rows(clients, totals)
+            )
             load = publish.Load("clients", n_clients, time.monotonic() - started)
             publish.record_loads(self.spark, Target(self.folder), batch_no, [load])
 
@@ -77,7 +72,8 @@ class ClientSummary(StreamJob):
 
     def read(self) -> DataFrame:
         """The client summary."""
-        return self._served().read()
+        rows = self._served().read()
+        return rows.drop(rows.columns[-1])
 
     def refresh_record(self) -> DataFrame:
         """When the latest batch was served, how long that took and how many clients there are."""

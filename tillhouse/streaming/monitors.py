@@ -9,7 +9,7 @@ from tillhouse.operators.outliers import is_within_bounds
 from tillhouse.operators.rules import REASON, AsOf
 from tillhouse.plans import cleaning
 from tillhouse.schemas import LANDED_AT
-from tillhouse.sources.batch_log import BATCH, BatchLog
+from tillhouse.sources.batch_log import BatchLog
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
@@ -76,4 +76,4 @@ class OutlierAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.alerts.read().drop(BATCH)
+        return self.alerts.read()

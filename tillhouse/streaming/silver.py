@@ -39,24 +39,28 @@ class SilverClients(_CleaningJob):
     """The clean clients, unique by id and by email after every batch.
 
     Beside them the job stores the first record of every id, including those that lost their email to another.
-    When a late record frees an email, its next holder is found there.
+    It does so twice, by id and by email, so that each lookup reads only a little. When a late record frees an
+    email, its next holder is found among those claims.
     """
 
     def start(self, raw_clients: DataFrame, as_of: AsOf = LANDED_AT) -> StreamingQuery:
         """Clean a stream of raw client records."""
         first_of_id = KeyedTable(self.spark, f"{self.folder}/first_of_id", ["client_id"])
+        claims = KeyedTable(self.spark, f"{self.folder}/claims", ["email", "client_id"])
         silver = self._silver()
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             arrived = self._first_valid(batch, batch_no, lambda raw: cleaning.screen_clients(raw, as_of), "client_id")
-            first_of_id.merge(batch_no, arrived, lambda rows: keep_first(rows, "client_id", SEQ))
-            if not silver.exists():
-                silver.upsert(batch_no, keep_first(first_of_id.read(), "email", SEQ))
-                return
-            claims = materialize(arrived.select("client_id", "email"))
-            maybe_freed = silver.matching(claims.select("client_id")).select("email")
-            contested = materialize(claims.select("email").union(maybe_freed).distinct())
-            silver.upsert(batch_no, keep_first(first_of_id.matching(contested), "email", SEQ), deleted=contested)
+            firsts = materialize(arrived)
+            before = firsts.limit(0)
+            if first_of_id.exists():
+                before = materialize(first_of_id.matching(firsts.select("client_id")))
+                firsts = materialize(keep_first(firsts.unionByName(before), "client_id", SEQ))
+            contested = materialize(firsts.select("email").union(before.select("email")).distinct())
+            claims.upsert(batch_no, firsts, deleted=before)
+            silver.upsert(batch_no, keep_first(claims.matching(contested), "email", SEQ), deleted=contested)
+            # This goes last: a replay can work out the same changes only while it is as it was.
+            first_of_id.upsert(batch_no, firsts)
 
         return self._for_each_batch(raw_clients, handle)
 
