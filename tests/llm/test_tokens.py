@@ -10,7 +10,8 @@ from tests.llm.support import AWKWARD_TEXTS, byte_vocabulary, plain_ids, prose,
 from tillhouse.llm import storage, tokens
 from tillhouse.llm.batches import chunks
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u2029\u205f\u3000aaZé.,!%İД1'ßΣ\u0301\U0001f4a1", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85  ᠎   　"
+PIECES = [*SPACES, *"aaZé.,!%İД1'ßΣ́\U0001f4a1", "'s", "<|endoftext|>"]
 
 
 def encoded(encoder, texts):

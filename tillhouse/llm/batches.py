@@ -33,8 +33,14 @@ def utf8(column: str) -> Column:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow`, for a function that uses this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and should not hold the executor's memory while it waits.
+        pa.default_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 @functools.cache

@@ -3,6 +3,9 @@
 import functools
 import json
 import os
+import re
+import struct
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +14,28 @@ from tokenizers import Tokenizer
 from tillhouse.llm.storage import open_file
 
 CHUNK_BYTES = 4 << 20
-MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+MAX_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED_WORD = 32
 
-# Steps that treat a text the same whether or not it was cut where white space begins.
+# Steps that treat a text the same whether or not it was cut after its words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 _NEUTRAL_STEPS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
 
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if unicodedata.category(letter) in ("Lu", "Ll")]
+
+_CLOSING_MARKS = "!#$%&)*,.:;?"
+
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xA0, 0xC2))
 
@@ -51,47 +58,48 @@ def load_tokenizer(path: str) -> Tokenizer:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    Texts are cut where white space begins, and the ids of a bounded number of those words are remembered. A
-    tokenizer whose tokens might reach across such a cut is given whole texts instead.
+    Texts are cut after their words, and the ids of a bounded number of words are remembered. A tokenizer whose
+    tokens might reach across such a cut is given whole texts instead.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._by_word = _keeps_words_apart(json.loads(tokenizer.to_str()))
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._remembered: dict[bytes, bytes] = {}
+        self._spelling = _spelling(tokenizer) if self._by_word else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self.vocabulary_size = tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """For each text, given as UTF-8 bytes, its ids and then `end_id`, as unsigned 32-bit integers."""
-        texts = texts.cast(pa.large_binary())
-        _, offsets, data = texts.buffers()
-        text_bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, text_bounds = _buffers(texts.cast(pa.large_binary()))
         word_bounds = _word_bounds(np.frombuffer(data, np.uint8), text_bounds) if self._by_word else text_bounds
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, [None, pa.py_buffer(word_bounds), data])
 
-        encoded = self._ids_of(words)
-        ends = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds[1:])]
-        ids = np.insert(encoded.values.to_numpy(), ends, end_id)
-        return np.split(ids, ends + np.arange(1, len(ends) + 1))[:-1]
-
-    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = [word.decode(errors="replace") for word in numbered.dictionary[known:].to_pylist()]
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._tokenize, calls)])
-        if self._by_word:
-            # Frequent words are met early, so it is the later half that makes room.
-            keep = len(word_ids) if len(word_ids) <= MAX_REMEMBERED_WORDS else MAX_REMEMBERED_WORDS // 2
-            if numbered.dictionary[:keep].nbytes <= 64 * MAX_REMEMBERED_WORDS:
-                self._words, self._word_ids = numbered.dictionary[:keep], word_ids[:keep]
-        return word_ids.take(numbered.indices[known:])
-
-    def _tokenize(self, words: list[str]) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        numbered = words.dictionary_encode()
+        recall = self._remembered.get
+        distinct = [recall(word) or self._ids_of(word) for word in numbered.dictionary.to_numpy(zero_copy_only=False)]
+        ids, id_bounds = _buffers(pa.array(distinct, pa.large_binary()).take(numbered.indices))
+        ends = id_bounds[np.searchsorted(word_bounds, text_bounds[1:])] // 4
+        ended = np.insert(np.frombuffer(ids, "<u4", id_bounds[-1] // 4), ends, end_id)
+        return np.split(ended, ends + np.arange(1, len(ends) + 1))[:-1]
+
+    def _ids_of(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._plain_word.fullmatch(text):
+            # Most of a tokenizer's time goes into tracking offsets on the way to its model.
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            if len(self._remembered) >= MAX_REMEMBERED_WORDS:
+                # Frequent words are met early, so it is the latest that make room.
+                for _ in range(MAX_REMEMBERED_WORDS // 4):
+                    self._remembered.popitem()
+            self._remembered[word] = packed
+        return packed
 
 
 @functools.lru_cache(maxsize=1)
@@ -100,18 +108,42 @@ def encoder(path: str) -> Encoder:
     return Encoder(load_tokenizer(path))
 
 
+def _buffers(values: pa.LargeBinaryArray) -> tuple[pa.Buffer, np.ndarray]:
+    _, offsets, data = values.buffers()
+    return data, np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line feed that surely follows something other than white space."""
+    """Where texts may be cut, beside their own ends.
+
+    That is before a space or line feed that surely follows something other than white space, after such a line
+    feed if a letter comes next, and between a letter and the punctuation that closes its word.
+    """
     first, last = text_bounds[0], text_bounds[-1]
     data = data[first:last]
+    before, at = data[1:-1], data[2:]
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[2:-1] = ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)
-    after_wide = np.flatnonzero(is_bound[2:-1] & (data[1:-1] >= 0x80))
+    is_bound[2:-1] = ((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))
+    after_wide = np.flatnonzero(is_bound[2:-1] & (before >= 0x80))
     is_bound[after_wide + 2] = ~_IN_WIDE_SPACE[data[after_wide]]
+
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_bound[2:-1] |= is_bound[1:-2] & (before == ord("\n")) & is_letter[2:]
+    is_bound[2:-1] |= is_letter[1:-1] & functools.reduce(np.logical_or, (at == ord(mark) for mark in _CLOSING_MARKS))
     is_bound[text_bounds - first] = True
     return np.flatnonzero(is_bound) + first
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for a leading space, and for each letter that stays within its word."""
+
+    def pieces(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    return {ord(each): "".join(pieces(each)) for each in (" ", *_LETTERS) if len(pieces(f"{each}a")) == 1}
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     def steps(stage: str, plural: str) -> list[dict]:
         step = definition[stage]
@@ -122,10 +154,11 @@ def _keeps_words_apart(definition: dict) -> bool:
 
     splitting = steps("pre_tokenizer", "pretokenizers")
     others = steps("normalizer", "normalizers") + splitting[1:]
-    added = definition["added_tokens"]
+    # An added token must neither hold a place to cut nor hide in a plain word.
+    is_unsafe = re.compile(rf"[\s{_CLOSING_MARKS}]|^\w+$").search
     return (
         bool(splitting)
         and is_among(splitting[0], _WORD_SPLITTERS)
         and all(is_among(step, _NEUTRAL_STEPS) for step in others)
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token["rstrip"] or is_unsafe(token["content"]) for token in definition["added_tokens"])
     )
