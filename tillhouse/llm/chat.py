@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Encoding, Tokenizer
@@ -22,6 +22,7 @@ from tokenizers import Encoding, Tokenizer
 from tillhouse.llm.batches import Batches, chunks, map_batches, rows_of, text_or_empty, to_batches
 from tillhouse.llm.tokens import CHUNK_BYTES, load_tokenizer
 
+SECTION_TURNS = 4_096
 PART_CHARS = 1 << 20
 
 Turn = tuple[str, str]
@@ -29,6 +30,7 @@ Turn = tuple[str, str]
 _FORMATTED = pa.schema(
     [
         ("conv_id", pa.int64()),
+        ("section", pa.int64()),
         ("part", pa.int32()),
         ("text", pa.string()),
         ("input_ids", pa.list_(pa.int32())),
@@ -105,39 +107,51 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Collection[str] = ("assistant",),
     train_end_marker: bool = True,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part`, `text`, `input_ids` and `loss_mask`.
+    """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `text`, `input_ids` and `loss_mask`.
 
-    The mask covers the texts of the trained roles and, unless told otherwise, the markers that end them. A
-    conversation is one row, with `part` 0. Only one of over `part_chars` characters goes on, after a whole turn,
-    in further rows, which follow it directly and join up to the same text and ids. So a task never holds more
-    than that, however many turns a conversation has.
+    The mask covers the texts of the trained roles and, unless told otherwise, the markers that end them. An
+    ordinary conversation is one row, whose `section` and `part` are 0. A huge one is spread over tasks, in
+    sections of `section_turns` turn numbers, and a section of over `part_chars` characters goes on, after a whole
+    turn, in parts that follow it directly. Markers are tokens of their own, so the rows of a conversation join up
+    to the same text and ids as if it were one.
 
     A null role or text counts as empty. Turns are ordered by number, null last, then by role and text; repeated
     rows are all kept. Rows with a null `conv_id` are one conversation. Other columns are ignored.
     """
+    reach = len(template.end) if train_end_marker else 0
+
+    def encode(part: list[Turn]) -> tuple[str, np.ndarray, np.ndarray]:
+        tokenizer, safe_template = chat_tokenizer(tokenizer_path, template)
+        text, spans = safe_template.render(part)
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        trained = [(start, end + reach) for (role, _), (start, end) in zip(part, spans) if role in trained_roles]
+        return text, np.array(encoding.ids, np.int32), loss_mask(encoding, trained)
 
     def formatted(batches: Batches) -> Iterator[tuple]:
         rows = itertools.chain.from_iterable(map(rows_of, chunks(batches, "text", CHUNK_BYTES)))
-        for conv_id, conversation in itertools.groupby(rows, itemgetter(0)):
-            tokenizer, safe_template = chat_tokenizer(tokenizer_path, template)
-            reach = len(template.end) if train_end_marker else 0
-            for number, part in enumerate(_parts((row[1:] for row in conversation), part_chars)):
-                text, spans = safe_template.render(part)
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                trained = [(start, end + reach) for (role, _), (start, end) in zip(part, spans) if role in trained_roles]
-                yield conv_id, number, text, np.array(encoding.ids, np.int32), loss_mask(encoding, trained)
+        for place, section in itertools.groupby(rows, itemgetter(0, 1)):
+            for number, part in enumerate(_parts((row[2:] for row in section), part_chars)):
+                yield *place, number, *encode(part)
 
     def format_partition(batches: Batches) -> Batches:
-        return to_batches(formatted(batches), _FORMATTED, lambda row: len(row[2]) + 5 * len(row[3]))
+        return to_batches(formatted(batches), _FORMATTED, lambda row: len(row[3]) + 5 * len(row[4]))
 
     readable = [F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")]
-    together = turns.select("conv_id", "turn", *readable).repartition("conv_id")
-    in_order = together.sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+    sections = turns.select("conv_id", section_of_turn(section_turns), "turn", *readable)
+    together = sections.repartition("conv_id", "section")
+    in_order = together.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     return map_batches(in_order.drop("turn"), format_partition, from_arrow_schema(_FORMATTED))
 
 
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    """The `section` that a `turn` number falls in. Turns without a number make up the last."""
+    from_first = F.col("turn") - F.pmod("turn", F.lit(section_turns))
+    return F.coalesce(F.call_function("div", from_first, F.lit(section_turns)), F.lit(2**63 - 1)).alias("section")
+
+
 def loss_mask(encoding: Encoding, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     """Mark the tokens that overlap any of some ascending character spans."""
     places = range(len(encoding))

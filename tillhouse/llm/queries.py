@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,7 +17,8 @@ from tillhouse.llm.quality import QualityClassifier
 from tillhouse.llm.tokens import vocabulary_path
 from tillhouse.llm.toxicity import SubwordClassifier
 from tillhouse.llm.training import in_fold
-from tillhouse.sources.scratch import new_folder
+from tillhouse.operators.joins import lookup_join
+from tillhouse.sources.scratch import materialize, new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -49,7 +50,7 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def conversation_digests(turns: DataFrame, **options) -> DataFrame:
+def conversation_digests(turns: DataFrame, section_turns: int = chat.SECTION_TURNS, **options) -> DataFrame:
     """Format conversations, and prove from the output alone that no turn was altered and the mask is exact.
 
     `turns_sha256` covers the turns as parsed back from the formatted text, each as role, line feed, text, line
@@ -59,7 +60,7 @@ def conversation_digests(turns: DataFrame, **options) -> DataFrame:
 
     def parts(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            for conv_id, _, text, ids, mask in zip(*batch.columns):
+            for conv_id, _, _, text, ids, mask in zip(*batch.columns):
                 yield conv_id.as_py(), text.as_py(), len(ids), ids.values.filter(mask.values).to_numpy().tolist()
 
     def digests(batches: Batches) -> Iterator[tuple]:
@@ -79,7 +80,15 @@ def conversation_digests(turns: DataFrame, **options) -> DataFrame:
     def digest_partition(batches: Batches) -> Batches:
         return to_batches(digests(batches), _CONVERSATION_DIGEST, lambda row: 0)
 
-    formatted = chat.format_conversations(turns, path, template=template, train_end_marker=False, **options)
+    # A digest takes a conversation in order, so those that were formatted in several tasks are brought together.
+    keyed = turns.select("conv_id", "turn", "role", "text", F.concat_ws("", "conv_id").alias("key"))
+    spread = materialize(keyed.where(chat.section_of_turn(section_turns) != 0).select("key").distinct())
+    options |= {"template": template, "train_end_marker": False, "section_turns": section_turns}
+    whole, sections = (
+        chat.format_conversations(lookup_join(keyed, spread, ["key"], how, spread_by="turn"), path, **options)
+        for how in ("left_anti", "left_semi")
+    )
+    formatted = whole.union(sections.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"))
     return map_batches(formatted, digest_partition, from_arrow_schema(_CONVERSATION_DIGEST))
 
 
@@ -87,7 +96,7 @@ def pieces_of_windows(docs: DataFrame) -> DataFrame:
     """Pack documents into windows of 2048 ids, and list the pieces with a checksum of their ids as packed."""
     windows = packing.pack_documents(docs, vocabulary_path(WORD_VOCABULARY), capacity=2048, end_id=1, max_piece=512)
 
-    def with_checksum(piece):
+    def with_checksum(piece: Column) -> Column:
         ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
         return piece.withField("ids_crc32", F.crc32(ids))
 
