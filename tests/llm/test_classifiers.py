@@ -74,7 +74,7 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample_tables,
     queries.load(spark, sample_tables, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     bare = queries.load(spark, sample_tables, "documents").select("doc_id", "text")
     bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    first, second = (np.array(sorted_rows(job(spark, folder), "doc_id", "score")) for folder in (sample_tables, tmp_path))
+    first, second = (sorted_rows(job(spark, folder), "doc_id", "score") for folder in (sample_tables, tmp_path))
     np.testing.assert_allclose(first, second, atol=1e-6)
 
 
@@ -162,6 +162,10 @@ def test_compiled_rules_score_as_the_fitted_ones_and_find_a_conjunction(spark):
     assert "x > 0.5" in str(model) or "x > 0.49" in str(model)
 
 
+def test_equal_rows_with_both_labels_give_no_rule():
+    assert RuleEnsemble.fit({"x": np.ones(4)}, np.array([0, 1, 0, 1])) == RuleEnsemble(0.0, {})
+
+
 def test_good_rows_are_kept_whole_in_one_scan(spark, junk_model, sample_tables):
     good = prose("good", 80)
     docs = documents(spark, [(1, good), (1, good), (None, good), (2, good.upper()), (3, "buy " * 80)])

@@ -72,13 +72,14 @@ class RuleEnsemble:
     ) -> "RuleEnsemble":
         """Fit to labels of 0 and 1. A rule is kept only if it mends about `penalty` rows' worth of error.
 
-        Without both labels there are no rules, and the probability is the smoothed share of label 1.
+        If nothing tells the labels apart there are no rules, and the probability is the smoothed share of label 1.
         """
         prior = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-        if len(np.unique(labels)) < 2:
+        proposed = list(_boost(values, labels, prior, trees, depth, seed)) if len(np.unique(labels)) == 2 else []
+        if not proposed:
             return cls(prior, {})
         # Of rules that pick the same rows, the shortest stands for all.
-        proposed = sorted(_boost(values, labels, prior, trees, depth, seed), key=lambda rule: -len(rule.conditions))
+        proposed.sort(key=lambda rule: -len(rule.conditions))
         rules = list({np.packbits(rule.holds(values)).tobytes(): rule for rule in proposed}.values())
         intercept, weights = lasso_logistic(np.column_stack([rule.holds(values) for rule in rules]), labels, penalty)
         return cls(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
