@@ -33,7 +33,8 @@ def recall_of(result, matrix, query_ids, count):
 def test_recall_on_the_sample_embeddings(spark, large_sample_tables):
     embeddings = queries.load(spark, large_sample_tables, "embeddings").orderBy("vec_id").collect()
     matrix = np.array([row.embedding for row in embeddings])
-    assert recall_of(queries.nearest_embeddings(spark, large_sample_tables), matrix, range(0, len(matrix), 20), 20) > 0.97
+    result = queries.nearest_embeddings(spark, large_sample_tables)
+    assert recall_of(result, matrix, range(0, len(matrix), 20), 20) > 0.97
 
 
 @pytest.mark.parametrize("length", [3, 24, 300])
@@ -50,10 +51,17 @@ def test_most_vectors_are_never_verified(monkeypatch):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     verified, best = set(), neighbours._best
     monkeypatch.setattr(neighbours, "_best", lambda ids, *rest: verified.update(ids) or best(ids, *rest))
-    CollisionIndex(np.arange(20_000), matrix, neighbours.PROJECTIONS, 1.5, 0).search(matrix[0], 0, 10)
+    CollisionIndex(np.arange(20_000), matrix, 10, neighbours.PROJECTIONS, 1.5, 0).search(matrix[0], 0)
     assert 10 <= len(verified) < 0.05 * len(matrix)
 
 
+@pytest.mark.parametrize("n_sets", [1, 2, 3, 100, 128, 300])
+def test_members_of_bit_sets_are_counted_exactly(n_sets):
+    members = np.random.default_rng(0).random((n_sets, 128)) < np.linspace(0, 1, 128)
+    counts = neighbours._count_members(np.packbits(members, axis=1).view(np.uint64))
+    assert counts.tolist() == members.sum(axis=0).tolist()
+
+
 def test_ties_unusable_vectors_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(5, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (6, [-2.0, 1.0]), (7, [1.0, 0.0, 0.0])]

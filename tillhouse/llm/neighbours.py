@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.batches import ship_library
+from tillhouse.llm.batches import ship_library, to_batches
 
 PROJECTIONS = 128
 SHARD_ROWS = 32_768
@@ -28,68 +29,77 @@ TILE_COMPONENTS = 8_000_000
 # Half a window, in standard deviations of the projection of a vector that lies at the search radius.
 _HALF_WIDTH = 1.0
 _GROWTH = math.sqrt(2)
+_PAGES = 128
+_RADIUS_SAMPLE = 16
 _MIN_BLOCK_ROWS = 64
 
-_FOUND = "query_id long, vec_id array<long>, score array<double>"
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.list_(pa.int64())), ("score", pa.list_(pa.float64()))])
 
 
 class CollisionIndex:
-    """Sorted projections of some vectors of one length.
+    """Sorted projections of some vectors of one length, to be searched for `count` neighbours at a time.
 
     One more coordinate brings all vectors to the same norm, so that the largest product is the least distance.
+    Each sorted array is cut into pages, and holds for every page the set of vectors before it, as bits. A window
+    of whole pages is then the difference of two sets, and collisions are counted for 64 vectors at once.
+
     `slack` lowers the collision threshold, in standard deviations: more of it verifies more and misses fewer.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, slack: float, seed: int):
-        self._ids, self._vectors = ids, vectors
-        self._scale = np.abs(vectors).max()
-        norms = np.linalg.norm(vectors / self._scale, axis=1)
-        self._scale *= norms.max()
-        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / norms.max()) ** 2)])
-        self._first_radius = max(math.sqrt(2 * lifted.var(axis=0).sum()) / 16, 1e-3)
-
-        self._directions = _directions(projections, lifted.shape[1], seed)
-        projected = self._directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        # The sorted arrays are laid end to end, each shifted clear of the one before, to be searched in one call.
-        self._reach = math.sqrt(lifted.shape[1]) + 1
-        self._shifts = 2 * self._reach * np.arange(projections)
-        self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel()
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, count: int, projections: int, slack: float, seed: int):
+        self._ids, self._vectors, self._count = ids, vectors, count
+        norms = np.linalg.norm(vectors, axis=1)
+        self._scale = norms.max()
+        lift = np.sqrt(1 - (norms / self._scale) ** 2)
+        directions = _directions(projections, vectors.shape[1] + 1, seed)
+        self._directions = directions[:, :-1]
+
+        page_of_rank = np.arange(len(ids)) * _PAGES // len(ids)
+        page_starts = page_of_rank.searchsorted(np.arange(_PAGES)).clip(max=len(ids) - 1)
+        page_of, pages = np.empty(len(ids), np.uint8), np.arange(_PAGES + 1, dtype=np.uint8)
+        self._first_values = np.empty((projections, _PAGES))
+        self._before = np.zeros((projections, _PAGES + 1, math.ceil(len(ids) / 64)), np.uint64)
+        for line, projected in enumerate(self._directions @ vectors.T):
+            values = projected / self._scale + directions[line, -1] * lift
+            order = np.argsort(values)
+            page_of[order], self._first_values[line] = page_of_rank, values[order[page_starts]]
+            sets = np.packbits(page_of < pages[:, None], axis=1)
+            self._before[line].view(np.uint8)[:, : sets.shape[1]] = sets
 
         chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
-        self._threshold = max(1, projections * chance - slack * math.sqrt(projections * chance * (1 - chance)))
-
-    def search(self, query: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        expected = projections * chance
+        self._threshold = max(1, math.ceil(expected - slack * math.sqrt(expected * (1 - chance))))
+        # Searches begin at the radius that a few of the vectors would need themselves. That only saves steps.
+        sample = vectors[:: math.ceil(len(ids) / _RADIUS_SAMPLE)]
+        needed = [self._distance(each, np.sort(vectors @ each)[-min(count + 1, len(ids))]) for each in sample]
+        self._first_radius = max(np.median(needed), 1e-3)
+
+    def search(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact products of a query's best vectors, but for those with its own id."""
-        peak = np.abs(query).max()
-        norm = np.linalg.norm(query / peak) * peak
-        centres = self._directions[:, :-1] @ (query / norm)
-        lows = highs = self._places(centres)
-        collisions = np.zeros(len(self._ids), np.int64)
+        centres, radius = self._directions @ query / np.linalg.norm(query), self._first_radius
         unverified = self._ids != own_id
         ids, scores = self._ids[:0], np.empty(0)
-
-        radius = self._first_radius
         while unverified.any():
-            wider_lows, wider_highs = (self._places(centres + side * _HALF_WIDTH * radius) for side in (-1, 1))
-            added = [self._rows[start:stop] for start, stop in zip(wider_lows + highs, lows + wider_highs)]
-            collisions += np.bincount(np.concatenate(added), minlength=len(collisions))
-            lows, highs = wider_lows, wider_highs
-
-            frequent = np.flatnonzero((collisions >= self._threshold) & unverified)
+            frequent = np.flatnonzero((self.collisions(centres, _HALF_WIDTH * radius) >= self._threshold) & unverified)
             unverified[frequent] = False
-            products = (self._vectors[frequent] * query).sum(axis=1)
-            ids, scores = _best(np.append(ids, self._ids[frequent]), np.append(scores, products), count)
-
-            worst = math.sqrt(max(0, 2 - 2 * scores[-1] / norm / self._scale)) if len(ids) == count else math.inf
+            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+            products = np.einsum("ij,j->i", self._vectors.take(frequent, axis=0), query)
+            ids, scores = _best(np.append(ids, self._ids[frequent]), np.append(scores, products), self._count)
+            worst = self._distance(query, scores[-1]) if len(ids) == self._count else math.inf
             if worst <= radius:
                 break
             radius = min(radius * _GROWTH, worst)
         return ids, scores
 
-    def _places(self, values: np.ndarray) -> list[int]:
-        return self._sorted.searchsorted(values.clip(-self._reach, self._reach) + self._shifts).tolist()
+    def collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """For each vector, in how many of the windows around some centres it lies."""
+        lines = np.arange(len(centres))
+        first = np.maximum((self._first_values < (centres - half_width)[:, None]).sum(axis=1) - 1, 0)
+        stop = (self._first_values <= (centres + half_width)[:, None]).sum(axis=1)
+        return _count_members(self._before[lines, stop] ^ self._before[lines, first])[: len(self._ids)]
+
+    def _distance(self, query: np.ndarray, product: float) -> float:
+        return math.sqrt(max(0, 2 - 2 * product / np.linalg.norm(query) / self._scale))
 
 
 def nearest_by_inner_product(
@@ -132,14 +142,13 @@ def nearest_by_inner_product(
     )
 
     def search(tile: pa.Table) -> pa.Table:
-        found = list(_search_tile(tile, count, projections, slack, seed))
-        types = {"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
-        return pa.table({name: pa.array([row[i] for row in found], kind) for i, (name, kind) in enumerate(types.items())})
+        found = _search_tile(tile, count, projections, slack, seed)
+        return pa.Table.from_batches(list(to_batches(found, _FOUND, lambda row: 16 * count)), _FOUND)
 
     ship_library(spark)
     one_task_each = tiles.withColumn("length", F.size("embedding")).repartitionById(n_shards * n_blocks, "tile")
-    found = one_task_each.groupBy("tile", "length").applyInArrow(search, _FOUND).repartition("query_id")
-    pairs = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+    found = one_task_each.groupBy("tile", "length").applyInArrow(search, from_arrow_schema(_FOUND))
+    pairs = found.repartition("query_id").select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
@@ -161,13 +170,35 @@ def _search_tile(tile: pa.Table, count: int, projections: int, slack: float, see
 
     shard, block = tile.filter(pc.invert(tile["is_query"])), tile.filter(tile["is_query"])
     if len(shard) and len(block):
-        index = CollisionIndex(*arrays(shard.sort_by("vec_id")), projections, slack, seed)
+        index = CollisionIndex(*arrays(shard.sort_by("vec_id")), count, projections, slack, seed)
         for query_id, query in zip(*arrays(block)):
-            yield query_id, *index.search(query, query_id, count)
+            yield query_id, *index.search(query, query_id)
+
+
+def _count_members(sets: np.ndarray) -> np.ndarray:
+    """For each bit, how many of some bit sets have it.
+
+    Three sets add up to one of the same weight and a carry of twice that, until one is left for each binary digit.
+    """
+    counts, weight = np.zeros(64 * sets.shape[1], np.min_scalar_type(2 * len(sets))), 1
+    while len(sets):
+        carries = [sets[:0]]
+        while len(sets) > 1:
+            third = max(len(sets) // 3, 1)
+            one, two, three = sets[:third], sets[third : 2 * third], sets[2 * third : 3 * third] if len(sets) > 2 else 0
+            either = one ^ two
+            carries.append(one & two | either & three)
+            sets = np.concatenate([either ^ three, sets[3 * third :]])
+        counts += np.unpackbits(sets[0].view(np.uint8)) * counts.dtype.type(weight)
+        sets, weight = np.concatenate(carries), 2 * weight
+    return counts
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` best distinct ids, each with its best score."""
+    leading = scores >= np.partition(scores, -count)[-count] if len(ids) > count else slice(None)
+    if len(set(ids[leading].tolist())) >= count:
+        ids, scores = ids[leading], scores[leading]
     order = np.lexsort((ids, -scores))
     best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
     return ids[best], scores[best]
