@@ -17,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def corpus():
-    cased = [(1000, "Same Text É"), (1001, "sAME tEXT É"), (1002, "same text é"), (1003, "same text É "), (None, "LAST")]
+    cased = [*enumerate(["Same Text É", "sAME tEXT É", "same text é", "same text É "], 1000), (None, "LAST")]
     copies = [(2000 + index, "A third of all rows") for index in range(200)]
     return [*awkward_documents(), *cased, *copies, *((3000 + index, prose(index, 3)) for index in range(350))]
 
@@ -26,7 +26,11 @@ def groups_of(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups["".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")].append((doc_id, text))
-    return {text: (max(rows, key=lambda row: -math.inf if row[0] is None else row[0]), rows) for text, rows in groups.items()}
+    return {text: (max(members, key=id_order), members) for text, members in groups.items()}
+
+
+def id_order(row):
+    return -math.inf if row[0] is None else row[0]
 
 
 def expected_groups(rows):

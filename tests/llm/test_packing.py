@@ -36,8 +36,8 @@ def test_every_item_lies_in_one_window_within_capacity(lengths):
 @pytest.mark.parametrize("max_piece", [None, 16])
 def test_the_windows_hold_the_ids_of_every_row(spark, max_piece):
     rows = awkward_documents()
-    packed = packing.pack_documents(documents(spark, rows), word_vocabulary(), capacity=64, end_id=1, max_piece=max_piece)
-    windows = packed.collect()
+    docs = documents(spark, rows)
+    windows = packing.pack_documents(docs, word_vocabulary(), capacity=64, end_id=1, max_piece=max_piece).collect()
     found = Counter()
     for _, ids, pieces in windows:
         ids = unpack(ids)

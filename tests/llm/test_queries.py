@@ -44,7 +44,8 @@ def test_stored_tokens(spark, sample_tables, texts):
 def test_packed_pieces_cover_every_document_with_little_padding(spark, sample_tables, texts):
     encoded = dict(zip(texts, plain_ids(word_vocabulary(), texts.values(), 1)))
     covered, filled = defaultdict(int), defaultdict(int)
-    for doc_id, start, length, crc, doc_tokens, sequence_id, _ in sorted_rows(queries.packed_pieces(spark, sample_tables)):
+    pieces = sorted_rows(queries.packed_pieces(spark, sample_tables))
+    for doc_id, start, length, crc, doc_tokens, sequence_id, _ in pieces:
         ids = encoded[doc_id]
         assert (start, crc, doc_tokens) == (covered[doc_id], checksum(ids[start : start + length]), len(ids))
         covered[doc_id] += length

@@ -44,7 +44,8 @@ def test_a_damaged_frame_is_refused_and_spoils_no_other():
 
 
 @pytest.mark.parametrize(
-    "damage", [lambda data: data[:-1], lambda data: data[1:], lambda data: b"", lambda data: data.replace(b"note", b"nope")]
+    "damage",
+    [lambda data: data[:-1], lambda data: data[1:], lambda data: b"", lambda data: data.replace(b"note", b"nope")],
 )
 def test_a_cut_off_or_altered_file_is_refused(damage):
     with pytest.raises(CorruptFileError):

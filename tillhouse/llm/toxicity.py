@@ -206,7 +206,8 @@ def _gather_bags(sample: DataFrame, buckets: np.ndarray) -> tuple[Bags, np.ndarr
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             bags = vocabulary.bags(chunk["text"])
             bounds = np.append(bags.starts, len(bags.rows)).astype(np.int32)
-            rows, counts = (pa.ListArray.from_arrays(bounds, each.astype(np.int32)) for each in (bags.rows, bags.counts))
+            rows = pa.ListArray.from_arrays(bounds, bags.rows.astype(np.int32))
+            counts = pa.ListArray.from_arrays(bounds, bags.counts.astype(np.int32))
             yield chunk.drop_columns("text").append_column("rows", rows).append_column("counts", counts)
 
     schema = f"{sample.drop('text').schema.toDDL()}, rows array<int>, counts array<int>"

@@ -174,7 +174,7 @@ def normalise_archives(archives: DataFrame, folder: str, *, level: int = 6) -> D
             count, error = _normalise(source, path, level)
             yield pa.record_batch([[source], [path], [count], [error]], _NORMALISED)
 
-    sources = archives.select("path").dropna().repartition(shuffle_partitions(spark), "path").distinct()
+    sources = archives.select("path").dropna().distinct().repartition(shuffle_partitions(spark))
     return materialize(map_batches(sources, normalise, from_arrow_schema(_NORMALISED)))
 
 
