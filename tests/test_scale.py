@@ -56,6 +56,7 @@ def test_the_history_of_a_client_who_bought_everything_at_once_is_spread(spark,
         F.lit(1.0).alias("amount"),
     )
     history = clients.purchase_history(materialize(purchases))
+    assert "Broadcast" not in physical_plan(history)
     assert largest_task_share(history.where(F.col("running_total") == F.col("purchase_no"))) < 2 / PARTITIONS
 
 
@@ -98,4 +99,4 @@ def test_scans_read_only_what_is_needed(spark, sample_tables):
     assert "ReadSchema: struct<amount:double,product:string>" in final_plan(gold.product_stats(purchases))
     summary = materialize(gold.client_summary(accounts, purchases))
     assert "EqualTo(client_id,1)" in final_plan(serving.look_up(summary, "client_id", 1))
-    assert "EqualTo(country,UK)" in final_plan(serving.search_clients(summary, country="UK"))
+    assert "EqualTo(country,UK)" in physical_plan(serving.search_clients(summary, country="UK"))

@@ -157,9 +157,9 @@ def ordered_window(
     more than once, so it should be a stored table or a cheap projection of one. Giving `n_rows` saves a scan.
     """
     slicing = Slicing.of(df, [*partition_by, *order_by], n_rows)
-    sliced = slicing.label(df)
+    sliced, n_slices = slicing.label(df), len(slicing.cuts) + 1
     rows = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-    one_task_each = sliced.repartitionById(len(slicing.cuts) + 1, SLICE)
+    one_task_each = sliced.repartitionById(n_slices, SLICE)
     partial = one_task_each.withColumns({name: measure.within(rows) for name, measure in measures.items()})
 
     carries = _carries(sliced, slicing, partition_by, measures)
@@ -167,8 +167,11 @@ def ordered_window(
     carry_bytes = 2 * sum(len(cut) + _BYTES_PER_MEASURE * len(measures) for cut in slicing.cuts)
     if carry_bytes <= broadcast_limit(df.sparkSession):
         carries = F.broadcast(carries)
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*partition_by, SLICE)]
-    return partial.join(carries, same_slice, "left").select(
+    else:
+        carries = carries.repartitionById(n_slices, "_of_slice").hint("shuffle_hash")
+    # Only the slice is a join key, since any other would have the rows shuffled again.
+    in_group = F.array_contains(F.array("_of_group"), F.struct(*partition_by, SLICE))
+    return partial.join(carries, (F.col(SLICE) == F.col("_of_slice")) & in_group, "left").select(
         *columns_of(df),
         *[measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, measure in measures.items()],
     )
@@ -205,7 +208,8 @@ def _carries(
     )
     slices = Window.partitionBy(*partition_by).orderBy(SLICE)
     return summaries.select(
-        *[F.col(name).alias(f"_of_{name}") for name in (*partition_by, SLICE)],
+        F.col(SLICE).alias("_of_slice"),
+        F.struct(*partition_by, SLICE).alias("_of_group"),
         *[measure.carry(F.col(name), slices).alias(f"_carry_{name}") for name, measure in measures.items()],
     )
 
