@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import finite
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import HotKeys, lookup_join, measured
 from tillhouse.operators.rules import REASON
 from tillhouse.plans.cleaning import screen_deliveries
 from tillhouse.schemas import PURCHASE_COLUMNS
@@ -55,10 +55,11 @@ class AmountModel:
             histogram.groupBy("product").agg(quartiles[1].alias("level"), believed_spread.alias("spread"))
         )
 
-        rows = lookup_join(_with_season(purchases), products, ["product"], spread_by="purchase_id")
+        dated = _with_season(purchases)
+        rows = lookup_join(dated, products, ["product"], spread_by="purchase_id")
         residual = F.log("amount") - F.col("level")
         seasons = materialize(rows.groupBy("season").agg(_effect(residual).alias("season_effect")))
-        rows = lookup_join(rows, seasons, ["season"], spread_by="purchase_id")
+        rows = lookup_join(rows, seasons, ["season"], spread_by="purchase_id", hot=HotKeys(dated, ["season"]))
         client_effect = _effect(residual - F.col("season_effect")).alias("client_effect")
         return cls(level, spread, products, seasons, materialize(rows.groupBy("client_id").agg(client_effect)))
 
@@ -68,9 +69,9 @@ class AmountModel:
         An unseen product is judged against the whole shop, and an unseen client has no effect. An amount that
         is not a positive number has no score.
         """
-        rows = _with_season(records)
+        rows = dated = _with_season(records)
         for table, key in ((self.products, "product"), (self.seasons, "season"), (self.clients, "client_id")):
-            rows = lookup_join(rows, table, [key], "left", spread_by=spread_by)
+            rows = lookup_join(rows, table, [key], "left", spread_by=spread_by, hot=HotKeys(dated, [key]))
         effects = [F.coalesce(name, F.lit(0.0)) for name in ("season_effect", "client_effect")]
         expected = F.coalesce("level", F.lit(self.level)) + effects[0] + effects[1]
         distance = F.abs(F.log(finite(F.col("amount"))) - expected) / F.coalesce("spread", F.lit(self.spread))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_amount
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import HotKeys, lookup_join
 from tillhouse.operators.quantiles import approximate_percentiles, rank_values, value_at
 from tillhouse.sources.scratch import materialize
 
@@ -67,16 +67,18 @@ def trim_until_stable(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
     ranks = materialize(rank_values(df, column, by).withColumnRenamed("n", "n_initial"))
     value, copies, rank = F.col("value"), F.col("copies"), F.col("last_rank") - F.col("skipped")
     run = [*by, "n_initial", "skipped"]
+    hot = HotKeys(ranks, by)
 
-    def remaining(runs: DataFrame) -> DataFrame:
-        """The values in runs of `n` ranks that follow `skipped` ones, ranked from 1 again."""
-        joined = lookup_join(ranks.drop("n_initial"), runs, by, spread_by="value")
-        return joined.where(rank.between(1, F.col("n"))).withColumn("last_rank", rank)
+    def in_runs(values: DataFrame, runs: DataFrame) -> DataFrame:
+        """The values in runs of `n` ranks that follow `skipped` ones."""
+        joined = lookup_join(values.select(*by, value, copies, "last_rank"), runs, by, spread_by="value", hot=hot)
+        return joined.where(rank.between(1, F.col("n")))
 
     settled = []
     unsettled = ranks.withColumns({"skipped": F.lit(0).cast("long"), "n": F.col("n_initial")})
     while True:
-        kept = remaining(materialize(exact_bounds(unsettled, run))).where(is_within_bounds(value))
+        bounds = materialize(exact_bounds(unsettled.withColumn("last_rank", rank), run))
+        kept = in_runs(unsettled, bounds).withColumn("last_rank", rank).where(is_within_bounds(value))
         outcome = materialize(
             kept.groupBy(*run, "n", "lower_bound", "upper_bound").agg(
                 F.min(F.col("last_rank") - copies).alias("removed_below"),
@@ -90,7 +92,8 @@ def trim_until_stable(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
             result = reduce(DataFrame.unionByName, settled)
             return result.select(*by, "n_initial", "n_kept", "passes", "lower_bound", "upper_bound", "kept_total")
         skipped = (F.col("skipped") + F.col("removed_below")).alias("skipped")
-        unsettled = remaining(trimmed.select(*by, "n_initial", skipped, F.col("n_kept").alias("n")))
+        runs = trimmed.select(*by, "n_initial", skipped, F.col("n_kept").alias("n"))
+        unsettled = materialize(in_runs(unsettled, runs))
 
 
 def _with_bounds(

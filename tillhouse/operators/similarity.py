@@ -50,7 +50,7 @@ def _distinct_neighbours(texts: DataFrame) -> DataFrame:
     left, right = (gaps.select("frame", F.col("text").alias(side)) for side in ("left", "right"))
     # Frames are hashed, so the distance is confirmed.
     is_pair = (F.col("left") < F.col("right")) & (F.levenshtein("left", "right", 1) == 1)
-    return left.join(right, "frame").where(is_pair).select("left", "right").distinct()
+    return lookup_join(left, right, ["frame"], spread_by="left").where(is_pair).select("left", "right").distinct()
 
 
 def _shared_parts(gaps: DataFrame, parts: int) -> DataFrame:
