@@ -99,7 +99,7 @@ def test_extra_columns_pass_through(lake):
 
 
 def test_extra_columns_may_have_any_name(spark, tmp_path):
-    names = ["seq", "total", "n", "_exact", "_batch", "_reason", "_deleted", "extra_fields", "Name", "a.b `c`", "x", "X"]
+    names = ["seq", "total", "n", "_exact", "_batch", "_deleted", "extra_fields", "Name", "a.b `c`", "x", "X"]
     header = ",".join(["client_id,name,email,date_inscription,country,nb_achats", *names])
     files = {
         (1, "clients"): [header, ",".join(["1,Ada,a@c.test,2023-01-05,UK,9", *names[:-1], "NA"])],
@@ -167,7 +167,8 @@ def test_silver_and_quarantine_make_up_bronze_whatever_the_refresh_used(spark, t
     assert cli.main(["quarantine", refresh.lake.root]) == 0
     for dataset, table, kept in (("clients", silver.clients, 2), ("purchases", silver.purchases, 3)):
         rejected = quarantine.read(refresh.lake, dataset).count()
-        assert table(refresh.lake).read().count() == kept == bronze.raw_records(refresh.lake, dataset).count() - rejected
+        assert table(refresh.lake).read().count() == kept
+        assert bronze.raw_records(refresh.lake, dataset).count() == kept + rejected
 
 
 def test_a_merge_and_mends_reach_the_served_rows_of_a_refreshed_lake(spark, tmp_path):

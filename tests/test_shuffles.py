@@ -36,8 +36,10 @@ def task_ends(spark):
         for line in events:
             if line.startswith(b'{"Event":"SparkListenerJobStart"') and group.encode() in line:
                 stages.update(json.loads(line)["Stage IDs"])
-            elif line.startswith(b'{"Event":"SparkListenerTaskEnd"') and (end := json.loads(line))["Stage ID"] in stages:
-                ends[end["Stage ID"]].append(end)
+            elif line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+                end = json.loads(line)
+                if end["Stage ID"] in stages:
+                    ends[end["Stage ID"]].append(end)
 
 
 def rows_written(task):
@@ -64,7 +66,9 @@ def test_purchases_are_deduplicated_in_one_shuffle(spark, large_sample_tables, j
     assert sum(sum(map(rows_written, tasks)) > n_rows / 2 for tasks in stages.values()) == large_shuffles
 
 
-@pytest.mark.parametrize(("job", "key"), [(cleaning.clean_clients, "client_id"), (cleaning.clean_purchases, "purchase_id")])
+@pytest.mark.parametrize(
+    ("job", "key"), [(cleaning.clean_clients, "client_id"), (cleaning.clean_purchases, "purchase_id")]
+)
 def test_that_shuffle_also_sorts_the_table_across_its_files(spark, sample_tables, job, key):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = job(spark, sample_tables)
@@ -85,8 +89,8 @@ def test_searches_are_counted_without_pairing_clients_and_filters(spark):
 def test_a_task_scores_one_tile_of_a_large_catalogue(spark):
     owner, item = (F.col("id") % 2000).alias("client"), (F.col("id") % 10_000).alias("product")
     baskets = replace(Baskets.of(spark.range(10_000).select(owner, item), "client", "product"), n_buckets=2)
-    source, target = (F.col("id") % 9_973).cast("int").alias("source"), (F.col("id") % 10_000).cast("int").alias("target")
-    best = baskets.best_unowned(spark.range(200_000).select(source, target, F.lit(1.0).alias("weight")), 1)
+    weights = spark.range(200_000).selectExpr("int(id % 9973) AS source", "int(id % 10000) AS target", "1D AS weight")
+    best = baskets.best_unowned(weights, 1)
     with task_ends(spark) as stages:
         best.write.format("noop").mode("overwrite").save()
     scoring = stages[max(stages)]

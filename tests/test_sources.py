@@ -196,7 +196,8 @@ class TestKeyedTable:
         table = KeyedTable(spark, str(tmp_path), ["email", "id"])
         table.upsert(0, spark.range(300_000).select(F.format_string("u%d", F.col("id") % 150_000).alias("email"), "id"))
         wanted = frame(spark, [(f"u{15_000 * step}",) for step in range(10)], "email string")
-        table.upsert(1, wanted.withColumn("id", F.lit(-1)), deleted=frame(spark, [("u0", 0)], "email string, id bigint"))
+        gone = frame(spark, [("u0", 0)], "email string, id bigint")
+        table.upsert(1, wanted.withColumn("id", F.lit(-1)), deleted=gone)
         found = table.matching(wanted)
         assert sorted_rows(found, "id") == [(-1,)] * 10 + [(15_000 * step,) for step in range(1, 20)]
         assert len(found.inputFiles()) < 0.15 * len(table.read().inputFiles())

@@ -68,7 +68,11 @@ EXPECTED = {
         ("lamp", "2024-03", 5.0, 5.0, None, None),
         ("lamp", "2024-04", 0.0, 5.0, -1.0, None),
     ],
-    "signup_cohorts": [("2024-01", 0, 2, 1, 20.02, 0.5), ("2024-01", 3, 2, 1, 0.01, 0.5), ("2024-04", 0, 1, 1, 60.06, 1)],
+    "signup_cohorts": [
+        ("2024-01", 0, 2, 1, 20.02, 0.5),
+        ("2024-01", 3, 2, 1, 0.01, 0.5),
+        ("2024-04", 0, 1, 1, 60.06, 1.0),
+    ],
     "monthly_client_flow": [
         ("2024-01", 1, 1, 0, 0, 0),
         ("2024-02", 0, 0, 0, 0, 1),
@@ -142,8 +146,12 @@ def results(spark, tmp_path_factory):
         purchase_deliveries=DELIVERIES,
         source_lines=[(line_id, 1, "purchases", text) for line_id, text in enumerate(PURCHASE_FILE)],
     )
+
+    def run(name):
+        return sorted_rows(JOBS[name](spark, folder))
+
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: sorted_rows(job(spark, folder)), JOBS[name]) for name in (*EXPECTED, "sales_cube")}
+        return {name: pool.submit(run, name) for name in (*EXPECTED, "sales_cube")}
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -122,7 +122,8 @@ class Baskets:
         grid = weights.sparkSession.range(self.n_buckets * n_tiles)
         grid = grid.select(F.floor(task / n_tiles).alias("bucket"), (task % n_tiles).alias("tile"))
         links = lookup_join(materialize(columns), grid, ["tile"], spread_by="target")
-        blocks = self._tasks(self.holdings.withColumn("tile", _each_of(n_tiles)), self._bucket(), F.col("tile"), n_tiles)
+        holdings = self.holdings.withColumn("tile", _each_of(n_tiles))
+        blocks = self._tasks(holdings, self._bucket(), F.col("tile"), n_tiles)
         with_weights = blocks.cogroup(self._tasks(links, F.col("bucket"), F.col("tile"), n_tiles))
         return with_weights.applyInArrow(score, "owner long, item_no int, score float")
 

@@ -58,11 +58,8 @@ def table_report(lake: Lake, target: Target) -> DataFrame:
     for collection in publish.COLLECTIONS:
         revenue = exact_total(F.col(collection.table.figures[0]))
         tables[collection.name] = target.read(lake.spark, collection.name), revenue
-    reports = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), to_cents(F.sum(money)).alias("total_ca"))
-        for name, (rows, money) in tables.items()
-    ]
-    return reduce(DataFrame.union, reports)
+    reports = [rows.agg(F.lit(name), F.count("*"), to_cents(F.sum(money))) for name, (rows, money) in tables.items()]
+    return reduce(DataFrame.union, reports).toDF("table_name", "n_rows", "total_ca")
 
 
 def _raw_amount(dataset: str) -> Column:

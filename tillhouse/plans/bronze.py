@@ -61,9 +61,8 @@ def files(lake: Lake) -> DataFrame:
 def require_both_datasets(lake: Lake) -> None:
     """Raise if only one dataset has files, as cleaning would then reject or lack every purchase."""
     dataset = F.col("dataset")
-    *found, other = lake.read(SPLITS).agg(
-        *[F.bool_or(dataset == name) for name in DATASET_COLUMNS], F.min(F.when(~dataset.isin(*DATASET_COLUMNS), dataset))
-    ).first()
+    present = [F.bool_or(dataset == name) for name in DATASET_COLUMNS]
+    *found, other = lake.read(SPLITS).agg(*present, F.min(F.when(~dataset.isin(*DATASET_COLUMNS), dataset))).first()
     if other is not None:
         log.warning("files of other datasets, such as %r, stay in bronze and are not cleaned", other)
     if any(found) and not all(found):

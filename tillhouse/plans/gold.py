@@ -146,10 +146,8 @@ class GoldTable:
         """The rows of a stored table that some further totals, and some new clients, add or change."""
         totals = materialize(totals)
         before = materialize(stored.matching(totals.select(self.key)))
-        exact, span = before[-1], PURCHASE_SPAN if self.is_per_client else ()
-        earlier = before.select(
-            self.key, *[exact[name].alias(name) for name in ("total", "last_batch")], F.col(self.figures[2]).alias("n"), *span
-        )
+        span = PURCHASE_SPAN if self.is_per_client else ()
+        earlier = before.select(self.key, f"{before.columns[-1]}.*", F.col(self.figures[2]).alias("n"), *span)
         combined = add_totals(earlier.unionByName(totals, allowMissingColumns=True), [self.key])
         details = before.select(*columns_of(before)[: -1 - len(self.figures) - len(span)])
         return self.rows(details if newcomers is None else details.union(newcomers), combined)

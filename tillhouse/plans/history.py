@@ -60,6 +60,7 @@ def versions(records: DataFrame) -> DataFrame:
     compared = ordered_window(records, **_IN_ORDER, before=previous(placed))
     is_change = ~F.col("before.details").eqNullSafe(F.struct(*_DETAILS))
     openers, count = materialize_counted(compared.where(is_change).drop("before"))
-    periods = ordered_window(openers, **_IN_ORDER, n_rows=count, place=row_number(), valid_to=following(F.col(LANDED_AT)))
+    next_start = following(F.col(LANDED_AT))
+    periods = ordered_window(openers, **_IN_ORDER, n_rows=count, place=row_number(), valid_to=next_start)
     version_no = F.col("place").cast("int").alias("version_no")
     return periods.select("client_id", version_no, SEQ, *_DETAILS, F.col(LANDED_AT).alias("valid_from"), "valid_to")

@@ -91,7 +91,8 @@ def changed_months(lake: Lake, batch_no: int) -> DataFrame:
     added = gold.MONTHLY_SALES.totals_of(silver.purchases(lake).batches().read(after=batch_no - 1))
     nb_added, months = F.coalesce("n", F.lit(0)), gold.MONTHLY_SALES.read(lake)
     status = F.when(nb_added == 0, "unchanged").when(nb_added == F.col("nb_achats"), "inserted").otherwise("updated")
-    return months.join(added, "mois", "left").select(*months.columns, nb_added.alias("nb_added"), status.alias("status"))
+    compared = months.join(added, "mois", "left")
+    return compared.select(*months.columns, nb_added.alias("nb_added"), status.alias("status"))
 
 
 def served_rows(lake: Lake, target: Target) -> DataFrame:

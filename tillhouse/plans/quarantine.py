@@ -55,13 +55,8 @@ def build(lake: Lake, raw_clients: DataFrame, raw_purchases: DataFrame) -> None:
     clients_as_of, purchases_as_of, bounds = silver.stored_rules(lake)
     known = silver.clients(lake).batches().read(until=0)
     with scratch_scope(lake.spark):
-        clients, purchases = concurrently(
-            lake.spark,
-            [
-                cleaning.clean_clients(raw_clients, clients_as_of).stored,
-                lambda: cleaning.clean_purchases(raw_purchases, known, purchases_as_of, bounds=bounds, omit=UNUSED_COLUMNS),
-            ],
-        )
+        clients = cleaning.clean_clients(raw_clients, clients_as_of).stored()
+        purchases = cleaning.clean_purchases(raw_purchases, known, purchases_as_of, bounds=bounds, omit=UNUSED_COLUMNS)
         cleanings = {"clients": (raw_clients, clients), "purchases": (raw_purchases, purchases)}
         write(lake, cleanings, silver=_silver_versions(lake))
 
@@ -103,7 +98,12 @@ def _apply_mends(lake: Lake, dataset: str, mends: DataFrame) -> tuple[DataFrame,
 
 
 def _retry(
-    lake: Lake, staging: Lake, dataset: str, clean: Callable[[DataFrame], Cleaning], retried: DataFrame, others: DataFrame
+    lake: Lake,
+    staging: Lake,
+    dataset: str,
+    clean: Callable[[DataFrame], Cleaning],
+    retried: DataFrame,
+    others: DataFrame,
 ) -> DataFrame:
     """Stage a dataset's next quarantine and the records that leave it, and return those."""
     raw, stored = retried.drop("reason"), _SILVER[dataset](lake).read()

@@ -155,8 +155,8 @@ def _with_quality_record(
         tally, final = concurrently(lake.spark, [cleaning.tally().first, lambda: write(cleaning)])
         record = {"cleaning": cleaning.report_of(tally, final["total_rows"]), "final": literal_struct(final)}
         if cleaning.bounds:
-            bounds = [F.lit(cleaning.bounds[name]).cast("double").alias(name) for name in ("lower_bound", "upper_bound")]
-            record["amounts"] = F.struct(*bounds)
+            ends = ("lower_bound", "upper_bound")
+            record["amounts"] = F.struct(*[F.lit(cleaning.bounds[end]).cast("double").alias(end) for end in ends])
         return record
 
     with scratch_scope(lake.spark):

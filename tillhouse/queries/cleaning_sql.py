@@ -152,9 +152,13 @@ def _first_new(rows: str, key: str, stored: str) -> str:
 
 def _gold_rows(age: str) -> str:
     measures = f"count(amount) AS {age}_nb, {money_sum()} AS {age}_ca"
-    return gold_rows_of(f"{age}_clients", f"{age}_purchases", ("client_summary", "product_stats", "monthly_sales"), measures)
+    names = ("client_summary", "product_stats", "monthly_sales")
+    return gold_rows_of(f"{age}_clients", f"{age}_purchases", names, measures)
 
 
+_REACHED_OUTLIER_RULE = "(FROM purchases_before WHERE coalesce(reason, '') IN ('', 'outliers', 'duplicates'))"
+_NEW_IDS = _first_new(screened_clients("client_mends"), "client_id", "old_clients")
+
 _RETRIED_PURCHASES = f"""
     FROM ({screened_purchases("retried")}) LEFT JOIN bounds ON true
     WHERE client_id IN (SELECT client_id FROM new_clients)
@@ -165,12 +169,11 @@ QUARANTINE_RESUBMIT = f"""
     old_clients AS (FROM clients_before WHERE reason IS NULL),
     purchases_before AS MATERIALIZED ({purchase_outcomes("FROM old_clients")}),
     old_purchases AS (FROM purchases_before WHERE reason IS NULL),
-    bounds AS ({quartile_bounds("(FROM purchases_before WHERE coalesce(reason, '') IN ('', 'outliers', 'duplicates'))")}),
+    bounds AS ({quartile_bounds(_REACHED_OUTLIER_RULE)}),
     client_mends AS ({_latest_mends("clients", CLIENT_COLUMNS)}),
     purchase_mends AS MATERIALIZED ({_latest_mends("purchases", PURCHASE_COLUMNS)}),
     new_clients AS MATERIALIZED (
-        FROM old_clients UNION ALL BY NAME
-        ({_first_new(_first_new(screened_clients("client_mends"), "client_id", "old_clients"), "email", "old_clients")})),
+        FROM old_clients UNION ALL BY NAME ({_first_new(_NEW_IDS, "email", "old_clients")})),
     retried AS MATERIALIZED (
         FROM purchase_mends UNION ALL BY NAME
         FROM bronze_purchases ANTI JOIN purchase_mends USING (seq) ANTI JOIN old_purchases USING (seq)),

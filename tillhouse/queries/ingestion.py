@@ -76,10 +76,10 @@ def serve_extra_columns(spark: SparkSession, folder: str, root: str | None = Non
     lake = job_lake(case_sensitive(spark), root)
     Refresh(_delivery(spark, folder), lake, AS_OF).run()
     served = publish.default_target(lake).read(lake.spark, "clients")
-    extras = {name: quoted for name, quoted in zip(served.columns, columns_of(served)) if name not in gold.SUMMARY_COLUMNS}
-    fields = F.map_from_arrays(F.lit(list(extras)), F.array(*extras.values())).cast("map<string, string>")
-    n_fields = F.lit(len(served.columns)).alias("n_fields")
-    listed = served.select("client_id", F.explode(fields).alias("column_name", "column_value"), "total_achats", n_fields)
+    extras = served.drop(*gold.SUMMARY_COLUMNS)
+    fields = F.map_from_arrays(F.lit(extras.columns), F.array(*columns_of(extras))).cast("map<string, string>")
+    listed = served.select("client_id", F.explode(fields).alias("column_name", "column_value"), "total_achats")
+    listed = listed.withColumn("n_fields", F.lit(len(served.columns)))
     lake.write("reports/extra_columns", listed)
     return Lake(spark, lake.root).read("reports/extra_columns")
 

@@ -85,7 +85,8 @@ END_TO_END_RESTART = monthly_sales_of(f"({_PURCHASES})")
 
 SERVE_EXTRA_COLUMNS = f"""
     WITH extras AS MATERIALIZED (
-        FROM (SELECT DISTINCT unnest(fields) AS column_name FROM ({_SPLIT_LINES}) WHERE dataset = 'clients' AND line_no = 1)
+        FROM (SELECT DISTINCT unnest(fields) AS column_name
+              FROM ({_SPLIT_LINES}) WHERE dataset = 'clients' AND line_no = 1)
         WHERE column_name NOT IN {("", *SUMMARY_COLUMNS)}),
     kept_lines AS (
         SELECT o.client_id, names, fields

@@ -61,7 +61,7 @@ def generate_purchases(
     )
 
 
-def write_delivery(spark: SparkSession, folder: str, n_clients: int, n_purchases: int, seed: int = DEFAULT_SEED) -> None:
+def write_delivery(spark: SparkSession, folder: str, n_clients: int, n_purchases: int, seed: int) -> None:
     """Replace `clients.csv` and `purchases.csv` in a folder. The buyers are drawn from the clients as written."""
     clients = write_csv(generate_clients(spark, n_clients, seed), f"{folder}/clients.csv")
     write_csv(generate_purchases(clients, n_purchases, seed), f"{folder}/purchases.csv")
