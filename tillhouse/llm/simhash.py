@@ -141,9 +141,7 @@ def close_links(fingerprints: DataFrame, masks: list[int], max_distance: int, ti
 
     def link(batches: Batches) -> Batches:
         for tile_of, members in _whole_tiles(batches):
-            roots = _connect(tile_of, members.view(np.uint64), max_distance)
-            linked = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"a": members[roots[linked]], "b": members[linked]})
+            yield _spanning_links(tile_of, members, max_distance)
 
     return map_batches(tiles, link, "a long, b long")
 
@@ -172,17 +170,25 @@ def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
     yield rows
 
 
-def _connect(tile_of: np.ndarray, members: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each row, the first row of its tile that close pairs connect it with."""
-    roots, left = np.arange(len(members)), np.arange(len(members))
-    for gap in itertools.count(1):
-        left = left[left + gap < len(members)]
-        left = left[tile_of[left] == tile_of[left + gap]]
-        if not len(left):
-            return roots
-        close = left[np.bitwise_count(members[left] ^ members[left + gap]) <= max_distance]
+def _spanning_links(tile_of: np.ndarray, members: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Link each member of some tiles to the first that close pairs connect it with.
+
+    Members are compared with those 1, 2, 3 and more places on. With the largest tiles first, the tiles that are
+    longer than a gap are one slice.
+    """
+    sizes = np.unique(tile_of, return_counts=True)[1]
+    tile_size = np.repeat(sizes, sizes)
+    order = np.argsort(-tile_size, kind="stable")
+    tile_of, members, bits = tile_of[order], members[order], members[order].view(np.uint64)
+    roots = np.arange(len(members))
+    gaps = np.arange(1, sizes.max(initial=1))
+    for gap, stop in zip(gaps.tolist(), np.searchsorted(-tile_size[order], -gaps).tolist()):
+        close = np.flatnonzero(np.bitwise_count(bits[: stop - gap] ^ bits[gap:stop]) <= max_distance)
+        close = close[tile_of[close] == tile_of[close + gap]]
         while len(close := close[roots[close] != roots[close + gap]]):
             ends = roots[close], roots[close + gap]
             np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
             while not np.array_equal(above := roots[roots], roots):
                 roots = above
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.record_batch({"a": members[roots[linked]], "b": members[linked]})
