@@ -16,7 +16,7 @@ from tillhouse.operators import dedup, ordered, outliers, profile
 from tillhouse.operators.baskets import BLOCK_CELLS, Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.quantiles import rank_values
+from tillhouse.operators.quantiles import rank_values, select_values
 from tillhouse.operators.similarity import one_edit_pairs
 
 
@@ -152,6 +152,22 @@ def test_exact_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group, m
     assert sorted_rows(bounds) == sorted(expected)
 
 
+@pytest.mark.parametrize("group", ["size 1", "size 2", "size 4", "size 7", "hot", "constant", "on the bound"])
+def test_overall_bounds_equal_those_of_sorted_fractions(spark, amounts_by_group, group):
+    amounts = amounts_by_group[group]
+    bounds = outliers.overall_bounds(grouped_frame(spark, {group: amounts}), "amount")
+    assert bounds == (len(amounts), *brute_bounds(round(amount, 2) for amount in amounts))
+
+
+def test_values_are_selected_exactly_however_close_or_far_apart(spark):
+    draw = random.Random(8)
+    values = [1 + draw.randrange(10**6) * 2**-52 for _ in range(2000)] + [1.001, 1.0] * 500
+    values += [0.0, -0.0, 5e-324, -5e-324, -3.0, -3.0000001, 1.7e308, -1.7e308]
+    places = [0, 1, 2, 3, 4, 6, 7, 600, 1500, 3006, 3007]
+    rows = frame(spark, [(value,) for value in (*values, None, float("nan"), float("inf"))], "value double")
+    assert select_values(rows, "value", lambda _: places) == (3008, [sorted(values)[place] for place in places])
+
+
 def test_bounds_of_amounts_too_small_for_decimals(spark):
     tiny = frame(spark, [(1e-30,)] * 3, "amount double")
     assert tuple(outliers.exact_bounds(rank_values(tiny, "amount")).first()) == (3, *[1e-30] * 4)

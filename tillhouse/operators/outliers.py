@@ -1,15 +1,17 @@
 """The outlier rule: a value is an outlier if it lies over three interquartile ranges beyond a quartile."""
 
+import math
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_amount
 from tillhouse.operators.joins import HotKeys, lookup_join
-from tillhouse.operators.quantiles import approximate_percentiles, rank_values, value_at
+from tillhouse.operators.quantiles import approximate_percentiles, rank_values, select_values, value_at
 from tillhouse.sources.scratch import materialize
 
 IQR_FACTOR = 3
@@ -40,6 +42,22 @@ def exact_bounds(ranks: DataFrame, by: Sequence[str] = (), factor: float = IQR_F
     return _with_bounds(neighbours, _NEIGHBOURS, interpolate, factor)
 
 
+def overall_bounds(df: DataFrame, column: str, factor: float = IQR_FACTOR) -> Row:
+    """What `exact_bounds` gives for a whole stored column, without ranking it. Without values, 0 and nulls."""
+    shares = (Fraction(1, 4), Fraction(3, 4))
+
+    def neighbours(count: int) -> list[int]:
+        return [round_to((count - 1) * share) for share in shares for round_to in (math.floor, math.ceil)]
+
+    n, found = select_values(df, column, neighbours)
+    if not n:
+        return Row(n=n, **dict.fromkeys(BOUND_COLUMNS))
+    values = [Fraction(str(value)) for value in found]
+    q1, q3 = (low + (high - low) * ((n - 1) * share % 1) for low, high, share in zip(values[::2], values[1::2], shares))
+    reach = (q3 - q1) * Fraction(str(factor))
+    return Row(n=n, **dict(zip(BOUND_COLUMNS, map(float, (q1, q3, q1 - reach, q3 + reach)))))
+
+
 def approximate_quartiles(column: str) -> list[Column]:
     """Aggregates for `with_approximate_bounds`: the count `n`, and two actual values near the `quartiles`."""
     return [F.count(column).alias("n"), approximate_percentiles(column, (0.25, 0.75)).alias("quartiles")]

@@ -2,19 +2,26 @@
 
 Spark's exact `percentile` gathers every distinct value of a group in one task's memory. Here equal values
 are counted before the shuffle, and the distinct ones are ranked in slices, so no group is ever in one place.
+A few ranks of a whole column need not even that: histograms close in on them.
 """
 
-from collections.abc import Sequence
+import itertools
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import finite
 from tillhouse.operators.ordered import group_sum, ordered_window, running_sum
 from tillhouse.sources.scratch import materialize
 
 # The rank of an approximate percentile is off by at most one part in this many.
 SKETCH_ACCURACY = 1_000
 
+_BINS_PER_RANGE = 4_096
+_BINS_PER_DOUBLING = 64
+
 
 def count_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """A stored table of each group's distinct non-null `value`s and their numbers of `copies`."""
@@ -40,6 +47,42 @@ def value_at(rank: Column) -> Column:
     return F.min(F.when(F.col("last_rank") >= rank, F.col("value")))
 
 
+def select_values(df: DataFrame, column: str, places_of: Callable[[int], Sequence[int]]) -> tuple[int, list[float]]:
+    """The number of a stored column's finite values, and exactly those at some places of their order, from 0.
+
+    A histogram by magnitude tells which bin holds each place. Those bins are divided again until each holds one
+    distinct value, which takes one more scan for prices in cents. Only the bins' counts leave the tasks.
+    """
+    value = F.col(column)
+
+    def histogram(bin_no: Column) -> list[tuple[float, float, int]]:
+        bins = df.where(bin_no.isNotNull()).groupBy(bin_no).agg(F.min(value), F.max(value), F.count("*"))
+        return sorted(row[1:] for row in bins.collect())
+
+    def locate(place: int, bins: list[tuple[float, float, int]]) -> tuple[float, float, int]:
+        """The ends of the bin that holds a place, and the place within that bin."""
+        starts = list(itertools.accumulate((count for _, _, count in bins), initial=0))
+        found = bisect_right(starts, place) - 1
+        return *bins[found][:2], place - starts[found]
+
+    # Every double has a binary logarithm above -1100, so the sign alone decides the sign of a bin's number.
+    magnitude = F.floor((F.coalesce(F.log2(F.abs(value)), F.lit(0)) + 1100) * _BINS_PER_DOUBLING)
+    bins = histogram(F.signum(finite(value)) * magnitude)
+    count = sum(count for _, _, count in bins)
+    sought = [locate(place, bins) for place in places_of(count)] if count else []
+    while ranges := sorted({(low, high) for low, high, _ in sought if low < high}):
+        shares = [
+            F.when(value.between(low, high), 2 * range_no + (value - low) / (high - low))
+            for range_no, (low, high) in enumerate(ranges)
+        ]
+        bins = histogram(F.floor(F.coalesce(*shares) * _BINS_PER_RANGE))
+        sought = [
+            locate(place, [each for each in bins if low <= each[0] <= high]) if low < high else (low, high, place)
+            for low, high, place in sought
+        ]
+    return count, [low for low, _, _ in sought]
+
+
 def approximate_percentiles(column: str | Column, shares: Sequence[float]) -> Column:
     """Aggregate: an array of actual values near the given shares of the order, from a mergeable sketch."""
     return F.percentile_approx(column, list(shares), SKETCH_ACCURACY)

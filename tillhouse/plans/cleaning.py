@@ -17,7 +17,6 @@ from tillhouse.functions.money import percentage
 from tillhouse.functions.values import read_amount, read_date, read_id
 from tillhouse.operators import outliers, rules
 from tillhouse.operators.dedup import keep_first_in_turn, keep_first_sorted
-from tillhouse.operators.quantiles import rank_values
 from tillhouse.operators.rules import REASON, AsOf
 from tillhouse.schemas import LANDED_AT, LINEAGE_COLUMNS, SEQ, UNKNOWN, UNKNOWN_PRODUCT
 from tillhouse.sources.scratch import materialize
@@ -160,9 +159,9 @@ def clean_purchases(
     """Screen purchase records, remove unknown clients and then outliers, and keep the first of each id.
 
     The quartiles are those of all amounts that reach the outlier rule, repeats included. With `approximate`
-    they come from a sketch, whose cost does not grow with the number of distinct amounts; with `bounds`
-    those of an earlier cleaning are used again. The screened records are stored on the way, so a caller that has
-    no use for a column, such as the product, can `omit` it.
+    they come from a sketch, in one scan however varied the amounts; with `bounds` those of an earlier cleaning
+    are used again. The screened records are stored on the way, so a caller that has no use for a column, such as
+    the product, can `omit` it.
     """
     screened = materialize(require_known_client(screen_purchases(raw, as_of), clients).drop(LANDED_AT, *omit))
     bounds = bounds or amount_bounds(rules.accepted(screened), approximate)
@@ -175,4 +174,4 @@ def amount_bounds(purchases: DataFrame, approximate: bool = False) -> Row:
     """`n`, `q1`, `q3`, `lower_bound` and `upper_bound` of a table's amounts. Without amounts, 0 and nulls."""
     if approximate:
         return outliers.with_approximate_bounds(purchases.agg(*outliers.approximate_quartiles("amount"))).first()
-    return outliers.exact_bounds(rank_values(purchases, "amount")).first()
+    return outliers.overall_bounds(purchases, "amount")

@@ -9,6 +9,7 @@ from tillhouse.operators.dedup import keep_first_in_turn
 from tillhouse.plans import cleaning
 from tillhouse.queries.inputs import AS_OF, load, load_bronze
 from tillhouse.schemas import PURCHASE_COLUMNS, SEQ
+from tillhouse.sources.scratch import materialize
 
 # The formats, besides ISO, in which tills have been seen to write a day.
 DAY_FORMATS = ("dd/MM/yyyy", "yyyy/MM/dd", "yyyyMMdd")
@@ -108,5 +109,6 @@ def _with_past_date(purchases: DataFrame) -> DataFrame:
 
 
 def _without_outliers(amounts: DataFrame, approximate: bool) -> DataFrame:
+    amounts = materialize(amounts)
     bounds = cleaning.amount_bounds(amounts, approximate)
     return rules.accepted(rules.require_within(amounts, "amount", bounds.lower_bound, bounds.upper_bound))
