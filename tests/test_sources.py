@@ -142,7 +142,9 @@ def test_a_batch_log_stores_each_batch_once(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot follow"):
         log.append(3, spark.range(1))
     log.restart(spark.range(7, 8))
-    assert (rows_of(log.numbered()), len(list(tmp_path.glob("rows/*=*")))) == ([(7, 0)], 1)
+    assert rows_of(log.numbered()) == [(7, 0)]
+    log.append(1, spark.range(8, 9))
+    assert sorted_rows(log.numbered()) == [(7, 0), (8, 1)]
 
 
 class TestKeyedTable:

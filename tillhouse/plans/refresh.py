@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import concurrently
 from tillhouse.plans import bronze, gold, publish, silver
 from tillhouse.sources import filesystem
 from tillhouse.sources.lake import Lake
@@ -104,7 +105,9 @@ class Refresh:
         silver.build_purchases(self.lake, raw, self.as_of, self.approximate, extra_columns)
 
     def _bronze(self, dataset: str, reserved: Collection[str] = ()) -> tuple[DataFrame, list[str]]:
-        return bronze.raw_records(self.lake, dataset), bronze.extra_columns(self.lake, dataset, reserved)
+        lake = self.lake
+        reads = [lambda: bronze.raw_records(lake, dataset), lambda: bronze.extra_columns(lake, dataset, reserved)]
+        return tuple(concurrently(lake.spark, reads))
 
     def _settings(self) -> dict:
         return {"source": self.source, "as_of": self.as_of.isoformat(), "approximate": self.approximate}

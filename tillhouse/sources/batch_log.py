@@ -30,16 +30,12 @@ class BatchLog:
         if batch_no > last + 1:
             raise ValueError(f"batch {batch_no} cannot follow batch {last} at {self.path}")
         if batch_no > last:
-            rows.write.mode("overwrite").parquet(f"{self.path}/rows/{status['column']}={batch_no}")
+            rows.write.mode("overwrite").parquet(f"{self._rows(status)}/{status['column']}={batch_no}")
             filesystem.write_status(self.spark, f"{self.path}/status.json", status | {"batch_no": batch_no})
 
     def restart(self, rows: DataFrame) -> None:
-        """Begin anew, with some rows as batch 0."""
-        column = unused_name(rows, "batch")
+        """Begin anew, with some rows as batch 0. The old batches no longer count, and are written over in turn."""
         filesystem.write_status(self.spark, f"{self.path}/status.json", {})
-        if any(not batch.endswith(f"/{column}=0") for batch in filesystem.glob(self.spark, f"{self.path}/rows/*=*")):
-            writer = rows.limit(0).withColumn(column, F.lit(0)).write.partitionBy(column)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/rows")
         self.append(0, rows)
 
     def read(self, after: int = -1, until: int | None = None) -> DataFrame:
@@ -54,8 +50,11 @@ class BatchLog:
             raise UnfinishedTableError(f"no finished batch at {self.path}")
         last = status["batch_no"] if until is None else min(until, status["batch_no"])
         schema = StructType.fromJson(status["schema"]).add(status["column"], "long")
-        batches = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
+        batches = self.spark.read.schema(schema).parquet(self._rows(status))
         return batches.where(F.col(status["column"]).between(after + 1, last))
 
+    def _rows(self, status: dict) -> str:
+        return f"{self.path}/rows_by{status['column']}"
+
     def _status(self) -> dict | None:
         return filesystem.read_status(self.spark, f"{self.path}/status.json")

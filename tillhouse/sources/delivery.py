@@ -11,10 +11,10 @@ A dataset's numbered files come in order of their ids, and its named files after
 Large files are split between tasks like any text input, and their lines still get exact numbers.
 """
 
+import json
 import re
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,9 +62,10 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
         *ENTRY_KEY,
     )
-    columns = pa.schema(dict.fromkeys([*ENTRY_KEY, "file_name"], pa.string()))
-    listing = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in sorted(set(identities.values()))], columns)
-    return lines.unionByName(spark.createDataFrame(listing), allowMissingColumns=True)
+    files = sorted(set(identities.values()))
+    file = F.get(F.from_json(F.lit(json.dumps(files)), "array<array<string>>"), F.col("id").cast("int"))
+    listing = spark.range(len(files)).select(file[0], file[1], file[2]).toDF(*ENTRY_KEY, "file_name")
+    return lines.unionByName(listing, allowMissingColumns=True)
 
 
 def describe_splits(scanned: DataFrame) -> DataFrame:
