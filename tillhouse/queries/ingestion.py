@@ -76,8 +76,9 @@ def serve_extra_columns(spark: SparkSession, folder: str, root: str | None = Non
     lake = job_lake(case_sensitive(spark), root)
     Refresh(_delivery(spark, folder), lake, AS_OF).run()
     served = publish.default_target(lake).read(lake.spark, "clients")
-    extras = served.drop(*gold.SUMMARY_COLUMNS)
-    fields = F.map_from_arrays(F.lit(extras.columns), F.array(*columns_of(extras))).cast("map<string, string>")
+    quoted = dict(zip(served.columns, columns_of(served)))
+    extras = [name for name in quoted if name not in gold.SUMMARY_COLUMNS]
+    fields = F.map_from_arrays(F.lit(extras), F.array(*map(quoted.get, extras))).cast("map<string, string>")
     listed = served.select("client_id", F.explode(fields).alias("column_name", "column_value"), "total_achats")
     listed = listed.withColumn("n_fields", F.lit(len(served.columns)))
     lake.write("reports/extra_columns", listed)
