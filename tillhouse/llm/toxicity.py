@@ -26,8 +26,9 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 SHORTEST, LONGEST = 3, 6
 BUCKET_BITS = 22
 MAX_VOCABULARY = 4_096
-# The G statistic that an n-gram needs; one in a thousand reaches it by chance.
-MIN_EVIDENCE = 10.83
+# The G statistic that an n-gram needs; one in about ten thousand reaches it by chance. A common n-gram that
+# gets in by chance waters down the mean of every long text.
+MIN_EVIDENCE = 15.0
 
 _BATCH_TEXTS = 128
 _LEARNING_RATE = 0.1
