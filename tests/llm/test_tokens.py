@@ -24,7 +24,7 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
     encoder = tokens.Encoder(tokenizer)
     assert encoded(encoder, AWKWARD_TEXTS) == plain_ids(vocabulary(), AWKWARD_TEXTS, 7)
 
-    letters = [f" {letter}a{letter}. {letter}" for letter in map(chr, range(0x600))]
+    letters = [f" {letter}a{letter}.\n{letter}" for letter in map(chr, range(0x600))]
     assert encoded(encoder, letters) == plain_ids(vocabulary(), letters, 7)
 
     @settings(max_examples=400, deadline=None, database=None)

@@ -20,6 +20,9 @@ from tillhouse.sources.scratch import shared_root
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(column: str) -> Column:
     """A text column in which null counts as the empty text."""
@@ -32,14 +35,21 @@ def utf8(column: str) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """`mapInArrow`, for a function that uses this library."""
+    """`mapInArrow`, for a function that uses this library.
+
+    Every task holds a batch several times over outside the JVM's heap, and Spark's default lets one reach 64 MB.
+    So unless the session has a limit of its own, it is given `BATCH_BYTES`.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Batches) -> Batches:
         yield from function(batches)
         # A worker outlives its task, and should not hold the executor's memory while it waits.
         pa.default_memory_pool().release_unused()
 
-    ship_library(df.sparkSession)
+    ship_library(spark)
     return df.mapInArrow(run, schema)
 
 
@@ -64,11 +74,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(system.makeQualified(location).toString())
 
 
-def chunks(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Batches, column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows, in order, so that each chunk ends with the row that takes `column` to `max_bytes`.
 
-    Spark bounds its batches by rows, which says little about the memory that their texts need. Every row counts
-    some bytes more than it has, so a chunk of empty texts is bounded too.
+    Chunks thus do not depend on how the session cuts its batches. Every row counts some bytes more than it has,
+    so a chunk of empty texts is bounded too.
     """
     pending, held = [], 0
     for batch in batches:
@@ -92,7 +102,7 @@ def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def to_batches(
-    rows: Iterable[tuple], schema: pa.Schema, size_of: Callable[[tuple], int], max_bytes: int = 4 << 20
+    rows: Iterable[tuple], schema: pa.Schema, size_of: Callable[[tuple], int], max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Gather a stream of rows into batches of about `max_bytes`, as `size_of` measures a row."""
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Encoding, Tokenizer
 
 from tillhouse.llm.batches import Batches, chunks, map_batches, rows_of, text_or_empty, to_batches
-from tillhouse.llm.tokens import CHUNK_BYTES, load_tokenizer
+from tillhouse.llm.tokens import load_tokenizer
 
 SECTION_TURNS = 4_096
 PART_CHARS = 1 << 20
@@ -131,7 +131,7 @@ def format_conversations(
         return text, np.array(encoding.ids, np.int32), loss_mask(encoding, trained)
 
     def formatted(batches: Batches) -> Iterator[tuple]:
-        rows = itertools.chain.from_iterable(map(rows_of, chunks(batches, "text", CHUNK_BYTES)))
+        rows = itertools.chain.from_iterable(map(rows_of, chunks(batches, "text")))
         for place, section in itertools.groupby(rows, itemgetter(0, 1)):
             for number, part in enumerate(_parts((row[2:] for row in section), part_chars)):
                 yield *place, number, *encode(part)

@@ -1,6 +1,6 @@
 """Pack tokenised documents into training windows, by Karmarkar-Karp multiway differencing.
 
-Each task tokenises the documents that it reads and packs them a few megabytes at a time, so neither texts nor
+Each task tokenises the documents that it reads and packs them two megabytes at a time, so neither texts nor
 ids are ever shuffled. A pool of that size fills several hundred windows, which leaves little to gain from more.
 """
 
@@ -47,7 +47,7 @@ def pack_documents(
 
     def windows(batches: Batches) -> Iterator[tuple]:
         numbers = itertools.count()
-        for pool in chunks(batches, "text", tokens.CHUNK_BYTES):
+        for pool in chunks(batches, "text"):
             encoded = tokens.encoder(tokenizer_path).encode(pool["text"], end_id)
             partition = pool["partition"][0].as_py()
             for ids, pieces in _pack_pool(pool["doc_id"].to_pylist(), encoded, capacity, max_piece):

@@ -28,7 +28,6 @@ MAX_DISTANCE = 4
 SEED = 42
 TILE_ROWS = 4_096
 
-_CHUNK_BYTES = 4 << 20
 _SHINGLES_AT_ONCE = 2**16 - 1
 _CHANCE_BUCKET_ROWS = 256
 
@@ -152,7 +151,7 @@ def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
         raise ValueError(f"shingle_words must be at least 1, got {shingle_words}")
 
     def replace_texts(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             prints = np.array([fingerprint(text, shingle_words) for text in chunk["text"].to_pylist()], np.uint64)
             yield chunk.drop_columns("text").append_column("fingerprint", pa.array(prints.view(np.int64)))
 

@@ -91,7 +91,7 @@ def write_corpus(
 
     def named(batches: Batches) -> Iterator[tuple[str, int | None, np.ndarray]]:
         places = itertools.count()
-        for chunk in chunks(batches, "text", tokens.CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             partition = chunk["partition"][0].as_py()
             encoded = tokens.encoder(tokenizer_path).encode(chunk["text"], end_id)
             for doc_id, ids, place in zip(chunk["doc_id"].to_pylist(), encoded, places):

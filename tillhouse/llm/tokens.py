@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.storage import open_file
 
-CHUNK_BYTES = 4 << 20
-MAX_REMEMBERED_WORDS = 500_000
+# About 50 MB in each worker.
+MAX_REMEMBERED_WORDS = 330_000
 _LONGEST_REMEMBERED_WORD = 32
 
 # Steps that treat a text the same whether or not it was cut after its words.
@@ -128,6 +128,9 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_bound[after_wide + 2] = ~_IN_WIDE_SPACE[data[after_wide]]
 
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # Both bytes of the letters from À to ÿ, which leaves out × and ÷.
+    accented = np.flatnonzero((data[:-1] == 0xC3) & ((data[1:] & 0xC0) == 0x80) & ((data[1:] | 0x20) != 0xB7))
+    is_letter[accented] = is_letter[accented + 1] = True
     is_bound[2:-1] |= is_bound[1:-2] & (before == ord("\n")) & is_letter[2:]
     is_bound[2:-1] |= is_letter[1:-1] & functools.reduce(np.logical_or, (at == ord(mark) for mark in _CLOSING_MARKS))
     is_bound[text_bounds - first] = True

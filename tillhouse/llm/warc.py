@@ -36,7 +36,6 @@ from tillhouse.sources.scratch import materialize
 ARCHIVE_BYTES = 1 << 30
 INDEX_SUFFIX = ".index.jsonl"
 
-_CHUNK_BYTES = 4 << 20
 _MAX_LINE_BYTES = 1 << 20
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
@@ -125,7 +124,7 @@ def write_archives(
 
     def named(batches: Batches) -> Iterator[tuple[str, bytes]]:
         written = 0
-        for partition, *page in itertools.chain.from_iterable(map(rows_of, chunks(batches, "html", _CHUNK_BYTES))):
+        for partition, *page in itertools.chain.from_iterable(map(rows_of, chunks(batches, "html"))):
             record = bytes(_page_record(*page, date))
             yield f"{folder}/pages-{partition:07d}-{written // archive_bytes:05d}.warc.gz", record
             written += len(record)
