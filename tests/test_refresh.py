@@ -99,7 +99,8 @@ def test_extra_columns_pass_through(lake):
 
 
 def test_extra_columns_may_have_any_name(spark, tmp_path):
-    names = ["seq", "total", "n", "_exact", "_batch", "_deleted", "extra_fields", "Name", "a.b `c`", "x", "X"]
+    names = ["seq", "total", "n", "_exact", "_batch", "_reason", "_deleted", "extra_fields"]
+    names += ["Name", "a.b `c`", "x", "X"]
     header = ",".join(["client_id,name,email,date_inscription,country,nb_achats", *names])
     files = {
         (1, "clients"): [header, ",".join(["1,Ada,a@c.test,2023-01-05,UK,9", *names[:-1], "NA"])],
