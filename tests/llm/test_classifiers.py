@@ -108,6 +108,11 @@ def test_unseen_misspellings_are_caught_even_at_the_end_of_a_long_text(spark, in
     assert [score >= 0.5 for _, score in scores] == [True] * 4 + [False] * 3
 
 
+def test_a_stray_ngram_of_an_insult_does_not_make_a_text_toxic(spark, insult_model):
+    scores = scores_of(insult_model, documents(spark, list(enumerate(["a local shop", "the dune", "blockhead"]))))
+    assert [score >= 0.5 for _, score in scores] == [False, False, True]
+
+
 @pytest.mark.parametrize("chunk_bytes", [3, 1000])
 def test_the_ngrams_are_those_within_words_and_their_borders(monkeypatch, chunk_bytes):
     monkeypatch.setattr(toxicity, "_CHUNK_BYTES", chunk_bytes)

@@ -29,6 +29,8 @@ MAX_VOCABULARY = 4_096
 # The G statistic that an n-gram needs; one in about ten thousand reaches it by chance. A common n-gram that
 # gets in by chance waters down the mean of every long text.
 MIN_EVIDENCE = 15.0
+# About the n-grams of one long word. Beside these, a known word counts for much and one stray n-gram for little.
+NEUTRAL_COUNT = 32
 
 _BATCH_TEXTS = 128
 _LEARNING_RATE = 0.1
@@ -42,7 +44,7 @@ _MIXER = np.uint32(0x9E3779B1)
 class Bags:
     """The bags of some texts: text i has the next `lengths[i]` of the vocabulary's `rows`, each `counts` times.
 
-    Every bag also holds row 0 once, which stands for the end of the text, so that none is empty.
+    Every bag also holds row 0, which stands for the rest of its text, `NEUTRAL_COUNT` times. So none is empty.
     """
 
     lengths: np.ndarray
@@ -87,7 +89,8 @@ class Vocabulary:
             known = np.flatnonzero(rows)
             entries.append(text_ends.searchsorted(places[known], "right") * self._size + rows[known])
         entries, counts = np.unique(np.concatenate(entries), return_counts=True)
-        return Bags(np.bincount(entries // self._size), entries % self._size, counts)
+        text_of, rows = np.divmod(entries, self._size)
+        return Bags(np.bincount(text_of), rows, np.where(rows == 0, NEUTRAL_COUNT, counts))
 
 
 @dataclass(frozen=True)
