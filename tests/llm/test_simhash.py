@@ -79,6 +79,26 @@ def test_a_crowded_bucket_is_tiled_without_losing_a_link(spark):
     assert same_rows(simhash.shared_groups(rows, 4, tile_rows=32).select("fingerprint", "component_id"), shared)
 
 
+def test_a_dense_group_and_the_strangers_in_its_buckets_keep_their_exact_groups(spark, without_broadcast):
+    draw = random.Random(4)
+    dense = {sum(1 << bit for bit in draw.sample(range(20), draw.randrange(6))) for _ in range(500)}
+    prints = sorted(dense | {draw.getrandbits(20) for _ in range(100)})
+    least = least_ids(range(len(prints)), plain_groups(prints))
+    rows = frame(spark, list(enumerate(prints)), "doc_id bigint, fingerprint bigint")
+    shared = {(value, first) for value, first in zip(prints, least) if least.count(first) > 1}
+    assert len(dense) < len(shared) < len(prints)
+    assert same_rows(simhash.shared_groups(rows, 4, tile_rows=16).select("fingerprint", "component_id"), shared)
+
+
+def test_an_outsider_meets_all_of_a_joined_group_whose_members_are_sent_once(spark):
+    rows = [(7, value, 1) for value in range(1, 1001)] + [(7, -1, -1)]
+    members = frame(spark, rows, "bucket bigint, fingerprint bigint, component bigint")
+    tiled = simhash._outsider_tiles(members, simhash._divided_buckets(members, 32)).collect()
+    joined = [row for row in tiled if row.fingerprint > 0]
+    assert sorted(row.fingerprint for row in joined) == list(range(1, 1001))
+    assert {row.tile for row in joined} <= {row.tile for row in tiled if row.fingerprint < 0}
+
+
 def test_one_whole_row_of_each_group_stays(spark, without_broadcast):
     rows = corpus()
     group = plain_groups([plain_fingerprint(text) for _, text in rows])

@@ -6,6 +6,9 @@ near-duplicates for web crawling", WWW 2007). The distance is then verified. No
 
 Only distinct fingerprints take part. A crowded bucket is cut into tiles of bounded size, and a tile gives no
 pairs but one link for each member, to the least fingerprint that it is connected with there.
+
+Those links already join nearly all of a large group of near-copies, and what is joined need not be compared. So
+only the members outside a crowded bucket's largest group are then compared with the whole of that bucket.
 """
 
 import itertools
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import columns_of, unused_name
@@ -98,8 +101,9 @@ def shared_groups(prints: DataFrame, max_distance: int, tile_rows: int = TILE_RO
     distinct, n_distinct = materialize_counted(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     )
-    links = close_links(distinct.select("fingerprint"), block_masks(max_distance, n_distinct), max_distance, tile_rows)
-    labelled = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+    masks = block_masks(max_distance, n_distinct)
+    linked = close_components(distinct.select("fingerprint"), masks, max_distance, tile_rows)
+    labelled = distinct.join(linked, "fingerprint", "left")
     shared = labelled.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")).drop("copies"))
     least = shared.groupBy("component").agg(F.min("least_id").alias("component_id"))
@@ -122,27 +126,64 @@ def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     return np.array([sum(some) for some in itertools.combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def close_links(fingerprints: DataFrame, masks: list[int], max_distance: int, tile_rows: int) -> DataFrame:
-    """Links `a` to `b` among distinct fingerprints, which connect the same groups as all close pairs would."""
+def close_components(fingerprints: DataFrame, masks: list[int], max_distance: int, tile_rows: int) -> DataFrame:
+    """The `component` of each distinct `fingerprint` that is close to another, as all close pairs would give it."""
     buckets = F.array(*[F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks])
     entries = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    crowded = materialize(crowded.select("bucket", F.ceil(2 * F.col("count") / tile_rows).alias("parts")))
-
-    # A crowded bucket is cut into parts of half a tile, and every two parts make a tile. Others are one tile.
-    parts = F.coalesce("parts", F.lit(2))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    paired = lookup_join(entries, crowded, ["bucket"], "left", spread_by="fingerprint").withColumn(
-        "other", F.explode(F.array_remove(F.sequence(F.lit(0), parts - 1), own))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded, n_crowded = materialize_counted(sizes.where(F.col("tiles") > 1))
+    entries = lookup_join(entries, crowded, ["bucket"], "left", spread_by="fingerprint")
+
+    tiles = entries.withColumn("tile", F.xxhash64("bucket", _part(F.coalesce("tiles", F.lit(1)))))
+    groups = connected_components(_links(tiles, max_distance)).toDF("fingerprint", "component")
+    if not n_crowded:
+        return groups
+
+    members = entries.where(F.col("tiles").isNotNull()).drop("tiles").join(groups, "fingerprint", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    divided, n_divided = materialize_counted(_divided_buckets(members, tile_rows))
+    if not n_divided:
+        return groups
+    further = _links(_outsider_tiles(members, divided), max_distance)
+    return connected_components(further.union(groups)).toDF("fingerprint", "component")
+
+
+def _divided_buckets(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The buckets that hold several groups: the largest as `core`, and the half tiles that it and the rest fill."""
+    inside, outside = F.max("count"), F.sum("count") - F.max("count")
+    groups = members.groupBy("bucket", "component").count()
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("core"),
+        F.ceil(2 * inside / tile_rows).alias("core_parts"),
+        F.ceil(2 * outside / tile_rows).alias("outer_parts"),
     )
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
-    tiles = paired.select(tile, "fingerprint").repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return buckets.where(F.col("outer_parts") > 0)
+
+
+def _outsider_tiles(members: DataFrame, divided: DataFrame) -> DataFrame:
+    """A tile for every two parts of a divided bucket, unless both are of its core. The core's parts come last."""
+    in_core = F.col("component") == F.col("core")
+    outer, core, other = F.col("outer_parts"), F.col("core_parts"), F.col("other")
+    own = F.when(in_core, outer + _part(core)).otherwise(_part(outer))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1), own)
+    paired = lookup_join(members, divided, ["bucket"], spread_by="fingerprint").withColumn("other", F.explode(partners))
+    return paired.withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+
+
+def _part(of: Column) -> Column:
+    """Which of some parts of its bucket a fingerprint falls in. It meets other company in each bucket."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), of)
+
+
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Links `a` to `b` that connect the same members of each `tile` as all its close pairs would."""
 
     def link(batches: Batches) -> Batches:
         for tile_of, members in _whole_tiles(batches):
             yield _spanning_links(tile_of, members, max_distance)
 
-    return map_batches(tiles, link, "a long, b long")
+    in_order = tiles.select("tile", "fingerprint").repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    return map_batches(in_order, link, "a long, b long")
 
 
 def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
