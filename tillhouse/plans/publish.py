@@ -64,13 +64,13 @@ def publish(lake: Lake, target: Target) -> list[Load]:
     All keys are checked and all collections written before any is put in service, so a failure leaves the
     earlier rows there. The refresh record is written last.
     """
-    tables = concurrently(lake.spark, [partial(_checked_table, lake, collection) for collection in COLLECTIONS])
+    checks = [partial(_checked_table, lake, collection) for collection in COLLECTIONS]
+    *tables, last_run = concurrently(lake.spark, [*checks, partial(_recorded_run, lake.spark, target)])
     staged = concurrently(lake.spark, [partial(_stage, target, *pair) for pair in zip(COLLECTIONS, tables)])
     for _, put_in_service in staged:
         put_in_service()
     loads = [load for load, _ in staged]
-    earlier = read_refresh_record(lake.spark, target).first()
-    record_loads(lake.spark, target, earlier.run_id + 1 if earlier else 1, loads)
+    record_loads(lake.spark, target, (last_run or 0) + 1, loads)
     return loads
 
 
@@ -137,8 +137,8 @@ def record_loads(spark: SparkSession, target: Target, run_id: int, loads: Sequen
 def update_refresh_record(target: Target, load_results: DataFrame) -> None:
     """Bring the refresh record up to date from a log of loads. An older run never replaces a newer one."""
     record = latest_complete_run(load_results)
-    latest, stored = record.first(), read_refresh_record(load_results.sparkSession, target).first()
-    if latest and (stored is None or latest.run_id >= stored.run_id):
+    latest, last_run = record.first(), _recorded_run(load_results.sparkSession, target)
+    if latest and (last_run is None or latest.run_id >= last_run):
         target.replace(REFRESH_RECORD, record)
 
 
@@ -164,6 +164,14 @@ def refresh_details(record: DataFrame) -> DataFrame:
     )
 
 
+def _recorded_run(spark: SparkSession, target: Target) -> int | None:
+    try:
+        record = target.read(spark, REFRESH_RECORD).select("run_id").first()
+    except UnfinishedTableError:
+        return None
+    return record and record.run_id
+
+
 def _checked_table(lake: Lake, collection: Collection) -> DataFrame:
     table = collection.table.read(lake)
     require_unique_key(table, collection.table.key, collection.table.name)

@@ -5,10 +5,10 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import UnknownException
-from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import concurrently
 from tillhouse.plans import bronze, gold, publish, silver
@@ -96,18 +96,18 @@ class Refresh:
         }
 
     def _build_clients(self) -> None:
-        bronze.require_both_datasets(self.lake)
-        raw, extra_columns = self._bronze("clients", reserved=gold.SUMMARY_COLUMNS)
+        check = partial(bronze.require_both_datasets, self.lake)
+        reads = self._bronze_reads("clients", reserved=gold.SUMMARY_COLUMNS)
+        _, raw, extra_columns = concurrently(self.lake.spark, [check, *reads])
         silver.build_clients(self.lake, raw, self.as_of, extra_columns)
 
     def _build_purchases(self) -> None:
-        raw, extra_columns = self._bronze("purchases")
+        raw, extra_columns = concurrently(self.lake.spark, self._bronze_reads("purchases"))
         silver.build_purchases(self.lake, raw, self.as_of, self.approximate, extra_columns)
 
-    def _bronze(self, dataset: str, reserved: Collection[str] = ()) -> tuple[DataFrame, list[str]]:
+    def _bronze_reads(self, dataset: str, reserved: Collection[str] = ()) -> list[Callable[[], object]]:
         lake = self.lake
-        reads = [lambda: bronze.raw_records(lake, dataset), lambda: bronze.extra_columns(lake, dataset, reserved)]
-        return tuple(concurrently(lake.spark, reads))
+        return [partial(bronze.raw_records, lake, dataset), partial(bronze.extra_columns, lake, dataset, reserved)]
 
     def _settings(self) -> dict:
         return {"source": self.source, "as_of": self.as_of.isoformat(), "approximate": self.approximate}

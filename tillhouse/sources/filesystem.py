@@ -1,16 +1,25 @@
 """Folder listings and small status files, on any file system that Spark can reach."""
 
+import functools
 import json
 from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path as Hadoop's own object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
+
+
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and live settings. Finding a class by its name takes longer than most uses of a path."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
