@@ -1,16 +1,23 @@
 """Sales by product, country and month: subtotals, growth and products that sell together."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.money import exact_amount, fraction, to_cents
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import HotKeys, lookup_join
 from tillhouse.plans import gold
 from tillhouse.schemas import ALL, UNKNOWN
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialize
 
+# A task of the cube holds up to four subtotals in memory for each of its purchases.
+MIN_CUBE_TASK_ROWS = 1_000
+MAX_CUBE_TASK_ROWS = 250_000
+
 
 def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     """Sales and exact distinct clients by country, product and month, with every subtotal.
@@ -18,20 +25,9 @@ def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     `level_no` adds 4 if countries are summed over, 2 for products and 1 for months. A client has one
     country, so distinct clients add up across countries, and only four of the eight levels need client ids.
     """
-    countries = clients.select("client_id", "country")
-    located = lookup_join(purchases, countries, ["client_id"], "left", spread_by="purchase_id")
-    sales = located.select(
-        "client_id",
-        F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
-        "product",
-        gold.purchase_month(),
-        exact_amount(F.col("amount")).alias("amount"),
-    )
     dimensions = ["country", "product", "month"]
-    levels = [["client_id", "country", *kept] for kept in (["product", "month"], ["product"], ["month"], [])]
-    per_client = sales.groupingSets(levels, "client_id", *dimensions).agg(
-        F.sum("amount").alias("total"), F.count("*").alias("n")
-    )
+    parts = _located_parts(clients.select("client_id", "country"), purchases)
+    per_client = reduce(DataFrame.unionByName, map(_client_subtotals, parts))
     sums = [F.sum("total").alias("total"), F.sum("n").alias("n")]
     per_country = per_client.groupBy(*dimensions).agg(*sums, F.count("*").alias("nb_clients"))
     cube = per_country.groupingSets([dimensions, ["product", "month"]], *dimensions).agg(
@@ -92,3 +88,40 @@ def product_affinity(purchases: DataFrame) -> DataFrame:
         F.col("common").alias("buyers_both"),
         (F.col("common") / F.col("a.owners") * n_clients / F.col("b.owners")).alias("lift"),
     )
+
+
+def _located_parts(countries: DataFrame, purchases: DataFrame) -> list[DataFrame]:
+    """The purchases beside their client's country, as frames that have no client in common.
+
+    Ordinary clients are dealt whole to tasks of bounded size, where they can be totalled without another shuffle.
+    Those who would crowd a task, of whom there are at most two per task, are first totalled where they are read.
+    """
+    key = ["client_id"]
+    rows = max(purchases.count(), countries.count())
+    tasks = task_count(purchases.sparkSession, rows, MIN_CUBE_TASK_ROWS, MAX_CUBE_TASK_ROWS)
+    hot, parts = HotKeys(purchases, key, tasks), []
+    if hot.parts_by_hash:
+        is_hot = F.xxhash64(*key).isin(*hot.parts_by_hash)
+        parts.append(purchases.where(is_hot).join(F.broadcast(countries.where(is_hot)), key, "left"))
+        purchases = purchases.where(~is_hot)
+        hot = HotKeys(purchases, key)
+    dealt = [table.repartition(tasks, *key) for table in (purchases, countries)]
+    return [*parts, lookup_join(*dealt, key, "left", spread_by="purchase_id", hot=hot)]
+
+
+def _client_subtotals(located: DataFrame) -> DataFrame:
+    """Each client's `total` and `n` by product and month, by either and by neither. What is summed over is null."""
+    sales = located.select(
+        "client_id",
+        F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
+        "product",
+        gold.purchase_month(),
+        exact_amount(F.col("amount")).alias("amount"),
+    )
+    # With grouping sets Spark would forget that a client's rows are together, and shuffle every subtotal.
+    level = F.col("level")
+    levels = sales.withColumn("level", F.explode(F.lit([0, 1, 2, 3]))).withColumns(
+        {"product": F.when(level < 2, F.col("product")), "month": F.when(level % 2 == 0, F.col("month"))}
+    )
+    groups = levels.groupBy("client_id", "level", "country", "product", "month")
+    return groups.agg(F.sum("amount").alias("total"), F.count("*").alias("n"))

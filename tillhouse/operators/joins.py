@@ -51,7 +51,7 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that would fill over half a shuffle partition.
+    """The keys of a table that would fill over half of one of its `partitions`, by default a shuffle's.
 
     They are sought when first needed, and only once, so that several joins on the same key can share them. The
     shares come from a sample, which decides only how evenly the work is divided.
@@ -59,12 +59,13 @@ class HotKeys:
 
     table: DataFrame
     keys: Sequence[str]
+    partitions: int | None = None
 
     @functools.cached_property
     def parts_by_hash(self) -> dict[int, int]:
         """The hash of each hot key, with the number of parts to split it in."""
         # No more keys than this can each hold over half a partition.
-        half_partitions = 2 * shuffle_partitions(self.table.sparkSession)
+        half_partitions = 2 * (self.partitions or shuffle_partitions(self.table.sparkSession))
         sample = self.table.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self.keys).alias("key"))
         heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(half_partitions + 1))
         part_size = max(heaviest.pop(None, 0) / half_partitions, 1)
