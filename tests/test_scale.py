@@ -6,12 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, physical_plan, settings
+from tests.support import final_plan, physical_plan, settings, sorted_rows
 from tillhouse.analytics import clients, dashboard, serving
 from tillhouse.operators import dedup, ordered, rules
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans import cleaning, gold
+from tillhouse.plans import bronze, cleaning, gold
 from tillhouse.queries.inputs import AS_OF, load, load_silver
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
 ROWS = 90_000
@@ -94,6 +95,20 @@ def test_screening_parses_each_field_once_and_stays_in_the_jvm(spark, sample_tab
     assert "Exchange" not in plan
 
 
+def test_raw_records_split_each_line_once_in_compiled_code(spark, without_broadcast, tmp_path):
+    # The lines, two of them corrupt, are made up for this test.
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery/purchases.csv").write_text('product,purchase_id\nMouse,1\n"27"", flat",2\n3\na"b,4\n')
+    lake = Lake(spark, str(tmp_path / "lake"))
+    bronze.land(lake, str(tmp_path / "delivery"))
+    bronze.promote(lake)
+    records = bronze.raw_records(lake, "purchases")
+    assert sorted_rows(records, "purchase_id", "product") == [("1", "Mouse"), ("2", '27", flat')]
+    plan = final_plan(records)
+    assert plan.count("split(line_text") == 1
+    assert "lambdafunction" not in plan
+
+
 def test_scans_read_only_what_is_needed(spark, sample_tables):
     accounts, purchases = load_silver(spark, sample_tables)
     assert "ReadSchema: struct<amount:double,product:string>" in final_plan(gold.product_stats(purchases))

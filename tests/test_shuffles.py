@@ -7,14 +7,17 @@ from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, stored_order
 from tillhouse.analytics import serving
 from tillhouse.operators.baskets import Baskets
+from tillhouse.plans import bronze
 from tillhouse.queries import cleaning
 from tillhouse.queries.inputs import load
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
 
@@ -75,6 +78,22 @@ def test_that_shuffle_also_sorts_the_table_across_its_files(spark, sample_tables
     assert len(table.inputFiles()) == 8 and stored_order(table, key) == sorted(stored_order(table, key))
 
 
+def test_a_large_file_reaches_bronze_unsorted_and_in_several_row_groups(spark, tmp_path):
+    (tmp_path / "delivery").mkdir()
+    lines = [uuid.uuid5(uuid.NAMESPACE_OID, str(index)).hex for index in range(300_000)]
+    (tmp_path / "delivery/clients.csv").write_text("\n".join(lines))
+    lake, before = Lake(spark, str(tmp_path / "lake")), spark.conf.getAll
+    with task_ends(spark) as stages, settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        bronze.land(lake, str(tmp_path / "delivery"))
+        (stored,) = bronze.promote(lake).inputFiles()
+    tasks = sum(stages.values(), [])
+    writers = [task for task in tasks if task["Task Metrics"]["Output Metrics"]["Records Written"] >= len(lines)]
+    assert len(writers) == 2
+    assert "sort time" not in {metric["Name"] for task in writers for metric in task["Task Info"]["Accumulables"]}
+    assert pq.ParquetFile(stored.removeprefix("file://")).num_row_groups > 1
+    assert spark.conf.getAll == before
+
+
 def test_searches_are_counted_without_pairing_clients_and_filters(spark):
     index = F.col("id")
     summary = materialize(spark.range(20_000).select(index.alias("client_id"), (index / 2).alias("total_achats")))

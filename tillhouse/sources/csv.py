@@ -4,6 +4,9 @@ Spark's CSV reader binds all files by position, guesses at broken quoting and do
 record came from. Deliveries differ in column order and cleaning needs file order, so lines are split here
 with built-in string functions. Fields are comma-separated; a field may be wrapped in double quotes, inside
 which a doubled quote is one quote. Any other quote is broken quoting.
+
+Spark cannot compile a function that takes a lambda, and copies whole rows around each step that holds one. Data
+lines therefore meet none unless some file has extra columns.
 """
 
 import logging
@@ -24,6 +27,8 @@ EXTRA = "extra_fields"
 MAX_EXTRA_COLUMNS = 1_000
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# A field of a well-quoted line with the comma after it, capturing what lies within any outer quotes.
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 # The types that a column can have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
@@ -46,13 +51,15 @@ def split_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("extra_places", F.array_except(F.transform(names, lambda _, place: place), "places"))
         .withColumn("extra_names", F.transform("extra_places", lambda place: _distinct_name(names, place)))
     )
-    extra_values = F.transform("extra_places", _value_at)
-    has_extras = fields.isNotNull() & (F.size("extra_places") > 0)
+    has_extras = F.size("extra_places") > 0
+    extras = F.map_from_arrays("extra_names", F.transform("extra_places", _value_at))
+    if headers.where(has_extras).isEmpty():
+        has_extras = F.lit(False)
     return _data_lines(lines, headers).select(
         "file_id",
         "line_no",
         *[_value_at(F.col("places")[index]).alias(name) for index, name in enumerate(columns)],
-        F.when(has_extras, F.map_from_arrays("extra_names", extra_values)).alias(EXTRA),
+        F.when(fields.isNotNull() & has_extras, extras).alias(EXTRA),
         F.when(fields.isNull(), F.col("line_text")).alias(CORRUPT),
     )
 
@@ -71,7 +78,7 @@ def other_names(lines: DataFrame, known: Collection[str]) -> list[str]:
     Unless the session is case-sensitive, Spark cannot hold two columns whose names differ only in case. Such a
     name is then reported and left out.
     """
-    names = lines.where(F.col("line_no") == 1).select(F.explode(_split(F.col("line_text"))).alias("name"))
+    names = lines.where(F.col("line_no") == 1).select(F.explode(_names(F.col("line_text"))).alias("name"))
     found = names.where(~F.col("name").isin("", *known)).distinct().orderBy("name").take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise DataQualityError(f"the headers name over {MAX_EXTRA_COLUMNS} extra columns; do some files lack a header?")
@@ -130,11 +137,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column `names`, null if its header has broken quoting, and whether that line `is_empty`."""
     line = F.col("line_text")
     first_lines = lines.where(F.col("line_no") == 1)
-    return measured(first_lines.select(*FILE_KEY, _split(line).alias("names"), (line == "").alias("is_empty")))
+    return measured(first_lines.select(*FILE_KEY, _names(line).alias("names"), (line == "").alias("is_empty")))
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines beside their header, with their `fields`, which are null if corrupt."""
+    """The data lines beside their header, with their `fields` as `_split` gives them, or null if corrupt."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     fields = F.col("fields")
     layouts = headers.withColumn("width", F.array_size("names")).drop("names")
@@ -146,20 +153,24 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _split(line: Column) -> Column:
+    """A line's fields without their outer quotes. Inner quotes are still doubled."""
     ended = F.concat(line, F.lit(","))
     is_well_quoted = matches(ended, f"(?:(?:{_FIELD}),)++")
-    unquoted = F.transform(F.regexp_extract_all(ended, F.lit(f"({_FIELD}),"), 1), _unquote)
+    unquoted = F.regexp_extract_all(ended, F.lit(_FIELD_CONTENT), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, unquoted)
 
 
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _names(header: Column) -> Column:
+    return F.transform(_split(header), _undouble_quotes)
+
+
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _value_at(place: Column) -> Column:
     field = F.get("fields", place)
-    return F.when(field != "", field)
+    return F.when(field != "", _undouble_quotes(field))
 
 
 def _fitting_types(value: Column) -> Column:

@@ -54,7 +54,10 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     if strays := sorted(path for path, identity in identities.items() if identity is None):
         raise DataQualityError(f"{len(strays)} files in {folder} would not be read, such as {', '.join(strays[:10])}")
 
-    lines = (_numbered_lines if is_numbered else _named_lines)(spark, folder).select(
+    files = sorted(set(identities.values()))
+    file = F.get(F.from_json(F.lit(json.dumps(files)), "array<array<string>>"), F.col("id").cast("int"))
+    listing = spark.range(len(files)).select(file[0], file[1], file[2]).toDF(*ENTRY_KEY, "file_name")
+    lines = (_numbered_lines(spark, folder) if is_numbered else _named_lines(spark, folder, listing)).select(
         "file_name",
         F.col("_metadata.file_name").alias("piece"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -62,9 +65,6 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line_text"),
         *ENTRY_KEY,
     )
-    files = sorted(set(identities.values()))
-    file = F.get(F.from_json(F.lit(json.dumps(files)), "array<array<string>>"), F.col("id").cast("int"))
-    listing = spark.range(len(files)).select(file[0], file[1], file[2]).toDF(*ENTRY_KEY, "file_name")
     return lines.unionByName(listing, allowMissingColumns=True)
 
 
@@ -141,10 +141,13 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.withColumns(dict.fromkeys(["file_name", "entry"], F.col("file_id").cast("string")))
 
 
-def _named_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _named_lines(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame:
+    """Lines take their dataset and entry from the listing, so that a name is matched once and not for every line."""
     uri, depth = F.col("_metadata.file_path"), filesystem.qualified(spark, folder).rstrip("/").count("/")
-    escaped = F.substr(uri, F.length(F.substring_index(uri, "/", depth + 1)) + 2)
+    escaped = F.substr(uri.cast("binary"), F.octet_length(F.substring_index(uri, "/", depth + 1)) + 2).cast("string")
     path = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
-    lines = spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", path)
-    dataset = F.lower(F.regexp_extract("file_name", "^[A-Za-z]*", 0))
-    return lines.withColumns({"dataset": dataset, "entry": F.regexp_extract("file_name", _ENTRY, 1)})
+    lines = spark.read.text(folder, recursiveFileLookup=True).select("value", "_metadata", path.alias("file_name"))
+    # A file may have arrived since the listing was made.
+    dataset = F.coalesce("dataset", F.lower(F.regexp_extract("file_name", "^[A-Za-z]*", 0)))
+    entry = F.coalesce("entry", F.regexp_extract("file_name", _ENTRY, 1))
+    return lines.join(F.broadcast(listing), "file_name", "left").withColumns({"dataset": dataset, "entry": entry})
